@@ -11,7 +11,7 @@ from civiclake.bronze.table import BronzeTable
 from civiclake.operators.lookups import Lookup
 from civiclake.sources import files
 from civiclake.sources.feeds import Feed, PageRequest
-from civiclake.sources.manifests import Manifest, has_manifest, write_manifest
+from civiclake.sources.manifests import Manifest, write_manifest
 
 PAGE_SIZE = 50_000
 
@@ -68,7 +68,7 @@ def ingest_feed(
 
 def _start_of_unfinished_run(bronze: BronzeTable, settings: Manifest) -> datetime | None:
     note = files.read_json(bronze.spark, f"{bronze.folder}/{_START_NOTE}")
-    if note is None or note["settings"] != settings or has_manifest(bronze.spark, bronze.folder):
+    if note is None or note["settings"] != settings or bronze.is_complete():
         return None
     return datetime.fromisoformat(note["start_time_utc"])
 

@@ -1,4 +1,4 @@
-"""The Bronze folder that an ingest writes: `page=<n>/`, holding that page's records as JSON lines."""
+"""The Bronze folder that an ingest writes: `page=<n>/`, with that page's records as JSON lines."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.checks import Check
 from civiclake.functions.measures import total
 from civiclake.schemas import SOURCE_FIELDS
-from civiclake.sources.manifests import read_manifest
+from civiclake.sources.manifests import has_manifest, read_manifest
 
 _LANDED_COLUMNS = ", ".join([*[f"{name} string" for name in SOURCE_FIELDS], "page int"])
 
@@ -20,6 +20,10 @@ class BronzeTable:
     spark: SparkSession
     folder: str
 
+    def is_complete(self) -> bool:
+        """Whether an ingest has finished here."""
+        return has_manifest(self.spark, self.folder)
+
     def write_pages(self, pages: DataFrame, keep_other_pages: bool) -> int:
         """Store a batch from a feed, one file per page, and return its number of records.
 

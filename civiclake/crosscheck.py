@@ -1,7 +1,8 @@
 """Independent statements of the exact queries in DuckDB SQL, against which they are tested.
 
 Each lies in the `sql` folder beside its query's code and is written for clarity, not for speed. It
-reads the input tables by name, and any other statements that it lists in a `-- uses:` line.
+reads the input tables by name, and any other statements that it lists in a `-- uses:` line. An
+entry `a of b` there applies statement `a`, which reads `input_rows`, to the table `b`.
 """
 
 import re
@@ -18,23 +19,26 @@ def statement_names() -> list[str]:
     return sorted(path.stem for path in Path(__file__).parent.glob("*/sql/*.sql"))
 
 
-def with_dependencies(sql: str) -> str:
-    """Make a statement runnable by putting the statements that it uses ahead of it.
+def with_dependencies(sql: str, input_rows: str | None = None) -> str:
+    """Make a statement runnable by putting the statements that it uses ahead of it."""
+    shared = {"input_rows": f"FROM {input_rows}\n"} if input_rows else {}
 
-    An entry `a as b` in its list provides statement `a` under the name `b`, also to the others.
-    """
-    parts: dict[str, str] = {}
+    def resolve(text: str) -> str:
+        applied = {}
+        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+            for name, table in re.findall(r"(\w+)(?: of (\w+))?", line):
+                if table:
+                    applied[name] = with_dependencies(_text(name), input_rows=table)
+                elif name not in shared:
+                    shared[name] = resolve(_text(name))
+        return _preceded_by(applied, text)
 
-    def add_used(text: str) -> None:
-        for entry in ", ".join(re.findall(r"^-- uses: (.+)$", text, re.MULTILINE)).split(", "):
-            name, _, alias = entry.partition(" as ")
-            if name and (alias or name) not in parts:
-                add_used(_text(name))
-                parts[alias or name] = _text(name)
+    return _preceded_by(shared, resolve(sql))
 
-    add_used(sql)
+
+def _preceded_by(parts: dict[str, str], sql: str) -> str:
     named = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
-    return f"WITH {named}\nSELECT * FROM (\n{sql})" if parts else sql
+    return f"WITH {named}\nSELECT * FROM (\n{sql})\n" if parts else sql
 
 
 def _text(name: str) -> str:

@@ -79,7 +79,7 @@ class FilterSets:
     def for_each(self, marks: DataFrame) -> DataFrame:
         """Repeat the marks of a citywide chart, which no filter affects, for every set."""
         chart = marks.agg(F.collect_list(F.struct("*"))).scalar()
-        return self.table.select(FILTER_ID, chart.alias("chart")).select(FILTER_ID, F.inline("chart"))
+        return self.table.withColumn("chart", chart).select(FILTER_ID, F.inline("chart"))
 
     @cached_property
     def _district_index(self) -> Lookup:

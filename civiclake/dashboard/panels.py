@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civiclake.dashboard.filters import FILTER_ID, FilterSets
 from civiclake.functions.buckets import AGE_BUCKETS
-from civiclake.functions.measures import HOUR_DIGITS, percent, round_half_even, total
+from civiclake.functions.measures import percent, total
 from civiclake.functions.times import WEEKDAYS
 from civiclake.gold.tables import AGENCY, BOARD
 from civiclake.operators.ranking import top_list
@@ -28,7 +28,7 @@ _VOLUMES = ("total_volume", "closed_volume")
 def filter_options(
     districts: DataFrame, complaints: DataFrame, trends: DataFrame, limit: int = 50
 ) -> DataFrame:
-    """One row with the filter bar's choices: all districts, the busiest types and the date range."""
+    """One row with the filter bar's choices: districts, the busiest types and the date range."""
     busiest = top_list(complaints, [F.desc("citywide_volume"), "complaint_type"], limit)
     in_order = F.sort_array(F.collect_list(F.struct("position", "complaint_type")))
     return trends.agg(F.min(DAY).alias("date_min"), F.max(DAY).alias("date_max")).select(
@@ -47,10 +47,12 @@ def kpi_summary(districts: DataFrame, aging: DataFrame, filters: FilterSets) ->
     than a week, is citywide.
     """
     kept = filters.by_district(districts.select(DISTRICT, *_VOLUMES, "avg_resolution_hours"))
+    # Means of rounded values often end on a half; whole hundredths add up exactly in any order.
+    hundredths = F.rint(F.col("avg_resolution_hours") * 100)
     tiles = union_all([kept, filters.table.select(FILTER_ID)]).groupBy(FILTER_ID).agg(
         F.sum("total_volume").alias("total_volume"),
         percent(F.sum("closed_volume"), F.sum("total_volume")).alias("closure_rate"),
-        round_half_even(F.avg("avg_resolution_hours"), HOUR_DIGITS).alias("avg_resolution_hours"),
+        (F.rint(F.avg(hundredths)) / 100).alias("avg_resolution_hours"),
     )
     aged = aging.agg(total(F.when(F.col("age_bucket").isin(*AGED_BUCKETS), F.col("volume"))))
     return tiles.fillna(0).withColumn("aged_open_volume", aged.scalar())

@@ -110,7 +110,8 @@ def district_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_agency_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency volume, closure rate and resolution times within each filter set's slice."""
-    return slices.agency_efficiency(silver_rows(spark, data_dir), filter_sets(spark, data_dir))
+    silver = silver_rows(spark, data_dir, costly=True)
+    return slices.agency_efficiency(silver, filter_sets(spark, data_dir))
 
 
 def filtered_sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def refresh_dashboard(spark: SparkSession, gold_dir: str, filters: FilterSets) -
         _marks(chart, chart.answer(gold[chart.table], filters), FILTER_ID)
         for chart in FILTERED_CHARTS
     ]
-    citywide = union_all(_marks(chart, chart.answer(gold[chart.table])) for chart in CITYWIDE_CHARTS)
+    citywide = [_marks(chart, chart.answer(gold[chart.table])) for chart in CITYWIDE_CHARTS]
     tiles = panels.kpi_summary(
         gold["g1_district_performance"], gold["g10_open_backlog_aging"], filters
     ).select(
@@ -60,7 +60,7 @@ def refresh_dashboard(spark: SparkSession, gold_dir: str, filters: FilterSets) -
         F.lit("").alias("label"),
         F.col("total_volume").alias("volume"),
     )
-    return union_all([tiles, *filtered, filters.for_each(citywide)])
+    return union_all([tiles, *filtered, filters.for_each(union_all(citywide))])
 
 
 def _marks(chart: Chart, rows: DataFrame, *keep: str) -> DataFrame:

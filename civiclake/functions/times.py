@@ -1,7 +1,7 @@
 """Wall-clock arithmetic that does not depend on the session's time zone.
 
-Request times carry no zone. Functions such as timestampdiff() and date_format() convert them through
-the session's zone and so shift them around daylight-saving changes; the ones here do not.
+Request times carry no zone. Functions such as timestampdiff() and date_format() convert them
+through the session's zone and so shift them around daylight-saving changes; the ones here do not.
 """
 
 from datetime import datetime, timedelta

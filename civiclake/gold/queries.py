@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.checks import check_report
 from civiclake.gold import serving, tables
-from civiclake.gold.build import build_gold, table_totals
+from civiclake.gold.build import build_gold
 from civiclake.gold.cube import store_cube
 from civiclake.gold.incremental import DAILY_TRENDS, refresh_daily_trends
 from civiclake.gold.store import GoldStore
+from civiclake.gold.validation import table_totals, validate_gold
 from civiclake.gold.versions import VersionedTable
 from civiclake.schemas import DAY
 from civiclake.silver.merge import merge_refetches
@@ -91,6 +93,12 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("source_silver_record_count", source_rows)
 
 
+def gold_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the stored Gold tables with their manifest, with Silver and with each other."""
+    checks = validate_gold(spark, stored_gold(spark, data_dir).folder)
+    return check_report(spark, checks).drop("detail")
+
+
 def gold_database_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Load the Gold tables into a SQL database and reload them, and measure them there.
 

@@ -14,6 +14,7 @@ from civiclake.operators.lookups import Lookup
 from civiclake.operators.reshaping import expand, union_all
 from civiclake.schemas import DAY, DISTRICT
 from civiclake.session import shuffle_partitions
+from civiclake.sources.scratch import materialize
 
 SKETCH_TABLE = "address_sketches"
 # 2^14 registers give a standard error of 0.8%. A sketch of few addresses is exact and tiny.
@@ -40,7 +41,7 @@ def repeats_after_closure(addressed: DataFrame, within: timedelta = timedelta(da
     )
     came_back = (F.col("last_report") > closed) | (F.col("next_report") - closed <= F.lit(within))
     return (
-        Lookup(slots, [*place, "slot"])
+        Lookup(materialize(slots), [*place, "slot"], is_stored=True)
         .join(closures, "left")
         .groupBy("complaint_type")
         .agg(F.count("*").alias("closures"), F.count_if(came_back).alias("came_back"))
@@ -84,7 +85,8 @@ def chronic_addresses(addressed: DataFrame, min_share: float = 0.001) -> DataFra
         F.count("*").alias("volume"),
         F.call_function("approx_top_k_accumulate", F.col("address"), tracked).alias("sketch"),
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row for no input, where a global merge of sketches fails.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.sum("volume").alias("addressed_volume"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )

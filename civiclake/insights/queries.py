@@ -56,7 +56,7 @@ def resolution_bucket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each agency's requests still unresolved after an hour, a day, a week, a month."""
+    """The share of each agency's requests still unresolved after an hour, day, week and month."""
     return resolution.survival(silver_rows(spark, data_dir), AS_OF)
 
 

@@ -1 +1 @@
-"""Predictions from past requests. Each model is fitted by a few aggregations and is a few tables."""
+"""Predictions from past requests. Each model is fitted by aggregations and held as tables."""

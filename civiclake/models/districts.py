@@ -9,6 +9,7 @@ from civiclake.operators.lookups import Lookup
 from civiclake.operators.nearest import with_nearest_site
 from civiclake.operators.ranking import commonest
 from civiclake.schemas import COORDINATE_FIELDS, DISTRICT
+from civiclake.sources.scratch import materialize
 
 # Cells of about 100 metres, and of about 400 for places with no request nearer than that.
 VOTING_GRIDS = (1024, 256)
@@ -28,8 +29,9 @@ def predict_district(training: DataFrame, requests: DataFrame) -> DataFrame:
     cell = ["cell_y", "cell_x"]
     for cells_per_degree in sorted(VOTING_GRIDS):
         votes = volumes(training, *grid_cell(cells_per_degree), DISTRICT)
-        winners = Lookup(votes.groupBy(*cell).agg(commonest(DISTRICT).alias("winner")), cell)
-        placed = winners.join(placed.select("*", *grid_cell(cells_per_degree)), "left").select(
-            *requests.columns, F.coalesce("winner", "predicted_district").alias("predicted_district")
-        )
+        winners = materialize(votes.groupBy(*cell).agg(commonest(DISTRICT).alias("winner")))
+        in_cells = placed.select("*", *grid_cell(cells_per_degree))
+        voted = Lookup(winners, cell, is_stored=True).join(in_cells, "left")
+        best = F.coalesce("winner", "predicted_district").alias("predicted_district")
+        placed = voted.select(*requests.columns, best)
     return placed

@@ -34,7 +34,7 @@ def predict_resolution_hours(training: DataFrame, requests: DataFrame) -> DataFr
 
 
 def with_breach_label(silver: DataFrame) -> DataFrame:
-    """The requests that have a due date, with `breached`: null until they are closed with a date."""
+    """The requests with a due date, and `breached`: null until they are closed with a date."""
     breached = F.when(F.col("is_closed"), F.col("closed_date") > F.col("due_date"))
     return silver.where(F.col("due_date").isNotNull()).withColumn("breached", breached)
 

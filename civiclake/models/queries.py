@@ -47,7 +47,7 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the district of located requests that lack one or are from the last four weeks."""
-    located = silver_rows(spark, data_dir).where(on_globe())
+    located = silver_rows(spark, data_dir, costly=True).where(on_globe())
     located = materialize(located.select(*_REQUEST, "latitude", "longitude", DISTRICT, DAY))
     is_known = F.col(DISTRICT).isNotNull() & (F.col(DAY) < HOLDOUT_START)
     return districts.predict_district(located.where(is_known), located.where(~is_known)).drop(DAY)

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("scope", "source", "target"))
     steps: list[Lookup] = []
     while edges.count() > IN_MEMORY_EDGES:
-        merges = Lookup(_choose_merges(edges, seed=len(steps)), ["node"])
+        merges = _by_node(_choose_merges(edges, seed=len(steps)))
         moved = _relabel(_relabel(edges, "source", merges), "target", merges)
         edges = materialize(_simple_edges(moved))
         steps.append(merges)
@@ -36,10 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.repartition("scope").select("source", "target")
     labels = labels.mapInArrow(_label_in_memory, "node bigint, component bigint")
     for merges in reversed(steps):
-        labels = _relabel(merges.table, "component", Lookup(labels, ["node"]))
+        labels = _relabel(merges.table, "component", _by_node(labels))
     return labels
 
 
+def _by_node(labels: DataFrame) -> Lookup:
+    return Lookup(materialize(labels), ["node"], is_stored=True)
+
+
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))

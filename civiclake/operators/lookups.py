@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.measures import total
 from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import materialize
 
-BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
+# A table of up to this many rows is kept in the query plan instead of in storage.
+INLINE_ROWS = 10_000
 
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
 
+_VARYING_TYPES = ("string", "binary", "array", "map", "struct")
+
 
 class Lookup:
     """A table to join rows against, computed once and measured before it is used.
@@ -22,16 +26,18 @@ class Lookup:
     A small table is broadcast, so the rows are not shuffled at all. Spark cannot see by itself that
     an aggregate of a large table is small until it has already shuffled the other side. A table
     that turns out large is joined by shuffle, with the hot keys of the rows salted.
+
+    A table that grows with the data is best materialized first and passed with `is_stored`.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self.keys = list(keys)
-        head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        self.is_small = head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES
-        if self.is_small:
-            self.table = table.sparkSession.createDataFrame(head, table.schema)
+        inlined = None if is_stored else _inline(table)
+        if inlined is not None:
+            self.table, self.is_small = inlined, True
         else:
-            self.table = materialize(table)
+            self.table = table if is_stored else materialize(table)
+            self.is_small = _size_in_memory(self.table) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to the table: `inner`, `left`, `semi` or `anti`."""
@@ -69,3 +75,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     )
     found = busiest.toArrow()
     return rows.sparkSession.createDataFrame(found, busiest.schema) if found.num_rows else None
+
+
+def _inline(table: DataFrame) -> DataFrame | None:
+    head = table.limit(INLINE_ROWS + 1).toArrow()
+    if head.num_rows > INLINE_ROWS or head.nbytes > BROADCAST_BYTES:
+        return None
+    return table.sparkSession.createDataFrame(head, table.schema)
+
+
+def _size_in_memory(table: DataFrame) -> int:
+    """Eight bytes per field plus any text. File sizes would not do, as they are compressed."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(_VARYING_TYPES)]
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in varying])
+    return table.agg(total(F.octet_length(text) + 8 * (len(table.columns) + 1))).first()[0]

@@ -1,8 +1,8 @@
 """Row numbers and neighbours in an order, without sorting a whole table or key in one task.
 
-Rows are cut into consecutive pieces by range partitioning. Each piece is ordered by its own task,
-and a summary row per piece carries counts and edge values across the cuts. The pieces are stored
-before they are used, because range partitioning may cut elsewhere each time it runs.
+The rows of a hot key are cut into consecutive pieces by range partitioning. Each piece is ordered
+by its own task, and a summary row per piece carries counts and edge values across the cuts. The
+pieces are stored before they are used, because range partitioning may cut elsewhere each time.
 """
 
 from collections.abc import Sequence
@@ -10,34 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.operators.lookups import hot_keys
+from civiclake.operators.lookups import Lookup, hot_keys
 from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `row_index`, counting from 0 without gaps over the whole table in the given order."""
-    pieces = materialize(
-        # The last cutting key lets a long run of tied rows spread over several pieces.
-        rows.withColumn("_piece", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_piece")
-        .sortWithinPartitions(*order)
-        .withColumns({"_piece": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    sizes = pieces.groupBy("_piece").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-    rows_before = F.sum("_rows").over(Window.orderBy("_piece")) - F.col("_rows")
-    shifts = sizes.select("_piece", (rows_before - F.col("_first")).alias("_shift"))
-    # There is one shift per shuffle partition, whatever the size of the table.
-    return pieces.join(F.broadcast(shifts), "_piece").withColumn(
-        "row_index", F.col("_id") + F.col("_shift")
-    ).drop("_piece", "_id", "_shift")
+def number_rows(rows: DataFrame, bucket: str, order: Sequence[str]) -> DataFrame:
+    """Add `row_index`, counting from 0 without gaps over the whole table, by bucket and order.
+
+    `bucket` is a coarse, non-null form of the order with a modest number of values, such as the
+    time slot of a timestamp. Counting the buckets tells where the numbers of each one begin.
+    """
+    sizes = rows.groupBy(bucket).agg(F.count("*").alias("_rows"))
+    rows_before = F.sum("_rows").over(Window.orderBy(bucket)) - F.col("_rows")
+    starts = Lookup(sizes.select(bucket, rows_before.alias("_start")), [bucket])
+    placed = KeySequences(rows, [bucket], order).annotate(rows)
+    index = F.col("_start") + F.col("position") - 1
+    return starts.join(placed).select(*rows.columns, index.alias("row_index"))
 
 
 class KeySequences:
     """Window functions over the rows of each key, for tables in which one key may be huge.
 
     Ordinary keys take a plain window; only the hot keys found in `rows` are cut into pieces. The
-    same instance serves any table derived from those rows. `order` must not tie within a key.
+    same instance serves any table derived from those rows. Tied rows come in any order.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -45,16 +41,16 @@ class KeySequences:
         self._order = list(order)
         self._hot = hot_keys(rows, keys)
 
-    def annotate(self, rows: DataFrame, value: Column) -> DataFrame:
+    def annotate(self, rows: DataFrame, value: Column | int = 0) -> DataFrame:
         """Add each row's place among its key's rows, and the `value` of the rows around it.
 
         The new columns are `position` (from 1), `length`, `previous`, `following` and
         `running_max`. Spark computes only those that the caller goes on to use.
         """
-        rows = rows.withColumn("_value", value)
+        rows = rows.withColumn("_value", F.lit(value))
         if self._hot is None:
             return self._within(rows, self._keys).drop("_value")
-        hot = F.broadcast(self._hot)
+        rows, hot = materialize(rows), F.broadcast(self._hot)
         ordinary = self._within(rows.join(hot, self._keys, "anti"), self._keys)
         in_pieces = self._across_pieces(rows.join(hot, self._keys, "semi"))
         return ordinary.unionByName(in_pieces.select(ordinary.columns)).drop("_value")
@@ -75,8 +71,9 @@ class KeySequences:
 
     def _across_pieces(self, rows: DataFrame) -> DataFrame:
         piece = [*self._keys, "_piece"]
-        cut = rows.repartitionByRange(
-            shuffle_partitions(rows.sparkSession), *self._keys, *self._order
+        # The last cutting key lets a long run of tied rows spread over several pieces too.
+        cut = rows.withColumn("_piece", F.spark_partition_id()).repartitionByRange(
+            shuffle_partitions(rows.sparkSession), *self._keys, *self._order, "_piece"
         )
         pieces = materialize(cut.withColumn("_piece", F.spark_partition_id()))
         summaries = pieces.groupBy(*piece).agg(

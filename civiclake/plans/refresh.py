@@ -12,6 +12,7 @@ from civiclake.checks import Check, require_passed
 from civiclake.gold.build import build_gold
 from civiclake.gold.serving import check_served_tables, load_database, serve_gold
 from civiclake.gold.tables import table_names
+from civiclake.gold.validation import validate_gold
 from civiclake.silver.build import build_silver
 from civiclake.silver.validation import validate_silver
 from civiclake.sources import files
@@ -81,6 +82,7 @@ class FullRefresh:
 
     def _summarise(self) -> None:
         build_gold(self.spark, self.folder("silver"), self.folder("gold"), self.as_of)
+        require_passed("Gold", validate_gold(self.spark, self.folder("gold")))
 
     def _serve(self) -> None:
         serve_gold(self.spark, self.folder("gold"))
@@ -102,7 +104,7 @@ class FullRefresh:
         }
 
     def _finished_layers(self) -> list[str] | None:
-        """The layers that a stopped run with these settings finished; None if there is no such run."""
+        """The layers that a stopped run with these settings finished; None without such a run."""
         note = files.read_json(self.spark, f"{self.output_dir}/_progress.json")
         if note is None or note["settings"] != self._settings() or LAYERS[-1] in note["finished"]:
             return None

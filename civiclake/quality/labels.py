@@ -43,7 +43,7 @@ def label_variants(silver: DataFrame) -> DataFrame:
 def dictionary_violations(
     silver: DataFrame, dictionary: DataFrame, fields: Sequence[str] = DICTIONARY_FIELDS
 ) -> DataFrame:
-    """Labels in use that the dictionary lacks (`unlisted`), and listed ones never seen (`unused`)."""
+    """Labels that the dictionary lacks (`unlisted`), and listed ones never seen (`unused`)."""
     used = _value_counts(silver, fields, "field_name", "label")
     listed = (
         dictionary.where(F.col("field_name").isin(*fields) & F.col("allowed_value").isNotNull())

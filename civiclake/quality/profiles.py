@@ -1,45 +1,42 @@
 """Profiles of the Silver table's columns and of the ways it could be partitioned."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import total
-from civiclake.operators.reshaping import expand, union_all
+from civiclake.operators.reshaping import union_all
 from civiclake.schemas import DAY
 from civiclake.sources.tables import local_table
 
 PARTITION_CANDIDATES = (DAY, "borough", "complaint_type")
 
-# A value is profiled in the slot whose type holds it without loss.
-_SLOT_TYPES = {"text": "string", "whole": "bigint", "number": "double", "time": "timestamp_ntz"}
-_SLOTS = {
-    "int": "whole",
-    "bigint": "whole",
-    "double": "number",
-    "date": "time",
-    "timestamp_ntz": "time",
-}
+_NUMBER_TYPES = ("int", "bigint", "double")
+_TIME_TYPES = ("date", "timestamp_ntz")
 
 
 def column_profile(silver: DataFrame) -> DataFrame:
     """Per column: its nulls, its exact number of distinct values, and its range if it has one.
 
-    All columns are turned into rows of one table and counted by value, in one scan and with one
-    narrow shuffle. A distinct count per column would copy the full width of each row per column.
+    The columns of each type are stacked into one and counted by value, which shuffles only narrow
+    rows. A distinct count per column would copy the full width of every row for each column.
     """
-    cells = silver.select(expand(_as_cell(name, kind) for name, kind in silver.dtypes))
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
+    by_type: dict[str, list[str]] = {}
+    for name, kind in silver.dtypes:
+        by_type.setdefault(kind, []).append(name)
+    values = [_counted_values(silver, names, kind) for kind, names in by_type.items()]
     names = local_table(silver.sparkSession, zip(silver.columns), "column_name string")
-    has_value = F.greatest(*[F.col(slot).isNotNull() for slot in _SLOT_TYPES])
-    number = F.coalesce("number", F.col("whole").cast("double"))
-    return union_all([values, names]).groupBy("column_name").agg(
-        total("rows").alias("row_count"),
-        total(F.when(~has_value, F.col("rows"))).alias("null_count"),
-        F.count_if(has_value).alias("distinct_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
+    return (
+        union_all([*values, names])
+        .groupBy("column_name")
+        .agg(
+            total("rows").alias("row_count"),
+            total(F.when(F.col("is_null"), F.col("rows"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            F.min("number").alias("min_number"),
+            F.max("number").alias("max_number"),
+            F.min("time").alias("min_time"),
+            F.max("time").alias("max_time"),
+        )
     )
 
 
@@ -47,9 +44,8 @@ def partition_balance(
     silver: DataFrame, candidates: tuple[str, ...] = PARTITION_CANDIDATES
 ) -> DataFrame:
     """Per candidate column: how many partitions it would make, and how even they would be."""
-    cells = silver.select(
-        expand({"partition_column": name, "value": F.col(name).cast("string")} for name in candidates)
-    )
+    as_text = [F.col(name).cast("string").alias(name) for name in candidates]
+    cells = silver.unpivot([], as_text, "partition_column", "value")
     sizes = cells.groupBy("partition_column", "value").agg(F.count("*").alias("rows"))
     # median() keeps one entry per distinct size, and n rows allow fewer than sqrt(2n) of those.
     return sizes.groupBy("partition_column").agg(
@@ -61,10 +57,14 @@ def partition_balance(
     )
 
 
-def _as_cell(name: str, kind: str) -> dict[str, Column | str]:
-    own = _SLOTS.get(kind, "text")
-    slots = {
-        slot: (F.col(name) if slot == own else F.lit(None)).cast(slot_type)
-        for slot, slot_type in _SLOT_TYPES.items()
-    }
-    return {"column_name": name, **slots}
+def _counted_values(silver: DataFrame, names: list[str], kind: str) -> DataFrame:
+    value = F.col("value")
+    cells = silver.unpivot([], names, "column_name", "value")
+    counts = cells.groupBy("column_name", value).agg(F.count("*").alias("rows"))
+    return counts.select(
+        "column_name",
+        "rows",
+        value.isNull().alias("is_null"),
+        (value if kind in _NUMBER_TYPES else F.lit(None)).cast("double").alias("number"),
+        (value if kind in _TIME_TYPES else F.lit(None)).cast("timestamp_ntz").alias("time"),
+    )

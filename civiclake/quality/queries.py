@@ -40,7 +40,7 @@ def dictionary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every Silver column."""
-    return profiles.column_profile(silver_rows(spark, data_dir))
+    return profiles.column_profile(silver_rows(spark, data_dir, costly=True))
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:

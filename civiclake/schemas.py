@@ -33,8 +33,6 @@ DAY = "created_date_partition"
 DISTRICT = "council_district"
 CHANNEL = "open_data_channel_type"
 
-SOURCE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in SOURCE_FIELDS])
-
 _SILVER_TYPES = {
     **dict.fromkeys(SOURCE_FIELDS, T.StringType()),
     **dict.fromkeys(TIME_FIELDS, T.TimestampNTZType()),

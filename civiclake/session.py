@@ -18,6 +18,14 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without Hadoop's native library, the default manager starts several processes for each rename.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Streams accept rows however late they come, so their state outgrows the heap of an executor.
 _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,7 +44,7 @@ def get_session(
         builder = builder.master(master)
     if local := re.fullmatch(r"local\[(\d+|\*)\]", master or ""):
         cores = os.cpu_count() if local[1] == "*" else local[1]
-        builder = builder.config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_LOCAL_SETTINGS).config("spark.sql.shuffle.partitions", cores)
         builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     else:
         builder = builder.config(map=_CLUSTER_SETTINGS)

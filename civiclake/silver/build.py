@@ -91,7 +91,7 @@ def build_silver_from_page_files(
 def backfill_days(
     raw: DataFrame, silver_dir: str, first_day: date, last_day: date, as_of: datetime
 ) -> Manifest:
-    """Rebuild an inclusive range of creation days from the raw records; other days are untouched."""
+    """Rebuild an inclusive range of creation days from raw records; other days stay untouched."""
     silver = SilverTable(raw.sparkSession, silver_dir)
     silver.recover()
     in_range = F.col(DAY).between(first_day, last_day)

@@ -52,7 +52,8 @@ def clean_requests(raw: DataFrame, as_of: datetime, keep: Sequence[str] = ()) ->
     `as_of` is the moment at which open requests are judged overdue. Columns named in `keep` pass
     through untouched, ahead of the Silver columns.
     """
-    return finish_requests(parse_fields(raw), as_of, keep)
+    keyed = with_source_fields(raw).where(F.col("unique_key").isNotNull())
+    return finish_requests(keyed.withColumns(_parsed_fields()), as_of, keep)
 
 
 def parse_fields(raw: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def is_accepted() -> Column:
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
-    """The records that cleaning drops, whole and untouched, with the first `reason` that applies."""
+    """The records that cleaning drops, whole and untouched, with the first `reason` to apply."""
     created = F.col("created_date")
     reason = (
         F.when(F.col("unique_key").isNull(), "missing_key")
@@ -105,10 +106,13 @@ def with_source_fields(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: value.cast("string") for name, value in fixes.items()})
 
 
-# The expressions are the same for every input and take hundreds of JVM calls to build, hence caches.
+# The expressions are cached: they suit every input, and take hundreds of JVM calls to build.
 @cache
 def _parsed_fields() -> dict[str, Column]:
-    return {name: parse(F.col(name)) for name, parse in FIELD_PARSERS.items()}
+    parsed = {name: parse(F.col(name)) for name, parse in FIELD_PARSERS.items()}
+    # A filter on a parsed value is of no use to a scan, yet Spark would push it down and so parse
+    # the text once more for each filter. It leaves a non-deterministic projection alone.
+    return parsed | {"created_date": F.when(F.spark_partition_id() >= 0, parsed["created_date"])}
 
 
 @cache

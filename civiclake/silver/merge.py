@@ -24,7 +24,7 @@ class MergeOutcome:
 
     def label(self, silver: DataFrame) -> DataFrame:
         """Add `merge_action` to Silver rows: `inserted`, `updated` or `kept`."""
-        labelled = Lookup(self.actions, ["unique_key"]).join(silver, "left")
+        labelled = Lookup(self.actions, ["unique_key"], is_stored=True).join(silver, "left")
         return labelled.fillna({"merge_action": "kept"})
 
 
@@ -44,7 +44,7 @@ def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> M
     silver.recover()
     stored = silver.read()
     newest = materialize(newest_versions(clean_versions(refetches, as_of)).select(*SILVER_COLUMNS))
-    batch_keys = Lookup(newest.select("unique_key"), ["unique_key"])
+    batch_keys = Lookup(newest.select("unique_key"), ["unique_key"], is_stored=True)
 
     replaced = materialize(batch_keys.join(stored.select("unique_key", DAY), "semi").distinct())
     moves = union_all([newest.select("unique_key", DAY), replaced.withColumn("old", F.lit(True))])

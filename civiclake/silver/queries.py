@@ -50,7 +50,7 @@ def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Silver row per request: its most recently updated copy."""
-    return merge.deduplicate(silver_rows(spark, data_dir))
+    return merge.deduplicate(silver_rows(spark, data_dir, costly=True))
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stored Silver table: Parquet with one folder per creation day, a manifest and a change log."""
+"""The stored Silver table: Parquet in a folder per creation day, a manifest and a change log."""
 
 import logging
 import uuid

@@ -23,9 +23,9 @@ AS_OF = datetime(2026, 7, 13, 8, 0)
 INGEST_CUTOFF = datetime(2026, 4, 1)
 
 
-def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's requests, cleaned on the fly."""
-    return clean_requests(SERVICE_REQUESTS.read(spark, data_dir), AS_OF)
+def silver_rows(spark: SparkSession, data_dir: str, costly: bool = False) -> DataFrame:
+    """The snapshot's requests, cleaned on the fly. Set `costly` if much work per row follows."""
+    return clean_requests(SERVICE_REQUESTS.read(spark, data_dir, costly), AS_OF)
 
 
 def addressed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def request_feed(spark: SparkSession, data_dir: str) -> TableFeed:
 def stored_silver(spark: SparkSession, data_dir: str) -> SilverTable:
     """Build the snapshot's Silver table in a new scratch folder."""
     silver = SilverTable(spark, scratch_path(spark, "silver"))
-    raw = SERVICE_REQUESTS.read_as_stored(spark, data_dir)
+    raw = SERVICE_REQUESTS.read_as_stored(spark, data_dir, costly=True)
     build_silver(raw, silver.folder, AS_OF, allow_empty=True)
     return silver
 
@@ -55,6 +55,6 @@ def stored_silver(spark: SparkSession, data_dir: str) -> SilverTable:
 def stored_gold(spark: SparkSession, data_dir: str) -> GoldStore:
     """Build the snapshot's Gold tables in a new scratch folder, cleaning the requests only once."""
     gold = GoldStore(spark, scratch_path(spark, "gold"))
-    silver = materialize(silver_rows(spark, data_dir).select(*SOURCE_COLUMNS))
+    silver = materialize(silver_rows(spark, data_dir, costly=True).select(*SOURCE_COLUMNS))
     store_gold(silver, gold.folder, AS_OF)
     return gold

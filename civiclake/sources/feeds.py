@@ -2,17 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.parsing import parse_time
-from civiclake.functions.times import wall_clock
+from civiclake.functions.times import time_slot, wall_clock
 from civiclake.operators.lookups import Lookup
 from civiclake.operators.sequences import number_rows
 
+_NUMBERING_SLOT = timedelta(minutes=30)
+
 
 @dataclass(frozen=True)
 class PageRequest:
@@ -54,17 +56,21 @@ class TableFeed:
     def pages(self, spark: SparkSession, request: PageRequest) -> Iterator[DataFrame]:
         """Yield all wanted pages as one batch."""
         fields = [F.col("record")[name] for name in self.records.columns]
+        created, key = parse_time(F.col("record.created_date")), F.col("record.unique_key")
         # Ties are settled by content, so that a resumed ingest cuts the pages at the same records.
-        sort_keys = {
-            "created_at": parse_time(F.col("record.created_date")),
-            "unique_key": F.col("record.unique_key"),
+        order = {
+            "created_at": created,
+            "lacks_key": key.isNull(),
+            "key": key,
             "content": F.xxhash64(*fields, *[field.isNull() for field in fields]),
         }
-        records = self.records_since(request.cutoff).select(F.struct("*").alias("record"))
-        numbered = number_rows(
-            records.withColumns(sort_keys),
-            ["created_at", F.asc_nulls_last("unique_key"), "content"],
+        records = (
+            self.records_since(request.cutoff)
+            .select(F.struct("*").alias("record"))
+            .withColumns(order)
+            .withColumn("slot", time_slot(F.col("created_at"), _NUMBERING_SLOT))
         )
+        numbered = number_rows(records, "slot", list(order))
         index, size = F.col("row_index"), F.lit(request.page_size)
         yield request.wanted(
             numbered.select(

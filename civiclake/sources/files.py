@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -30,16 +30,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def parquet_row_groups(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The number of row groups and of rows in a Parquet file; None for a folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.getFileStatus(location).isFile():
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(file_system.getConf(), location)) as file:
+        return file.getRowGroups().size(), file.getRecordCount()
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """A small JSON document, or None if there is no such file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def write_json(
@@ -51,11 +58,8 @@ def write_json(
     """
     file_system, location = _locate(spark, path)
     draft = _hadoop(spark, "Path")(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(json.dumps(document, indent=2).encode())
-    finally:
-        stream.close()
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE if replace else rename.NONE

@@ -9,6 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civiclake.schemas import SOURCE_FIELDS
+from civiclake.sources import files
+
+# How many rows a task must have before it pays to share them out, at the usual and at a high cost.
+SPREAD_ROWS = 300_000
+SPREAD_COSTLY_ROWS = 25_000
 
 _SOURCE_COLUMNS = ", ".join(f"{name} string" for name in SOURCE_FIELDS)
 
@@ -24,13 +29,15 @@ class InputTable:
         """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The declared columns; no file is opened until the rows are needed."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+    def read(self, spark: SparkSession, data_dir: str, costly: bool = False) -> DataFrame:
+        """The declared columns. Set `costly` if much work on every row is to follow."""
+        path = self.path(data_dir)
+        return _spread(spark.read.schema(self.schema).parquet(path), path, costly)
 
-    def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read_as_stored(self, spark: SparkSession, data_dir: str, costly: bool = False) -> DataFrame:
         """The columns that the files really have, for jobs that check or preserve them."""
-        return spark.read.parquet(self.path(data_dir))
+        path = self.path(data_dir)
+        return _spread(spark.read.parquet(path), path, costly)
 
 
 SERVICE_REQUESTS = InputTable(
@@ -64,3 +71,12 @@ def local_table(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _spread(rows: DataFrame, path: str, costly: bool) -> DataFrame:
+    """Share out an export that is one file of few row groups, since a scan cannot split those."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    groups, count = files.parquet_row_groups(spark, path) or (0, 0)
+    is_worthwhile = count > groups * (SPREAD_COSTLY_ROWS if costly else SPREAD_ROWS)
+    return rows.repartition(cores) if is_worthwhile and groups * 4 <= cores else rows

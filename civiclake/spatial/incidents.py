@@ -40,11 +40,12 @@ def incident_clusters(
     reports = materialize(_placed_reports(silver, reaches_per_degree, time_reach))
     cells = materialize(_occupied_cells(reports))
     components = connected_components(_linked_cells(cells, reports))
-    linked = Lookup(cells.join(components, "node").select(*_CELL, "component"), _CELL)
+    linked = materialize(cells.join(components, "node").select(*_CELL, "component"))
 
     lone_cell = F.when(F.col("component").isNull(), F.struct(*_CELL[1:])).alias("lone_cell")
     requests = (
-        linked.join(reports, "left")
+        Lookup(linked, _CELL, is_stored=True)
+        .join(reports, "left")
         .groupBy("complaint_type", "component", lone_cell, "unique_key")
         .agg(
             F.min("created_date").alias("first_created"),
@@ -137,7 +138,7 @@ def _sweep(pairs: DataFrame, reports: DataFrame) -> DataFrame:
         .distinct()
     )
 
-    numbered = KeySequences(points, _EDGE, ["t", "is_near", "y", "x"]).annotate(points, F.lit(0))
+    numbered = KeySequences(points, _EDGE, ["t", "is_near", "y", "x"]).annotate(points)
     bits = F.sequence(F.lit(0), F.length(F.bin(F.col("length") - 1)) - 1)
     high_bits = F.call_function("shiftright", F.col("position") - 1, F.col("bit"))
     halves = (

@@ -83,9 +83,8 @@ def point_sample(silver: DataFrame, per_district: int = 200, seed: int = 0) -> D
 
     `weight` is the number of the district's reports that each drawn one stands for.
     """
-    located = with_district(silver).where(has_coordinates()).select(
-        DISTRICT, "unique_key", "created_date", "complaint_type", "is_closed", "latitude", "longitude"
-    )
+    shown = ("unique_key", "created_date", "complaint_type", "is_closed", "latitude", "longitude")
+    located = with_district(silver).where(has_coordinates()).select(DISTRICT, *shown)
     sample = sample_per_group(located, DISTRICT, per_district, seed)
     volume = F.col("district_volume")
     return sample.withColumnRenamed("group_size", "district_volume").withColumn(

@@ -19,17 +19,17 @@ def map_viewport_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density tiles for the map at three zoom levels."""
-    return maps.grid_density(silver_rows(spark, data_dir))
+    return maps.grid_density(silver_rows(spark, data_dir, costly=True))
 
 
 def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 200 reports per district."""
-    return maps.point_sample(silver_rows(spark, data_dir))
+    return maps.point_sample(silver_rows(spark, data_dir, costly=True))
 
 
 def duplicate_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports of the same trouble grouped into incidents, so volume is not taken for problems."""
-    return incidents.incident_clusters(silver_rows(spark, data_dir))
+    return incidents.incident_clusters(silver_rows(spark, data_dir, costly=True))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A streaming job whose progress and tables lie in `folder`."""
+    """A streaming job whose progress and tables lie in `folder`. It reads the given `COLUMNS`."""
+
+    COLUMNS: ClassVar[tuple[str, ...]]
 
     spark: SparkSession
     folder: str

@@ -30,7 +30,7 @@ class BatchLog:
     def batch_ids(self) -> list[int]:
         """The batches that are completely stored, in order. Only the last can be unfinished."""
         names = files.list_names(self.spark, self.folder)
-        ids = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        ids = sorted(int(name.partition("=")[2]) for name in names if name.startswith("batch="))
         if ids and not files.exists(self.spark, f"{self._path(ids[-1])}/_SUCCESS"):
             ids.pop()
         return ids
@@ -84,8 +84,8 @@ class KeyedTable:
 
     def _history(self, before: int | None) -> DataFrame:
         ids = [number for number in self._log.batch_ids() if before is None or number < before]
-        start = max((index for index, number in enumerate(ids) if _is_compacting(number)), default=0)
-        return self._log.read(ids[start:])
+        compacted = [index for index, number in enumerate(ids) if _is_compacting(number)]
+        return self._log.read(ids[max(compacted, default=0) :])
 
     def _latest(self, history: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))

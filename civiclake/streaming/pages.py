@@ -21,6 +21,8 @@ class PageArrivals(StreamJob):
     result is read, because a run writes its manifest only after its last page.
     """
 
+    COLUMNS = ("run_id", "file_name", "body")
+
     manifests: DataFrame
 
     def result(self) -> DataFrame:

@@ -11,13 +11,14 @@ from civiclake.functions import measures
 from civiclake.gold.tables import flag_bottlenecks, with_district
 from civiclake.operators.lookups import Lookup
 from civiclake.operators.reshaping import union_all
-from civiclake.schemas import DISTRICT
+from civiclake.schemas import CRITICAL_FIELDS, DISTRICT
 from civiclake.silver.versions import (
     VERSION_ORDER,
     clean_versions,
     newest_versions,
     version_sequences,
 )
+from civiclake.sources.scratch import materialize
 from civiclake.streaming.job import StreamJob
 from civiclake.streaming.keyed_table import BatchLog, KeyedTable
 
@@ -36,6 +37,8 @@ class RequestState(StreamJob):
     older version that arrives late is counted but never overwrites a newer one.
     """
 
+    COLUMNS = (*VERSION_ORDER, *CRITICAL_FIELDS, "status", "agency", "closed_date")
+
     as_of: datetime
 
     def result(self) -> DataFrame:
@@ -78,6 +81,8 @@ class DistrictBottlenecks(StreamJob):
     old contribution of its requests and adds their new one, so the counts are never recomputed.
     """
 
+    COLUMNS = (*VERSION_ORDER, *CRITICAL_FIELDS, "status", DISTRICT)
+
     as_of: datetime
     silver: DataFrame
 
@@ -91,8 +96,9 @@ class DistrictBottlenecks(StreamJob):
             self._start_from_silver()
         closed = F.col("is_closed").cast("bigint")
         volumes = (1 - closed).alias("open_volume"), closed.alias("closed_volume")
-        versions = clean_versions(stream, self.as_of).select(_KEY, *VERSION_ORDER, DISTRICT, *volumes)
-        return versions.writeStream.foreachBatch(self._apply)
+        versions = clean_versions(stream, self.as_of)
+        contributions = versions.select(_KEY, *VERSION_ORDER, DISTRICT, *volumes)
+        return contributions.writeStream.foreachBatch(self._apply)
 
     def _start_from_silver(self) -> None:
         """Silver rows have no fetch time, so any version is newer."""
@@ -102,8 +108,9 @@ class DistrictBottlenecks(StreamJob):
         stored = self._requests().written_by(_BEFORE_FIRST_BATCH)
         self._districts().upsert(_district_sums(stored), _BEFORE_FIRST_BATCH)
 
-    def _apply(self, versions: DataFrame, batch_id: int) -> None:
-        touched = Lookup(versions.select(_KEY).distinct(), [_KEY])
+    def _apply(self, arrived: DataFrame, batch_id: int) -> None:
+        versions = materialize(newest_versions(arrived))
+        touched = Lookup(versions.select(_KEY), [_KEY], is_stored=True)
         old = self._requests().read(before=batch_id, only=touched)
         self._requests().upsert(newest_versions(union_all([old, versions])), batch_id)
 
@@ -130,6 +137,8 @@ class OverdueAlerts(StreamJob):
     again from all their versions, and stores their first breach and their newest version.
     """
 
+    COLUMNS = (*VERSION_ORDER, *CRITICAL_FIELDS, "status", "agency", "due_date")
+
     as_of: datetime
 
     def result(self) -> DataFrame:
@@ -154,7 +163,7 @@ class OverdueAlerts(StreamJob):
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         log = self._versions()
         log.write(arrived, batch_id)
-        touched = Lookup(log.read([batch_id]).select(_KEY).distinct(), [_KEY])
+        touched = Lookup(log.read([batch_id]).select(_KEY).distinct(), [_KEY], is_stored=True)
         history = touched.join(log.read(log.batch_ids()).drop("batch"), "semi")
         versions = version_sequences(history).annotate(history.distinct(), F.col("fetched_at"))
         version = F.struct(*VERSION_ORDER, "agency", "due_date")

@@ -1,6 +1,7 @@
 """File streams: follow a landing folder, or replay a stored table to rebuild a streaming result."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from civiclake.sources.scratch import scratch_path
 from civiclake.sources.tables import InputTable
 
+_FILES_PER_COPIED_BATCH = 4
+
 
 def follow_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
@@ -17,14 +20,19 @@ def follow_folder(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: InputTable, batches: int = 3) -> DataFrame:
-    """All rows of a table as a stream of about that many batches.
+def replay(
+    spark: SparkSession, data_dir: str, table: InputTable, columns: Sequence[str], batches: int = 3
+) -> DataFrame:
+    """Some columns of all rows of a table, as a stream of about that many batches.
 
     A batch is made of whole files, so a table with too few files is first copied into more.
     """
-    rows, folder = table.read(spark, data_dir), table.path(data_dir)
+    folder = table.path(data_dir)
+    rows = spark.read.schema(table.schema).parquet(folder).select(*columns)
     if len(rows.inputFiles()) < batches:
         folder = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return follow_folder(spark, folder, table.schema, max(1, math.ceil(file_count / batches)))
+        per_file = math.ceil(rows.count() / (batches * _FILES_PER_COPIED_BATCH))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    return follow_folder(spark, folder, rows.schema, files_per_batch)

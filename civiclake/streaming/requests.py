@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from civiclake.functions.measures import open_volume
 from civiclake.functions.times import time_slot
 from civiclake.gold.tables import temporal_trends
-from civiclake.schemas import DAY, SILVER_COLUMNS, SILVER_SCHEMA
+from civiclake.schemas import CRITICAL_FIELDS, DAY, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FIELDS
 from civiclake.silver import cleaning
 from civiclake.silver.table import cluster_by_day
 from civiclake.streaming.job import StreamJob
@@ -25,6 +25,8 @@ class SilverAppend(StreamJob):
     files of a batch that failed and was run again are never seen.
     """
 
+    COLUMNS = SOURCE_FIELDS
+
     as_of: datetime
 
     def result(self) -> DataFrame:
@@ -34,13 +36,16 @@ class SilverAppend(StreamJob):
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         rows = cleaning.finish_requests(cluster_by_day(cleaning.parse_fields(stream)), self.as_of)
-        return rows.writeStream.format("parquet").partitionBy(DAY).option("path", f"{self.folder}/silver")
+        files = rows.writeStream.format("parquet").partitionBy(DAY)
+        return files.option("path", f"{self.folder}/silver")
 
 
 @dataclass(frozen=True)
 class DailyTrends(StreamJob):
     """Keep the daily trends table current. The state is one row per creation day."""
 
+    COLUMNS = (*CRITICAL_FIELDS, "closed_date", "status")
+
     as_of: datetime
 
     def result(self) -> DataFrame:
@@ -62,6 +67,8 @@ class DailyTrends(StreamJob):
 class RollingDemand(StreamJob):
     """Count each agency's requests in overlapping windows that start on every full hour."""
 
+    COLUMNS = (*CRITICAL_FIELDS, "agency", "status")
+
     as_of: datetime
     window_hours: int = 3
 
@@ -95,6 +102,8 @@ class AddressBursts(StreamJob):
     has only a few slots per day, and a late report that joins two bursts needs no retraction.
     """
 
+    COLUMNS = (*CRITICAL_FIELDS, "complaint_type", "incident_address")
+
     as_of: datetime
     gap: timedelta = timedelta(hours=6)
     min_reports: int = 3
