@@ -12,7 +12,7 @@ from civiclake.schemas import DAY, SILVER_COLUMNS, SOURCE_FIELDS
 from civiclake.silver import cleaning
 from civiclake.silver.table import SilverTable, cluster_by_day, row_counts
 from civiclake.sources.manifests import Manifest, write_manifest
-from civiclake.sources.page_files import read_page_files
+from civiclake.sources.page_files import list_page_files, read_page_files
 from civiclake.sources.scratch import materialize
 
 UNREADABLE_PAGES = "_reports/unreadable_pages"
@@ -80,10 +80,10 @@ def build_silver_from_page_files(
     raw = records.where(F.col("on_page") > 0)
     manifest = build_silver(raw, silver_dir, as_of, lineage, allow_empty)
 
-    unreadable = records.where(F.col("on_page").isNull()).select(*lineage)
+    readable = records.where(F.col("on_page").isNotNull()).select(*lineage)
     report = f"{silver_dir}/{UNREADABLE_PAGES}"
-    unreadable.write.json(report)
-    if skipped := unreadable.count():
+    list_page_files(spark, pages_dir).subtract(readable.distinct()).write.json(report)
+    if skipped := spark.read.text(report).count():
         log.warning("skipped %d unreadable pages, listed in %s", skipped, report)
     return write_manifest(spark, silver_dir, "silver", {**manifest, "unreadable_pages": skipped})
 

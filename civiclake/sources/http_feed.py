@@ -3,13 +3,13 @@
 import json
 import os
 import re
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 from http.client import HTTPException
 from itertools import count
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -100,7 +100,7 @@ class HttpFeed:
         url = f"{self.source}?{urlencode(query)}"
         for attempt in range(ATTEMPTS):
             if attempt:
-                time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
+                sleep(self.first_wait_seconds * 2 ** (attempt - 1))
             try:
                 status, body = self.transport(url, {TOKEN_HEADER: self.token})
             except (OSError, HTTPException) as error:

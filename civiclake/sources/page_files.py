@@ -7,10 +7,11 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.json_pages import PAGE_FILE_PREFIX, PAGE_FILE_SUFFIX
+from civiclake.sources.tables import local_table
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,18 +19,17 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The folder holds either a `run_id=<id>` folder per run or the files of a single run, whose
     `run_id` is then null. Other files are never opened, and no page file at all is an error.
-    Spark's file scans pass over files of zero bytes.
     """
-    pattern = f"{PAGE_FILE_PREFIX}*{PAGE_FILE_SUFFIX}"
-    pages = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
-    if pages.isEmpty():
-        raise FileNotFoundError(f"no {pattern} file under {folder}")
-    run_id = F.col("run_id") if "run_id" in pages.columns else F.lit(None)
-    # Spark gives names in URI form, in which a plus sign, unlike in a URL query, is itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return pages.select(
-        run_id.cast("bigint").alias("run_id"), name.alias("file_name"), F.col("value").alias("body")
-    )
+    pages = _scan(spark, folder)
+    if pages.isEmpty() and not pages.inputFiles():
+        raise FileNotFoundError(f"there is no page file under {folder}")
+    return pages.select(*_run_and_name(F.col("_metadata.file_path")), F.col("value").alias("body"))
+
+
+def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `run_id` and `file_name` of every page file, also those of zero bytes that scans skip."""
+    paths = local_table(spark, zip(_scan(spark, folder).inputFiles()), "path string")
+    return paths.select(*_run_and_name(F.col("path")))
 
 
 def restore_run_folders(archive: DataFrame, folder: str) -> None:
@@ -45,6 +45,18 @@ def restore_run_folders(archive: DataFrame, folder: str) -> None:
     written.agg(F.sum("files")).first()
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    pattern = f"{PAGE_FILE_PREFIX}*{PAGE_FILE_SUFFIX}"
+    return spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _run_and_name(uri: Column) -> list[Column]:
+    run_id = F.regexp_substr(uri, F.lit(r"(?<=/run_id=)-?\d+(?=/[^/]*$)"))
+    # In the path of a URI, unlike in its query, a plus sign stands for itself.
+    name = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return [run_id.cast("bigint").alias("run_id"), F.url_decode(name).alias("file_name")]
+
+
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
     for batch in batches:

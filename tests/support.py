@@ -1,6 +1,7 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from civiclake.crosscheck import statement
+from civiclake.functions.text import ASCII_WHITE_SPACE
 from civiclake.silver.cleaning import clean_requests
 from civiclake.snapshot import AS_OF
 from civiclake.sources.tables import REQUEST_REFETCHES, SERVICE_REQUESTS, InputTable, local_table
@@ -74,6 +77,24 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Run the query and return the plan that Spark finally executed."""
+    rows.toArrow()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # The lists of white space in cleaning expressions hold line breaks of their own.
+    plan = plan.replace(ASCII_WHITE_SPACE, " ")
+    return re.sub(r"(?m)^( *)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
+
+
+def connected_sets(edges: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """The sorted nodes of each connected component, found by brute force."""
+    sets: dict[int, set[int]] = {}
+    for one, other in edges:
+        merged = sets.get(one, {one}) | sets.get(other, {other})
+        sets.update(dict.fromkeys(merged, merged))
+    return sorted(sorted(nodes) for node, nodes in sets.items() if node == min(nodes))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -92,6 +113,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert found == wanted or all(map(_is_same, found, wanted)), f"{found} != {wanted}"
 
 
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, name: str) -> None:
+    """The rows are those that the named statement gives over the data folder."""
+    assert_same_rows(actual, run_sql(data_dir, statement(name)))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])

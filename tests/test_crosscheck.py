@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from civiclake.catalog import named_queries
-from civiclake.crosscheck import statement, statement_names
-from tests.support import assert_same_rows, run_sql
+from civiclake.crosscheck import statement_names
+from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if name in statement_names()]
@@ -31,7 +31,7 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("data", ["awkward", "small", "empty"])
 def test_query_matches_its_sql(results, data_dirs, name, data):
-    assert_same_rows(results[name, data].result(), run_sql(data_dirs[data], statement(name)))
+    assert_matches_sql(results[name, data].result(), data_dirs[data], name)
 
 
 @pytest.mark.parametrize("name", INEXACT)
