@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.checks import Check
 from civiclake.functions.measures import total
 from civiclake.schemas import SOURCE_FIELDS
+from civiclake.sources import files
 from civiclake.sources.manifests import has_manifest, read_manifest
 
 _LANDED_COLUMNS = ", ".join([*[f"{name} string" for name in SOURCE_FIELDS], "page int"])
@@ -29,6 +30,8 @@ class BronzeTable:
 
         A page appears only once it is complete, and replaces whatever was stored under its number.
         """
+        if not keep_other_pages:
+            files.require_only(self.spark, self.folder, "page=")
         landed = Observation()
         ordered = (
             pages.repartition("page")

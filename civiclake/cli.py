@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("civiclake").setLevel(logging.INFO)
     try:
         result = options.command(spark or get_session(options.master), options)
-    except (ValidationError, FeedError, FileNotFoundError) as error:
+    except (ValidationError, FeedError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     if not isinstance(result, DataFrame):

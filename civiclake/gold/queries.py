@@ -13,10 +13,9 @@ from civiclake.gold.validation import table_totals, validate_gold
 from civiclake.gold.versions import VersionedTable
 from civiclake.schemas import DAY
 from civiclake.silver.merge import merge_refetches
-from civiclake.snapshot import AS_OF, silver_rows, stored_gold, stored_silver
+from civiclake.snapshot import AS_OF, refetched_records, silver_rows, stored_gold, stored_silver
 from civiclake.sources.database import Database
 from civiclake.sources.scratch import scratch_path
-from civiclake.sources.tables import REQUEST_REFETCHES
 
 
 def g1_district_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +121,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = stored_silver(spark, data_dir)
     gold = GoldStore(spark, scratch_path(spark, "gold"))
     refresh_daily_trends(spark, silver.folder, gold.folder)
-    merge_refetches(REQUEST_REFETCHES.read(spark, data_dir), silver.folder, AS_OF)
+    merge_refetches(refetched_records(spark, data_dir), silver.folder, AS_OF)
     days = refresh_daily_trends(spark, silver.folder, gold.folder)
     return gold.read(DAILY_TRENDS).withColumn("refreshed", F.col(DAY).isin(days))
 
@@ -135,7 +134,7 @@ def gold_versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = stored_silver(spark, data_dir)
     published = VersionedTable(spark, scratch_path(spark, "district-performance"))
     published.publish(tables.district_performance(silver.read()))
-    merge_refetches(REQUEST_REFETCHES.read(spark, data_dir), silver.folder, AS_OF)
+    merge_refetches(refetched_records(spark, data_dir), silver.folder, AS_OF)
     published.publish(tables.district_performance(silver.read()))
     published.stage(published.read())
     return published.history()

@@ -11,6 +11,7 @@ from civiclake.functions.json_pages import page_records
 from civiclake.schemas import DAY, SILVER_COLUMNS, SOURCE_FIELDS
 from civiclake.silver import cleaning
 from civiclake.silver.table import SilverTable, cluster_by_day, row_counts
+from civiclake.sources import files
 from civiclake.sources.manifests import Manifest, write_manifest
 from civiclake.sources.page_files import list_page_files, read_page_files
 from civiclake.sources.scratch import materialize
@@ -121,6 +122,7 @@ def audit_counts(raw: DataFrame, as_of: datetime) -> DataFrame:
 
 def quarantine_rejected(raw: DataFrame, quarantine_dir: str) -> DataFrame:
     """Replace the quarantine by the records that cleaning drops, and return them as stored."""
+    files.require_only(raw.sparkSession, quarantine_dir, "part-")
     rejected = cleaning.rejected_records(raw)
     rejected.hint("rebalance").write.mode("overwrite").parquet(quarantine_dir)
     return raw.sparkSession.read.schema(rejected.schema).parquet(quarantine_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.schemas import DAY
 from civiclake.silver import build, merge, versions
 from civiclake.silver.table import SilverTable
-from civiclake.snapshot import AS_OF, silver_rows, stored_silver
+from civiclake.snapshot import AS_OF, refetched_records, silver_rows, stored_silver
 from civiclake.sources.manifests import write_manifest
 from civiclake.sources.page_files import restore_run_folders
 from civiclake.sources.scratch import scratch_path
@@ -56,7 +56,7 @@ def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the refetched records into stored Silver, and show what happened to each row."""
     silver = stored_silver(spark, data_dir)
-    outcome = merge.merge_refetches(REQUEST_REFETCHES.read(spark, data_dir), silver.folder, AS_OF)
+    outcome = merge.merge_refetches(refetched_records(spark, data_dir), silver.folder, AS_OF)
     return outcome.label(silver.read())
 
 

@@ -81,7 +81,8 @@ class SilverTable:
         return reader.parquet(*paths).select(*schema.names)
 
     def replace_all(self, clustered: DataFrame) -> None:
-        """Replace everything in the folder by these rows. The caller then writes the manifest."""
+        """Replace the whole table by these rows. The caller then writes the manifest."""
+        files.require_only(self.spark, self.folder, f"{DAY}=")
         self._writer(clustered, "static").parquet(self.folder)
         self._log_changes({"build": uuid.uuid4().hex, "revision": 0, "days": {}, "pending": None})
 

@@ -17,7 +17,7 @@ from civiclake.silver.cleaning import addressed_requests, clean_requests
 from civiclake.silver.table import SilverTable
 from civiclake.sources.feeds import TableFeed
 from civiclake.sources.scratch import materialize, scratch_path
-from civiclake.sources.tables import DASHBOARD_FILTERS, SERVICE_REQUESTS
+from civiclake.sources.tables import DASHBOARD_FILTERS, REQUEST_REFETCHES, SERVICE_REQUESTS
 
 AS_OF = datetime(2026, 7, 13, 8, 0)
 INGEST_CUTOFF = datetime(2026, 4, 1)
@@ -33,6 +33,11 @@ def addressed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return addressed_requests(SERVICE_REQUESTS.read(spark, data_dir), AS_OF)
 
 
+def refetched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw versions that were fetched after the snapshot, for jobs that use all their fields."""
+    return REQUEST_REFETCHES.read(spark, data_dir, costly=True)
+
+
 def filter_sets(spark: SparkSession, data_dir: str) -> FilterSets:
     """The filter sets that dashboard users chose."""
     return FilterSets(DASHBOARD_FILTERS.read(spark, data_dir))

@@ -24,6 +24,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Fail if the folder holds visible entries whose names lack the prefix of a table's own.
+
+    Overwriting a table replaces its whole folder, so a mistyped path must not get that far.
+    """
+    names = list_names(spark, folder)
+    if foreign := [name for name in names if not name.startswith((prefix, "_", "."))]:
+        raise FileExistsError(f"will not overwrite {folder}, which holds {foreign[0]}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under the path."""
     file_system, location = _locate(spark, path)

@@ -115,6 +115,13 @@ def test_unusable_input_fails_and_spares_the_stored_table(spark, table):
     assert data_files(table.folder) == before
 
 
+def test_a_folder_that_holds_something_else_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        build.build_silver(raw(spark, STORED), str(tmp_path), AS_OF)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_rebuild_leaves_no_day_of_the_earlier_one(spark, table):
     records = [closed_record(1, hours=-1), record(2, due_date=iso()), record(None)]
     manifest = build.build_silver(raw(spark, records), table.folder, AS_OF)
