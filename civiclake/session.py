@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and cleaning all columns at once generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A Gold build alone generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
