@@ -1,6 +1,6 @@
 """Audits of many ingestion runs at once, from the files in their Bronze folders.
 
-Each takes a table of files (`run_id`, `file_name`, `body`), from an archive or from
+Each takes a table of files (`file_id`, `run_id`, `file_name`, `body`), from an archive or from
 `read_page_files`. A page is readable if its body is one JSON array of objects. An unreadable page
 is a finding, not an error, and gives no records, not even those ahead of the damage.
 """
@@ -33,9 +33,9 @@ def page_overlaps(files: DataFrame) -> DataFrame:
     records = json_pages.page_records(F.col("body"), ("unique_key",))
     return (
         page_files(files)
-        .select("run_id", "file_name", F.inline(records))
+        .select("run_id", "file_id", "file_name", F.inline(records))
         .where(F.col("unique_key").isNotNull())
-        .groupBy("run_id", "unique_key", "file_name")
+        .groupBy("run_id", "unique_key", "file_id", "file_name")
         .agg(F.count("*").alias("records"))
         .groupBy("run_id", "unique_key")
         .agg(
@@ -55,18 +55,18 @@ def field_drift(files: DataFrame) -> DataFrame:
     """
     names = json_pages.page_field_names(F.col("body"))
     records = page_files(files).select(
-        "run_id", "file_name", F.posexplode(names).alias("record_index", "names")
+        "run_id", "file_id", F.posexplode(names).alias("record_index", "names")
     )
     # The source fields are appended to each page's first record, so that missing ones get a row.
     expected = F.when(F.col("record_index") == 0, F.lit(list(SOURCE_FIELDS))).otherwise(F.array())
     mentions = records.select(
         "run_id",
-        "file_name",
+        "file_id",
         F.size("names").alias("own_names"),
         F.posexplode(F.concat("names", expected)).alias("name_index", "field_name"),
     )
     fields = (
-        mentions.groupBy("run_id", "field_name", "file_name")
+        mentions.groupBy("run_id", "field_name", "file_id")
         .agg(F.count_if(F.col("name_index") < F.col("own_names")).alias("records"))
         .groupBy("run_id", "field_name")
         .agg(

@@ -2,7 +2,7 @@
 SELECT
     run_id,
     unique_key,
-    count(DISTINCT file_name) AS page_count,
+    count(DISTINCT file_id) AS page_count,
     count(*) AS record_count,
     min(file_name) AS first_file,
     max(file_name) AS last_file

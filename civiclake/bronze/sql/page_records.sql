@@ -1,5 +1,6 @@
 -- uses: stored_pages
 SELECT
+    file_id,
     run_id,
     file_name,
     list_distinct(json_keys(record)) AS field_names,
@@ -10,4 +11,4 @@ SELECT
         "council_district": "TEXT", "community_board": "TEXT", "incident_zip": "TEXT",
         "latitude": "TEXT", "longitude": "TEXT", "open_data_channel_type": "TEXT"
     }'))
-FROM (SELECT run_id, file_name, unnest(records) AS record FROM stored_pages)
+FROM (SELECT file_id, run_id, file_name, unnest(records) AS record FROM stored_pages)

@@ -104,7 +104,7 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
 
 @_command("feed", "output_dir", "--cutoff", "--as-of", "--page-size", "--through", "--jdbc-url")
 def refresh(spark: SparkSession, options: Namespace) -> Manifest:
-    """Replace every layer from the feed, or finish a refresh that was stopped."""
+    """Replace every layer from the feed, or finish a stopped refresh given the same options."""
     database = Database(spark, options.jdbc_url) if options.jdbc_url else None
     settings = options.output_dir, options.cutoff, options.as_of, options.page_size
     job = FullRefresh(spark, _feed(spark, options.feed), *settings, database)

@@ -72,7 +72,15 @@ class FilterSets:
         return _match(rows, F.year(DAY), index, _day_fits())
 
     def by_all(self, rows: DataFrame) -> DataFrame:
-        """Apply districts, complaint types and dates together."""
+        """Apply districts, complaint types and dates together.
+
+        The days that no set asks for are filtered out first, so stored Silver skips their folders.
+        """
+        first, last = self._day_range
+        if first:
+            rows = rows.where(F.col(DAY) >= first)
+        if last:
+            rows = rows.where(F.col(DAY) <= last)
         type_fits = F.col("_types").isNull() | F.array_contains("_types", F.col("complaint_type"))
         return _match(rows, F.col(DISTRICT), self._district_index, _day_fits() & type_fits)
 
@@ -81,6 +89,12 @@ class FilterSets:
         chart = marks.agg(F.collect_list(F.struct("*"))).scalar()
         return self.table.withColumn("chart", chart).select(FILTER_ID, F.inline("chart"))
 
+    @cached_property
+    def _day_range(self) -> tuple[date | None, date | None]:
+        first = F.when(F.every(F.col("_from").isNotNull()), F.min("_from"))
+        last = F.when(F.every(F.col("_to").isNotNull()), F.max("_to"))
+        return tuple(self._sets.agg(first, last).first())
+
     @cached_property
     def _district_index(self) -> Lookup:
         return self._index(F.col("_districts"))

@@ -49,13 +49,17 @@ class AdditiveScore:
             return None
         residual, weight = newton_terms(F.col("score"))
         levels = expand({"level": _level(name, value)} for name, value in features.items())
-        effects = (
+        sums = (
             by_type.join(training)
             .withColumns({"residual": residual, "weight": weight})
             .select("residual", "weight", levels)
             .groupBy("level")
-            .agg((F.sum("residual") / (F.sum("weight") + shrinkage)).alias("effect"))
+            .agg(F.sum("residual").alias("residual"), F.sum("weight").alias("weight"))
         )
+        # A lean that all residuals share is no feature's effect; each would add it once more.
+        lean = sums.agg(F.sum("residual") / F.sum("weight")).scalar()
+        step = (F.col("residual") - lean * F.col("weight")) / (F.col("weight") + shrinkage)
+        effects = sums.select("level", step.alias("effect"))
         return cls(by_type, overall.score, features, Lookup(effects, ["level"]))
 
     def apply(self, rows: DataFrame) -> DataFrame:

@@ -10,23 +10,25 @@ HOURS_SHRINKAGE = 15.0
 BREACH_RATE_PRIOR = 2.0
 # The precision of the prior for an effect on the log odds of a breach.
 BREACH_SHRINKAGE = 6.0
+# A request counts as at most four and a half times faster or slower than its type.
+MAX_LOG_RESIDUAL = 1.5
 
 
 def predict_resolution_hours(training: DataFrame, requests: DataFrame) -> DataFrame:
     """Add `predicted_hours` to the requests, learnt from the training rows that were resolved.
 
-    Times are modelled in logarithms, from each type's central quantiles and with clipped residuals,
-    so that the few requests that take months do not dominate. No training rows gives no rows.
+    Times are modelled in logarithms, from each type's median and with clipped residuals, so that
+    the few requests that take months do not dominate. No training rows gives no rows.
     """
     resolved = training.withColumn("log_hours", F.log1p("resolution_time_hours")).where(
         F.col("closed_date") >= F.col("created_date")
     )
-    middle = F.percentile_approx("log_hours", [0.3, 0.5, 0.7], 1000)
-    typical = (middle[0] + middle[1] + middle[2]) / 3
-    bases = resolved.rollup("complaint_type").agg(typical.alias("score"))
+    middle = F.percentile_approx("log_hours", [0.499, 0.501], 1000)
+    bases = resolved.rollup("complaint_type").agg(((middle[0] + middle[1]) / 2).alias("score"))
 
     def newton_terms(score: Column) -> tuple[Column, Column]:
-        return F.greatest(F.lit(-1.5), F.least(F.lit(1.5), F.col("log_hours") - score)), F.lit(1.0)
+        limit = F.lit(MAX_LOG_RESIDUAL)
+        return F.greatest(-limit, F.least(limit, F.col("log_hours") - score)), F.lit(1.0)
 
     model = AdditiveScore.fit(resolved, bases, intake_features(), newton_terms, HOURS_SHRINKAGE)
     hours = F.greatest(F.expm1("score"), F.lit(0.0))

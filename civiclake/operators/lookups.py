@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from civiclake.functions.measures import total
 from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import materialize
+from civiclake.sources.tables import local_table
 
 BROADCAST_BYTES = 32 * 2**20
 # A table of up to this many rows is kept in the query plan instead of in storage.
 INLINE_ROWS = 10_000
 
-HOT_KEY_ROWS = 50_000
+# A key is hot if it has this many rows, and this part of the rows that a task gets on average.
+HOT_KEY_ROWS = 5_000
+HOT_KEY_TASK_SHARE = 0.5
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
 
@@ -61,20 +64,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, or None; never more than `MAX_HOT_KEYS`.
 
     They are estimated from a probe of the rows. The estimate decides only how work is spread,
-    never a result. A key that misses the list holds at most about a thousandth of the rows.
+    never a result. A hot key that misses the list has at most a thousandth of the rows.
     """
-    busiest = (
-        rows.select(*keys)
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > HOT_KEY_ROWS * PROBE_FRACTION)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
-        .select(*keys)
+    spark = rows.sparkSession
+    probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
+    counts = probe.groupingSets([keys, []], *keys).agg(
+        F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total")
     )
-    found = busiest.toArrow()
-    return rows.sparkSession.createDataFrame(found, busiest.schema) if found.num_rows else None
+    top = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).take(MAX_HOT_KEYS + 1)
+    per_task = top[0]["_rows"] / shuffle_partitions(spark) if top else 0
+    threshold = max(HOT_KEY_ROWS * PROBE_FRACTION, HOT_KEY_TASK_SHARE * per_task)
+    hot = [row[: len(keys)] for row in top[1:] if row["_rows"] > threshold]
+    return local_table(spark, hot, probe.schema) if hot else None
 
 
 def _inline(table: DataFrame) -> DataFrame | None:

@@ -71,19 +71,18 @@ def build_silver_from_page_files(
     and name, as JSON lines, under `UNREADABLE_PAGES` in the Silver folder.
     """
     lineage = ["run_id", "file_name"]
-    pages = read_page_files(spark, pages_dir).select(
-        *lineage, page_records(F.col("body"), SOURCE_FIELDS).alias("records")
-    )
+    pages = read_page_files(spark, pages_dir)
+    pages = pages.withColumn("records", page_records(F.col("body"), SOURCE_FIELDS))
+    on_page = F.array_size("records").alias("on_page")
     # Parsing dominates the cost, so its result is kept for both the table and the report.
-    records = materialize(
-        pages.select(*lineage, F.array_size("records").alias("on_page"), F.inline_outer("records"))
-    )
+    records = materialize(pages.select("file_id", *lineage, on_page, F.inline_outer("records")))
     raw = records.where(F.col("on_page") > 0)
     manifest = build_silver(raw, silver_dir, as_of, lineage, allow_empty)
 
-    readable = records.where(F.col("on_page").isNotNull()).select(*lineage)
+    readable = records.where(F.col("on_page").isNotNull()).select("file_id").distinct()
+    unreadable = list_page_files(spark, pages_dir).join(readable, "file_id", "anti")
     report = f"{silver_dir}/{UNREADABLE_PAGES}"
-    list_page_files(spark, pages_dir).subtract(readable.distinct()).write.json(report)
+    unreadable.select(*lineage).write.json(report)
     if skipped := spark.read.text(report).count():
         log.warning("skipped %d unreadable pages, listed in %s", skipped, report)
     return write_manifest(spark, silver_dir, "silver", {**manifest, "unreadable_pages": skipped})

@@ -10,7 +10,7 @@ from civiclake.silver import build, merge, versions
 from civiclake.silver.table import SilverTable
 from civiclake.snapshot import AS_OF, refetched_records, silver_rows, stored_silver
 from civiclake.sources.manifests import write_manifest
-from civiclake.sources.page_files import restore_run_folders
+from civiclake.sources.page_files import restore_page_files
 from civiclake.sources.scratch import scratch_path
 from civiclake.sources.tables import BRONZE_FILES, REQUEST_REFETCHES, SERVICE_REQUESTS, local_table
 
@@ -27,7 +27,7 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_from_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived Bronze folders and clean the records of their pages into Silver."""
     pages_dir, silver_dir = scratch_path(spark, "bronze"), scratch_path(spark, "silver")
-    restore_run_folders(BRONZE_FILES.read(spark, data_dir), pages_dir)
+    restore_page_files(BRONZE_FILES.read(spark, data_dir), pages_dir)
     build.build_silver_from_page_files(spark, pages_dir, silver_dir, AS_OF, allow_empty=True)
     return SilverTable(spark, silver_dir).read()
 

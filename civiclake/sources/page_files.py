@@ -1,21 +1,23 @@
 """Bronze folders of whole-page files: `run_id=<id>/bronze_page_*.json`, one JSON array each."""
 
+import os
 import re
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.json_pages import PAGE_FILE_PREFIX, PAGE_FILE_SUFFIX
+from civiclake.functions.json_pages import PAGE_FILE_PREFIX, PAGE_FILE_SUFFIX, is_page_file
+from civiclake.operators.lookups import Lookup
 from civiclake.sources.tables import local_table
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per page file: `run_id`, `file_name` and its whole text as `body`.
+    """One row per page file: `file_id`, `run_id`, `file_name` and its whole text as `body`.
 
     The folder holds either a `run_id=<id>` folder per run or the files of a single run, whose
     `run_id` is then null. Other files are never opened, and no page file at all is an error.
@@ -23,26 +25,32 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     pages = _scan(spark, folder)
     if pages.isEmpty() and not pages.inputFiles():
         raise FileNotFoundError(f"there is no page file under {folder}")
-    return pages.select(*_run_and_name(F.col("_metadata.file_path")), F.col("value").alias("body"))
+    return pages.select(*_identity(F.col("_metadata.file_path")), F.col("value").alias("body"))
 
 
 def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `run_id` and `file_name` of every page file, also those of zero bytes that scans skip."""
+    """As `read_page_files` without the bodies, but with the files of zero bytes that scans skip."""
     paths = local_table(spark, zip(_scan(spark, folder).inputFiles()), "path string")
-    return paths.select(*_run_and_name(F.col("path")))
+    return paths.select(*_identity(F.col("path")))
 
 
-def restore_run_folders(archive: DataFrame, folder: str) -> None:
-    """Unpack a table of archived files (`run_id`, `file_name`, `body`) into a folder per run.
+def restore_page_files(archive: DataFrame, folder: str) -> None:
+    """Unpack the pages in a table of archived files into a folder per run.
 
     Spark's writers choose their own file names, so the executors write these files themselves. A
-    task that runs twice writes the same bytes again.
+    task that runs twice writes the same bytes again. Files of one run that share a name each get a
+    subfolder, so that none is lost.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", folder if ":/" in folder else f"file:{folder}")
-    written = archive.select("run_id", "file_name", "body").mapInArrow(
-        partial(_write_files, quote(uri, safe=":/@")), "files bigint"
-    )
-    written.agg(F.sum("files")).first()
+    name = ["run_id", "file_name"]
+    pages = archive.where(is_page_file(F.col("file_name")))
+    clashes = Lookup(pages.groupBy(*name).count().where(F.col("count") > 1), name)
+    subfolder = F.when(F.col("count").isNotNull(), F.col("file_id").cast("string"))
+    place = F.concat_ws("/", F.format_string("run_id=%d", "run_id"), subfolder).alias("place")
+    placed = clashes.join(pages, "left").select(place, "file_name", "body")
+
+    uri = folder if ":/" in folder else f"file:{os.path.abspath(folder)}"
+    write = partial(_write_files, quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+    placed.mapInArrow(write, "files bigint").agg(F.sum("files")).first()
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,21 +58,23 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
-def _run_and_name(uri: Column) -> list[Column]:
-    run_id = F.regexp_substr(uri, F.lit(r"(?<=/run_id=)-?\d+(?=/[^/]*$)"))
+def _identity(uri: Column) -> list[Column]:
     # In the path of a URI, unlike in its query, a plus sign stands for itself.
-    name = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return [run_id.cast("bigint").alias("run_id"), F.url_decode(name).alias("file_name")]
+    path = F.url_decode(F.replace(F.regexp_replace(uri, r"^\w+:/*", ""), F.lit("+"), F.lit("%2B")))
+    return [
+        F.xxhash64(path).alias("file_id"),
+        F.regexp_substr(path, F.lit(r"(?<=/run_id=)-?\d+(?=/)")).cast("bigint").alias("run_id"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+    ]
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+    file_system, root = FileSystem.from_uri(uri)
     for batch in batches:
-        for run_id, name, body in zip(*batch.columns, strict=True):
+        for place, name, body in zip(*batch.columns, strict=True):
             if "/" in name.as_py():
-                raise ValueError(f"{name} is not the name of a file within run {run_id}")
-            run_folder = f"{root}/run_id={run_id}"
-            file_system.create_dir(run_folder)
-            with file_system.open_output_stream(f"{run_folder}/{name}", compression=None) as file:
+                raise ValueError(f"{name} is not the name of a file within {place}")
+            file_system.create_dir(f"{root}/{place}")
+            with file_system.open_output_stream(f"{root}/{place}/{name}") as file:
                 file.write(body.as_buffer())
         yield pa.record_batch({"files": [batch.num_rows]})

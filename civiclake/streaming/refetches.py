@@ -1,8 +1,11 @@
 """Jobs over the stream of refetched versions, which come repeated and out of order."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -47,9 +50,9 @@ class RequestState(StreamJob):
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         state = ("status", "agency", "closed_date", "is_closed")
+        versions = clean_versions(stream, self.as_of).select(_KEY, *VERSION_ORDER, *state)
         requests = (
-            clean_versions(stream, self.as_of)
-            .select(_KEY, *VERSION_ORDER, *state)
+            versions.mapInArrow(_thin_out_redeliveries, versions.schema)
             .dropDuplicates(["refetch_id"])
             .groupBy(_KEY)
             .agg(
@@ -186,6 +189,13 @@ class OverdueAlerts(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/requests", [_KEY], schema)
 
 
+def _thin_out_redeliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication has no partial step, and would send a flood of copies to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["refetch_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
+
+
 def _district_sums(contributions: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _VOLUMES]
     return with_district(contributions).groupBy(DISTRICT).agg(*sums)

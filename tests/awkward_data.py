@@ -147,7 +147,7 @@ def _bronze_runs(chance: random.Random, runs: int) -> tuple[list[tuple], list[tu
     files = [(-1, "bronze_page_.json", "[]"), (-2, "BRONZE_PAGE_1.json", "[{}]")]
     manifests = [(-3, 0, 0, []), (-2, 1, 1, ["BRONZE_PAGE_1.json", None])]
     for run in range(runs):
-        names = [f"bronze_page_{page}.json" for page in ("001", "002", "3 a+b%20")]
+        names = [f"bronze_page_{page}.json" for page in ("001", "002", "002", "3 a+b%20")]
         pages = [[_page_record(chance) for _ in range(chance.randrange(5))] for _ in names]
         files += [(run, name, json.dumps(page, indent=2)) for name, page in zip(names, pages)]
         files.append((run, "bronze_page_004.json.tmp", "[{}]"))

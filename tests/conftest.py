@@ -40,6 +40,7 @@ def at_scale(monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookups, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(lookups, "HOT_KEY_TASK_SHARE", 0)
 
 
 @pytest.fixture(params=["small", "at_scale"])

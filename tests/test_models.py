@@ -62,6 +62,12 @@ def test_predictions_ignore_outcomes_and_cover_unseen_labels(spark):
         assert 0 < unseen < 9
 
 
+def test_a_crowd_of_instant_closures_does_not_drag_predictions_down(spark):
+    training = silver(spark, [closed_record(hours=0)] * 200 + [closed_record(hours=50)] * 300)
+    predicted = outcomes.predict_resolution_hours(training, silver(spark, [record()]))
+    assert values(predicted, "predicted_hours") == [pytest.approx(50)]
+
+
 def test_forecast_beats_repeating_the_last_week(spark, data_dirs, history):
     predicted = queries.daily_volume_forecast(spark, data_dirs["medium"]).collect()
     volumes, start = history.groupby(["agency", DAY]).size(), queries.FORECAST_START

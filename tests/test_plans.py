@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from civiclake.catalog import named_queries
+from civiclake.dashboard.filters import FilterSet, FilterSets
 from civiclake.silver.build import build_silver
+from civiclake.silver.table import SilverTable
 from civiclake.snapshot import AS_OF, silver_rows
 from civiclake.sources import scratch
 from civiclake.spatial.maps import Viewport, viewport_requests
@@ -49,7 +51,7 @@ def test_cleaning_does_not_shuffle_and_reads_and_parses_only_what_is_used(spark,
     assert plan.count("regexp_extract_all") == 2
 
 
-def test_viewport_lists_only_its_days_and_pushes_its_bounds_down(spark, tmp_path):
+def test_date_ranges_skip_the_folders_of_other_days(spark, tmp_path):
     records = [record(created_date=iso(days=day), latitude="1", longitude="1") for day in range(4)]
     build_silver(raw(spark, records), str(tmp_path), AS_OF)
     days = date(2026, 4, 2), date(2026, 4, 3)
@@ -57,6 +59,10 @@ def test_viewport_lists_only_its_days_and_pushes_its_bounds_down(spark, tmp_path
     assert len(rows.inputFiles()) == rows.count() == 2
     assert "GreaterThanOrEqual(latitude,1.0)" in plan_of(rows)
 
+    filters = FilterSets.of(spark, *[FilterSet(date_from=day, date_to=day) for day in days])
+    plan = plan_of(filters.by_all(SilverTable(spark, str(tmp_path)).read()))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2026-04-02", plan)
+
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", "")
