@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,7 +48,7 @@ def get_session(
         builder = builder.master(master)
     if local := re.fullmatch(r"local\[(\d+|\*)\]", master or ""):
         cores = os.cpu_count() if local[1] == "*" else local[1]
-        builder = builder.config(map=_LOCAL_SETTINGS).config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_LOCAL_SETTINGS).config(SHUFFLE_PARTITIONS, cores)
         builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     else:
         builder = builder.config(map=_CLUSTER_SETTINGS)
@@ -60,4 +62,4 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -7,6 +7,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from civiclake.session import SHUFFLE_PARTITIONS, shuffle_partitions
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -21,9 +23,20 @@ class StreamJob(ABC):
         """The job over a stream, ready to be started with any trigger."""
         return self._sink(stream).option("checkpointLocation", f"{self.folder}/progress")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process whatever has arrived since the saved progress, stop, and return the result."""
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
+        """Process whatever has arrived since the saved progress, stop, and return the result.
+
+        The first run fixes for good over how many `partitions` the job's state is spread; the
+        default is the session's number of shuffle partitions.
+        """
+        writer = self.writer(stream).trigger(availableNow=True)
+        usual = shuffle_partitions(self.spark)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            query = writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        query.awaitTermination()
         return self.result()
 
     @abstractmethod

@@ -51,7 +51,8 @@ class KeyedTable:
     """A table in which the rows that a batch holds for a key replace all earlier rows of that key.
 
     A batch writes only the keys that it changed, and readers pick each key's latest batch. Every
-    `COMPACT_EVERY`th batch writes the whole table, so that readers never go back further.
+    `COMPACT_EVERY`th batch writes the whole table, so that readers never go back further;
+    the folders before it are left for the storage's retention rules to expire.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str):

@@ -19,47 +19,47 @@ from civiclake.streaming.requests import AddressBursts, DailyTrends, RollingDema
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records as they land and append them to the Silver table exactly once."""
     job = SilverAppend(spark, scratch_path(spark, "stream"), AS_OF)
-    return job.catch_up(replay(spark, data_dir, SERVICE_REQUESTS, job.COLUMNS))
+    return replay(job, data_dir, SERVICE_REQUESTS)
 
 
 def stream_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily trends current while requests stream in, late ones included."""
     job = DailyTrends(spark, scratch_path(spark, "stream"), AS_OF)
-    return job.catch_up(replay(spark, data_dir, SERVICE_REQUESTS, job.COLUMNS))
+    return replay(job, data_dir, SERVICE_REQUESTS)
 
 
 def stream_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling three-hour volume per agency, for live staffing."""
     job = RollingDemand(spark, scratch_path(spark, "stream"), AS_OF)
-    return job.catch_up(replay(spark, data_dir, SERVICE_REQUESTS, job.COLUMNS))
+    return replay(job, data_dir, SERVICE_REQUESTS)
 
 
 def stream_address_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of the same complaint at one address while requests stream in."""
     job = AddressBursts(spark, scratch_path(spark, "stream"), AS_OF)
-    return job.catch_up(replay(spark, data_dir, SERVICE_REQUESTS, job.COLUMNS))
+    return replay(job, data_dir, SERVICE_REQUESTS)
 
 
 def stream_page_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow Bronze pages as they arrive, and tell which runs have delivered what they claim."""
     job = PageArrivals(spark, scratch_path(spark, "stream"), BRONZE_MANIFESTS.read(spark, data_dir))
-    return job.catch_up(replay(spark, data_dir, BRONZE_FILES, job.COLUMNS))
+    return replay(job, data_dir, BRONZE_FILES)
 
 
 def stream_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current state of every request from repeated, out-of-order versions."""
     job = RequestState(spark, scratch_path(spark, "stream"), AS_OF)
-    return job.catch_up(replay(spark, data_dir, REQUEST_REFETCHES, job.COLUMNS))
+    return replay(job, data_dir, REQUEST_REFETCHES)
 
 
 def stream_district_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the bottleneck flags live as requests are closed, reopened or moved."""
     silver = silver_rows(spark, data_dir)
     job = DistrictBottlenecks(spark, scratch_path(spark, "stream"), AS_OF, silver)
-    return job.catch_up(replay(spark, data_dir, REQUEST_REFETCHES, job.COLUMNS))
+    return replay(job, data_dir, REQUEST_REFETCHES)
 
 
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert when a request passes its due date while still open."""
     job = OverdueAlerts(spark, scratch_path(spark, "stream"), AS_OF)
-    return job.catch_up(replay(spark, data_dir, REQUEST_REFETCHES, job.COLUMNS))
+    return replay(job, data_dir, REQUEST_REFETCHES)

@@ -6,10 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from civiclake.session import shuffle_partitions
+from civiclake.sources import files
 from civiclake.sources.scratch import scratch_path
 from civiclake.sources.tables import InputTable
+from civiclake.streaming.job import StreamJob
 
 _FILES_PER_COPIED_BATCH = 4
+_BYTES_PER_STATE_PARTITION = 32 * 2**20
 
 
 def follow_folder(
@@ -20,7 +24,18 @@ def follow_folder(
     return reader.parquet(folder)
 
 
-def replay(
+def replay(job: StreamJob, data_dir: str, table: InputTable) -> DataFrame:
+    """Stream a whole stored table through the job, and return the job's result.
+
+    Spark does not merge the small partitions of a stateful stream, so a small table gets few.
+    """
+    spark = job.spark
+    by_size = files.size_in_bytes(spark, table.path(data_dir)) // _BYTES_PER_STATE_PARTITION
+    partitions = min(shuffle_partitions(spark), max(by_size, spark.sparkContext.defaultParallelism))
+    return job.catch_up(table_as_stream(spark, data_dir, table, job.COLUMNS), partitions)
+
+
+def table_as_stream(
     spark: SparkSession, data_dir: str, table: InputTable, columns: Sequence[str], batches: int = 3
 ) -> DataFrame:
     """Some columns of all rows of a table, as a stream of about that many batches.

@@ -61,7 +61,8 @@ def test_table_is_paged_by_time_and_then_key_as_text(spark, tmp_path, either_sca
         record("early", created_date="2026-03-31T23:59:59.999"),
         record("unreadable", created_date="04/17/2026"),
     ]
-    manifest = ingest_feed(spark, TableFeed(raw(spark, records), "export"), str(tmp_path), CUTOFF, 3)
+    feed = TableFeed(raw(spark, records), "export")
+    manifest = ingest_feed(spark, feed, str(tmp_path), CUTOFF, 3)
     keys = ["at cutoff", "", "10", "10", "9", None, "later"]
     assert landed(spark, tmp_path) == [(i // 3 + 1, i % 3 + 1, key) for i, key in enumerate(keys)]
     assert (manifest["total_pages"], manifest["total_records"]) == (3, 7)
@@ -119,8 +120,8 @@ def test_validation_notices_a_cut_off_page(spark, tmp_path):
     bronze = tmp_path / "bronze"
     ingest_feed(spark, remote_feed(2, tmp_path / "log"), str(bronze), CUTOFF, 3)
     cut_off(bronze / "page=1")
-    failed = [check.name for check in BronzeTable(spark, str(bronze)).validate() if not check.passed]
-    assert failed == ["record_count", "damaged_lines"]
+    checks = BronzeTable(spark, str(bronze)).validate()
+    assert [check.name for check in checks if not check.passed] == ["record_count", "damaged_lines"]
 
 
 def test_feed_without_a_token_fails_before_any_request(monkeypatch):

@@ -53,5 +53,5 @@ def test_top_list_filters_before_its_limit_and_settles_ties_by_key(spark):
 
 
 @pytest.mark.parametrize("query", [queries.filtered_agency_efficiency, queries.request_drilldown])
-def test_slices_are_the_same_with_too_many_filter_sets_to_broadcast(spark, data_dirs, at_scale, query):
+def test_slices_of_too_many_filter_sets_to_broadcast(spark, data_dirs, at_scale, query):
     assert_matches_sql(query(spark, data_dirs["awkward"]), data_dirs["awkward"], query.__name__)

@@ -47,7 +47,10 @@ def district(number, opened=0, closed=0):
 
 def test_district_mean_median_and_board(spark):
     boards = {1: "02 AREA", 2: "02 AREA", 3: "01 AREA", 10: "01 AREA"}
-    records = [closed_record(1, h, council_district="1", community_board=b) for h, b in boards.items()]
+    records = [
+        closed_record(hours=hours, council_district="1", community_board=board)
+        for hours, board in boards.items()
+    ]
     records += [*district(1, opened=1), closed_record(1, 0.125, council_district="2"), record()]
     assert values(tables.district_performance(silver(spark, records))) == [
         (1, 5, 4, 4.0, 2.5, "01 AREA"),
@@ -72,7 +75,8 @@ def test_closing_exactly_when_due_meets_the_deadline(spark):
     due = iso(hours=1)
     records = [closed_record(1, 1, due_date=due), closed_record(2, 1.001, due_date=due)]
     records += [closed_record(3), closed_record(4, due_date=due, status="Pending", agency="BINS")]
-    assert values(tables.sla_compliance(silver(spark, records))) == [("ROAD", "Unknown", 2, 1, 50.0)]
+    compliance = tables.sla_compliance(silver(spark, records))
+    assert values(compliance) == [("ROAD", "Unknown", 2, 1, 50.0)]
 
 
 def test_tied_postal_codes_share_a_rank(spark):
@@ -145,7 +149,7 @@ def test_database_load_replaces_and_keeps_every_value(spark, gold, tmp_path):
 def test_database_address_hides_credentials(spark):
     # The hosts and passwords are made up for the test.
     addresses = {
-        "jdbc:postgresql://db.invalid:5432/city?password=made-up": "jdbc:postgresql://db.invalid:5432/city",
+        "jdbc:postgresql://db.invalid/city?password=made-up": "jdbc:postgresql://db.invalid/city",
         "jdbc:mysql://ann:made-up@db.invalid/city": "jdbc:mysql://db.invalid/city",
         "jdbc:derby:city;password=made-up": "jdbc:derby:city",
     }

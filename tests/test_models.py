@@ -51,13 +51,14 @@ def test_breach_probabilities_beat_the_rate_of_the_type(spark, data_dirs, past):
 
 
 def test_predictions_ignore_outcomes_and_cover_unseen_labels(spark):
-    due = {"due_date": iso(hours=5)}
-    training = [closed_record(hours=hours, **due) for hours in (1, 2, 9)]
-    requests = [record(1, **due), closed_record(2, 999, **due), record(3, complaint_type="New", **due)]
-    training, requests = (outcomes.with_breach_label(silver(spark, r)) for r in (training, requests))
+    def labelled(*records):
+        with_due = [{**fields, "due_date": iso(hours=5)} for fields in records]
+        return outcomes.with_breach_label(silver(spark, with_due))
+
+    training = labelled(*[closed_record(hours=hours) for hours in (1, 2, 9)])
+    requests = labelled(record(1), closed_record(2, 999), record(3, complaint_type="New"))
     for predict in (outcomes.predict_resolution_hours, outcomes.predict_breach_probability):
-        scored = predict(training, requests)
-        (_, while_open), (_, once_closed), (_, unseen) = values(scored, "unique_key", scored.columns[-1])
+        while_open, once_closed, unseen = (row[-1] for row in values(predict(training, requests)))
         assert while_open == once_closed
         assert 0 < unseen < 9
 
@@ -109,6 +110,6 @@ def test_district_votes_follow_an_enclave_and_ignore_the_own_label(spark):
         return record(key, latitude="0", longitude=str(longitude), council_district=str(district))
 
     training = [at(0, 0, 1)] * 5 + [at(0, 10, 2)] * 5 + [at(0, 1, 2)] * 2 + [at(0, 1, 1)]
-    requests = silver(spark, [at("enclave", 1, 1), at("open land", 3, 2)])
+    requests = silver(spark, [at("enclave", 1, 1), at("field", 3, 2)])
     predicted = districts.predict_district(silver(spark, training), requests)
-    assert values(predicted, "unique_key", "predicted_district") == [("enclave", 2), ("open land", 1)]
+    assert values(predicted, "unique_key", "predicted_district") == [("enclave", 2), ("field", 1)]

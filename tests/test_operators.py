@@ -1,4 +1,4 @@
-"""The relational building blocks against plain Python, on their usual and their large-data paths."""
+"""The relational building blocks against plain Python, on their usual and large-data paths."""
 
 import random
 import statistics

@@ -109,7 +109,8 @@ def test_absent_optional_field_is_reported_and_null(spark, tmp_path):
 
 def test_unusable_input_fails_and_spares_the_stored_table(spark, table):
     before = data_files(table.folder)
-    for unusable in (raw(spark, STORED).drop("unique_key"), raw(spark, [record(None)]), raw(spark, [])):
+    without_keys = raw(spark, STORED).drop("unique_key")
+    for unusable in (without_keys, raw(spark, [record(None)]), raw(spark, [])):
         with pytest.raises(ValueError):
             build.build_silver(unusable, table.folder, AS_OF)
     assert data_files(table.folder) == before

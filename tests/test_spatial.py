@@ -56,7 +56,8 @@ def test_cells_that_only_their_inner_reports_can_link(spark, either_scale):
             height = 22 + cell * chance.choice([-1, 0, 1])
             for _ in range(7):
                 y, x = chance.choices(range(5, 11), k=2)
-                place = [(cell * STEPS + at) * way for at, way in zip((y, x, height - y - x), direction)]
+                offsets = y, x, height - y - x
+                place = [(cell * STEPS + at) * way for at, way in zip(offsets, direction)]
                 points.append((*place, f"case {case}"))
     expected = brute_force_incidents(points)
     assert {size for _, size in expected} == {7, 14}

@@ -12,7 +12,7 @@ from civiclake.sources.tables import BRONZE_FILES, REQUEST_REFETCHES, SERVICE_RE
 from civiclake.streaming import keyed_table
 from civiclake.streaming.pages import PageArrivals
 from civiclake.streaming.refetches import DistrictBottlenecks, OverdueAlerts, RequestState
-from civiclake.streaming.replay import follow_folder, replay
+from civiclake.streaming.replay import follow_folder, table_as_stream
 from civiclake.streaming.requests import AddressBursts, DailyTrends, RollingDemand, SilverAppend
 from tests.support import assert_matches_sql, frame, iso, record, values, version
 
@@ -106,7 +106,7 @@ def test_keyed_table_hides_an_unfinished_batch_and_compacts(spark, tmp_path, mon
 
 def test_replay_takes_several_batches(spark, data_dirs, tmp_path):
     sizes = []
-    stream = replay(spark, data_dirs["small"], SERVICE_REQUESTS, ["unique_key"])
+    stream = table_as_stream(spark, data_dirs["small"], SERVICE_REQUESTS, ["unique_key"])
     writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3
