@@ -15,8 +15,10 @@ SELECT
     total_pages AS manifest_pages,
     coalesce(len(names), 0) AS stored_pages,
     coalesce(unreadable, 0) AS unreadable_pages,
-    coalesce(len(list_distinct(list_concat(page_files, names))), 0) - stored_pages AS missing_pages,
-    stored_pages - coalesce(len(list_intersect(names, page_files)), 0) AS unlisted_pages,
+    len([n FOR n IN list_distinct(coalesce(page_files, [])) IF (n IN names) IS NOT TRUE])
+        AS missing_pages,
+    len([n FOR n IN coalesce(names, []) IF NOT list_contains(coalesce(page_files, []), n)])
+        AS unlisted_pages,
     (unreadable_pages = 0 AND stored_records = total_records) IS TRUE AS passed
 FROM (SELECT run_id FROM bronze_files UNION SELECT run_id FROM bronze_manifests)
 LEFT JOIN bronze_manifests USING (run_id)

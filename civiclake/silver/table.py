@@ -80,11 +80,18 @@ class SilverTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*paths).select(*schema.names)
 
+    def read_as_stored(self) -> DataFrame:
+        """All rows with the columns that any of the files has, whatever they should be."""
+        if not self.days():
+            return local_table(self.spark, [], self._changes()["written_schema"])
+        return self.spark.read.option("mergeSchema", True).parquet(self.folder)
+
     def replace_all(self, clustered: DataFrame) -> None:
         """Replace the whole table by these rows. The caller then writes the manifest."""
         files.require_only(self.spark, self.folder, f"{DAY}=")
         self._writer(clustered, "static").parquet(self.folder)
-        self._log_changes({"build": uuid.uuid4().hex, "revision": 0, "days": {}, "pending": None})
+        build = {"build": uuid.uuid4().hex, "written_schema": clustered.schema.toDDL()}
+        self._log_changes({**build, "revision": 0, "days": {}, "pending": None})
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make `rows` the whole content of `days` and of their own days; touch no other files.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from civiclake.checks import Check
 from civiclake.schemas import CRITICAL_FIELDS
 from civiclake.silver.table import SilverTable
-from civiclake.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +20,7 @@ def validate_silver(spark: SparkSession, silver_dir: str) -> list[Check]:
     and `flagged_nulled` the flagged rows that still have a resolution time.
     """
     silver = SilverTable(spark, silver_dir)
-    manifest, expected = silver.manifest(), silver.schema()
-    # The columns are taken from all the files, so that a single odd file is noticed.
-    stored = (
-        spark.read.option("mergeSchema", True).parquet(silver_dir)
-        if silver.days()
-        else local_table(spark, [], expected)
-    )
+    manifest, expected, stored = silver.manifest(), silver.schema(), silver.read_as_stored()
     missing = sorted(set(expected.names) - set(stored.columns))
     extra = sorted(set(stored.columns) - set(expected.names))
     odd_columns = f"missing {missing}, extra {extra}" if missing or extra else None
