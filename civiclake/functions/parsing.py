@@ -18,7 +18,9 @@ _ZONE = r"Z|[+-]\d\d:\d\d"
 _TIME = rf"^{_PADDING}({_DATE}(?:[T ]{_CLOCK}|(?={_END})))(?:{_ZONE})?{_END}"
 _NUMBER = rf"^{_PADDING}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_END}"
 _DIGITS = "0123456789"
-_INT64_DIGITS = 19
+_ZERO = rf"^{_PADDING}[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?{_END}"
+# No 64-bit whole number has 20 significant digits, and a decimal holds any 19 without rounding.
+_SHORT_NUMBER = rf"^(?![^1-9eE]*+[1-9](?:\.?\d){{18}}[.0]*+[1-9]){_NUMBER}"
 
 
 def parse_time(text: Column) -> Column:
@@ -43,13 +45,11 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A number that is whole and fits 64 bits, however it is written: `07`, `7.0` or `70e-1`."""
-    number = _matched(text, _NUMBER)
-    value = number.try_cast(f"decimal(38,{_INT64_DIGITS})")
-    # The decimal rounds long fractions away, so wholeness is also judged on the written digits.
-    digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
-    is_whole = (digits <= _INT64_DIGITS) & (value % 1 == 0) & ((value == 0) == (digits == 0))
+    value = _matched(text, _SHORT_NUMBER).try_cast("decimal(38,19)")
+    whole_part = _matched(value.cast("string"), r"^(-?[1-9]\d*)\.0+\z")
     is_usual = F.rtrim(text, F.lit(_DIGITS)) == ""
-    return F.when(is_usual, text.try_cast("bigint")).when(is_whole, value.try_cast("bigint"))
+    digits = F.when(is_usual, text).when(text.rlike(_ZERO), "0").otherwise(whole_part)
+    return digits.try_cast("bigint")
 
 
 def _matched(text: Column, pattern: str) -> Column:

@@ -45,7 +45,7 @@ def build_silver(
     rows_in, rows_out = Observation(), Observation()
     filled = [F.count(name).alias(name) for name in SOURCE_FIELDS]
     clustered = cluster_by_day(parsed).observe(rows_in, F.count("*").alias("records"), *filled)
-    rows = cleaning.finish_requests(clustered, as_of, keep=lineage)
+    rows = cleaning.finish_requests(clustered.where(cleaning.is_accepted()), as_of, keep=lineage)
     silver.replace_all(rows.observe(rows_out, *row_counts()))
 
     seen, stored = rows_in.get, rows_out.get

@@ -52,20 +52,24 @@ def clean_requests(raw: DataFrame, as_of: datetime, keep: Sequence[str] = ()) ->
     `as_of` is the moment at which open requests are judged overdue. Columns named in `keep` pass
     through untouched, ahead of the Silver columns.
     """
-    keyed = with_source_fields(raw).where(F.col("unique_key").isNotNull())
-    return finish_requests(keyed.withColumns(_parsed_fields()), as_of, keep)
+    return finish_requests(accepted_records(raw), as_of, keep)
 
 
 def parse_fields(raw: DataFrame) -> DataFrame:
-    """The first half of cleaning: every record, with its times and numbers typed."""
+    """Every record, with its times and numbers typed."""
     return with_source_fields(raw).withColumns(_parsed_fields())
 
 
-def finish_requests(parsed: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
-    """The second half of cleaning: drop rejected records, tidy the labels and add the flags."""
+def accepted_records(raw: DataFrame) -> DataFrame:
+    """The first half of cleaning: the records that Silver keeps, with times and numbers typed."""
+    keyed = with_source_fields(raw).where(F.col("unique_key").isNotNull())
+    return keyed.withColumns(_parsed_fields()).where(is_accepted())
+
+
+def finish_requests(accepted: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """The second half of cleaning: tidy the labels of accepted records and add derived columns."""
     return (
-        parsed.where(is_accepted())
-        .withColumns(_tidied_columns())
+        accepted.withColumns(_tidied_columns())
         .withColumns(_judged_columns(as_of))
         .select(*keep, *SILVER_COLUMNS)
     )

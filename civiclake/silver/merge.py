@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from civiclake.operators.lookups import Lookup
 from civiclake.operators.ranking import latest_per_key
 from civiclake.operators.reshaping import union_all
-from civiclake.schemas import DAY, SILVER_COLUMNS
+from civiclake.schemas import DAY
+from civiclake.silver.cleaning import accepted_records, finish_requests
 from civiclake.silver.table import SilverTable
-from civiclake.silver.versions import clean_versions, newest_versions
+from civiclake.silver.versions import newest_versions
 from civiclake.sources.scratch import materialize
 
 
@@ -28,10 +29,13 @@ class MergeOutcome:
         return labelled.fillna({"merge_action": "kept"})
 
 
-def deduplicate(silver: DataFrame) -> DataFrame:
-    """The most recently updated row of each key, with the number of `copies` that it stands for."""
+def deduplicate(requests: DataFrame) -> DataFrame:
+    """The most recently updated row of each key, with the number of `copies` that it stands for.
+
+    The rows may be Silver rows or, which shuffles less, accepted records not yet fully cleaned.
+    """
     copies = F.count("*").alias("copies")
-    return latest_per_key(silver, "unique_key", ["resolution_action_updated_date"], copies)
+    return latest_per_key(requests, "unique_key", ["resolution_action_updated_date"], copies)
 
 
 def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> MergeOutcome:
@@ -43,7 +47,7 @@ def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> M
     silver = SilverTable(refetches.sparkSession, silver_dir)
     silver.recover()
     stored = silver.read()
-    newest = materialize(newest_versions(clean_versions(refetches, as_of)).select(*SILVER_COLUMNS))
+    newest = materialize(finish_requests(newest_versions(accepted_records(refetches)), as_of))
     batch_keys = Lookup(newest.select("unique_key"), ["unique_key"], is_stored=True)
 
     replaced = materialize(batch_keys.join(stored.select("unique_key", DAY), "semi").distinct())

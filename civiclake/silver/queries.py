@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.schemas import DAY
-from civiclake.silver import build, merge, versions
+from civiclake.schemas import DAY, SILVER_COLUMNS, SOURCE_FIELDS
+from civiclake.silver import build, cleaning, merge, versions
 from civiclake.silver.table import SilverTable
-from civiclake.snapshot import AS_OF, refetched_records, silver_rows, stored_silver
+from civiclake.snapshot import AS_OF, refetched_records, stored_silver
 from civiclake.sources.manifests import write_manifest
 from civiclake.sources.page_files import restore_page_files
 from civiclake.sources.scratch import scratch_path
@@ -50,7 +50,9 @@ def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Silver row per request: its most recently updated copy."""
-    return merge.deduplicate(silver_rows(spark, data_dir, costly=True))
+    accepted = cleaning.accepted_records(SERVICE_REQUESTS.read(spark, data_dir, costly=True))
+    requests = merge.deduplicate(accepted.select(*SOURCE_FIELDS))
+    return cleaning.finish_requests(requests, AS_OF, ["copies"]).select(*SILVER_COLUMNS, "copies")
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ class SilverAppend(StreamJob):
         return stored.select(*SILVER_COLUMNS)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        rows = cleaning.finish_requests(cluster_by_day(cleaning.parse_fields(stream)), self.as_of)
+        clustered = cluster_by_day(cleaning.accepted_records(stream))
+        rows = cleaning.finish_requests(clustered, self.as_of)
         files = rows.writeStream.format("parquet").partitionBy(DAY)
         return files.option("path", f"{self.folder}/silver")
 

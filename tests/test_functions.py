@@ -83,9 +83,10 @@ def test_numbers(check):
 
 
 def test_whole_numbers_are_exact(check):
-    whole = {"07": 7, " 7.0": 7, "70e-1": 7, "-0.0": 0, "1e18": 10**18, f"7.{'0' * 60}": 7}
+    whole = {"07": 7, " 7.0": 7, "70e-1": 7, "-.0": 0, "1e18": 10**18, f"7.{'0' * 60}": 7}
     extremes = {f"{2**63 - 1}.0": 2**63 - 1, str(-(2**63)): -(2**63), str(2**53 + 1): 2**53 + 1}
     others = ["7.5", "7d", "", str(2**63), "1e19", "1e-30", f"7.{'0' * 30}1", "1e99999999999"]
+    others += [f"6.{'9' * 19}", f"6.{'9' * 25}", f"0.{'9' * 19}", "0.4", "0e"]
     check(parsing.parse_whole_number, whole | extremes | dict.fromkeys(others))
 
 
