@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.checks import Check
+from civiclake.functions.json_pages import PAGE_FILE_PREFIX, PAGE_FILE_SUFFIX
 from civiclake.functions.measures import total
 from civiclake.schemas import SOURCE_FIELDS
 from civiclake.sources import files
@@ -60,12 +61,21 @@ class BronzeTable:
         placed = self.read().withColumns({"file": F.col("_metadata.file_path"), "_place": place})
         return placed.withColumn("position", position).drop("_place")
 
+    def as_page_files(self, run_id: int = 1) -> DataFrame:
+        """Each page as a named file with one JSON array, the form that audits and archives take."""
+        name = F.format_string(f"{PAGE_FILE_PREFIX}%03d{PAGE_FILE_SUFFIX}", "page")
+        records = F.replace(F.rtrim("value", F.lit("\n")), F.lit("\n"), F.lit(",\n"))
+        return self._text(whole_pages=True).select(
+            F.col("page").cast("bigint").alias("file_id"),
+            F.lit(run_id).cast("bigint").alias("run_id"),
+            name.alias("file_name"),
+            F.concat(F.lit("["), records, F.lit("]")).alias("body"),
+        )
+
     def page_sizes(self) -> DataFrame:
         """Per stored `page`: its intact `records` and its `damaged_lines`."""
-        lines = self.spark.read.text(self.folder)
-        page = F.col("page") if "page" in lines.columns else F.lit(None).cast("int")
-        is_intact = F.json_object_keys("value").isNotNull()
-        return lines.select(page.alias("page"), is_intact.alias("is_intact")).groupBy("page").agg(
+        lines = self._text().withColumn("is_intact", F.json_object_keys("value").isNotNull())
+        return lines.groupBy("page").agg(
             F.count_if("is_intact").alias("records"),
             F.count_if(~F.col("is_intact")).alias("damaged_lines"),
         )
@@ -80,3 +90,7 @@ class BronzeTable:
             Check("record_count", manifest["total_records"], records),
             Check("damaged_lines", 0, damaged),
         ]
+
+    def _text(self, whole_pages: bool = False) -> DataFrame:
+        text = self.spark.read.text(self.folder, wholetext=whole_pages)
+        return text if "page" in text.columns else text.withColumn("page", F.lit(None).cast("int"))

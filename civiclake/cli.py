@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.bronze import audits
 from civiclake.bronze.ingest import PAGE_SIZE, ingest_feed
 from civiclake.bronze.table import BronzeTable
 from civiclake.catalog import named_queries
@@ -27,16 +28,23 @@ from civiclake.sources.database import Database
 from civiclake.sources.feeds import Feed, TableFeed
 from civiclake.sources.http_feed import FeedError, HttpFeed
 from civiclake.sources.manifests import Manifest
+from civiclake.sources.page_files import read_page_files
 
 Command = Callable[[SparkSession, Namespace], DataFrame | Manifest]
 
 SHOWN_ROWS = 50
 
+_AUDITS = {
+    "profile": audits.page_profile,
+    "overlaps": audits.page_overlaps,
+    "drift": audits.field_drift,
+}
 _ARGUMENTS = {
     "feed": {"help": "address of the feed, or path of a Parquet export of it"},
     "raw": {"help": "Bronze folder, or path of a Parquet table of raw records"},
     "refetches": {"help": "path of a Parquet table of refetched records"},
     "pages_dir": {"help": "folder of bronze_page_*.json files, or of run_id=<id> folders of them"},
+    "report": {"choices": list(_AUDITS)},
     "layer": {"choices": LAYERS[:3]},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "first_day": {"type": date.fromisoformat},
@@ -118,6 +126,15 @@ def ingest(spark: SparkSession, options: Namespace) -> Manifest:
     return ingest_feed(spark, _feed(spark, options.feed), *settings)
 
 
+@_command("report", "bronze_dir", "--output")
+def audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report on landed pages or whole-page files: their sizes, shared keys or changing fields."""
+    bronze = BronzeTable(spark, options.bronze_dir)
+    if bronze.is_complete():
+        return _AUDITS[options.report](bronze.as_page_files())
+    return _AUDITS[options.report](read_page_files(spark, bronze.folder))
+
+
 @_command("raw", "silver_dir", "--as-of")
 def silver(spark: SparkSession, options: Namespace) -> Manifest:
     """Clean raw records into the Silver table."""

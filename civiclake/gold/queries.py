@@ -8,6 +8,7 @@ from civiclake.gold import serving, tables
 from civiclake.gold.build import build_gold
 from civiclake.gold.cube import store_cube
 from civiclake.gold.incremental import DAILY_TRENDS, refresh_daily_trends
+from civiclake.gold.registry import GOLD_TABLES
 from civiclake.gold.store import GoldStore
 from civiclake.gold.validation import table_totals, validate_gold
 from civiclake.gold.versions import VersionedTable
@@ -113,7 +114,7 @@ def gold_database_load(spark: SparkSession, data_dir: str, url: str | None = Non
 def served_tables_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the Gold tables and check that each can be queried, along with one never loaded."""
     serving.serve_gold(spark, stored_gold(spark, data_dir).folder)
-    return serving.check_served_tables(spark, ["g0_never_loaded", *tables.table_names()])
+    return serving.check_served_tables(spark, ["g0_never_loaded", *GOLD_TABLES])
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

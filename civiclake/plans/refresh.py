@@ -10,8 +10,8 @@ from civiclake.bronze.ingest import PAGE_SIZE, ingest_feed
 from civiclake.bronze.table import BronzeTable
 from civiclake.checks import Check, require_passed
 from civiclake.gold.build import build_gold
+from civiclake.gold.registry import GOLD_TABLES
 from civiclake.gold.serving import check_served_tables, load_database, serve_gold
-from civiclake.gold.tables import table_names
 from civiclake.gold.validation import validate_gold
 from civiclake.silver.build import build_silver
 from civiclake.silver.validation import validate_silver
@@ -88,7 +88,7 @@ class FullRefresh:
         serve_gold(self.spark, self.folder("gold"))
         if self.database:
             load_database(self.folder("gold"), self.database)
-        report = check_served_tables(self.spark, table_names(), self.database).collect()
+        report = check_served_tables(self.spark, GOLD_TABLES, self.database).collect()
         failures = [Check(row.table_name, 0, int(not row.passed), row.error) for row in report]
         require_passed("Serving", failures)
         tables = {row.table_name: {"rows": row.row_count} for row in report}

@@ -42,7 +42,8 @@ def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> M
     """Let each key's newest version in the batch replace all stored rows with that key.
 
     Only days that gain, lose or replace a row are rewritten; the rest of the table is read for its
-    keys alone. Merging a batch again, after success or after a stop, gives the same table.
+    keys alone. Merging a batch again, after success or after a stop, gives the same table. Silver
+    keeps no fetch times, so separate batches must be merged in the order they were fetched.
     """
     silver = SilverTable(refetches.sparkSession, silver_dir)
     silver.recover()

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.dashboard.filters import FilterSets
 from civiclake.gold.build import store_gold
+from civiclake.gold.registry import SOURCE_COLUMNS
 from civiclake.gold.store import GoldStore
-from civiclake.gold.tables import SOURCE_COLUMNS
 from civiclake.silver.build import build_silver
 from civiclake.silver.cleaning import addressed_requests, clean_requests
 from civiclake.silver.table import SilverTable

@@ -7,6 +7,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from civiclake.bronze import audits
 from civiclake.bronze.ingest import ingest_feed
 from civiclake.bronze.table import BronzeTable
 from civiclake.sources import http_feed
@@ -69,6 +70,13 @@ def test_table_is_paged_by_time_and_then_key_as_text(spark, tmp_path, either_sca
     assert sorted(str(Path(file).parent) for file in data_files(tmp_path)) == manifest["page_files"]
 
 
+def test_landed_pages_can_be_audited(spark, tmp_path):
+    feed = TableFeed(raw(spark, [record(key, descriptor="a\nb") for key in (1, 2, 2)]), "export")
+    ingest_feed(spark, feed, str(tmp_path), CUTOFF, 2)
+    overlaps = audits.page_overlaps(BronzeTable(spark, str(tmp_path)).as_page_files())
+    assert values(overlaps) == [(1, "2", 2, 2, "bronze_page_001.json", "bronze_page_002.json")]
+
+
 def test_records_land_unchanged(spark, tmp_path):
     point = {"type": "Point", "coordinates": [-42.3444203, 36.592914]}
     table = raw(spark, [record(" 1", borough="\xa0vellø\n", descriptor='"a"', location=point)])

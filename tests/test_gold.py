@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civiclake.gold import serving, tables
 from civiclake.gold.build import build_gold
 from civiclake.gold.incremental import DAILY_TRENDS, refresh_daily_trends
+from civiclake.gold.registry import GOLD_TABLES
 from civiclake.gold.store import GoldStore
 from civiclake.gold.validation import validate_gold
 from civiclake.gold.versions import VersionedTable
@@ -92,11 +93,16 @@ def test_bubble_takes_its_top_complaint_from_unlocated_rows_too(spark):
 
 
 def test_build_lists_exactly_its_own_tables_and_they_reconcile(spark, gold):
-    assert list(gold.read_all()) == tables.table_names()
+    assert list(gold.read_all()) == list(GOLD_TABLES)
     assert gold.manifest()["table_count"] == 11
     assert all(check.passed for check in validate_gold(spark, gold.folder))
 
 
+def test_stored_tables_lead_with_their_largest_rows(gold):
+    volumes = [row.total_volume for row in gold.read("g1_district_performance").collect()]
+    assert volumes == sorted(volumes, reverse=True)
+
+
 def test_reconciliation_notices_a_table_from_other_rows(spark, gold):
     gold.write("g7_hourly_heatmap", tables.hourly_heatmap(silver(spark, [record()])))
     failed = [check.name for check in validate_gold(spark, gold.folder) if not check.passed]
@@ -116,7 +122,7 @@ def test_build_fails_when_silver_has_no_files(spark, tmp_path):
 def test_a_lost_table_is_reported_and_the_others_are_served(spark, gold, tmp_path):
     shutil.rmtree(tmp_path / "gold" / "g3_agency_efficiency")
     serving.serve_gold(spark, gold.folder)
-    report = serving.check_served_tables(spark, ["not a name", *tables.table_names()]).collect()
+    report = serving.check_served_tables(spark, ["not a name", *GOLD_TABLES]).collect()
     assert [row.table_name for row in report if row.error] == ["not a name", "g3_agency_efficiency"]
     entries = gold.manifest()["tables"]
     assert all(row.row_count == entries[row.table_name]["rows"] for row in report if row.passed)

@@ -72,4 +72,10 @@ def test_command_line_from_feed_to_dashboard(spark, data_dirs, tmp_path, capsys)
     assert stored.select("panel").distinct().count() == 12
     assert values(stored.where("panel = 'top_districts'"), "label") == ["7"]
     assert "Monday" in run("query", "heatmap_matrix", data)
+    assert "bronze_page_001.json" in run("audit", "profile", bronze)
+
+    merged = json.loads(run("merge", f"{data}/request_refetches.parquet", silver))
+    assert json.loads(run("trends", silver, gold))["days_recomputed"] == merged["days_rewritten"]
+    run("backfill", bronze, silver, "2026-05-01", "2026-05-08")
+    assert "false" not in run("validate", "silver", silver)
     assert cli.main(["validate", "silver", f"{tmp_path}/nothing"], spark) == 1
