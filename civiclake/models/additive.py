@@ -4,7 +4,7 @@ The effects are one regularised Newton step away from the bases. That takes a si
 rows whatever the number of features, and leaves a rare or unseen level with little or no effect.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,8 @@ from civiclake.operators.lookups import Lookup
 from civiclake.operators.reshaping import expand
 from civiclake.schemas import DISTRICT
 
-
-def intake_features() -> dict[str, Column]:
-    """What is known about a request, besides its type, when it is created."""
-    return {name: F.col(name) for name in (DISTRICT, "descriptor", "created_is_weekend")}
+# What is known about a request when it is created, besides its type.
+INTAKE_FEATURES = (DISTRICT, "descriptor", "created_is_weekend")
 
 
 @dataclass(frozen=True)
@@ -26,7 +24,6 @@ class AdditiveScore:
 
     bases: Lookup
     default: float
-    features: Mapping[str, Column]
     effects: Lookup
 
     @classmethod
@@ -34,7 +31,6 @@ class AdditiveScore:
         cls,
         training: DataFrame,
         bases: DataFrame,
-        features: Mapping[str, Column],
         newton_terms: Callable[[Column], tuple[Column, Column]],
         shrinkage: float,
     ) -> "AdditiveScore | None":
@@ -48,7 +44,7 @@ class AdditiveScore:
         if overall is None:
             return None
         residual, weight = newton_terms(F.col("score"))
-        levels = expand({"level": _level(name, value)} for name, value in features.items())
+        levels = expand({"level": _level(name)} for name in INTAKE_FEATURES)
         sums = (
             by_type.join(training)
             .withColumns({"residual": residual, "weight": weight})
@@ -60,17 +56,17 @@ class AdditiveScore:
         lean = sums.agg(F.sum("residual") / F.sum("weight")).scalar()
         step = (F.col("residual") - lean * F.col("weight")) / (F.col("weight") + shrinkage)
         effects = sums.select("level", step.alias("effect"))
-        return cls(by_type, overall.score, features, Lookup(effects, ["level"]))
+        return cls(by_type, overall.score, Lookup(effects, ["level"]))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `score` to Silver rows."""
         scored = self.bases.join(rows, "left").fillna({"score": self.default})
-        for name, value in self.features.items():
-            scored = self.effects.join(scored.withColumn("level", _level(name, value)), "left")
+        for name in INTAKE_FEATURES:
+            scored = self.effects.join(scored.withColumn("level", _level(name)), "left")
             score = F.col("score") + F.coalesce("effect", F.lit(0.0))
             scored = scored.select(*rows.columns, score.alias("score"))
         return scored
 
 
-def _level(name: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(name), value.cast("string"))
+def _level(feature: str) -> Column:
+    return F.concat_ws("=", F.lit(feature), F.col(feature).cast("string"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.models.additive import AdditiveScore, intake_features
+from civiclake.models.additive import AdditiveScore
 
 # The weight of the prior in requests: for an effect on log hours, and for a type's breach rate.
 HOURS_SHRINKAGE = 15.0
@@ -30,7 +30,7 @@ def predict_resolution_hours(training: DataFrame, requests: DataFrame) -> DataFr
         limit = F.lit(MAX_LOG_RESIDUAL)
         return F.greatest(-limit, F.least(limit, F.col("log_hours") - score)), F.lit(1.0)
 
-    model = AdditiveScore.fit(resolved, bases, intake_features(), newton_terms, HOURS_SHRINKAGE)
+    model = AdditiveScore.fit(resolved, bases, newton_terms, HOURS_SHRINKAGE)
     hours = F.greatest(F.expm1("score"), F.lit(0.0))
     return _predict(model, requests, "predicted_hours", hours)
 
@@ -60,8 +60,7 @@ def predict_breach_probability(training: DataFrame, requests: DataFrame) -> Data
         chance = _logistic(score)
         return F.col("breached").cast("double") - chance, chance * (1 - chance)
 
-    features = {**intake_features(), "already_due": F.col("due_date") <= F.col("created_date")}
-    model = AdditiveScore.fit(labelled, bases, features, newton_terms, BREACH_SHRINKAGE)
+    model = AdditiveScore.fit(labelled, bases, newton_terms, BREACH_SHRINKAGE)
     return _predict(model, requests, "breach_probability", _logistic(F.col("score")))
 
 
