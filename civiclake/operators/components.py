@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.lookups import Lookup
+from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import materialize
 
 IN_MEMORY_EDGES = 2_000_000
@@ -33,8 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_simple_edges(moved))
         steps.append(merges)
 
-    labels = edges.repartition("scope").select("source", "target")
-    labels = labels.mapInArrow(_label_in_memory, "node bigint, component bigint")
+    scopes = edges.repartition(shuffle_partitions(edges.sparkSession), "scope").drop("scope")
+    labels = scopes.mapInArrow(_label_in_memory, "node bigint, component bigint")
     for merges in reversed(steps):
         labels = _relabel(merges.table, "component", _by_node(labels))
     return labels

@@ -30,7 +30,8 @@ def touching_cells(cells: DataFrame, scope: str, axes: Sequence[str]) -> DataFra
 
     widest_step = F.greatest(*[F.abs(one - other) for one, other in zip(near, far)])
     return (
-        homes.join(visitors, [scope, *blocks])
+        homes.hint("merge")
+        .join(visitors, [scope, *blocks])
         .where((widest_step == 1) & (F.array(*near) < F.array(*far)))
         .select(F.col(scope).alias("scope"), "near", "far")
     )

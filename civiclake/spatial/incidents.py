@@ -12,6 +12,9 @@ and a sweep over the reports settles the rest.
 """
 
 from datetime import timedelta
+from functools import reduce
+from itertools import product
+from operator import and_, le
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ from civiclake.operators.sequences import KeySequences
 from civiclake.sources.scratch import materialize
 
 _AXES = ("y", "x", "t")
+_SIDES = ("near", "far")
 _CELL = ("complaint_type", "cell_y", "cell_x", "cell_t")
 _EDGE = ("scope", "source", "target")
 
@@ -70,7 +74,7 @@ def incident_clusters(
 
 
 def _placed_reports(silver: DataFrame, reaches_per_degree: int, time_reach: timedelta) -> DataFrame:
-    """The reports with their cell, and their `offset` from its corner on each axis."""
+    """The reports with their cell, and their offset from its corner on each axis."""
     created = F.col("created_date")
     y, x = F.col("latitude") * reaches_per_degree, F.col("longitude") * reaches_per_degree
     offsets = y - F.floor(y), x - F.floor(x), seconds_into_slot(created, time_reach)
@@ -83,36 +87,56 @@ def _placed_reports(silver: DataFrame, reaches_per_degree: int, time_reach: time
 
 
 def _occupied_cells(reports: DataFrame) -> DataFrame:
-    """Each cell with a `node` id and the offsets of its outermost report towards every side."""
+    """Each cell with a `node` id, and per axis the offsets of its lowest and its highest report."""
     offset = F.struct(*_AXES)
-    outermost = [pick(offset, axis) for axis in _AXES for pick in (F.min_by, F.max_by)]
-    cells = reports.groupBy(*_CELL).agg(F.array_distinct(F.array(*outermost)).alias("outermost"))
+
+    def outermost(axis: str) -> Column:
+        ends = F.min_by(offset, axis), F.max_by(offset, axis)
+        return F.array(*[end[name] for end in ends for name in _AXES]).alias(f"outermost_{axis}")
+
+    cells = reports.groupBy(*_CELL).agg(*map(outermost, _AXES))
     return cells.withColumn("node", F.monotonically_increasing_id())
 
 
 def _linked_cells(cells: DataFrame, reports: DataFrame) -> DataFrame:
     """The edges between touching cells that hold a linked pair of reports."""
-    pairs = touching_cells(cells, "complaint_type", _CELL[1:]).withColumns(
-        {f"step_{a}": F.col(f"far.cell_{a}") - F.col(f"near.cell_{a}") for a in _AXES}
-    )
-    pairs = pairs.withColumns(
-        {f"{side}_reports": F.transform(f"{side}.outermost", _advance) for side in ("near", "far")}
+    steps = {f"step_{a}": F.col(f"far.cell_{a}") - F.col(f"near.cell_{a}") for a in _AXES}
+    pairs = touching_cells(cells, "complaint_type", _CELL[1:]).withColumns(steps)
+    pairs = pairs.withColumns(_facing_reports("near") | _facing_reports("far"))
+    near, far = ([_point(f"{side}_{axis}_") for axis in _AXES] for side in _SIDES)
+    is_linked = F.greatest(*[_reaches(one, other) for one, other in product(near, far)])
+
+    # No near report is ahead of the front, and no far report is behind the rear.
+    front, rear = ([F.col(f"{side}_{a}_{a}").alias(a) for a in _AXES] for side in _SIDES)
+    question = F.struct(
+        *[F.struct(*[f"{side}.{name}" for name in _CELL]).alias(side) for side in _SIDES],
+        *(*steps, F.struct(*front).alias("front"), F.struct(*rear).alias("rear")),
     )
-    near, far = F.col("near_reports"), F.col("far_reports")
-    pairs = pairs.withColumns(
-        {
-            "source": F.col("near.node"),
-            "target": F.col("far.node"),
-            "front": F.struct(*[F.array_max(near[axis]).alias(axis) for axis in _AXES]),
-            "rear": F.struct(*[F.array_min(far[axis]).alias(axis) for axis in _AXES]),
-            "is_linked": F.exists(near, lambda a: F.exists(far, lambda b: _reaches(a, b))),
-        }
+    verdict = F.struct(
+        "scope",
+        F.col("near.node").alias("source"),
+        F.col("far.node").alias("target"),
+        F.when(~is_linked, question).alias("question"),
     )
-    possible = materialize(pairs.where(_reaches(F.col("front"), F.col("rear"))))
-    edges, undecided = possible.where("is_linked").select(*_EDGE), possible.where("not is_linked")
+    # A filter would be copied into the join, whose code would then be too long to be compiled.
+    possible = materialize(pairs.select(F.inline(F.when(_reaches(front, rear), F.array(verdict)))))
+    edges = possible.where(F.col("question").isNull()).select(*_EDGE)
+    undecided = possible.where(F.col("question").isNotNull()).select(*_EDGE, "question.*")
     return edges if undecided.isEmpty() else edges.unionByName(_sweep(undecided, reports))
 
 
+def _facing_reports(side: str) -> dict[str, Column]:
+    """For each axis, how far ahead the cell's report is that is closest there to the other cell."""
+    columns = {}
+    for axis in _AXES:
+        other_is_higher = (F.col(f"step_{axis}") > 0) == (side == "near")
+        start = other_is_higher.cast("int") * len(_AXES)
+        for index, name in enumerate(_AXES):
+            offset = F.get(f"{side}.outermost_{axis}", start + index)
+            columns[f"{side}_{axis}_{name}"] = offset * F.col(f"step_{name}")
+    return columns
+
+
 def _sweep(pairs: DataFrame, reports: DataFrame) -> DataFrame:
     """Decide pairs of cells from all their reports, in n log n rows rather than n squared.
 
@@ -123,18 +147,16 @@ def _sweep(pairs: DataFrame, reports: DataFrame) -> DataFrame:
     """
     sides = expand(
         {"is_near": side == "near", **{name: F.col(side)[name] for name in _CELL}}
-        for side in ("near", "far")
+        for side in _SIDES
     )
-    steps = [f"step_{axis}" for axis in _AXES]
-    members = Lookup(pairs.select(*_EDGE, *steps, "front", "rear", sides), _CELL).join(reports)
-    advance = F.col("advance")
-    could_link = F.when(F.col("is_near"), _reaches(advance, F.col("rear"))).otherwise(
-        _reaches(F.col("front"), advance)
+    members = Lookup(pairs.select("*", sides).drop(*_SIDES), _CELL, is_stored=True).join(reports)
+    could_link = F.when(F.col("is_near"), _reaches(_point(), _point("rear."))).otherwise(
+        _reaches(_point("front."), _point())
     )
     points = materialize(
-        members.withColumn("advance", _advance(F.struct(*_AXES)))
+        members.withColumns({axis: F.col(axis) * F.col(f"step_{axis}") for axis in _AXES})
         .where(could_link)
-        .select(*_EDGE, "is_near", "advance.*")
+        .select(*_EDGE, "is_near", *_AXES)
         .distinct()
     )
 
@@ -152,10 +174,10 @@ def _sweep(pairs: DataFrame, reports: DataFrame) -> DataFrame:
     return swept.where(is_linked).select(*_EDGE).distinct()
 
 
-def _advance(offset: Column) -> Column:
-    """How far ahead a report is, per axis, in the direction from the near cell to the far one."""
-    return F.struct(*[(offset[axis] * F.col(f"step_{axis}")).alias(axis) for axis in _AXES])
+def _point(prefix: str = "") -> list[Column]:
+    return [F.col(f"{prefix}{axis}") for axis in _AXES]
 
 
-def _reaches(near: Column, far: Column) -> Column:
-    return (far["y"] <= near["y"]) & (far["x"] <= near["x"]) & (far["t"] <= near["t"])
+def _reaches(near: list[Column], far: list[Column]) -> Column:
+    """Whether the far point is ahead of the near one on no axis."""
+    return reduce(and_, map(le, far, near))
