@@ -64,7 +64,7 @@ class BronzeTable:
     def as_page_files(self, run_id: int = 1) -> DataFrame:
         """Each page as a named file with one JSON array, the form that audits and archives take."""
         name = F.format_string(f"{PAGE_FILE_PREFIX}%03d{PAGE_FILE_SUFFIX}", "page")
-        records = F.replace(F.rtrim("value", F.lit("\n")), F.lit("\n"), F.lit(",\n"))
+        records = F.replace(F.btrim("value", F.lit("\n")), F.lit("\n"), F.lit(",\n"))
         return self._text(whole_pages=True).select(
             F.col("page").cast("bigint").alias("file_id"),
             F.lit(run_id).cast("bigint").alias("run_id"),

@@ -75,7 +75,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("civiclake").setLevel(logging.INFO)
     try:
-        result = options.command(spark or get_session(options.master), options)
+        result = options.command(spark or _start_spark(options), options)
     except (ValidationError, FeedError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
@@ -88,9 +88,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _start_spark(options: Namespace) -> SparkSession:
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    return get_session(options.master, {"spark.log.level": "ERROR", **settings})
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="civiclake", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, such as local[8]")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as key=value")
     parser.set_defaults(as_of=None, output=None)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _commands.items():

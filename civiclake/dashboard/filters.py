@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import strip
+from civiclake.functions.times import day_literal
 from civiclake.operators.lookups import Lookup
 from civiclake.schemas import DAY, DISTRICT
 from civiclake.sources.tables import DASHBOARD_FILTERS, local_table
@@ -78,9 +79,9 @@ class FilterSets:
         """
         first, last = self._day_range
         if first:
-            rows = rows.where(F.col(DAY) >= first)
+            rows = rows.where(F.col(DAY) >= day_literal(first))
         if last:
-            rows = rows.where(F.col(DAY) <= last)
+            rows = rows.where(F.col(DAY) <= day_literal(last))
         type_fits = F.col("_types").isNull() | F.array_contains("_types", F.col("complaint_type"))
         return _match(rows, F.col(DISTRICT), self._district_index, _day_fits() & type_fits)
 

@@ -30,7 +30,7 @@ def parse_time(text: Column) -> Column:
         (F.octet_length(text) == 23)
         & text.startswith("20")
         & (F.substring(text, 5, 1) == "-")
-        & (F.rtrim(F.substring(text, 20, 4), F.lit(_DIGITS)) == ".")
+        & (F.btrim(F.substring(text, 20, 4), F.lit(_DIGITS)) == ".")
     )
     checked = F.when(is_usual, text).otherwise(_matched(text, _TIME))
     return checked.try_cast("timestamp_ntz")
@@ -47,7 +47,7 @@ def parse_whole_number(text: Column) -> Column:
     """A number that is whole and fits 64 bits, however it is written: `07`, `7.0` or `70e-1`."""
     value = _matched(text, _SHORT_NUMBER).try_cast("decimal(38,19)")
     whole_part = _matched(value.cast("string"), r"^(-?[1-9]\d*)\.0+\z")
-    is_usual = F.rtrim(text, F.lit(_DIGITS)) == ""
+    is_usual = F.btrim(text, F.lit(_DIGITS)) == ""
     digits = F.when(is_usual, text).when(text.rlike(_ZERO), "0").otherwise(whole_part)
     return digits.try_cast("bigint")
 

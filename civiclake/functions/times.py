@@ -4,7 +4,8 @@ Request times carry no zone. Functions such as timestampdiff() and date_format()
 through the session's zone and so shift them around daylight-saving changes; the ones here do not.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,16 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def day_literal(day: date) -> Column:
+    """A day as a literal. lit() fails on years before 1000, which a mistyped record can have."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether the day is one of the given ones."""
+    return day.isin([day_literal(other) for other in days])
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from start to end, as a decimal."""
     return (end - start).cast("decimal(18,6)")

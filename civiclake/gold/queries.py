@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.checks import check_report
+from civiclake.functions.times import is_among
 from civiclake.gold import serving, tables
 from civiclake.gold.build import build_gold
 from civiclake.gold.cube import store_cube
@@ -124,7 +125,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_daily_trends(spark, silver.folder, gold.folder)
     merge_refetches(refetched_records(spark, data_dir), silver.folder, AS_OF)
     days = refresh_daily_trends(spark, silver.folder, gold.folder)
-    return gold.read(DAILY_TRENDS).withColumn("refreshed", F.col(DAY).isin(days))
+    return gold.read(DAILY_TRENDS).withColumn("refreshed", is_among(F.col(DAY), days))
 
 
 def gold_versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:

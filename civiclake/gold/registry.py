@@ -33,10 +33,10 @@ class GoldTable:
     needs_clock: bool = False
 
     def build(self, silver: DataFrame, as_of: datetime) -> DataFrame:
-        """The table of these Silver rows, ready to be stored."""
+        """The table of these Silver rows, ready to be stored: as one file, unless it is large."""
         rows = self.builder(silver, as_of) if self.needs_clock else self.builder(silver)
         order = [F.desc(name[1:]) if name.startswith("-") else name for name in self.order]
-        return rows.sortWithinPartitions(*order)
+        return rows.hint("rebalance").sortWithinPartitions(*order)
 
 
 GOLD_TABLES = {

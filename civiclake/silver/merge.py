@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.times import is_among
 from civiclake.operators.lookups import Lookup
 from civiclake.operators.ranking import latest_per_key
 from civiclake.operators.reshaping import union_all
@@ -54,7 +55,7 @@ def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> M
     replaced = materialize(batch_keys.join(stored.select("unique_key", DAY), "semi").distinct())
     moves = union_all([newest.select("unique_key", DAY), replaced.withColumn("old", F.lit(True))])
     days = sorted(row[DAY] for row in moves.select(DAY).distinct().collect())
-    kept = batch_keys.join(stored.where(F.col(DAY).isin(days)), "anti")
+    kept = batch_keys.join(stored.where(is_among(F.col(DAY), days)), "anti")
     silver.replace_days(days, union_all([kept, newest]))
 
     action = F.when(F.bool_or("old"), "updated").otherwise("inserted")

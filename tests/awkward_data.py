@@ -43,6 +43,7 @@ _SCHEMAS = {
 }
 
 _MOMENTS = [
+    datetime(202, 5, 1),
     datetime(1969, 12, 31, 23),
     datetime(2026, 3, 8, 1),
     datetime(2026, 3, 31, 21),
