@@ -108,13 +108,17 @@ def validate_runs(files: DataFrame, manifests: DataFrame) -> DataFrame:
     claimed = manifests.select(
         "run_id", F.explode_outer("page_files").alias("file_name"), "total_records", "total_pages"
     ).withColumn("is_listed", F.col("file_name").isNotNull())
-    pages = union_all([stored, claimed]).groupBy("run_id", "file_name").agg(
-        F.count_if("is_stored").alias("copies"),
-        F.count("records").alias("readable_copies"),
-        F.sum("records").alias("records"),
-        (F.count_if("is_listed") > 0).alias("is_listed"),
-        F.max("total_records").alias("total_records"),
-        F.max("total_pages").alias("total_pages"),
+    pages = (
+        union_all([stored, claimed])
+        .groupBy("run_id", "file_name")
+        .agg(
+            F.count_if("is_stored").alias("copies"),
+            F.count("records").alias("readable_copies"),
+            F.sum("records").alias("records"),
+            (F.count_if("is_listed") > 0).alias("is_listed"),
+            F.max("total_records").alias("total_records"),
+            F.max("total_pages").alias("total_pages"),
+        )
     )
     runs = pages.groupBy("run_id").agg(
         F.max("total_records").alias("manifest_records"),

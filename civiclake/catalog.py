@@ -23,11 +23,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """The functions defined in the `queries` module of each area, by name."""
+    """The public functions defined in the `queries` module of each area, by name."""
     modules = [import_module(f"civiclake.{area}.queries") for area in AREAS]
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
-        if isfunction(member) and member.__module__ == module.__name__
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

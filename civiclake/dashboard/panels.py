@@ -49,10 +49,14 @@ def kpi_summary(districts: DataFrame, aging: DataFrame, filters: FilterSets) ->
     kept = filters.by_district(districts.select(DISTRICT, *_VOLUMES, "avg_resolution_hours"))
     # Means of rounded values often end on a half; whole hundredths add up exactly in any order.
     hundredths = F.rint(F.col("avg_resolution_hours") * 100)
-    tiles = union_all([kept, filters.table.select(FILTER_ID)]).groupBy(FILTER_ID).agg(
-        F.sum("total_volume").alias("total_volume"),
-        percent(F.sum("closed_volume"), F.sum("total_volume")).alias("closure_rate"),
-        (F.rint(F.avg(hundredths)) / 100).alias("avg_resolution_hours"),
+    tiles = (
+        union_all([kept, filters.table.select(FILTER_ID)])
+        .groupBy(FILTER_ID)
+        .agg(
+            F.sum("total_volume").alias("total_volume"),
+            percent(F.sum("closed_volume"), F.sum("total_volume")).alias("closure_rate"),
+            (F.rint(F.avg(hundredths)) / 100).alias("avg_resolution_hours"),
+        )
     )
     aged = aging.agg(total(F.when(F.col("age_bucket").isin(*AGED_BUCKETS), F.col("volume"))))
     return tiles.fillna(0).withColumn("aged_open_volume", aged.scalar())
@@ -119,8 +123,12 @@ def channel_rows(channels: DataFrame, filters: FilterSets) -> DataFrame:
 
 def channel_matrix(channels: DataFrame, filters: FilterSets) -> DataFrame:
     """The stacked bars: every kept district has a segment, if only of 0, for every kept channel."""
-    bars = filters.by_district(channels).groupBy(FILTER_ID, DISTRICT, BOARD).agg(
-        F.map_from_entries(F.collect_list(F.struct(CHANNEL, "volume"))).alias("segments")
+    bars = (
+        filters.by_district(channels)
+        .groupBy(FILTER_ID, DISTRICT, BOARD)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(CHANNEL, "volume"))).alias("segments")
+        )
     )
     legends = F.collect_set(F.map_keys("segments")).over(Window.partitionBy(FILTER_ID))
     return (
@@ -151,8 +159,14 @@ def aging_in_order(aging: DataFrame) -> DataFrame:
 def district_map_rows(bubbles: DataFrame, filters: FilterSets) -> DataFrame:
     """The map's bubbles, largest first."""
     shown = bubbles.select(
-        *(DISTRICT, BOARD, "avg_latitude", "avg_longitude", "total_volume"),
-        *("avg_resolution_hours", "closure_rate", "top_complaint_type"),
+        DISTRICT,
+        BOARD,
+        "avg_latitude",
+        "avg_longitude",
+        "total_volume",
+        "avg_resolution_hours",
+        "closure_rate",
+        "top_complaint_type",
     )
     return _list_per_filter(filters.by_district(shown), [F.desc("total_volume"), DISTRICT])
 

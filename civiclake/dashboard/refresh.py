@@ -1,4 +1,7 @@
-"""Answer the whole dashboard, for every filter set, from the stored Gold tables."""
+"""Answer the whole dashboard, for every filter set, from the stored Gold tables.
+
+For questions that no panel answers, `gold.serving.query_gold` runs SQL with named parameters.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass

@@ -14,7 +14,7 @@ from civiclake.gold.store import GoldStore
 from civiclake.gold.validation import table_totals, validate_gold
 from civiclake.gold.versions import VersionedTable
 from civiclake.schemas import DAY
-from civiclake.silver.merge import merge_refetches
+from civiclake.silver.merge import merge_refetches, merged_rows
 from civiclake.snapshot import AS_OF, refetched_records, silver_rows, stored_gold, stored_silver
 from civiclake.sources.database import Database
 from civiclake.sources.scratch import scratch_path
@@ -133,10 +133,10 @@ def gold_versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A third version is staged but not committed, and so stays out of sight.
     """
-    silver = stored_silver(spark, data_dir)
+    silver = silver_rows(spark, data_dir)
+    merged = merged_rows(silver, refetched_records(spark, data_dir), AS_OF)
     published = VersionedTable(spark, scratch_path(spark, "district-performance"))
-    published.publish(tables.district_performance(silver.read()))
-    merge_refetches(refetched_records(spark, data_dir), silver.folder, AS_OF)
-    published.publish(tables.district_performance(silver.read()))
+    for rows in (silver, merged):
+        published.publish(tables.district_performance(rows))
     published.stage(published.read())
     return published.history()

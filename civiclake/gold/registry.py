@@ -13,9 +13,22 @@ from civiclake.schemas import CHANNEL, DAY, DISTRICT
 
 # The Silver columns that the builders read.
 SOURCE_COLUMNS = (
-    *("created_date", "closed_date", "due_date", DAY, "created_hour", "created_day_of_week"),
-    *(*AGENCY, "complaint_type", CHANNEL, "is_closed", "resolution_time_hours"),
-    *(DISTRICT, "community_board", "incident_zip", "latitude", "longitude"),
+    "created_date",
+    "closed_date",
+    "due_date",
+    DAY,
+    "created_hour",
+    "created_day_of_week",
+    *AGENCY,
+    "complaint_type",
+    CHANNEL,
+    "is_closed",
+    "resolution_time_hours",
+    DISTRICT,
+    "community_board",
+    "incident_zip",
+    "latitude",
+    "longitude",
 )
 
 

@@ -33,10 +33,14 @@ def district_performance(silver: DataFrame) -> DataFrame:
 def complaint_distribution(silver: DataFrame) -> DataFrame:
     """Per complaint type: its citywide volume, and the district that reports it most."""
     in_a_district = F.when(F.col(DISTRICT).isNotNull(), F.col("volume"))
-    return volumes(silver, "complaint_type", DISTRICT).groupBy("complaint_type").agg(
-        F.sum("volume").alias("citywide_volume"),
-        commonest(DISTRICT).alias("top_district"),
-        F.max(in_a_district).alias("top_district_volume"),
+    return (
+        volumes(silver, "complaint_type", DISTRICT)
+        .groupBy("complaint_type")
+        .agg(
+            F.sum("volume").alias("citywide_volume"),
+            commonest(DISTRICT).alias("top_district"),
+            F.max(in_a_district).alias("top_district_volume"),
+        )
     )
 
 
@@ -130,12 +134,17 @@ def geo_density(silver: DataFrame) -> DataFrame:
     The centre and the measures come from the rows with coordinates, while the top complaint and
     the main board come from all the district's rows.
     """
-    bubbles = with_district(silver).where(has_coordinates()).groupBy(DISTRICT).agg(
-        measures.total_volume(),
-        F.avg("latitude").alias("avg_latitude"),
-        F.avg("longitude").alias("avg_longitude"),
-        measures.avg_resolution_hours(),
-        measures.closed_volume(),
+    bubbles = (
+        with_district(silver)
+        .where(has_coordinates())
+        .groupBy(DISTRICT)
+        .agg(
+            measures.total_volume(),
+            F.avg("latitude").alias("avg_latitude"),
+            F.avg("longitude").alias("avg_longitude"),
+            measures.avg_resolution_hours(),
+            measures.closed_volume(),
+        )
     )
     counts = volumes(with_district(silver), DISTRICT, "complaint_type", "community_board")
     complaints = _top_per_district(counts, "complaint_type", "top_complaint_type")

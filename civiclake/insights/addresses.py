@@ -32,9 +32,13 @@ def repeats_after_closure(addressed: DataFrame, within: timedelta = timedelta(da
     created, closed = F.col("created_date"), F.col("closed_date")
     slot = time_slot(created, within)
     postings = expand([{"slot": slot, "is_own": True}, {"slot": slot - 1, "is_own": False}])
-    slots = addressed.select(*place, created, postings).groupBy(*place, "slot").agg(
-        F.max(F.when(F.col("is_own"), created)).alias("last_report"),
-        F.min(F.when(~F.col("is_own"), created)).alias("next_report"),
+    slots = (
+        addressed.select(*place, created, postings)
+        .groupBy(*place, "slot")
+        .agg(
+            F.max(F.when(F.col("is_own"), created)).alias("last_report"),
+            F.min(F.when(~F.col("is_own"), created)).alias("next_report"),
+        )
     )
     closures = addressed.where(F.col("is_closed") & (closed >= created)).select(
         *place, closed, time_slot(closed, within).alias("slot")
@@ -81,9 +85,13 @@ def chronic_addresses(addressed: DataFrame, min_share: float = 0.001) -> DataFra
     tracked = F.lit(math.ceil(11 / min_share))
     most_listed = F.lit(math.ceil(2 / min_share))
     lane = F.spark_partition_id() % shuffle_partitions(addressed.sparkSession)
-    lanes = addressed.select("address", lane.alias("lane")).groupBy("lane").agg(
-        F.count("*").alias("volume"),
-        F.call_function("approx_top_k_accumulate", F.col("address"), tracked).alias("sketch"),
+    lanes = (
+        addressed.select("address", lane.alias("lane"))
+        .groupBy("lane")
+        .agg(
+            F.count("*").alias("volume"),
+            F.call_function("approx_top_k_accumulate", F.col("address"), tracked).alias("sketch"),
+        )
     )
     # Grouping by a constant gives no row for no input, where a global merge of sketches fails.
     merged = lanes.groupBy(F.lit(True)).agg(

@@ -60,6 +60,11 @@ def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.survival(silver_rows(spark, data_dir), AS_OF)
 
 
+def district_adjusted_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which districts are really slow, once their mix of complaint types is allowed for."""
+    return resolution.mix_adjusted_speed(silver_rows(spark, data_dir))
+
+
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail resolution times per complaint type."""
     return resolution.approx_percentiles(silver_rows(spark, data_dir))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from civiclake.functions.buckets import RESOLUTION_BUCKETS
 from civiclake.functions.measures import total, total_volume
 from civiclake.functions.times import hours_between, wall_clock
+from civiclake.gold.tables import with_district
+from civiclake.schemas import DISTRICT
 
 SURVIVAL_HORIZONS = (1, 24, 168, 720)
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -61,6 +63,36 @@ def survival(
     )
 
 
+def mix_adjusted_speed(silver: DataFrame) -> DataFrame:
+    """Per district: its mean resolution time against that expected for its mix of complaints.
+
+    A district full of fallen trees looks slow next to one full of noise. The expected time gives
+    each of its resolved requests the mean of its type over all districts, so a `slowness` above 1
+    means that the same troubles take longer there.
+    """
+    cells = (
+        with_district(silver)
+        .groupBy(DISTRICT, "complaint_type")
+        .agg(
+            F.count("resolution_time_hours").alias("resolved"),
+            F.sum("resolution_time_hours").alias("hours"),
+        )
+        .where(F.col("resolved") > 0)
+    )
+    same_type = Window.partitionBy("complaint_type")
+    type_mean = F.sum("hours").over(same_type) / F.sum("resolved").over(same_type)
+    return (
+        cells.withColumn("expected", F.col("resolved") * type_mean)
+        .groupBy(DISTRICT)
+        .agg(
+            F.sum("resolved").alias("resolved_volume"),
+            (F.sum("hours") / F.sum("resolved")).alias("avg_resolution_hours"),
+            (F.sum("expected") / F.sum("resolved")).alias("expected_hours"),
+            F.try_divide(F.sum("hours"), F.sum("expected")).alias("slowness"),
+        )
+    )
+
+
 def approx_percentiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per complaint type: median and tail resolution times, from one pass with mergeable summaries.
 

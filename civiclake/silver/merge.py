@@ -39,6 +39,12 @@ def deduplicate(requests: DataFrame) -> DataFrame:
     return latest_per_key(requests, "unique_key", ["resolution_action_updated_date"], copies)
 
 
+def merged_rows(silver: DataFrame, refetches: DataFrame, as_of: datetime) -> DataFrame:
+    """The Silver rows as `merge_refetches` would leave them, without changing a stored table."""
+    newest, batch_keys = _newest_rows(refetches, as_of)
+    return union_all([batch_keys.join(silver, "anti"), newest])
+
+
 def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> MergeOutcome:
     """Let each key's newest version in the batch replace all stored rows with that key.
 
@@ -49,8 +55,7 @@ def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> M
     silver = SilverTable(refetches.sparkSession, silver_dir)
     silver.recover()
     stored = silver.read()
-    newest = materialize(finish_requests(newest_versions(accepted_records(refetches)), as_of))
-    batch_keys = Lookup(newest.select("unique_key"), ["unique_key"], is_stored=True)
+    newest, batch_keys = _newest_rows(refetches, as_of)
 
     replaced = materialize(batch_keys.join(stored.select("unique_key", DAY), "semi").distinct())
     moves = union_all([newest.select("unique_key", DAY), replaced.withColumn("old", F.lit(True))])
@@ -60,3 +65,9 @@ def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> M
 
     action = F.when(F.bool_or("old"), "updated").otherwise("inserted")
     return MergeOutcome(days, moves.groupBy("unique_key").agg(action.alias("merge_action")))
+
+
+def _newest_rows(refetches: DataFrame, as_of: datetime) -> tuple[DataFrame, Lookup]:
+    """The Silver row of each key's newest version, and those keys."""
+    newest = materialize(finish_requests(newest_versions(accepted_records(refetches)), as_of))
+    return newest, Lookup(newest.select("unique_key"), ["unique_key"], is_stored=True)

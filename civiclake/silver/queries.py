@@ -81,3 +81,9 @@ def request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each refetched request spent in one status with one agency."""
     refetches = REQUEST_REFETCHES.read(spark, data_dir)
     return versions.status_history(versions.clean_versions(refetches, AS_OF))
+
+
+def agency_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which agencies hand requests on to which, as a sign of misrouting at intake."""
+    refetches = REQUEST_REFETCHES.read(spark, data_dir)
+    return versions.agency_handoffs(versions.clean_versions(refetches, AS_OF))

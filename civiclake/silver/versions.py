@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.times import hours_between
 from civiclake.operators.ranking import latest_per_key
 from civiclake.operators.reshaping import expand
 from civiclake.operators.sequences import KeySequences
@@ -77,3 +78,25 @@ def status_history(versions: DataFrame) -> DataFrame:
         F.col("following").isNull().alias("is_current"),
         (F.col("versions_left") - left_afterwards).alias("version_count"),
     )
+
+
+def agency_handoffs(versions: DataFrame) -> DataFrame:
+    """Per pair of agencies: how often a request passed from one to the other, and how old it was.
+
+    Many handoffs along one route suggest that requests are misrouted at intake. Codes are compared
+    in capitals, and versions that name no agency are passed over, so dirt is not taken for a move.
+    """
+    agency = F.upper("agency").alias("agency")
+    assigned = versions.select("unique_key", *VERSION_ORDER, "created_date", agency)
+    assigned = assigned.where(~F.col("agency").isin("", "UNKNOWN"))
+    steps = version_sequences(assigned).annotate(assigned.distinct(), F.col("agency"))
+    age = hours_between(F.col("created_date"), F.col("fetched_at"))
+    return (
+        steps.where(F.col("previous") != F.col("agency"))
+        .groupBy(F.col("previous").alias("from_agency"), F.col("agency").alias("to_agency"))
+        .agg(
+            F.count("*").alias("handoffs"),
+            F.count_distinct("unique_key").alias("requests"),
+            F.avg(age).alias("avg_age_hours"),
+        )
+    )

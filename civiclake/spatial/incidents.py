@@ -79,7 +79,10 @@ def _placed_reports(silver: DataFrame, reaches_per_degree: int, time_reach: time
     y, x = F.col("latitude") * reaches_per_degree, F.col("longitude") * reaches_per_degree
     offsets = y - F.floor(y), x - F.floor(x), seconds_into_slot(created, time_reach)
     return silver.where(on_globe()).select(
-        *("complaint_type", "unique_key", "created_date", "is_closed"),
+        "complaint_type",
+        "unique_key",
+        "created_date",
+        "is_closed",
         *grid_cell(reaches_per_degree),
         time_slot(created, time_reach).alias("cell_t"),
         *[offset.alias(axis) for axis, offset in zip(_AXES, offsets)],
@@ -110,7 +113,9 @@ def _linked_cells(cells: DataFrame, reports: DataFrame) -> DataFrame:
     front, rear = ([F.col(f"{side}_{a}_{a}").alias(a) for a in _AXES] for side in _SIDES)
     question = F.struct(
         *[F.struct(*[f"{side}.{name}" for name in _CELL]).alias(side) for side in _SIDES],
-        *(*steps, F.struct(*front).alias("front"), F.struct(*rear).alias("rear")),
+        *steps,
+        F.struct(*front).alias("front"),
+        F.struct(*rear).alias("rear"),
     )
     verdict = F.struct(
         "scope",

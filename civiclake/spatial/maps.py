@@ -39,8 +39,16 @@ def viewport_requests(
         .where(F.col("latitude").between(viewport.south, viewport.north))
         .where(F.col("longitude").between(viewport.west, viewport.east))
         .select(
-            *("unique_key", "created_date", DAY, "complaint_type", "descriptor", "status"),
-            *(DISTRICT, "latitude", "longitude", "resolution_time_hours"),
+            "unique_key",
+            "created_date",
+            DAY,
+            "complaint_type",
+            "descriptor",
+            "status",
+            DISTRICT,
+            "latitude",
+            "longitude",
+            "resolution_time_hours",
         )
     )
 
@@ -52,11 +60,15 @@ def grid_density(silver: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
     """
     finest = max(zooms)
     sums = ("total_volume", "open_volume", "latitudes", "longitudes")
-    cells = silver.where(on_globe()).groupBy(*grid_cell(2**finest), "complaint_type").agg(
-        measures.total_volume(),
-        measures.open_volume(),
-        F.sum("latitude").alias("latitudes"),
-        F.sum("longitude").alias("longitudes"),
+    cells = (
+        silver.where(on_globe())
+        .groupBy(*grid_cell(2**finest), "complaint_type")
+        .agg(
+            measures.total_volume(),
+            measures.open_volume(),
+            F.sum("latitude").alias("latitudes"),
+            F.sum("longitude").alias("longitudes"),
+        )
     )
     at_each_zoom = expand(
         {"zoom": zoom, **{axis: F.shiftright(axis, finest - zoom) for axis in ("cell_y", "cell_x")}}

@@ -1,12 +1,15 @@
 """The full refresh: restarts, reruns and failed checks, and the same through the command line."""
 
 import json
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from civiclake import cli
 from civiclake.bronze.table import BronzeTable
+from civiclake.catalog import named_queries
 from civiclake.checks import Check, ValidationError
 from civiclake.plans.refresh import LAYERS, FullRefresh
 from civiclake.snapshot import AS_OF, INGEST_CUTOFF
@@ -53,6 +56,11 @@ def test_a_layer_that_fails_its_checks_is_not_finished(refresh, monkeypatch):
     assert replace(refresh, page_size=3).run(through="bronze") == ["bronze"]
 
 
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(named_queries())
+
+
 def test_command_line_from_feed_to_dashboard(spark, data_dirs, tmp_path, capsys):
     def run(*arguments):
         assert cli.main(list(arguments), spark) == 0
