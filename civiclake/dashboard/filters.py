@@ -51,7 +51,6 @@ class FilterSets:
             F.col("date_to").alias("_to"),
         )
         self.table = table
-        self._indexes: dict[str, Lookup] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, *choices: FilterSet) -> "FilterSets":

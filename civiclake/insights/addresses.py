@@ -99,6 +99,5 @@ def chronic_addresses(addressed: DataFrame, min_share: float = 0.001) -> DataFra
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)
-    return merged.select(F.inline(top).alias("address", "approx_volume"), "addressed_volume").where(
-        F.col("approx_volume") >= F.col("addressed_volume") * min_share * 0.75
-    )
+    listed = merged.select(F.inline(top).alias("address", "approx_volume"), "addressed_volume")
+    return listed.where(F.col("approx_volume") >= F.col("addressed_volume") * min_share * 0.75)

@@ -106,7 +106,8 @@ def audit_counts(raw: DataFrame, as_of: datetime) -> DataFrame:
         *row_counts(), F.count_distinct(DAY).alias("partition_count")
     )
     rows_in = F.col("source_bronze_record_count")
-    return counts.withColumn("source_bronze_record_count", raw.agg(F.count("*")).scalar()).select(
+    counts = counts.withColumn("source_bronze_record_count", raw.agg(F.count("*")).scalar())
+    return counts.select(
         rows_in,
         "output_record_count",
         F.lit(len(SILVER_COLUMNS)).alias("output_column_count"),

@@ -8,10 +8,11 @@ Cleaning is a projection and a filter: it never shuffles, and a query pays only
 that it uses.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from datetime import datetime
-from functools import cache, lru_cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,8 @@ _LABEL_CLEANERS = {
     CHANNEL: text.clean_channel,
 }
 
+_Definition = Callable[..., dict[str, Column]]
+
 
 def clean_requests(raw: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """The Silver rows of raw records, batch or streaming. Repeated records stay repeated.
@@ -57,22 +60,19 @@ def clean_requests(raw: DataFrame, as_of: datetime, keep: Sequence[str] = ()) ->
 
 def parse_fields(raw: DataFrame) -> DataFrame:
     """Every record, with its times and numbers typed."""
-    return with_source_fields(raw).withColumns(_parsed_fields())
+    return _with_columns(with_source_fields(raw), _parsed_fields)
 
 
 def accepted_records(raw: DataFrame) -> DataFrame:
     """The first half of cleaning: the records that Silver keeps, with times and numbers typed."""
     keyed = with_source_fields(raw).where(F.col("unique_key").isNotNull())
-    return keyed.withColumns(_parsed_fields()).where(is_accepted())
+    return _with_columns(keyed, _parsed_fields).where(is_accepted())
 
 
 def finish_requests(accepted: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """The second half of cleaning: tidy the labels of accepted records and add derived columns."""
-    return (
-        accepted.withColumns(_tidied_columns())
-        .withColumns(_judged_columns(as_of))
-        .select(*keep, *SILVER_COLUMNS)
-    )
+    tidied = _with_columns(accepted, _tidied_columns)
+    return _with_columns(tidied, _judged_columns, as_of).select(*keep, *SILVER_COLUMNS)
 
 
 def is_accepted() -> Column:
@@ -110,8 +110,16 @@ def with_source_fields(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: value.cast("string") for name, value in fixes.items()})
 
 
-# The expressions are cached: they suit every input, and take hundreds of JVM calls to build.
-@cache
+def _with_columns(rows: DataFrame, define: _Definition, *arguments: Hashable) -> DataFrame:
+    return rows.withColumns(_defined_once(rows.sparkSession.sparkContext, define, *arguments))
+
+
+@lru_cache(maxsize=16)
+def _defined_once(_: SparkContext, define: _Definition, *arguments: Hashable) -> dict[str, Column]:
+    """Expressions take hundreds of JVM calls to build, and suit every input of an application."""
+    return define(*arguments)
+
+
 def _parsed_fields() -> dict[str, Column]:
     parsed = {name: parse(F.col(name)) for name, parse in FIELD_PARSERS.items()}
     # A filter on a parsed value is of no use to a scan, yet Spark would push it down and so parse
@@ -119,7 +127,6 @@ def _parsed_fields() -> dict[str, Column]:
     return parsed | {"created_date": F.when(F.spark_partition_id() >= 0, parsed["created_date"])}
 
 
-@cache
 def _tidied_columns() -> dict[str, Column]:
     created, closed = F.col("created_date"), F.col("closed_date")
     day = created.cast("date")
@@ -134,7 +141,6 @@ def _tidied_columns() -> dict[str, Column]:
     }
 
 
-@lru_cache(maxsize=8)
 def _judged_columns(as_of: datetime) -> dict[str, Column]:
     is_closed = F.col("status") == CLOSED_STATUS
     return {

@@ -63,6 +63,24 @@ def test_predictions_ignore_outcomes_and_cover_unseen_labels(spark):
         assert 0 < unseen < 9
 
 
+def test_both_models_learn_a_planted_slow_district(spark):
+    def request(district, hours):
+        return closed_record(district, hours, council_district=district, due_date=iso(hours=20))
+
+    usual_hours = {"1": 10, "2": 40, "N/A": 20}
+    training = [
+        request(district, hours * factor)
+        for district, hours in usual_hours.items()
+        for factor in [0.4, 0.7, 0.9, 1.1, 1.4, 2.5, -1] * 40
+    ]
+    training = outcomes.with_breach_label(silver(spark, training))
+    held_out = outcomes.with_breach_label(silver(spark, [request(d, 1) for d in usual_hours]))
+    hours = [row[-1] for row in values(outcomes.predict_resolution_hours(training, held_out))]
+    assert hours == pytest.approx(list(usual_hours.values()), rel=0.1)
+    chances = [row[-1] for row in values(outcomes.predict_breach_probability(training, held_out))]
+    assert chances == pytest.approx([1 / 7, 5 / 7, 3 / 7], abs=0.07)
+
+
 def test_a_crowd_of_instant_closures_does_not_drag_predictions_down(spark):
     training = silver(spark, [closed_record(hours=0)] * 200 + [closed_record(hours=50)] * 300)
     predicted = outcomes.predict_resolution_hours(training, silver(spark, [record()]))

@@ -79,8 +79,9 @@ def test_region_follows_a_long_diagonal_of_hot_cells(spark):
     assert values(found) == [("Crater", -150, 150, 300, 601, 3), ("Crater", 0, 5, 1, 2, 2)]
 
 
-def test_centres_equal_plain_k_means(spark, data_dirs):
-    located = silver_rows(spark, data_dirs["medium"]).where(on_globe())
+@pytest.mark.parametrize("data", ["medium", "awkward"])
+def test_centres_equal_plain_k_means(spark, data_dirs, data):
+    located = silver_rows(spark, data_dirs[data]).where(on_globe())
     table = located.select("council_district", "latitude", "longitude").toPandas()
     points = table[["latitude", "longitude"]].to_numpy()
     starts = table.groupby("council_district").mean()
@@ -90,7 +91,7 @@ def test_centres_equal_plain_k_means(spark, data_dirs):
         for centre in set(nearest):
             expected[centre] = points[nearest == centre].mean(axis=0)
 
-    found = np.array(values(queries.demand_centres(spark, data_dirs["medium"])))
+    found = np.array(values(queries.demand_centres(spark, data_dirs[data])))
     assert list(found[:, 0]) == list(starts.index)
     assert found[:, 1:3] == pytest.approx(expected, abs=1e-9)
     assert list(found[:, 3]) == list(np.bincount(nearest, minlength=len(expected)))
@@ -102,9 +103,10 @@ def test_centre_that_loses_every_tie_stays_put(spark):
     assert values(found) == [(7, 1.0, 2.0, 3), (8, 1.0, 2.0, 0)]
 
 
-def test_point_sample_is_a_fair_subset_of_each_district(spark, data_dirs):
-    sample = queries.map_point_sample(spark, data_dirs["medium"])
-    located = with_district(silver_rows(spark, data_dirs["medium"])).where(has_coordinates())
+@pytest.mark.parametrize("data", ["medium", "awkward"])
+def test_point_sample_is_a_fair_subset_of_each_district(spark, data_dirs, data):
+    sample = queries.map_point_sample(spark, data_dirs[data])
+    located = with_district(silver_rows(spark, data_dirs[data])).where(has_coordinates())
     shown = sample.columns[:-2]
     assert not Counter(values(sample, *shown)) - Counter(values(located, *shown))
     drawn_by_district = sample.toPandas().groupby("council_district")
