@@ -1,10 +1,9 @@
 """An additive score: a base for the complaint type, plus an effect for each intake feature.
 
-The effects are one regularised Newton step away from the bases. That takes a single pass over the
-rows whatever the number of features, and leaves a rare or unseen level with little or no effect.
+The effects are estimated side by side from what the bases leave unexplained. That takes a single
+pass over the rows, whatever the number of features. An unseen level has no effect.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,35 +26,19 @@ class AdditiveScore:
     effects: Lookup
 
     @classmethod
-    def fit(
-        cls,
-        training: DataFrame,
-        bases: DataFrame,
-        newton_terms: Callable[[Column], tuple[Column, Column]],
-        shrinkage: float,
-    ) -> "AdditiveScore | None":
+    def fit(cls, training: DataFrame, bases: DataFrame, effect: Column) -> "AdditiveScore | None":
         """Fit the effects on top of `bases`, whose row for the null type holds the default.
 
-        `newton_terms` gives a row's residual and weight at a score. `shrinkage` is the weight of
-        the prior belief that a level has no effect. Without training rows there is no score.
+        `effect` is an aggregate over the training rows of one level, each with its base `score`.
+        Without training rows there is no score.
         """
         by_type = Lookup(bases, ["complaint_type"])
         overall = by_type.table.where(F.col("complaint_type").isNull()).first()
         if overall is None:
             return None
-        residual, weight = newton_terms(F.col("score"))
         levels = expand({"level": _level(name)} for name in INTAKE_FEATURES)
-        sums = (
-            by_type.join(training)
-            .withColumns({"residual": residual, "weight": weight})
-            .select("residual", "weight", levels)
-            .groupBy("level")
-            .agg(F.sum("residual").alias("residual"), F.sum("weight").alias("weight"))
-        )
-        # A lean that all residuals share is no feature's effect; each would add it once more.
-        lean = sums.agg(F.sum("residual") / F.sum("weight")).scalar()
-        step = (F.col("residual") - lean * F.col("weight")) / (F.col("weight") + shrinkage)
-        effects = sums.select("level", step.alias("effect"))
+        by_level = by_type.join(training).select("*", levels).groupBy("level")
+        effects = by_level.agg(effect.alias("effect"))
         return cls(by_type, overall.score, Lookup(effects, ["level"]))
 
     def apply(self, rows: DataFrame) -> DataFrame:

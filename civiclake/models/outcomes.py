@@ -10,27 +10,21 @@ HOURS_SHRINKAGE = 15.0
 BREACH_RATE_PRIOR = 2.0
 # The precision of the prior for an effect on the log odds of a breach.
 BREACH_SHRINKAGE = 6.0
-# A request counts as at most four and a half times faster or slower than its type.
-MAX_LOG_RESIDUAL = 1.5
 
 
 def predict_resolution_hours(training: DataFrame, requests: DataFrame) -> DataFrame:
     """Add `predicted_hours` to the requests, learnt from the training rows that were resolved.
 
-    Times are modelled in logarithms, from each type's median and with clipped residuals, so that
-    the few requests that take months do not dominate. No training rows gives no rows.
+    Times are modelled in logarithms and by medians, so that the few requests that take months do
+    not dominate. The effects of rare levels are shrunk. No training rows gives no rows.
     """
     resolved = training.withColumn("log_hours", F.log1p("resolution_time_hours")).where(
         F.col("closed_date") >= F.col("created_date")
     )
-    middle = F.percentile_approx("log_hours", [0.499, 0.501], 1000)
-    bases = resolved.rollup("complaint_type").agg(((middle[0] + middle[1]) / 2).alias("score"))
-
-    def newton_terms(score: Column) -> tuple[Column, Column]:
-        limit = F.lit(MAX_LOG_RESIDUAL)
-        return F.greatest(-limit, F.least(limit, F.col("log_hours") - score)), F.lit(1.0)
-
-    model = AdditiveScore.fit(resolved, bases, newton_terms, HOURS_SHRINKAGE)
+    log_hours, rows = F.col("log_hours"), F.count("*")
+    bases = resolved.rollup("complaint_type").agg(_middle(log_hours).alias("score"))
+    effect = _middle(log_hours - F.col("score")) * rows / (rows + HOURS_SHRINKAGE)
+    model = AdditiveScore.fit(resolved, bases, effect)
     hours = F.greatest(F.expm1("score"), F.lit(0.0))
     return _predict(model, requests, "predicted_hours", hours)
 
@@ -44,8 +38,8 @@ def with_breach_label(silver: DataFrame) -> DataFrame:
 def predict_breach_probability(training: DataFrame, requests: DataFrame) -> DataFrame:
     """Add `breach_probability` to the requests, learnt from the training rows labelled `breached`.
 
-    This is a logistic model that starts from each type's breach rate. No labelled training rows
-    gives no rows.
+    This is a logistic model that starts from each type's breach rate, and takes one regularised
+    Newton step for each effect. No labelled training rows gives no rows.
     """
     labelled = training.where(F.col("breached").isNotNull())
     counts = labelled.rollup("complaint_type").agg(
@@ -56,12 +50,11 @@ def predict_breach_probability(training: DataFrame, requests: DataFrame) -> Data
     met = F.col("met") + BREACH_RATE_PRIOR * (1 - overall)
     bases = counts.select("complaint_type", F.log(missed / met).alias("score"))
 
-    def newton_terms(score: Column) -> tuple[Column, Column]:
-        chance = _logistic(score)
-        return F.col("breached").cast("double") - chance, chance * (1 - chance)
-
-    model = AdditiveScore.fit(labelled, bases, newton_terms, BREACH_SHRINKAGE)
-    return _predict(model, requests, "breach_probability", _logistic(F.col("score")))
+    chance = 1 / (1 + F.exp(-F.col("score")))
+    surprise = F.sum(F.col("breached").cast("double") - chance)
+    effect = surprise / (F.sum(chance * (1 - chance)) + BREACH_SHRINKAGE)
+    model = AdditiveScore.fit(labelled, bases, effect)
+    return _predict(model, requests, "breach_probability", chance)
 
 
 def _predict(
@@ -71,5 +64,6 @@ def _predict(
     return scored.withColumn(name, from_score).drop("score")
 
 
-def _logistic(score: Column) -> Column:
-    return 1 / (1 + F.exp(-score))
+def _middle(values: Column) -> Column:
+    around = F.percentile_approx(values, [0.499, 0.501], 1000)
+    return (around[0] + around[1]) / 2

@@ -82,7 +82,7 @@ def test_region_follows_a_long_diagonal_of_hot_cells(spark):
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_centres_equal_plain_k_means(spark, data_dirs, data):
     located = silver_rows(spark, data_dirs[data]).where(on_globe())
-    table = located.select("council_district", "latitude", "longitude").toPandas()
+    table = located.select("council_district", "latitude", "longitude").toArrow().to_pandas()
     points = table[["latitude", "longitude"]].to_numpy()
     starts = table.groupby("council_district").mean()
     expected = starts.to_numpy().copy()
@@ -109,8 +109,8 @@ def test_point_sample_is_a_fair_subset_of_each_district(spark, data_dirs, data):
     located = with_district(silver_rows(spark, data_dirs[data])).where(has_coordinates())
     shown = sample.columns[:-2]
     assert not Counter(values(sample, *shown)) - Counter(values(located, *shown))
-    drawn_by_district = sample.toPandas().groupby("council_district")
-    for district, rows in located.select(shown).toPandas().groupby("council_district"):
+    drawn_by_district = sample.toArrow().to_pandas().groupby("council_district")
+    for district, rows in located.select(shown).toArrow().to_pandas().groupby("council_district"):
         drawn = drawn_by_district.get_group(district)
         assert len(drawn) == min(200, len(rows))
         assert drawn.weight.sum() == pytest.approx(len(rows))
