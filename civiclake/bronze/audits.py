@@ -1,7 +1,7 @@
 """Audits of many ingestion runs at once, from the files in their Bronze folders.
 
 Each takes a table of files (`file_id`, `run_id`, `file_name`, `body`): an archive, or the result of
-`read_page_files` or `BronzeTable.as_page_files`. A page is readable if its body is one JSON array
+`PageFolder.read` or `BronzeTable.as_page_files`. A page is readable if its body is one JSON array
 of objects. An unreadable page is a finding, not an error, and gives no records, not even those
 ahead of the damage.
 """

@@ -28,7 +28,7 @@ from civiclake.sources.database import Database
 from civiclake.sources.feeds import Feed, TableFeed
 from civiclake.sources.http_feed import FeedError, HttpFeed
 from civiclake.sources.manifests import Manifest
-from civiclake.sources.page_files import read_page_files
+from civiclake.sources.page_files import PageFolder
 
 Command = Callable[[SparkSession, Namespace], DataFrame | Manifest]
 
@@ -138,7 +138,7 @@ def audit(spark: SparkSession, options: Namespace) -> DataFrame:
     bronze = BronzeTable(spark, options.bronze_dir)
     if bronze.is_complete():
         return _AUDITS[options.report](bronze.as_page_files())
-    return _AUDITS[options.report](read_page_files(spark, bronze.folder))
+    return _AUDITS[options.report](PageFolder(spark, bronze.folder).read())
 
 
 @_command("raw", "silver_dir", "--as-of")

@@ -2,7 +2,9 @@
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,8 @@ _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_override_lock = RLock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,7 +53,6 @@ def get_session(
     if local := re.fullmatch(r"local\[(\d+|\*)\]", master or ""):
         cores = os.cpu_count() if local[1] == "*" else local[1]
         builder = builder.config(map=_LOCAL_SETTINGS).config(SHUFFLE_PARTITIONS, cores)
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     else:
         builder = builder.config(map=_CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
@@ -63,3 +66,21 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Change a setting for the duration of a block, where Spark offers no option per query."""
+    with _override_lock:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each task list many folders. Spark's task per folder costs far more than the listing."""
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)

@@ -13,7 +13,7 @@ from civiclake.silver import cleaning
 from civiclake.silver.table import SilverTable, cluster_by_day, row_counts
 from civiclake.sources import files
 from civiclake.sources.manifests import Manifest, write_manifest
-from civiclake.sources.page_files import list_page_files, read_page_files
+from civiclake.sources.page_files import PageFolder
 from civiclake.sources.scratch import materialize
 
 UNREADABLE_PAGES = "_reports/unreadable_pages"
@@ -39,7 +39,7 @@ def build_silver(
     """
     silver = SilverTable(raw.sparkSession, silver_dir)
     parsed = cleaning.parse_fields(raw).select(*lineage, *SOURCE_FIELDS)
-    if not allow_empty and parsed.where(cleaning.is_accepted()).isEmpty():
+    if not allow_empty and not parsed.where(cleaning.is_accepted()).select().take(1):
         raise ValueError("the input has no record with a key and a readable creation time")
 
     rows_in, rows_out = Observation(), Observation()
@@ -71,16 +71,17 @@ def build_silver_from_page_files(
     and name, as JSON lines, under `UNREADABLE_PAGES` in the Silver folder.
     """
     lineage = ["run_id", "file_name"]
-    pages = read_page_files(spark, pages_dir)
-    pages = pages.withColumn("records", page_records(F.col("body"), SOURCE_FIELDS))
+    folder = PageFolder(spark, pages_dir)
+    pages = folder.read().withColumn("records", page_records(F.col("body"), SOURCE_FIELDS))
     on_page = F.array_size("records").alias("on_page")
+    records = pages.select("file_id", *lineage, on_page, F.inline_outer("records"))
     # Parsing dominates the cost, so its result is kept for both the table and the report.
-    records = materialize(pages.select("file_id", *lineage, on_page, F.inline_outer("records")))
+    records = materialize(records.hint("rebalance"))
     raw = records.where(F.col("on_page") > 0)
     manifest = build_silver(raw, silver_dir, as_of, lineage, allow_empty)
 
     readable = records.where(F.col("on_page").isNotNull()).select("file_id").distinct()
-    unreadable = list_page_files(spark, pages_dir).join(readable, "file_id", "anti")
+    unreadable = folder.listing().join(readable, "file_id", "anti")
     report = f"{silver_dir}/{UNREADABLE_PAGES}"
     unreadable.select(*lineage).write.json(report)
     if skipped := spark.read.text(report).count():

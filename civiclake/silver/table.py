@@ -6,11 +6,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from civiclake.schemas import DAY, SILVER_COLUMNS, SILVER_SCHEMA
+from civiclake.session import batched_listing
 from civiclake.sources import files
 from civiclake.sources.manifests import Manifest, read_manifest, write_manifest
 from civiclake.sources.tables import local_table
@@ -77,14 +78,13 @@ class SilverTable:
             paths = [self._day_folder(day) for day in sorted(set(days) & set(self.days()))]
         if not paths:
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._scan(self.spark.read.schema(schema), *paths).select(*schema.names)
 
     def read_as_stored(self) -> DataFrame:
         """All rows with the columns that any of the files has, whatever they should be."""
         if not self.days():
             return local_table(self.spark, [], self._changes()["written_schema"])
-        return self.spark.read.option("mergeSchema", True).parquet(self.folder)
+        return self._scan(self.spark.read.option("mergeSchema", True), self.folder)
 
     def replace_all(self, clustered: DataFrame) -> None:
         """Replace the whole table by these rows. The caller then writes the manifest."""
@@ -120,7 +120,7 @@ class SilverTable:
         for day in replaced - filled:
             staged.drop(DAY).limit(0).write.mode("overwrite").parquet(self._day_folder(day))
 
-        stored = self.spark.read.schema(schema).parquet(self.folder)
+        stored = self._scan(self.spark.read.schema(schema), self.folder)
         counts = stored.agg(*row_counts(), F.count_distinct(DAY).alias("partition_count")).first()
         self.write_manifest({**self.manifest(), **counts.asDict()})
         revision = changes["revision"] + 1
@@ -154,6 +154,10 @@ class SilverTable:
         later = [day for day, revision in changes["days"].items() if revision > earlier.number]
         return sorted(map(date.fromisoformat, later))
 
+    def _scan(self, reader: DataFrameReader, *paths: str) -> DataFrame:
+        with batched_listing(self.spark):
+            return reader.option("basePath", self.folder).parquet(*paths)
+
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         options = {"partitionOverwriteMode": overwrite_mode, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
         return rows.write.mode("overwrite").options(**options).partitionBy(DAY)

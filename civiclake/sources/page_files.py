@@ -13,25 +13,35 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.json_pages import PAGE_FILE_PREFIX, PAGE_FILE_SUFFIX, is_page_file
 from civiclake.operators.lookups import Lookup
+from civiclake.session import batched_listing
 from civiclake.sources.tables import local_table
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per page file: `file_id`, `run_id`, `file_name` and its whole text as `body`.
+class PageFolder:
+    """The page files under a folder, which is listed once. Having none at all is an error.
 
     The folder holds either a `run_id=<id>` folder per run or the files of a single run, whose
-    `run_id` is then null. Other files are never opened, and no page file at all is an error.
+    `run_id` is then null. Other files are never opened.
     """
-    pages = _scan(spark, folder)
-    if pages.isEmpty() and not pages.inputFiles():
-        raise FileNotFoundError(f"there is no page file under {folder}")
-    return pages.select(*_identity(F.col("_metadata.file_path")), F.col("value").alias("body"))
 
+    def __init__(self, spark: SparkSession, folder: str):
+        pattern = f"{PAGE_FILE_PREFIX}*{PAGE_FILE_SUFFIX}"
+        reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        with batched_listing(spark):
+            self._texts = reader.text(folder, wholetext=True)
+        self._paths = self._texts.inputFiles()
+        if not self._paths:
+            raise FileNotFoundError(f"there is no page file under {folder}")
 
-def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """As `read_page_files` without the bodies, but with the files of zero bytes that scans skip."""
-    paths = local_table(spark, zip(_scan(spark, folder).inputFiles()), "path string")
-    return paths.select(*_identity(F.col("path")))
+    def read(self) -> DataFrame:
+        """One row per file: `file_id`, `run_id`, `file_name` and its whole text as `body`."""
+        identity = _identity(F.col("_metadata.file_path"))
+        return self._texts.select(*identity, F.col("value").alias("body"))
+
+    def listing(self) -> DataFrame:
+        """As `read` without the bodies, but with the files of zero bytes, which scans skip."""
+        paths = local_table(self._texts.sparkSession, zip(self._paths), "path string")
+        return paths.select(*_identity(F.col("path")))
 
 
 def restore_page_files(archive: DataFrame, folder: str) -> None:
@@ -53,11 +63,6 @@ def restore_page_files(archive: DataFrame, folder: str) -> None:
     placed.mapInArrow(write, "files bigint").agg(F.sum("files")).first()
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    pattern = f"{PAGE_FILE_PREFIX}*{PAGE_FILE_SUFFIX}"
-    return spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-
-
 def _identity(uri: Column) -> list[Column]:
     # In the path of a URI, unlike in its query, a plus sign stands for itself.
     path = F.url_decode(F.replace(F.regexp_replace(uri, r"^\w+:/*", ""), F.lit("+"), F.lit("%2B")))

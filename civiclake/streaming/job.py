@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from civiclake.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from civiclake.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,9 @@ class StreamJob(ABC):
         default is the session's number of shuffle partitions.
         """
         writer = self.writer(stream).trigger(availableNow=True)
-        usual = shuffle_partitions(self.spark)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
-        try:
+        partitions = partitions or shuffle_partitions(self.spark)
+        with overridden(self.spark, SHUFFLE_PARTITIONS, partitions):
             query = writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
         query.awaitTermination()
         return self.result()
 

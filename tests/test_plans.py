@@ -1,18 +1,24 @@
 """Properties of the physical plans, on which running at scale depends."""
 
 import re
+import subprocess
+import sys
 from datetime import date
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from civiclake.catalog import named_queries
 from civiclake.dashboard.filters import FilterSet, FilterSets
+from civiclake.session import overridden
 from civiclake.silver.build import build_silver
 from civiclake.silver.table import SilverTable
 from civiclake.snapshot import AS_OF, silver_rows
 from civiclake.sources import scratch
+from civiclake.sources.http_feed import HttpFeed
 from civiclake.spatial.maps import Viewport, viewport_requests
-from tests.support import iso, plan_of, raw, record
+from tests.support import data_files, iso, plan_of, raw, record
 
 SINGLE_PASS = [
     "g2_complaint_distribution",
@@ -64,6 +70,23 @@ def test_date_ranges_skip_the_folders_of_other_days(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*>= 2026-04-02", plan)
 
 
+def test_a_hot_day_is_written_by_several_tasks(spark, tmp_path):
+    one_day = spark.range(0, 20_000, 1, 4).select(
+        F.col("id").alias("unique_key"), F.lit(iso()).alias("created_date")
+    )
+    with overridden(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000):
+        manifest = build_silver(one_day, str(tmp_path), AS_OF)
+    assert (manifest["partition_count"], manifest["output_record_count"]) == (1, 20_000)
+    assert len(data_files(tmp_path)) == 4
+
+
+def test_workers_can_load_the_feed_without_the_package(tmp_path):
+    # The address and the token are made up for the test.
+    shipped = cloudpickle.dumps(HttpFeed("https://feed.invalid", "made-up-token"))
+    load = "import pickle, sys; sys.modules['civiclake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", "")
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
