@@ -72,12 +72,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def overridden(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
     """Change a setting for the duration of a block, where Spark offers no option per query."""
     with _override_lock:
-        usual = spark.conf.get(setting)
+        chosen = spark.conf.get(setting, None)
         spark.conf.set(setting, value)
         try:
             yield
         finally:
-            spark.conf.set(setting, usual)
+            if chosen is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, chosen)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
