@@ -8,7 +8,7 @@ the cost of cleaning, so the form that the feed normally uses is recognised by a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civiclake.functions.text import WHITE_SPACE_PATTERN
+from civiclake.functions.text import WHITE_SPACE, WHITE_SPACE_PATTERN
 
 _PADDING = f"{WHITE_SPACE_PATTERN}*+"
 _END = rf"{_PADDING}\z"
@@ -38,7 +38,11 @@ def parse_time(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, point and exponent, as a double."""
-    number = _matched(text, _NUMBER).try_cast("double")
+    # From a sign, point or digit up to a last digit, the cast accepts only decimal and hex numbers.
+    has_usual_ends = text.between("+", ":") & F.substring(text, -1, 1).between("0", "9")
+    is_usual = has_usual_ends & ~text.contains("x") & ~text.contains("X")
+    checked = F.when(is_usual, text).when(text.rlike(_NUMBER), F.btrim(text, F.lit(WHITE_SPACE)))
+    number = checked.try_cast("double")
     # The remainder keeps finite numbers and turns an overflow into NaN, with a single parse.
     return F.nanvl(number % float("inf"), F.lit(None))
 

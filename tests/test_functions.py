@@ -1,5 +1,6 @@
 """Column expressions, on the values where a lenient or zone-aware version would go wrong."""
 
+import math
 import random
 import re
 from datetime import datetime, timedelta
@@ -82,6 +83,17 @@ def test_numbers(check):
     check(parsing.parse_number, readable | dict.fromkeys(unreadable))
 
 
+def test_shortcut_for_usual_numbers_lets_nothing_else_through(check):
+    def read(value):
+        is_decimal = re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", value)
+        return float(value) if is_decimal and math.isfinite(float(value)) else None
+
+    # Garbled numbers, made up for the test.
+    chance, alphabet = random.Random(1), "000117..+-eEXxpdf_, \xa0\x01٧"
+    garbled = ["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(20_000)]
+    check(parsing.parse_number, {value: read(value) for value in [*garbled, "0X1P3"]})
+
+
 def test_whole_numbers_are_exact(check):
     whole = {"07": 7, " 7.0": 7, "70e-1": 7, "-.0": 0, "1e18": 10**18, f"7.{'0' * 60}": 7}
     extremes = {f"{2**63 - 1}.0": 2**63 - 1, str(-(2**63)): -(2**63), str(2**53 + 1): 2**53 + 1}

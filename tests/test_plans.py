@@ -54,7 +54,7 @@ def test_cleaning_does_not_shuffle_and_reads_and_parses_only_what_is_used(spark,
     assert "Exchange" not in plan
     assert "ReadSchema: struct<unique_key:string,created_date:string,latitude:string>" in plan
     assert "PushedFilters: [IsNotNull(unique_key)]" in plan
-    assert plan.count("regexp_extract_all") == 2
+    assert (plan.count("regexp_extract_all"), plan.count("RLIKE")) == (1, 1)
 
 
 def test_date_ranges_skip_the_folders_of_other_days(spark, tmp_path):
