@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -96,7 +102,7 @@ def application_folder(spark: SparkSession, parent: str) -> str:
     folder = _make_folder(spark, parent, "civiclake")
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, folder)
 
 
 def _make_folder(spark: SparkSession, parent: str, prefix: str) -> str:
