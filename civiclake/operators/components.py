@@ -35,12 +35,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(merges)
 
     scopes = edges.repartition(shuffle_partitions(edges.sparkSession), "scope").drop("scope")
-    labels = scopes.mapInArrow(_label_in_memory, "node bigint, component bigint")
+    labels = scopes.mapInArrow(_label_scopes, "node bigint, component bigint")
     for merges in reversed(steps):
         labels = _relabel(merges.table, "component", _by_node(labels))
     return labels
 
 
+def label_in_memory(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges as two rows of ends: the least node of each component.
+
+    Each tree is hooked under its smallest neighbouring root and flattened, until no edge joins two.
+    """
+    roots = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return roots
+
+
 def _by_node(labels: DataFrame) -> Lookup:
     return Lookup(materialize(labels), ["node"], is_stored=True)
 
@@ -75,18 +90,10 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree under its smallest neighbouring root and flatten, until no edge joins two."""
+def _label_scopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not parts:
         return
     nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    roots = label_in_memory(ends.reshape(2, -1), len(nodes))
     yield pa.record_batch({"node": nodes, "component": nodes[roots]})
