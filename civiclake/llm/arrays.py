@@ -58,6 +58,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def ranks_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each element, how many equal ones come directly before it."""
+    places = np.arange(len(values))
+    return places - np.maximum.accumulate(places * run_starts(values))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values. For hashes, sorting is several times faster than `np.unique`."""
     values = np.sort(values)

@@ -32,8 +32,8 @@ from civiclake.llm.arrays import (
     offsets_of,
     over_texts,
     ranges,
+    ranks_in_runs,
     row_sums,
-    run_starts,
 )
 from civiclake.llm.exchange import QUESTIONS, Exchange, with_answers
 from civiclake.llm.rows import id_and_text, one_per_id, smallest_reachable, stored_lookup
@@ -240,15 +240,14 @@ def _connect(tile: pa.Table, resemblance: Resemblance, min_matches: int) -> np.n
     # All inverted lists lie end to end in `posted`, each in the order of the rows.
     order = np.argsort(signatures, axis=None, kind="stable")
     posted, place = order // coordinates, np.argsort(order).reshape(signatures.shape)
-    is_first = run_starts(signatures.ravel()[order])
-    list_start = np.maximum.accumulate(is_first * np.arange(len(order)))[place]
+    earlier = ranks_in_runs(signatures.ravel()[order])
 
     sets = _FullSets(tile["text"], resemblance)
     cliques, blocks = tile["clique"].to_numpy().copy(), tile["block"].to_numpy()
     is_one_block = blocks.min() == blocks.max()
     for row, prefix in enumerate(tile["prefix"].to_numpy()):
-        starts = list_start[row, prefix]
-        collisions = np.bincount(posted[ranges(starts, place[row, prefix] - starts)])
+        own = place[row, prefix]
+        collisions = np.bincount(posted[ranges(own - earlier[own], earlier[own])])
         others = np.flatnonzero(collisions)
         is_due = is_one_block | (blocks[others] != blocks[row])
         others = others[is_due & (cliques[others] != cliques[row])]

@@ -21,7 +21,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
+def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     """One row for each non-null key: the one with the greatest `content`, null being the least.
 
     The keys alone are checked first, so that the rows are shuffled only if some key does repeat.
@@ -29,7 +29,7 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    winner = F.max_by(F.struct("*"), F.struct(content))
+    winner = F.max_by(F.struct("*"), F.struct(*content))
     return rows.groupBy(key).agg(winner.alias("row")).select("row.*")
 
 
@@ -94,3 +94,11 @@ def training_sample(
             chosen.append([offer.draw])
     draws = local_table(examples.sparkSession, chosen, "draw bigint")
     return examples.join(F.broadcast(draws), "draw", "semi").distinct()
+
+
+def draw_rows(rows: DataFrame, key: str, size: int, count: int | None = None) -> DataFrame:
+    """A repeatable uniform sample of at most `size` of `count` rows that have distinct keys."""
+    count = rows.count() if count is None else count
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    # Without the filter, every task would send `size` rows to the one that picks the winners.
+    return rows.where(draw * count < 2 * size + 100).orderBy(draw, key).limit(size)

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.sources import files
-from civiclake.sources.tables import InputTable
 
-DOCUMENTS = InputTable(
-    "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
-)
-LABELS = InputTable("labels", "doc_id bigint, quality int")
-EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<float>, label int")
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Documents are long, so it pays to share out far fewer of them than of other rows.
 SPREAD_DOCUMENTS = 2_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents as stored, shared out if they are one file that a scan cannot split."""
-    docs = spark.read.parquet(DOCUMENTS.path(data_dir))
-    cores = spark.sparkContext.defaultParallelism
-    groups, count = files.parquet_row_groups(spark, DOCUMENTS.path(data_dir)) or (0, 0)
+    """The documents, shared out if they are one file that a scan cannot split."""
+    path = f"{data_dir}/documents.parquet"
+    docs, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    groups, count = files.parquet_row_groups(spark, path) or (0, 0)
     is_worthwhile = count > groups * SPREAD_DOCUMENTS and groups * 4 <= cores
     return docs.repartition(cores) if is_worthwhile else docs
+
+
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `quality`, 0 or 1, that annotators gave to some values of `doc_id`."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors as `vec_id`, `embedding` and `label`."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
