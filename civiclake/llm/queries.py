@@ -1,21 +1,49 @@
 """The corpus operators applied to whole tables of a data folder, with digests of bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.llm.language import fit_language_model, identify_languages
 from civiclake.llm.minhash import near_duplicate_groups
+from civiclake.llm.mixing import lexical_topic, mix_documents, word_count
+from civiclake.llm.neighbours import NeighbourIndex
 from civiclake.llm.packing import pack_along_curve
+from civiclake.llm.pii import find_personal_data, fit_pii_model
+from civiclake.llm.pii_spans import BASE_KINDS
+from civiclake.llm.pivots import near_duplicate_vectors
+from civiclake.llm.quality import fit_quality_model, score_quality
+from civiclake.llm.recipe import MIX_FRACTION, mix_margins, packing_vocabulary
 from civiclake.llm.substrings import remove_repeated_passages
-from civiclake.llm.tables import read_documents
+from civiclake.llm.tables import read_documents, read_embeddings, read_labels
 from civiclake.llm.token_store import write_token_store
 from civiclake.llm.tokens import Vocabulary
-from civiclake.sources.scratch import scratch_path
+from civiclake.sources.scratch import materialize, scratch_path
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, fit_pii_model(docs))
+    base = F.filter("spans", lambda span: span.is_base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
 
 
 def hilbert_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1,024 tokens, with a checksum of their ids."""
-    vocabulary = Vocabulary.from_file("byte_bpe_50k.json", end_id=0)
-    pieces = pack_along_curve(read_documents(spark, data_dir), vocabulary)
+    pieces = pack_along_curve(read_documents(spark, data_dir), packing_vocabulary())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key"
@@ -42,3 +70,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return left.select("doc_id", "n_words", "n_removed", digest)
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt without the labels of a held-out fifth."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, folds=5)
+    model = fit_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out, "score", predicted)
+
+
+def pivot_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(read_embeddings(spark, data_dir))
+
+
+def learned_partition_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, and the recall that was measured."""
+    embeddings = read_embeddings(spark, data_dir)
+    index, asked = NeighbourIndex.build(embeddings), embeddings.where("vec_id % 20 = 0")
+    probing = index.calibrate(asked, k=20)
+    found = index.search(asked, k=20, parts=probing.parts)
+    return found.withColumn("measured_recall", F.lit(probing.recall))
+
+
+def recurrent_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt without a held-out quarter."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, folds=4)
+    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out, "lang_pred", "score")
+
+
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance to be in a mix that evens out sources, languages and topics."""
+    measures = [lexical_topic().alias("topic"), word_count().cast("bigint").alias("n_tokens")]
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "lang", *measures)
+    return mix_documents(materialize(docs), mix_margins("topic"), "n_tokens", MIX_FRACTION)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    remainder = F.crc32(F.col("doc_id").cast("string")) % folds
+    return remainder.eqNullSafe(fold).alias("held_out")
