@@ -5,10 +5,14 @@ and a task sends each distinct piece through the tokenizer only once.
 """
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from civiclake.llm.arrays import binary_column, flat_bytes, offsets_of
@@ -16,12 +20,14 @@ from civiclake.llm.arrays import binary_column, flat_bytes, offsets_of
 # Token ids leave every operator as a binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-ENCODE_BYTES = 8 * 2**20
-REMEMBERED_BYTES = 16 * 2**20
-_PIECES_PER_CALL = 4_096
+ENCODE_BYTES = 4 * 2**20
+REMEMBERED_BYTES = 12 * 2**20
+_PIECES_PER_CALL = 256
+_PLAIN_WORD = r"^ \pL+$"
+_PUNCTUATION = b".,;:!?"
 
 # A tokenizer that encodes this text differently in pieces is always given whole texts.
-_PROBE = "It's  a test,\tof 12 345 cuts .\n\n In the café\u00a0 of New York: ΟΔΟΣ 東京 !? x "
+_PROBE = "It's  a test,\tof 12 345 cuts .\n\n U.S.A.\nIn the café\u00a0 of New York: ΟΔΟΣ 東京 !? x "
 
 
 @dataclass(frozen=True)
@@ -54,41 +60,64 @@ class Encoder:
         self._end_id = vocabulary.end_id
         self._forget()
         self._may_cut = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._may_cut = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, "end"])
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self._may_cut = self.encode(pa.array([probe]))[0][:-1].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and their offsets. Null is empty."""
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(data, bounds)
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, binary_column(data, cuts)]).dictionary_encode()
-        self._learn(coded.dictionary)
-        found = self._ids.take(coded.indices[known:])
-        if self._pieces.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        pieces = binary_column(data, cuts).dictionary_encode()
+        found = self._recall(pieces.dictionary).take(pieces.indices)
         ends = found.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         ids = np.insert(found.values.to_numpy(), ends[1:], self._end_id)
         return ids, offsets_of(np.diff(ends) + 1)
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, and before each space that touches a visible ASCII character."""
+        """Cut between texts, ahead of white space and punctuation, and after a lone line break."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            visible = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+            is_visible, is_space, is_break = (data > 0x20) & (data < 0x7F), data == 0x20, data == 0x0A
+            is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+            is_mark = np.logical_or.reduce([data == mark for mark in _PUNCTUATION])
+            is_cut[1:-1] = is_visible[:-1] & (is_space | is_break)[1:] | is_letter[:-1] & is_mark[1:]
+            is_cut[:-2] |= is_space[:-1] & is_visible[1:]
+            is_cut[2:-1] |= is_visible[:-2] & is_break[1:-1] & is_visible[2:]
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _learn(self, pieces: pa.Array) -> None:
-        """Encode the pieces that follow the known ones."""
-        parts = [self._ids]
-        for start in range(len(self._pieces), len(pieces), _PIECES_PER_CALL):
-            new = pieces[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)
-            texts = [piece.decode(errors="replace") for piece in new]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([piece.ids for piece in encoded], self._ids.type))
-        self._pieces, self._ids = pieces, pa.concat_arrays(parts)
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. Only those that are not remembered are encoded."""
+        hits = pc.index_in(self._pieces, value_set=pieces)
+        slots = np.full(len(pieces), -1)
+        slots[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid())
+        new = np.flatnonzero(slots < 0)
+        is_word = np.array(pc.match_substring_regex(pieces.take(new).view(pa.string()), _PLAIN_WORD))
+        words, others = new[is_word], new[~is_word]
+        slots[np.concatenate([words, others])] = len(self._pieces) + np.arange(len(new))
+
+        words, others = pieces.take(words), pieces.take(others)
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        self._ids = pa.concat_arrays(
+            [self._ids, *self._tokenize(words, may_join=self._may_cut), *self._tokenize(others)]
+        )
+        found = self._ids.take(slots)
+        if self._pieces.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        return found
+
+    def _tokenize(self, pieces: pa.Array, may_join: bool = False) -> Iterator[pa.ListArray]:
+        """Plain words encode twice as fast in one text, if the tokenizer sees one word in each."""
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        decoded = (piece.decode(errors="replace") for piece in np.array(pieces))
+        while texts := list(islice(decoded, _PIECES_PER_CALL)):
+            encoded = encode("".join(texts) if may_join else "")
+            if encoded.word_ids[-1:] != [len(texts) - 1]:
+                encoded = encode(texts, is_pretokenized=True)
+            offsets = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
+            yield pa.ListArray.from_arrays(np.int32(offsets), pa.array(encoded.ids, pa.uint32()))
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.binary())
