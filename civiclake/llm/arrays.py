@@ -7,11 +7,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Work arrays are several times the size of their texts, so a batch is handled in slices this big.
 SLICE_BYTES = 2**20
+# Spark's default of 64 MB a batch is held several times over, outside the heap that it manages.
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -104,8 +108,15 @@ def slices(column: ArrowColumn, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows. Their session sends Python small batches, unless its user chose a size."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def over_texts(
-    function: Callable[[pa.Array], pa.Array], schema: str, size: int = SLICE_BYTES
+    docs: DataFrame, function: Callable[[pa.Array], pa.Array], schema: str, size: int = SLICE_BYTES
 ) -> Column:
     """The result of a function for every row's `text`, computed slice by slice in the tasks."""
 
@@ -114,4 +125,4 @@ def over_texts(
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, size)])
 
     # Otherwise the optimizer would run the function once more for each filter on its result.
-    return apply.asNondeterministic()(F.col("text").cast("string"))
+    return apply.asNondeterministic()(in_small_batches(docs)["text"].cast("string"))

@@ -97,8 +97,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only `text` is read, all of it, so every row has a result whatever its other columns hold. A text
     that is null or has no letter is `und` with score 0. A tie goes to the first language by name.
     """
-    found = docs.withColumn("score", over_texts(model.predict, "lang_pred string, score double"))
-    return found.withColumns({"lang_pred": F.col("score.lang_pred"), "score": F.col("score.score")})
+    predicted = over_texts(docs, model.predict, "lang_pred string, score double")
+    return docs.withColumn("score", predicted).withColumns(
+        {"lang_pred": F.col("score.lang_pred"), "score": F.col("score.score")}
+    )
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

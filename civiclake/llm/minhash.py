@@ -113,8 +113,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 
 def _group(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    sketch = over_texts(partial(_sketch, resemblance), _SKETCH, _SKETCH_BYTES).alias("sketch")
-    sketches = materialize(docs.select("doc_id", sketch).select("doc_id", "sketch.*"))
+    sketch = over_texts(docs, partial(_sketch, resemblance), _SKETCH, _SKETCH_BYTES)
+    sketches = materialize(docs.withColumn("sketch", sketch).select("doc_id", "sketch.*"))
     copies = (
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")

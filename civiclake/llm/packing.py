@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import binary_column, flat_values, offsets_of, ranges, slices
+from civiclake.llm.arrays import (
+    binary_column,
+    flat_values,
+    in_small_batches,
+    offsets_of,
+    ranges,
+    slices,
+)
 from civiclake.llm.hilbert import curve_keys
 from civiclake.llm.rows import id_and_text, total_before
 from civiclake.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
@@ -43,7 +50,7 @@ def pack_along_curve(
     stored_as = vocabulary.storage_type()
     encode = partial(_encode, vocabulary, stored_as, dimensions)
     encoded = materialize(
-        id_and_text(docs)
+        in_small_batches(id_and_text(docs))
         .mapInArrow(encode, _ENCODED)
         .withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
     )

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import over_texts, slices
+from civiclake.llm.arrays import in_small_batches, over_texts, slices
 from civiclake.llm.learning import minimise, sigmoid
 from civiclake.llm.pii_labelers import LABELERS
 from civiclake.llm.pii_spans import KINDS, Candidate, Span, base_spans, candidates
@@ -73,7 +73,7 @@ def fit_pii_model(
     Where the corpus has no candidates of a kind, the labelers keep their prior reliabilities.
     """
     schema = "kind bigint, votes array<bigint>, features array<bigint>"
-    voted = materialize(docs.select("text").mapInArrow(_vote, schema))
+    voted = materialize(in_small_batches(docs).select("text").mapInArrow(_vote, schema))
     # Unlike the number of candidates, that of vote combinations is bounded by the labelers.
     patterns = voted.groupBy("kind", "votes").count().orderBy("kind", "votes").toArrow()
     reliabilities = estimate_reliabilities(*_kinds_and_votes(patterns), patterns["count"].to_numpy())
@@ -99,7 +99,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel, threshold: float = 0.6)
     wins, then the earlier. Only `text` is read, all of it, so every row has a result whatever its
     other columns hold; a null or empty text has no spans.
     """
-    return docs.withColumn("spans", over_texts(partial(_span_lists, model, threshold), _SPANS))
+    spans = over_texts(docs, partial(_span_lists, model, threshold), _SPANS)
+    return docs.withColumn("spans", spans)
 
 
 def redact_personal_data(docs: DataFrame, model: PiiModel, threshold: float = 0.6) -> DataFrame:
@@ -107,7 +108,7 @@ def redact_personal_data(docs: DataFrame, model: PiiModel, threshold: float = 0.
 
     All rows and other columns stay, and so does every text without spans, null and empty included.
     """
-    return docs.withColumn("text", over_texts(partial(_redact, model, threshold), "string"))
+    return docs.withColumn("text", over_texts(docs, partial(_redact, model, threshold), "string"))
 
 
 def estimate_reliabilities(

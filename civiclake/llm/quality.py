@@ -137,7 +137,7 @@ def score_quality(docs: DataFrame, model: LineCrf) -> DataFrame:
     Only `text` is read, all of it, so every row has a result whatever its other columns hold. A null,
     empty or blank text has no good line and scores 0.
     """
-    scored = over_texts(partial(_score, model), "score double, line_scores array<double>")
+    scored = over_texts(docs, partial(_score, model), "score double, line_scores array<double>")
     return docs.withColumn("score", scored).withColumns(
         {"score": F.col("score.score"), "line_scores": F.col("score.line_scores")}
     )

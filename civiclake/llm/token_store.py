@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import binary_column, mix, offsets_of, ranges, run_starts, slices
+from civiclake.llm.arrays import binary_column, in_small_batches, mix, offsets_of, ranges, slices
 from civiclake.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
 from civiclake.llm.rows import id_and_text, one_per_id, text_parts
 from civiclake.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
@@ -64,7 +64,7 @@ def write_token_store(
     shards = text_parts(docs, shard_text_bytes)
     ordered = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     write_shard = partial(_write_shard, path, vocabulary, id_type)
-    places = materialize(ordered.mapInArrow(write_shard, _PLACES))
+    places = materialize(in_small_batches(ordered).mapInArrow(write_shard, _PLACES))
 
     written = places.groupBy("shard").agg(F.sum("length"), F.count("*")).collect()
     parts = math.ceil(sum(count for _, _, count in written) / keys_per_index_part) or 1
