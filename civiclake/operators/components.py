@@ -57,7 +57,7 @@ def label_in_memory(ends: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def _by_node(labels: DataFrame) -> Lookup:
-    return Lookup(materialize(labels), ["node"], is_stored=True)
+    return Lookup(labels, ["node"])
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:

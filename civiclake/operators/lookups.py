@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import total
@@ -11,8 +11,6 @@ from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import local_table
 
 BROADCAST_BYTES = 32 * 2**20
-# A table of up to this many rows is kept in the query plan instead of in storage.
-INLINE_ROWS = 10_000
 
 # A key is hot if it has this many rows, and this part of the rows that a task gets on average.
 HOT_KEY_ROWS = 5_000
@@ -30,17 +28,25 @@ class Lookup:
     an aggregate of a large table is small until it has already shuffled the other side. A table
     that turns out large is joined by shuffle, with the hot keys of the rows salted.
 
-    A table that grows with the data is best materialized first and passed with `is_stored`.
+    The table is measured while it is stored. One that `is_stored` already is not copied.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self.keys = list(keys)
-        inlined = None if is_stored else _inline(table)
-        if inlined is not None:
-            self.table, self.is_small = inlined, True
+        if is_stored:
+            self.table, measured = table, table.agg(_size_in_memory(table)).first()
         else:
-            self.table = table if is_stored else materialize(table)
-            self.is_small = _size_in_memory(self.table) <= BROADCAST_BYTES
+            written = Observation()
+            self.table = materialize(table.observe(written, _size_in_memory(table)))
+            measured = written.get
+        self.is_small = measured["bytes"] <= BROADCAST_BYTES
+
+    def inlined(self) -> "Lookup":
+        """Keep a table that measured small in the query plan, so that no later join reads it."""
+        if self.is_small:
+            spark = self.table.sparkSession
+            self.table = spark.createDataFrame(self.table.toArrow(), self.table.schema)
+        return self
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to the table: `inner`, `left`, `semi` or `anti`."""
@@ -66,27 +72,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     They are estimated from a probe of the rows. The estimate decides only how work is spread,
     never a result. A hot key that misses the list has at most a thousandth of the rows.
     """
-    spark = rows.sparkSession
     probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
-    counts = probe.groupingSets([keys, []], *keys).agg(
-        F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total")
-    )
-    top = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).take(MAX_HOT_KEYS + 1)
-    per_task = top[0]["_rows"] / shuffle_partitions(spark) if top else 0
-    threshold = max(HOT_KEY_ROWS * PROBE_FRACTION, HOT_KEY_TASK_SHARE * per_task)
-    hot = [row[: len(keys)] for row in top[1:] if row["_rows"] > threshold]
-    return local_table(spark, hot, probe.schema) if hot else None
+    return heavy_keys(probe, keys, F.lit(1 / PROBE_FRACTION))
 
 
-def _inline(table: DataFrame) -> DataFrame | None:
-    head = table.limit(INLINE_ROWS + 1).toArrow()
-    if head.num_rows > INLINE_ROWS or head.nbytes > BROADCAST_BYTES:
-        return None
-    return table.sparkSession.createDataFrame(head, table.schema)
+def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: Column | str) -> DataFrame | None:
+    """As `hot_keys`, from rows that each stand for `weight` rows, such as known counts."""
+    spark = rows.sparkSession
+    counts = rows.groupingSets([keys, []], *keys).agg(
+        F.sum(weight).alias("_weight"), (F.grouping_id() > 0).alias("_is_total")
+    )
+    top = counts.orderBy(F.desc("_is_total"), F.desc("_weight")).take(MAX_HOT_KEYS + 1)
+    per_task = top[0]["_weight"] / shuffle_partitions(spark) if top else 0
+    threshold = max(HOT_KEY_ROWS, HOT_KEY_TASK_SHARE * per_task)
+    hot = [row[: len(keys)] for row in top[1:] if row["_weight"] > threshold]
+    return local_table(spark, hot, rows.select(*keys).schema) if hot else None
 
 
-def _size_in_memory(table: DataFrame) -> int:
-    """Eight bytes per field plus any text. File sizes would not do, as they are compressed."""
+def _size_in_memory(table: DataFrame) -> Column:
+    """Aggregate: eight bytes per field plus any text. File sizes, being compressed, would not do."""
     varying = [name for name, kind in table.dtypes if kind.startswith(_VARYING_TYPES)]
     text = F.concat_ws("", *[F.col(name).cast("string") for name in varying])
-    return table.agg(total(F.octet_length(text) + 8 * (len(table.columns) + 1))).first()[0]
+    return total(F.octet_length(text) + 8 * (len(table.columns) + 1)).alias("bytes")

@@ -72,8 +72,8 @@ def _search_grids(places: DataFrame, sites: DataFrame) -> DataFrame:
             (F.col("cell_x") + F.col("step_x")).alias("cell_x"),
         )
         found = materialize(
-            places.select(*_PLACE, *grid_cell(cells_per_degree))
-            .join(nearby, ["cell_y", "cell_x"])
+            Lookup(nearby, ["cell_y", "cell_x"], is_stored=True)
+            .join(places.select(*_PLACE, *grid_cell(cells_per_degree)))
             .where(distance < cells_per_degree**-2)
             .groupBy(*_PLACE)
             .agg(F.min(F.struct(distance, "site_id"))["site_id"].alias("site_id"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.operators.lookups import Lookup, hot_keys
+from civiclake.operators.lookups import Lookup, heavy_keys, hot_keys
 from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import materialize
 
@@ -19,12 +19,13 @@ def number_rows(rows: DataFrame, bucket: str, order: Sequence[str]) -> DataFrame
     """Add `row_index`, counting from 0 without gaps over the whole table, by bucket and order.
 
     `bucket` is a coarse, non-null form of the order with a modest number of values, such as the
-    time slot of a timestamp. Counting the buckets tells where the numbers of each one begin.
+    time slot of a timestamp. Counting the buckets tells where the numbers of each one begin, and
+    which buckets are hot. So the rows are read twice, and once more if there are hot ones.
     """
     sizes = rows.groupBy(bucket).agg(F.count("*").alias("_rows"))
     rows_before = F.sum("_rows").over(Window.orderBy(bucket)) - F.col("_rows")
-    starts = Lookup(sizes.select(bucket, rows_before.alias("_start")), [bucket])
-    placed = KeySequences(rows, [bucket], order).annotate(rows)
+    starts = Lookup(sizes.withColumn("_start", rows_before), [bucket])
+    placed = KeySequences(starts.table, [bucket], order, counted_in="_rows").annotate(rows)
     index = F.col("_start") + F.col("position") - 1
     return starts.join(placed).select(*rows.columns, index.alias("row_index"))
 
@@ -34,12 +35,20 @@ class KeySequences:
 
     Ordinary keys take a plain window; only the hot keys found in `rows` are cut into pieces. The
     same instance serves any table derived from those rows. Tied rows come in any order.
+
+    Where the rows of each key were counted before, pass the counts as `rows` and name their column.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        counted_in: str | None = None,
+    ):
         self._keys = list(keys)
         self._order = list(order)
-        self._hot = hot_keys(rows, keys)
+        self._hot = heavy_keys(rows, keys, counted_in) if counted_in else hot_keys(rows, keys)
 
     def annotate(self, rows: DataFrame, value: Column | int = 0) -> DataFrame:
         """Add each row's place among its key's rows, and the `value` of the rows around it.
@@ -50,9 +59,9 @@ class KeySequences:
         rows = rows.withColumn("_value", F.lit(value))
         if self._hot is None:
             return self._within(rows, self._keys).drop("_value")
-        rows, hot = materialize(rows), F.broadcast(self._hot)
+        hot = F.broadcast(self._hot)
         ordinary = self._within(rows.join(hot, self._keys, "anti"), self._keys)
-        in_pieces = self._across_pieces(rows.join(hot, self._keys, "semi"))
+        in_pieces = self._across_pieces(materialize(rows.join(hot, self._keys, "semi")))
         return ordinary.unionByName(in_pieces.select(ordinary.columns)).drop("_value")
 
     def _within(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:

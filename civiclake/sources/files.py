@@ -1,12 +1,15 @@
 """Small-file and folder operations on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def reach_from_task(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path, and the path within it, for code that has no session."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified_path), safe=":/@"))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -40,6 +48,14 @@ def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
         raise FileExistsError(f"will not overwrite {folder}, which holds {foreign[0]}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use, making its parent if need be."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under the path."""
     file_system, location = _locate(spark, path)

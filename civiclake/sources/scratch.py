@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +15,7 @@ _own_folders: dict[str, str] = {}
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir` that lasts as long as the application."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = files.application_folder(spark, shared)
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,10 +24,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, a Parquet copy lets later steps read only the columns they need
     and tells the optimizer the true size of the result.
     """
+    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but the copy is removed after the block, for jobs that make many."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    with files.staging_folder(spark, _own_folder(spark)) as folder:
+        yield _stored_at(rows, f"{folder}/rows")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = files.application_folder(spark, shared)
+    return _own_folders[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -8,11 +8,23 @@ from civiclake.operators import lookups
 from civiclake.session import get_session
 from tests import awkward_data
 
+SAMPLES = {"small": "sf0.001", "medium": "sf0.01"}
+
+
+class DataFolders(dict):
+    """Generated data folders by name. The samples are looked up only by tests that use them."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+        return f"{os.environ['TEST_DATA_DIR']}/{SAMPLES[name]}"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must not affect any result."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Chicago",
@@ -25,13 +37,10 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Data folders: two samples, a small one full of odd rows, and one whose tables are empty."""
-    samples = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{samples}/sf0.001",
-        "medium": f"{samples}/sf0.01",
-        "awkward": awkward_data.write(tmp_path_factory.mktemp("awkward")),
-        "empty": awkward_data.write(tmp_path_factory.mktemp("empty"), requests=0),
-    }
+    return DataFolders(
+        awkward=awkward_data.write(tmp_path_factory.mktemp("awkward")),
+        empty=awkward_data.write(tmp_path_factory.mktemp("empty"), requests=0),
+    )
 
 
 @pytest.fixture

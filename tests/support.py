@@ -2,8 +2,9 @@
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
+from itertools import islice, takewhile
 from pathlib import Path
 
 import duckdb
@@ -86,6 +87,27 @@ def plan_of(rows: DataFrame) -> str:
     return re.sub(r"(?m)^( *)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
 
 
+def rows_read_and_written(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the stages that run during a call read from files and write to files."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages() -> Iterable:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(java.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return java.scala.jdk.javaapi.CollectionConverters.asJava(newest_first).iterator()
+
+    latest = max((stage.stageId() for stage in islice(stages(), 1)), default=-1)
+    work()
+    new = list(takewhile(lambda stage: stage.stageId() > latest, stages()))
+    return sum(stage.inputRecords() for stage in new), sum(stage.outputRecords() for stage in new)
+
+
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """The intermediate results that the session's shared folder holds."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+
+
 def connected_sets(edges: Iterable[tuple[int, int]]) -> list[list[int]]:
     """The sorted nodes of each connected component, found by brute force."""
     sets: dict[int, set[int]] = {}
