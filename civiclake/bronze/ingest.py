@@ -1,7 +1,6 @@
 """Land a feed in a Bronze folder, from the start or from where an interrupted ingest stopped."""
 
 import logging
-import math
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -27,12 +26,15 @@ def ingest_feed(
     cutoff: datetime,
     page_size: int = PAGE_SIZE,
     resume: bool = False,
+    dataset: str | None = None,
+    dataset_id: str | None = None,
 ) -> Manifest:
     """Store every record created at or after `cutoff`, unchanged, and then write the manifest.
 
     The new pages replace all pages of an earlier run. With `resume`, an unfinished ingest of the
     same source, cutoff and page size is continued instead: its finished pages are neither fetched
     nor written again. The manifest is written last, so a folder that has one is complete.
+    `dataset` and `dataset_id` are the feed's title and code, which the manifest passes on.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
@@ -53,15 +55,17 @@ def ingest_feed(
         log.info("%d records have landed in %s", records, bronze_dir)
 
     ended = datetime.now(UTC)
-    page_count = math.ceil(records / page_size)
+    page_names = bronze.page_names()
     facts = {
+        "dataset": dataset,
+        "dataset_id": dataset_id,
         **settings,
         "start_time_utc": started.isoformat(),
         "end_time_utc": ended.isoformat(),
         "duration_seconds": round((ended - started).total_seconds(), 1),
-        "total_pages": page_count,
+        "total_pages": len(page_names),
         "total_records": records,
-        "page_files": [f"page={page}" for page in range(1, page_count + 1)],
+        "page_files": page_names,
     }
     return write_manifest(spark, bronze_dir, "bronze", facts)
 

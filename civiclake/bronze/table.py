@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.checks import Check
-from civiclake.functions.json_pages import PAGE_FILE_PREFIX, PAGE_FILE_SUFFIX
+from civiclake.functions.json_pages import PAGE_FILE_FORMAT
 from civiclake.functions.measures import total
 from civiclake.schemas import SOURCE_FIELDS
 from civiclake.sources import files
 from civiclake.sources.manifests import has_manifest, read_manifest
+from civiclake.sources.tables import BRONZE_MANIFESTS, local_table
 
 _LANDED_COLUMNS = ", ".join([*[f"{name} string" for name in SOURCE_FIELDS], "page int"])
 
@@ -63,15 +64,26 @@ class BronzeTable:
 
     def as_page_files(self, run_id: int = 1) -> DataFrame:
         """Each page as a named file with one JSON array, the form that audits and archives take."""
-        name = F.format_string(f"{PAGE_FILE_PREFIX}%03d{PAGE_FILE_SUFFIX}", "page")
         records = F.replace(F.btrim("value", F.lit("\n")), F.lit("\n"), F.lit(",\n"))
         return self._text(whole_pages=True).select(
             F.col("page").cast("bigint").alias("file_id"),
             F.lit(run_id).cast("bigint").alias("run_id"),
-            name.alias("file_name"),
+            F.format_string(PAGE_FILE_FORMAT, "page").alias("file_name"),
             F.concat(F.lit("["), records, F.lit("]")).alias("body"),
         )
 
+    def as_claim(self, run_id: int = 1) -> DataFrame:
+        """The manifest as the row against which audits hold the result of `as_page_files`."""
+        manifest = read_manifest(self.spark, self.folder)
+        claim = [manifest[name] for name in ("total_pages", "total_records", "page_files")]
+        return local_table(self.spark, [(run_id, *claim)], BRONZE_MANIFESTS.schema)
+
+    def page_names(self) -> list[str]:
+        """The stored pages in order, by the names that manifests, audits and archives use."""
+        folders = [name.partition("=") for name in files.list_names(self.spark, self.folder)]
+        pages = sorted(int(number) for column, _, number in folders if column == "page")
+        return [PAGE_FILE_FORMAT % page for page in pages]
+
     def page_sizes(self) -> DataFrame:
         """Per stored `page`: its intact `records` and its `damaged_lines`."""
         lines = self._text().withColumn("is_intact", F.json_object_keys("value").isNotNull())

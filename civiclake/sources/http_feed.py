@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.sources.feeds import PageRequest
-from civiclake.sources.scratch import materialize
+from civiclake.sources.scratch import materialized
 
 TOKEN_VARIABLE = "CIVICLAKE_FEED_TOKEN"
 
@@ -72,18 +72,23 @@ class HttpFeed:
             raise FeedError(f"the feed needs an access token: set {TOKEN_VARIABLE}")
 
     def pages(self, spark: SparkSession, request: PageRequest) -> Iterator[DataFrame]:
-        """Yield one batch per wave. The pages ahead of a failed one come before its error."""
+        """Yield one batch per wave, which lasts until the next is asked for.
+
+        The pages ahead of a failed one come before its error. If there are none, the error comes
+        first, so that an ingest which gets nothing leaves the pages of the last one alone.
+        """
         fetch = partial(self._fetch_pages, request.cutoff, request.page_size)
         is_end = F.col("error").isNotNull() | (F.size("records") < request.page_size)
         for first in count(1, self.parallel_pages):
             numbers = spark.range(first, first + self.parallel_pages, 1, self.parallel_pages)
             wanted = request.wanted(numbers.select(F.col("id").cast("int").alias("page")))
-            wave = materialize(wanted.mapInArrow(fetch, _FETCHED_COLUMNS))
-            end = wave.where(is_end).select("page", "error").orderBy("page").first()
-            # A live feed may grow during a wave; pages behind a short one would leave a gap.
-            usable = wave if end is None else wave.where(F.col("page") <= end.page)
-            records = usable.select("page", F.posexplode("records").alias("position", "record"))
-            yield records.withColumn("position", F.col("position") + 1)
+            with materialized(wanted.mapInArrow(fetch, _FETCHED_COLUMNS)) as wave:
+                end = wave.where(is_end).select("page", "error").orderBy("page").first()
+                # A live feed may grow during a wave; pages behind a short one would leave a gap.
+                usable = wave if end is None else wave.where(F.col("page") <= end.page)
+                records = usable.select("page", F.posexplode("records").alias("position", "record"))
+                if not (end and end.error and end.page == first):
+                    yield records.withColumn("position", F.col("position") + 1)
             if end is not None:
                 if end.error:
                     raise FeedError(end.error)

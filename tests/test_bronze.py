@@ -13,7 +13,7 @@ from civiclake.bronze.table import BronzeTable
 from civiclake.sources import http_feed
 from civiclake.sources.feeds import TableFeed
 from civiclake.sources.http_feed import FeedError, HttpFeed
-from tests.support import data_files, iso, raw, record, values
+from tests.support import data_files, iso, raw, record, scratch_entries, values
 
 CUTOFF = datetime(2026, 4, 1)
 # The address and the token are made up for the tests.
@@ -67,7 +67,28 @@ def test_table_is_paged_by_time_and_then_key_as_text(spark, tmp_path, either_sca
     keys = ["at cutoff", "", "10", "10", "9", None, "later"]
     assert landed(spark, tmp_path) == [(i // 3 + 1, i % 3 + 1, key) for i, key in enumerate(keys)]
     assert (manifest["total_pages"], manifest["total_records"]) == (3, 7)
-    assert sorted(str(Path(file).parent) for file in data_files(tmp_path)) == manifest["page_files"]
+    assert len(data_files(tmp_path)) == len(manifest["page_files"]) == 3
+
+
+def test_an_ingest_passes_the_audit_of_runs(spark, tmp_path):
+    bronze, feed = BronzeTable(spark, str(tmp_path)), TableFeed(raw(spark, [record()] * 5), "export")
+    manifest = ingest_feed(spark, feed, bronze.folder, CUTOFF, 2, dataset="Requests", dataset_id="r1")
+    assert (manifest["dataset"], manifest["dataset_id"]) == ("Requests", "r1")
+    assert manifest["page_files"] == values(bronze.as_page_files(), "file_name")
+    verdict = audits.validate_runs(bronze.as_page_files(), bronze.as_claim())
+    assert values(verdict) == [(1, 5, 5, 3, 3, 0, 0, 0, True)]
+
+
+@pytest.mark.parametrize(("status", "attempts"), [(403, 1), (500, 3)])
+def test_a_failed_first_request_leaves_the_last_ingest_alone(spark, tmp_path, status, attempts):
+    bronze, scratch_before = tmp_path / "bronze", scratch_entries(spark)
+    ingest_feed(spark, remote_feed(7, tmp_path / "log"), str(bronze), CUTOFF, 3)
+    before = data_files(bronze), (bronze / "_manifest.json").read_text()
+    failing = HttpFeed(URL, TOKEN, 2, first_wait_seconds=0, transport=lambda *_: (status, ""))
+    with pytest.raises(FeedError, match=f"page 1 failed on attempt {attempts}"):
+        ingest_feed(spark, failing, str(bronze), CUTOFF, 3)
+    assert (data_files(bronze), (bronze / "_manifest.json").read_text()) == before
+    assert scratch_entries(spark) == scratch_before
 
 
 def test_landed_pages_can_be_audited(spark, tmp_path):
