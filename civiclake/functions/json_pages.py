@@ -1,11 +1,14 @@
 """Read the records of a page: one JSON array of objects, as the feed sends it."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PAGE_FILE_PREFIX = "bronze_page_"
 PAGE_FILE_SUFFIX = ".json"
+PAGE_FILE_FORMAT = f"{PAGE_FILE_PREFIX}%03d{PAGE_FILE_SUFFIX}"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The end of a field name, and a number that would not survive being parsed and printed again.
@@ -44,14 +47,18 @@ def _parse_page(body: Column, record_type: T.DataType) -> Column:
     """Parse a body that is exactly one array of objects; anything else gives null.
 
     On its own, from_json() takes a lone object for an array of one and ignores whatever follows
-    the array. Nesting the body in an outer array, ahead of an end marker, exposes both.
+    the array. The body is therefore nested in an object whose last key no body can know. Only if
+    the parser finds exactly that wrapping around one array has it consumed the whole body.
     """
-    nested = F.concat(F.lit("["), body, F.lit(",[]]"))
-    parsed = F.from_json(nested, T.ArrayType(T.ArrayType(record_type)), _STRICT_JSON)
+    end_marker = uuid.uuid4().hex
+    nested = F.concat(F.lit('{"body": ['), body, F.lit(f'], "{end_marker}": []}}'))
+    wrapping = T.MapType(T.StringType(), T.ArrayType(T.ArrayType(record_type)))
+    parsed = F.from_json(nested, wrapping, _STRICT_JSON)
 
     def checked(outer: Column) -> Column:
-        records = F.get(outer, 0)
-        return F.when((F.size(outer) == 2) & F.forall(records, F.isnotnull), records)
+        is_whole = (F.map_keys(outer) == F.lit(["body", end_marker])) & (F.size(outer["body"]) == 1)
+        records = F.get(outer["body"], 0)
+        return F.when(is_whole & F.forall(records, F.isnotnull), records)
 
     # Passing the result through a lambda keeps the optimizer from parsing the page once per use.
     return F.transform(F.array(parsed), checked)[0]

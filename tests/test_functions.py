@@ -130,6 +130,8 @@ def test_only_one_array_of_objects_is_a_readable_page(check):
     wrong_shape = ["", "null", "{}", '"[]"', "[1]", "[null]", "[[]]", "[{}, 2]"]
     bad_syntax = ["[{}", "[{},]", "[{}] x", "[{}][]", "[{}],[]", "[{}]]"]
     bad_syntax += ["[{'a': 1}]", '[{"a": NaN}]']
+    bad_syntax += ['[{"a":1}],[]]', '[{"a":1}],[{"b":2}]] junk', "[{}]]} junk", '[{}]], "x": [']
+    bad_syntax += ['[{}]], "body": [[{}]', '[{}]], "end": []} junk']
     readable = {"[]": 0, ' [\n{"a": {"b": [1]}}, {}\n]\n': 2}
     check(json_pages.page_record_count, readable | dict.fromkeys(wrong_shape + bad_syntax))
 
