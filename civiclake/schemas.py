@@ -50,3 +50,8 @@ _SILVER_TYPES = {
 }
 SILVER_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in _SILVER_TYPES.items()])
 SILVER_COLUMNS = tuple(_SILVER_TYPES)
+
+# Which fetched version of a request a row is; versions are ordered by these columns.
+VERSION_SCHEMA = (
+    T.StructType().add("fetched_at", T.TimestampNTZType()).add("refetch_id", T.LongType())
+)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.json_pages import page_records
+from civiclake.functions.parsing import parse_time
 from civiclake.schemas import DAY, SILVER_COLUMNS, SOURCE_FIELDS
 from civiclake.silver import cleaning
 from civiclake.silver.table import SilverTable, cluster_by_day, row_counts
@@ -55,13 +56,21 @@ def build_silver(
         {
             **stored,
             "rows_dropped_null_critical_fields": seen["records"] - stored["output_record_count"],
-            "partition_count": len(silver.days()),
             "fields_without_values": without_values,
             "lineage_fields": [raw.schema[name].jsonValue() for name in lineage],
         }
     )
 
 
+def append_batch(raw: DataFrame, batch_id: int, silver_dir: str, as_of: datetime) -> None:
+    """Clean one batch of a stream of raw records and add it to the table, exactly once."""
+    rows_in = Observation()
+    parsed = cleaning.parse_fields(raw).select(*SOURCE_FIELDS)
+    clustered = cluster_by_day(parsed).observe(rows_in, F.count("*").alias("records"))
+    rows = cleaning.finish_requests(clustered.where(cleaning.is_accepted()), as_of)
+    SilverTable(raw.sparkSession, silver_dir).append(rows, batch_id, lambda: rows_in.get["records"])
+
+
 def build_silver_from_page_files(
     spark: SparkSession, pages_dir: str, silver_dir: str, as_of: datetime, allow_empty: bool = False
 ) -> Manifest:
@@ -74,16 +83,15 @@ def build_silver_from_page_files(
     folder = PageFolder(spark, pages_dir)
     pages = folder.read().withColumn("records", page_records(F.col("body"), SOURCE_FIELDS))
     on_page = F.array_size("records").alias("on_page")
-    records = pages.select("file_id", *lineage, on_page, F.inline_outer("records"))
+    records = pages.select(*lineage, on_page, F.inline_outer("records"))
     # Parsing dominates the cost, so its result is kept for both the table and the report.
     records = materialize(records.hint("rebalance"))
     raw = records.where(F.col("on_page") > 0)
     manifest = build_silver(raw, silver_dir, as_of, lineage, allow_empty)
 
-    readable = records.where(F.col("on_page").isNotNull()).select("file_id").distinct()
-    unreadable = folder.listing().join(readable, "file_id", "anti")
+    unreadable = records.where(F.col("on_page").isNull()).select(*lineage)
     report = f"{silver_dir}/{UNREADABLE_PAGES}"
-    unreadable.select(*lineage).write.json(report)
+    unreadable.union(folder.empty_files().select(*lineage)).write.json(report)
     if skipped := spark.read.text(report).count():
         log.warning("skipped %d unreadable pages, listed in %s", skipped, report)
     return write_manifest(spark, silver_dir, "silver", {**manifest, "unreadable_pages": skipped})
@@ -92,12 +100,16 @@ def build_silver_from_page_files(
 def backfill_days(
     raw: DataFrame, silver_dir: str, first_day: date, last_day: date, as_of: datetime
 ) -> Manifest:
-    """Rebuild an inclusive range of creation days from raw records; other days stay untouched."""
+    """Rebuild an inclusive range of creation days from raw records; other days stay untouched.
+
+    Of the records outside the range, only the creation time is parsed.
+    """
     silver = SilverTable(raw.sparkSession, silver_dir)
     silver.recover()
-    in_range = F.col(DAY).between(first_day, last_day)
+    day = parse_time(F.col("created_date")).cast("date")
+    in_range = cleaning.with_source_fields(raw).where(day.between(first_day, last_day))
     stored_days = [day for day in silver.days() if first_day <= day <= last_day]
-    silver.replace_days(stored_days, cleaning.clean_requests(raw, as_of).where(in_range))
+    silver.replace_days(stored_days, cleaning.clean_requests(in_range, as_of))
     return silver.manifest()
 
 

@@ -13,9 +13,13 @@ from civiclake.operators.reshaping import union_all
 from civiclake.schemas import DAY
 from civiclake.silver.cleaning import accepted_records, finish_requests
 from civiclake.silver.table import SilverTable
-from civiclake.silver.versions import newest_versions
+from civiclake.silver.versions import VERSION_ORDER, newest_versions
 from civiclake.sources.scratch import materialize
 
+NAMED_KEYS = 1_000
+
+_KEY = "unique_key"
+
 
 @dataclass(frozen=True)
 class MergeOutcome:
@@ -26,7 +30,7 @@ class MergeOutcome:
 
     def label(self, silver: DataFrame) -> DataFrame:
         """Add `merge_action` to Silver rows: `inserted`, `updated` or `kept`."""
-        labelled = Lookup(self.actions, ["unique_key"], is_stored=True).join(silver, "left")
+        labelled = Lookup(self.actions, [_KEY], is_stored=True).join(silver, "left")
         return labelled.fillna({"merge_action": "kept"})
 
 
@@ -36,38 +40,59 @@ def deduplicate(requests: DataFrame) -> DataFrame:
     The rows may be Silver rows or, which shuffles less, accepted records not yet fully cleaned.
     """
     copies = F.count("*").alias("copies")
-    return latest_per_key(requests, "unique_key", ["resolution_action_updated_date"], copies)
+    return latest_per_key(requests, _KEY, ["resolution_action_updated_date"], copies)
 
 
 def merged_rows(silver: DataFrame, refetches: DataFrame, as_of: datetime) -> DataFrame:
-    """The Silver rows as `merge_refetches` would leave them, without changing a stored table."""
-    newest, batch_keys = _newest_rows(refetches, as_of)
-    return union_all([batch_keys.join(silver, "anti"), newest])
+    """The Silver rows as a first `merge_refetches` would leave them, without storing anything."""
+    newest = _newest_rows(refetches, as_of)
+    return union_all([_keys_of(newest).join(silver, "anti"), newest.drop(*VERSION_ORDER)])
 
 
 def merge_refetches(refetches: DataFrame, silver_dir: str, as_of: datetime) -> MergeOutcome:
     """Let each key's newest version in the batch replace all stored rows with that key.
 
-    Only days that gain, lose or replace a row are rewritten; the rest of the table is read for its
-    keys alone. Merging a batch again, after success or after a stop, gives the same table. Silver
-    keeps no fetch times, so separate batches must be merged in the order they were fetched.
+    A merged row remembers its version, and an older one never replaces it, so batches may come in
+    any order. Only days that gain, lose or replace a row are rewritten; of the others, at most the
+    keys are read. Merging a batch again, after success or after a stop, gives the same table.
     """
     silver = SilverTable(refetches.sparkSession, silver_dir)
     silver.recover()
-    stored = silver.read()
-    newest, batch_keys = _newest_rows(refetches, as_of)
-
-    replaced = materialize(batch_keys.join(stored.select("unique_key", DAY), "semi").distinct())
-    moves = union_all([newest.select("unique_key", DAY), replaced.withColumn("old", F.lit(True))])
-    days = sorted(row[DAY] for row in moves.select(DAY).distinct().collect())
-    kept = batch_keys.join(stored.where(is_among(F.col(DAY), days)), "anti")
-    silver.replace_days(days, union_all([kept, newest]))
-
-    action = F.when(F.bool_or("old"), "updated").otherwise("inserted")
-    return MergeOutcome(days, moves.groupBy("unique_key").agg(action.alias("merge_action")))
-
-
-def _newest_rows(refetches: DataFrame, as_of: datetime) -> tuple[DataFrame, Lookup]:
-    """The Silver row of each key's newest version, and those keys."""
-    newest = materialize(finish_requests(newest_versions(accepted_records(refetches)), as_of))
-    return newest, Lookup(newest.select("unique_key"), ["unique_key"], is_stored=True)
+    stored = silver.read(with_versions=True)
+    newest = _newest_rows(refetches, as_of)
+
+    place = [_KEY, DAY, F.struct(*VERSION_ORDER).alias("version")]
+    rivals = _keys_of(newest).join(_narrowed(stored, newest).select(*place), "semi")
+    is_old = F.col("is_old")
+    actions = materialize(
+        union_all([rivals.withColumn("is_old", F.lit(True)), newest.select(*place)])
+        .groupBy(_KEY)
+        .agg(
+            F.when(F.bool_or(is_old), "updated").otherwise("inserted").alias("merge_action"),
+            F.collect_set(DAY).alias("days"),
+            (F.max(F.when(is_old.isNull(), F.col("version"))) == F.max("version")).alias("wins"),
+        )
+        .where("wins")
+    )
+    days = sorted(day for (day,) in actions.select(F.explode("days")).distinct().collect())
+    winners = _keys_of(actions)
+    kept = winners.join(stored.where(is_among(F.col(DAY), days)), "anti")
+    if days:
+        silver.replace_days(days, union_all([kept, winners.join(newest, "semi")]))
+    return MergeOutcome(days, actions.select(_KEY, "merge_action"))
+
+
+def _newest_rows(refetches: DataFrame, as_of: datetime) -> DataFrame:
+    """The Silver row of each key's newest version, with its fetch time and id."""
+    newest = newest_versions(accepted_records(refetches))
+    return materialize(finish_requests(newest, as_of, keep=VERSION_ORDER))
+
+
+def _keys_of(stored_rows: DataFrame) -> Lookup:
+    return Lookup(stored_rows.select(_KEY), [_KEY], is_stored=True)
+
+
+def _narrowed(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Name a small batch's keys to the scan, which then skips files whose key range has none."""
+    keys = [key for (key,) in batch.select(_KEY).take(NAMED_KEYS + 1)]
+    return stored if len(keys) > NAMED_KEYS else stored.where(F.col(_KEY).isin(keys))

@@ -21,7 +21,7 @@ BACKFILL_AS_OF = datetime(2026, 7, 27, 8, 0)
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw requests into the typed Silver table, store it by day and read it back."""
-    return stored_silver(spark, data_dir).read()
+    return stored_silver(spark, data_dir, allow_empty=False).read()
 
 
 def silver_from_page_files(spark: SparkSession, data_dir: str) -> DataFrame:

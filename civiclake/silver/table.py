@@ -2,23 +2,34 @@
 
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    DataFrameReader,
+    DataFrameWriter,
+    Observation,
+    SparkSession,
+)
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from civiclake.schemas import DAY, SILVER_COLUMNS, SILVER_SCHEMA
+from civiclake.functions.times import is_among
+from civiclake.schemas import DAY, SILVER_COLUMNS, SILVER_SCHEMA, VERSION_SCHEMA
 from civiclake.session import batched_listing
 from civiclake.sources import files
-from civiclake.sources.manifests import Manifest, read_manifest, write_manifest
+from civiclake.sources.manifests import Manifest, has_manifest, read_manifest, write_manifest
 from civiclake.sources.tables import local_table
 
 MAX_ROWS_PER_FILE = 5_000_000
+REPLACED = "_replaced"
 
 _CHANGE_LOG = "_changes.json"
+# Spark's name for a null partition value. The one file of an empty table lies under it.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +59,12 @@ class Revision:
 
 @dataclass(frozen=True)
 class SilverTable:
-    """The Silver table in a folder. It takes one writer at a time."""
+    """The Silver table in a folder. It takes one writer at a time.
+
+    Day folders alone make a readable table, whoever wrote them. A change is written once, into a
+    staging folder, and noted in the change log; it is then published by renames that `recover` can
+    finish after a stop. The day folders that it supersedes are kept under `REPLACED`.
+    """
 
     spark: SparkSession
     folder: str
@@ -59,85 +75,122 @@ class SilverTable:
 
     def schema(self) -> StructType:
         """The Silver columns, after any that record where a row came from."""
-        lineage = [StructField.fromJson(field) for field in self.manifest()["lineage_fields"]]
-        return StructType([*lineage, *SILVER_SCHEMA])
+        fields = self.manifest()["lineage_fields"] if has_manifest(self.spark, self.folder) else []
+        return StructType([*map(StructField.fromJson, fields), *SILVER_SCHEMA])
 
     def days(self) -> list[date]:
         """The days that have a folder."""
-        folders = [name.partition("=") for name in files.list_names(self.spark, self.folder)]
-        return [date.fromisoformat(value) for column, _, value in folders if column == DAY]
+        return _days_in(self.spark, self.folder)
+
+    def has_files(self) -> bool:
+        """Whether there is any data file. A table that is empty on purpose has one without rows."""
+        folders = [name for name in files.list_names(self.spark, self.folder) if DAY in name]
+        listings = (files.list_names(self.spark, f"{self.folder}/{name}") for name in folders)
+        return any(_is_visible(name) for names in listings for name in names)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some days; the folders of other days are not even listed."""
+    def read(self, days: Collection[date] | None = None, with_versions: bool = False) -> DataFrame:
+        """All rows, or those of some days; the folders of other days are not even listed.
+
+        `with_versions` adds the fetch time and id of merged rows, which are null for other rows.
+        """
+        if not files.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"there is no Silver table in {self.folder}")
         if self._changes()["pending"]:
-            raise RuntimeError(f"a change to {self.folder} was interrupted: run it again")
-        schema = self.schema()
-        if days is None:
-            paths = [self.folder]
-        else:
-            paths = [self._day_folder(day) for day in sorted(set(days) & set(self.days()))]
+            raise RuntimeError(f"a change to {self.folder} is under way or was interrupted")
+        schema = StructType([*self.schema(), *(VERSION_SCHEMA if with_versions else [])])
+        paths = [self.folder]
+        # The log of a streaming file sink is honoured only by a scan of the whole folder.
+        if days is not None and not files.exists(self.spark, f"{self.folder}/_spark_metadata"):
+            paths = [f"{self.folder}/{DAY}={day}" for day in sorted(set(days) & set(self.days()))]
         if not paths:
             return local_table(self.spark, [], schema)
-        return self._scan(self.spark.read.schema(schema), *paths).select(*schema.names)
+        rows = self._scan(self.spark.read.schema(schema), *paths).select(*schema.names)
+        return rows if days is None else rows.where(is_among(F.col(DAY), days))
 
     def read_as_stored(self) -> DataFrame:
         """All rows with the columns that any of the files has, whatever they should be."""
-        if not self.days():
-            return local_table(self.spark, [], self._changes()["written_schema"])
-        return self._scan(self.spark.read.option("mergeSchema", True), self.folder)
+        if not self.has_files():
+            return local_table(self.spark, [], self.schema())
+        stored = self._scan(self.spark.read.option("mergeSchema", True), self.folder)
+        return stored.drop(*VERSION_SCHEMA.names)
 
     def replace_all(self, clustered: DataFrame) -> None:
         """Replace the whole table by these rows. The caller then writes the manifest."""
         files.require_only(self.spark, self.folder, f"{DAY}=")
-        self._writer(clustered, "static").parquet(self.folder)
-        build = {"build": uuid.uuid4().hex, "written_schema": clustered.schema.toDDL()}
-        self._log_changes({**build, "revision": 0, "days": {}, "pending": None})
+        _writer(clustered).mode("overwrite").parquet(self.folder)
+        self._keep_a_file(clustered.schema)
+        self._log_changes(_new_log())
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make `rows` the whole content of `days` and of their own days; touch no other files.
 
-        Spark swaps day folders one by one, so a stop in between would lose rows. The new content
-        is therefore staged and noted in the change log first, and `recover` can repeat the swap.
-        Staging also allows `rows` to be derived from the very days they replace.
+        The rows may be derived from the very days they replace. The manifest's counts move by the
+        difference between the old and the new content, so no other day is read.
         """
-        changes = self._changes()
         with files.staging_folder(self.spark, self.folder) as staging:
-            rows.write.parquet(f"{staging}/rows")
-            changes["pending"] = {"rows": f"{staging}/rows", "days": sorted(map(str, days))}
-            self._log_changes(changes)
-            self.recover()
+            added = _stage(cluster_by_day(rows), staging)
+            replaced = {*days, *_days_in(self.spark, staging)}
+            removed, manifest = _count(self.read(replaced)), self._known_counts()
+            for name, count in added.items():
+                manifest[name] += count - removed[name]
+            self._publish(staging, manifest, replaced)
+
+    def append(self, clustered: DataFrame, batch_id: int, records_in: Callable[[], int]) -> None:
+        """Add the rows of a stream's batch, unless that batch or a later one was added before.
+
+        `records_in` tells, once the rows are written, from how many raw records they were made.
+        """
+        self.recover()
+        if batch_id <= self._changes().get("last_batch", -1):
+            return
+        with files.staging_folder(self.spark, self.folder) as staging:
+            added, manifest = _stage(clustered, staging), self._known_counts()
+            dropped = records_in() - added["output_record_count"]
+            for name, count in {**added, "rows_dropped_null_critical_fields": dropped}.items():
+                manifest[name] += count
+            self._publish(staging, manifest, replaced=[], last_batch=batch_id)
 
     def recover(self) -> None:
-        """Carry out a staged replacement of days, if there is one, and update the manifest."""
+        """Publish the staged change, if there is one. Every step can safely be taken again."""
         changes = self._changes()
         if not (pending := changes["pending"]):
             return
-        schema = self.schema()
-        staged = self.spark.read.schema(schema).parquet(pending["rows"])
-        self._writer(cluster_by_day(staged), "dynamic").parquet(self.folder)
-        filled = {str(row[DAY]) for row in staged.select(DAY).distinct().collect()}
-        replaced = filled.union(pending["days"])
-        for day in replaced - filled:
-            staged.drop(DAY).limit(0).write.mode("overwrite").parquet(self._day_folder(day))
-
-        stored = self._scan(self.spark.read.schema(schema), self.folder)
-        counts = stored.agg(*row_counts(), F.count_distinct(DAY).alias("partition_count")).first()
-        self.write_manifest({**self.manifest(), **counts.asDict()})
-        revision = changes["revision"] + 1
-        days = changes["days"] | dict.fromkeys(sorted(replaced), revision)
+        revision, staging = changes["revision"] + 1, f"{self.folder}/{pending['staging']}"
+        aside = f"{self.folder}/{REPLACED}/revision={changes['revision']}"
+        stored, staged, set_aside = (
+            set(map(str, _days_in(self.spark, folder))) for folder in (self.folder, staging, aside)
+        )
+        for day in set(pending["superseded"]) - set_aside:
+            files.move(self.spark, f"{self.folder}/{DAY}={day}", f"{aside}/{DAY}={day}")
+            stored.remove(day)
+        for day in staged:
+            parts = [f"{DAY}={day}"]
+            if day in stored:
+                names = filter(_is_visible, files.list_names(self.spark, f"{staging}/{parts[0]}"))
+                parts = [f"{parts[0]}/{name}" for name in names]
+            for part in parts:
+                files.move(self.spark, f"{staging}/{part}", f"{self.folder}/{part}")
+
+        self._keep_a_file(self.schema())
+        self.write_manifest(pending["manifest"])
+        days = changes["days"] | dict.fromkeys(pending["changed"], revision)
         self._log_changes({**changes, "revision": revision, "days": days, "pending": None})
-        log.info("replaced %d days of %s", len(replaced), self.folder)
+        log.info("changed %d days of %s", len(pending["changed"]), self.folder)
 
     def write_manifest(self, counts: Manifest) -> Manifest:
         """Complete the counts of a write with the table's layout and size, and store them."""
         rows_in = counts["output_record_count"] + counts["rows_dropped_null_critical_fields"]
+        size, replaced = files.size_in_bytes(self.spark, self.folder), f"{self.folder}/{REPLACED}"
+        if files.exists(self.spark, replaced):
+            size -= files.size_in_bytes(self.spark, replaced)
         facts = {
             "source_layer": "bronze",
             **counts,
             "source_bronze_record_count": rows_in,
             "output_column_count": len(SILVER_COLUMNS) + len(counts["lineage_fields"]),
             "partition_column": DAY,
-            "total_size_mb": round(files.size_in_bytes(self.spark, self.folder) / 2**20, 2),
+            "partition_count": len(self.days()),
+            "total_size_mb": round(size / 2**20, 2),
         }
         return write_manifest(self.spark, self.folder, "silver", facts)
 
@@ -147,29 +200,70 @@ class SilverTable:
         return Revision(changes["build"], changes["revision"])
 
     def days_changed_since(self, earlier: Revision) -> list[date] | None:
-        """The days replaced after that revision, or None if the whole table was rebuilt since."""
+        """The days changed after that revision, or None if the whole table may have changed."""
         changes = self._changes()
         if changes["build"] != earlier.build:
             return None
         later = [day for day, revision in changes["days"].items() if revision > earlier.number]
         return sorted(map(date.fromisoformat, later))
 
+    def _publish(
+        self, staging: str, manifest: Manifest, replaced: Collection[date], **notes: int
+    ) -> None:
+        pending = {
+            "staging": staging.rpartition("/")[2],
+            "superseded": [str(day) for day in self.days() if day in replaced],
+            "changed": sorted(map(str, {*replaced, *_days_in(self.spark, staging)})),
+            "manifest": manifest,
+        }
+        self._log_changes({**self._changes(), **notes, "pending": pending})
+        self.recover()
+
+    def _keep_a_file(self, schema: StructType) -> None:
+        if not self.has_files():
+            no_rows = local_table(self.spark, [], schema).drop(DAY)
+            no_rows.write.mode("append").parquet(f"{self.folder}/{DAY}={_NO_DAY}")
+
+    def _known_counts(self) -> Manifest:
+        if has_manifest(self.spark, self.folder):
+            return self.manifest()
+        return {**_count(self.read()), "rows_dropped_null_critical_fields": 0, "lineage_fields": []}
+
     def _scan(self, reader: DataFrameReader, *paths: str) -> DataFrame:
         with batched_listing(self.spark):
             return reader.option("basePath", self.folder).parquet(*paths)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        options = {"partitionOverwriteMode": overwrite_mode, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
-        return rows.write.mode("overwrite").options(**options).partitionBy(DAY)
-
-    def _day_folder(self, day: date | str) -> str:
-        return f"{self.folder}/{DAY}={day}"
-
     def _changes(self) -> dict:
-        changes = files.read_json(self.spark, f"{self.folder}/{_CHANGE_LOG}")
-        if changes is None:
-            raise FileNotFoundError(f"there is no Silver table in {self.folder}")
-        return changes
+        """Without a log, nothing is known about changes, so each call sees another build."""
+        return files.read_json(self.spark, f"{self.folder}/{_CHANGE_LOG}") or _new_log()
 
     def _log_changes(self, changes: dict) -> None:
         files.write_json(self.spark, f"{self.folder}/{_CHANGE_LOG}", changes)
+
+
+def _new_log() -> dict:
+    return {"build": uuid.uuid4().hex, "revision": 0, "days": {}, "pending": None}
+
+
+def _stage(clustered: DataFrame, staging: str) -> Manifest:
+    written = Observation()
+    _writer(clustered.observe(written, *row_counts())).mode("append").parquet(staging)
+    return written.get
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": MAX_ROWS_PER_FILE}
+    return rows.write.options(**options).partitionBy(DAY)
+
+
+def _count(rows: DataFrame) -> Manifest:
+    return rows.agg(*row_counts()).first().asDict()
+
+
+def _days_in(spark: SparkSession, folder: str) -> list[date]:
+    folders = [name.partition("=") for name in files.list_names(spark, folder)]
+    return [date.fromisoformat(day) for name, _, day in folders if name == DAY and day != _NO_DAY]
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))

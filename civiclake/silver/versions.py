@@ -13,10 +13,10 @@ from civiclake.functions.times import hours_between
 from civiclake.operators.ranking import latest_per_key
 from civiclake.operators.reshaping import expand
 from civiclake.operators.sequences import KeySequences
-from civiclake.schemas import SOURCE_FIELDS
+from civiclake.schemas import SOURCE_FIELDS, VERSION_SCHEMA
 from civiclake.silver.cleaning import clean_requests
 
-VERSION_ORDER = ("fetched_at", "refetch_id")
+VERSION_ORDER = tuple(VERSION_SCHEMA.names)
 
 
 def clean_versions(refetches: DataFrame, as_of: datetime) -> DataFrame:

@@ -49,11 +49,11 @@ def request_feed(spark: SparkSession, data_dir: str) -> TableFeed:
     return TableFeed(records, source=SERVICE_REQUESTS.path(data_dir))
 
 
-def stored_silver(spark: SparkSession, data_dir: str) -> SilverTable:
+def stored_silver(spark: SparkSession, data_dir: str, allow_empty: bool = True) -> SilverTable:
     """Build the snapshot's Silver table in a new scratch folder."""
     silver = SilverTable(spark, scratch_path(spark, "silver"))
     raw = SERVICE_REQUESTS.read_as_stored(spark, data_dir, costly=True)
-    build_silver(raw, silver.folder, AS_OF, allow_empty=True)
+    build_silver(raw, silver.folder, AS_OF, allow_empty=allow_empty)
     return silver
 
 

@@ -1,24 +1,25 @@
 """Bronze folders of whole-page files: `run_id=<id>/bronze_page_*.json`, one JSON array each."""
 
-import os
 import re
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
+from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.json_pages import PAGE_FILE_PREFIX, PAGE_FILE_SUFFIX, is_page_file
 from civiclake.operators.lookups import Lookup
 from civiclake.session import batched_listing
-from civiclake.sources.tables import local_table
+from civiclake.sources import files
+
+_ENTRIES = "path string, is_file boolean"
 
 
 class PageFolder:
-    """The page files under a folder, which is listed once. Having none at all is an error.
+    """The page files under a folder. Having none at all is an error.
 
     The folder holds either a `run_id=<id>` folder per run or the files of a single run, whose
     `run_id` is then null. Other files are never opened.
@@ -29,19 +30,25 @@ class PageFolder:
         reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
         with batched_listing(spark):
             self._texts = reader.text(folder, wholetext=True)
-        self._paths = self._texts.inputFiles()
-        if not self._paths:
+        self._folder = files.qualified(spark, folder)
+        if self._texts.isEmpty() and self.empty_files().isEmpty():
             raise FileNotFoundError(f"there is no page file under {folder}")
 
     def read(self) -> DataFrame:
         """One row per file: `file_id`, `run_id`, `file_name` and its whole text as `body`."""
-        identity = _identity(F.col("_metadata.file_path"))
-        return self._texts.select(*identity, F.col("value").alias("body"))
+        # In the path of a URI, unlike in its query, a plus sign stands for itself.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return self._texts.select(*_identity(path), F.col("value").alias("body"))
 
-    def listing(self) -> DataFrame:
-        """As `read` without the bodies, but with the files of zero bytes, which scans skip."""
-        paths = local_table(self._texts.sparkSession, zip(self._paths), "path string")
-        return paths.select(*_identity(F.col("path")))
+    def empty_files(self) -> DataFrame:
+        """The page files of zero bytes, which scans skip. Tasks list one run folder at a time."""
+        spark = self._texts.sparkSession
+        entries = spark.range(0, 1, 1, 1).mapInArrow(partial(_list_top, self._folder), _ENTRIES)
+        found = entries.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+            partial(_list_below, self._folder), _ENTRIES
+        )
+        named = found.where("is_file").select(*_identity(F.col("path")))
+        return named.where(is_page_file(F.col("file_name")))
 
 
 def restore_page_files(archive: DataFrame, folder: str) -> None:
@@ -58,14 +65,11 @@ def restore_page_files(archive: DataFrame, folder: str) -> None:
     place = F.concat_ws("/", F.format_string("run_id=%d", "run_id"), subfolder).alias("place")
     placed = clashes.join(pages, "left").select(place, "file_name", "body")
 
-    uri = folder if ":/" in folder else f"file:{os.path.abspath(folder)}"
-    write = partial(_write_files, quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+    write = partial(_write_files, files.qualified(archive.sparkSession, folder))
     placed.mapInArrow(write, "files bigint").agg(F.sum("files")).first()
 
 
-def _identity(uri: Column) -> list[Column]:
-    # In the path of a URI, unlike in its query, a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.regexp_replace(uri, r"^\w+:/*", ""), F.lit("+"), F.lit("%2B")))
+def _identity(path: Column) -> list[Column]:
     return [
         F.xxhash64(path).alias("file_id"),
         F.regexp_substr(path, F.lit(r"(?<=/run_id=)-?\d+(?=/)")).cast("bigint").alias("run_id"),
@@ -73,8 +77,32 @@ def _identity(uri: Column) -> list[Column]:
     ]
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(uri)
+def _list_top(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = files.reach_from_task(folder)
+    yield _without_content(root, file_system.get_file_info(FileSelector(root)))
+
+
+def _list_below(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = files.reach_from_task(folder)
+    for batch in batches:
+        yield batch
+        runs = [entry["path"] for entry in batch.to_pylist() if not entry["is_file"]]
+        listings = (file_system.get_file_info(FileSelector(run, recursive=True)) for run in runs)
+        yield _without_content(root, chain.from_iterable(listings))
+
+
+def _without_content(root: str, entries: Iterator[FileInfo]) -> pa.RecordBatch:
+    """The folders and empty files, except those that Spark's scans regard as hidden."""
+    kept = [
+        {"path": entry.path, "is_file": entry.is_file}
+        for entry in entries
+        if not entry.size and not re.search("/[._]", entry.path.removeprefix(root))
+    ]
+    return pa.RecordBatch.from_pylist(kept, pa.schema({"path": pa.utf8(), "is_file": pa.bool_()}))
+
+
+def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = files.reach_from_task(folder)
     for batch in batches:
         for place, name, body in zip(*batch.columns, strict=True):
             if "/" in name.as_py():

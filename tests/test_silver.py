@@ -10,12 +10,24 @@ from civiclake.schemas import DAY, SILVER_SCHEMA
 from civiclake.silver import build, versions
 from civiclake.silver.cleaning import clean_requests
 from civiclake.silver.merge import merge_refetches
-from civiclake.silver.table import SilverTable
+from civiclake.silver.table import REPLACED, SilverTable
 from civiclake.silver.validation import validate_silver
 from civiclake.snapshot import AS_OF
+from civiclake.sources import files
+from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import REQUEST_REFETCHES
 from tests import support
-from tests.support import closed_record, data_files, iso, raw, record, refetches, values, version
+from tests.support import (
+    closed_record,
+    data_files,
+    iso,
+    plan_of,
+    raw,
+    record,
+    refetches,
+    values,
+    version,
+)
 
 FIRST, SECOND, THIRD, FOURTH = (date(2026, 4, day) for day in (1, 2, 3, 4))
 
@@ -145,19 +157,17 @@ def test_merge_rewrites_only_touched_days_and_can_be_repeated(spark, table, eith
     merge_refetches(refetches(spark, BATCH), table.folder, AS_OF)
     assert content(table) == MERGED
     assert data_files(f"{table.folder}/{DAY}={THIRD}") == untouched
-    assert all(file.startswith(DAY) for file in data_files(table.folder))
+    assert all(file.startswith((DAY, REPLACED)) for file in data_files(table.folder))
+    assert spark.read.parquet(table.folder).count() == len(MERGED)
     assert (table.manifest()["partition_count"], table.manifest()["rows_closed"]) == (3, 1)
     assert failures(table) == {}
 
 
-def test_merge_stopped_while_swapping_days_loses_nothing(spark, table, tmp_path, monkeypatch):
-    def stop_after_removing_a_day(*_):
-        for file in (tmp_path / "silver" / f"{DAY}={SECOND}").iterdir():
-            file.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SilverTable, "_writer", stop_after_removing_a_day)
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
+def test_merge_stopped_while_swapping_days_loses_nothing(spark, table, monkeypatch, moves_done):
+    allowed = [files.move] * moves_done
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "move", lambda *paths: allowed.pop()(*paths))
         merge_refetches(refetches(spark, BATCH), table.folder, AS_OF)
     with pytest.raises(RuntimeError, match="interrupted"):
         table.read()
@@ -167,6 +177,29 @@ def test_merge_stopped_while_swapping_days_loses_nothing(spark, table, tmp_path,
     assert failures(table) == {}
 
 
+def test_a_late_batch_cannot_replace_a_newer_version(spark, table):
+    merge_refetches(refetches(spark, BATCH), table.folder, AS_OF)
+    late = [
+        version(8, 11, record("twice", created_date=str(FIRST))),
+        version(0, 6, record("moves", created_date=str(THIRD))),
+        version(7, 1, record("neighbour", created_date=str(SECOND))),
+    ]
+    for _ in range(2):
+        outcome = merge_refetches(refetches(spark, late), table.folder, AS_OF)
+        assert (outcome.days, values(outcome.actions)) == ([SECOND], [("neighbour", "updated")])
+        assert content(table) == MERGED
+    assert merge_refetches(refetches(spark, late[:2]), table.folder, AS_OF).days == []
+    assert failures(table) == {}
+
+
+def test_backfill_filters_by_day_before_it_parses_other_fields(spark, table, monkeypatch):
+    plans = []
+    monkeypatch.setattr(SilverTable, "replace_days", lambda *call: plans.append(plan_of(call[-1])))
+    build.backfill_days(materialize(raw(spark, STORED)), table.folder, SECOND, THIRD, AS_OF)
+    # A plan is printed from its last step down to its first.
+    assert plans[0].index(f">= {SECOND}") > plans[0].rindex("AS closed_date")
+
+
 def test_backfill_replaces_its_range_and_nothing_else(spark, table):
     untouched = data_files(f"{table.folder}/{DAY}={FIRST}")
     due = iso(AS_OF, days=1)
