@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.checks import check_report
 from civiclake.functions.times import is_among
-from civiclake.gold import serving, tables
+from civiclake.gold import scorecard, serving, tables
 from civiclake.gold.build import build_gold
 from civiclake.gold.cube import store_cube
 from civiclake.gold.incremental import DAILY_TRENDS, refresh_daily_trends
@@ -118,6 +118,12 @@ def served_tables_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.check_served_tables(spark, ["g0_never_loaded", *GOLD_TABLES])
 
 
+def struggling_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts with a heavy backlog or slow service, by SQL with parameters over stored Gold."""
+    gold_dir = stored_gold(spark, data_dir).folder
+    return scorecard.struggling_districts(spark, gold_dir, slow_hours=48, channel="ONLINE")
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the refetched records and update the stored daily trends for the days touched."""
     silver = stored_silver(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.gold import tables
+from civiclake.gold.shared import by_place, by_time, speeds
 from civiclake.gold.tables import AGENCY
 from civiclake.schemas import CHANNEL, DAY, DISTRICT
 
@@ -34,46 +35,65 @@ SOURCE_COLUMNS = (
 
 @dataclass(frozen=True)
 class GoldTable:
-    """One summary table.
+    """One summary table, which `builder` makes from a shared aggregate or, without one, from Silver.
 
     `order` lists the columns by which its files are sorted, with a minus sign for descending, and
     `volumes` those that add up to the number of requests that a row covers.
     """
 
-    builder: Callable[..., DataFrame]
+    source: Callable[[DataFrame, datetime], DataFrame] | None
+    builder: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...]
     volumes: tuple[str, ...] = ("volume",)
-    needs_clock: bool = False
 
-    def build(self, silver: DataFrame, as_of: datetime) -> DataFrame:
-        """The table of these Silver rows, ready to be stored: as one file, unless it is large."""
-        rows = self.builder(silver, as_of) if self.needs_clock else self.builder(silver)
+    def build(self, rows: DataFrame) -> DataFrame:
+        """The table of its source's rows, ready to be stored: as one file, unless it is large."""
         order = [F.desc(name[1:]) if name.startswith("-") else name for name in self.order]
-        return rows.hint("rebalance").sortWithinPartitions(*order)
+        return self.builder(rows).hint("rebalance").sortWithinPartitions(*order)
 
 
 GOLD_TABLES = {
     "g1_district_performance": GoldTable(
-        tables.district_performance, ("-total_volume",), ("total_volume",)
+        speeds,
+        lambda groups: tables.district_columns(groups.where("NOT is_agency")),
+        ("-total_volume",),
+        ("total_volume",),
     ),
     "g2_complaint_distribution": GoldTable(
-        tables.complaint_distribution, ("-citywide_volume",), ("citywide_volume",)
+        by_place, tables.complaint_distribution, ("-citywide_volume",), ("citywide_volume",)
     ),
     "g3_agency_efficiency": GoldTable(
-        tables.agency_efficiency, ("-total_volume",), ("total_volume",)
+        speeds,
+        lambda groups: tables.agency_columns(groups.where("is_agency")),
+        ("-total_volume",),
+        ("total_volume",),
     ),
-    "g4_temporal_trends": GoldTable(tables.temporal_trends, (DAY,), ("total_volume",)),
+    "g4_temporal_trends": GoldTable(by_time, tables.temporal_trends, (DAY,), ("total_volume",)),
     "g5_bottleneck_analysis": GoldTable(
-        tables.bottleneck_analysis, ("-open_to_closed_ratio",), ("open_volume", "closed_volume")
+        by_place,
+        tables.bottleneck_analysis,
+        ("-open_to_closed_ratio",),
+        ("open_volume", "closed_volume"),
     ),
     "g6_sla_compliance": GoldTable(
-        tables.sla_compliance, ("-sla_compliance_pct",), ("closed_with_sla",)
+        speeds,
+        lambda groups: tables.sla_compliance(groups.where("is_agency")),
+        ("-sla_compliance_pct",),
+        ("closed_with_sla",),
     ),
-    "g7_hourly_heatmap": GoldTable(tables.hourly_heatmap, ("created_day_of_week", "created_hour")),
-    "g8_channel_mix_by_district": GoldTable(tables.channel_mix_by_district, (DISTRICT, "-volume")),
-    "g9_hotspot_zips": GoldTable(tables.hotspot_zips, ("complaint_type", "rank")),
+    "g7_hourly_heatmap": GoldTable(
+        by_time, tables.hourly_heatmap, ("created_day_of_week", "created_hour")
+    ),
+    "g8_channel_mix_by_district": GoldTable(
+        by_place, tables.channel_mix_by_district, (DISTRICT, "-volume")
+    ),
+    "g9_hotspot_zips": GoldTable(None, tables.hotspot_zips, ("complaint_type", "rank")),
     "g10_open_backlog_aging": GoldTable(
-        tables.open_backlog_aging, ("age_bucket",), needs_clock=True
+        by_time,
+        lambda cells: tables.volumes(cells.dropna(subset="age_bucket"), "age_bucket"),
+        ("age_bucket",),
+    ),
+    "g11_geo_density": GoldTable(
+        by_place, tables.geo_density, ("-total_volume",), ("total_volume",)
     ),
-    "g11_geo_density": GoldTable(tables.geo_density, ("-total_volume",), ("total_volume",)),
 }

@@ -3,19 +3,22 @@
 All of them aggregate before they shuffle, so a district or agency that holds most of the rows costs
 no more than any other. Joins and windows see only the aggregated rows. Where a builder takes `per`,
 it makes one table for each value of those columns, such as one per dashboard filter set.
+
+The two tables with a median read Silver twice, and the others once. Those others also accept a tally
+that has their keys and measures, which is how a full build shares its scans.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions import measures
 from civiclake.functions.buckets import age_bucket
-from civiclake.functions.geo import has_coordinates
 from civiclake.functions.measures import HOUR_DIGITS, RATE_DIGITS, round_half_even
 from civiclake.functions.times import day_name
+from civiclake.gold.tallies import counted_conditions, tally
 from civiclake.operators.medians import summarise_with_median
 from civiclake.operators.ranking import commonest, with_dense_rank
 from civiclake.schemas import CHANNEL, DAY, DISTRICT
@@ -23,11 +26,29 @@ from civiclake.schemas import CHANNEL, DAY, DISTRICT
 AGENCY = ("agency", "agency_name")
 BOARD = "primary_community_board"
 
+# What the tables need of a tally, besides its `total_volume`.
+SUMMARY_MEASURES = ("closed_volume", "resolved_volume", "hours")
+SLA_MEASURES = ("closed_with_sla", "within_sla_count")
+MAP_MEASURES = (
+    "located_volume",
+    "located_closed",
+    "located_resolved",
+    "located_hours",
+    "latitudes",
+    "longitudes",
+)
+
+_SPEED = ("total_volume", "closed_volume", "avg_resolution_hours", "median_resolution_hours")
+
 
 def district_performance(silver: DataFrame) -> DataFrame:
     """Per district: volume, closures, mean and median resolution time, and its main board."""
-    summary = _resolution_summary(with_district(silver), [DISTRICT])
-    return summary.join(primary_boards(silver), DISTRICT, "left")
+    return district_columns(resolution_summary(with_district(silver), [DISTRICT], with_board=True))
+
+
+def district_columns(summary: DataFrame) -> DataFrame:
+    """The district table of a `resolution_summary` by district."""
+    return summary.select(DISTRICT, *_SPEED, F.col("commonest").alias(BOARD))
 
 
 def complaint_distribution(silver: DataFrame) -> DataFrame:
@@ -46,8 +67,12 @@ def complaint_distribution(silver: DataFrame) -> DataFrame:
 
 def agency_efficiency(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per agency code and name: volume, closures, resolution times and closure rate."""
-    closure_rate = measures.rate(F.col("closed_volume"), F.col("total_volume"))
-    return _resolution_summary(silver, [*per, *AGENCY]).withColumn("closure_rate", closure_rate)
+    return agency_columns(resolution_summary(silver, [*per, *AGENCY]), per)
+
+
+def agency_columns(summary: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The agency table of a `resolution_summary` by agency."""
+    return summary.select(*per, *AGENCY, *_SPEED, _closure_rate("closed_volume", "total_volume"))
 
 
 def temporal_trends(silver: DataFrame) -> DataFrame:
@@ -60,12 +85,11 @@ def temporal_trends(silver: DataFrame) -> DataFrame:
 
 def bottleneck_analysis(silver: DataFrame) -> DataFrame:
     """Per district: its ratio of open to closed requests, flagged if above the city's."""
-    by_board = with_district(silver).groupBy(DISTRICT, "community_board")
-    counts = by_board.agg(measures.open_volume(), measures.closed_volume())
+    counts = tally(with_district(silver), [DISTRICT, "community_board"], "closed_volume")
     districts = counts.groupBy(DISTRICT).agg(
-        F.sum("open_volume").alias("open_volume"),
+        F.sum(F.col("total_volume") - F.col("closed_volume")).alias("open_volume"),
         F.sum("closed_volume").alias("closed_volume"),
-        commonest("community_board", F.col("open_volume") + F.col("closed_volume")).alias(BOARD),
+        commonest("community_board", "total_volume").alias(BOARD),
     )
     flagged = flag_bottlenecks(districts)
     return flagged.select(*[name for name in flagged.columns if name != BOARD], BOARD)
@@ -90,18 +114,9 @@ def flag_bottlenecks(districts: DataFrame) -> DataFrame:
 
 def sla_compliance(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per agency that sets due dates: the share of its closed requests that met them."""
-    in_time = F.when(F.col("is_closed"), F.col("closed_date") <= F.col("due_date"))
-    judged, met = F.col("closed_with_sla"), F.col("within_sla_count")
-    return (
-        silver.withColumn("in_time", in_time)
-        .groupBy(*per, *AGENCY)
-        .agg(
-            F.count("in_time").alias("closed_with_sla"),
-            F.count_if("in_time").alias("within_sla_count"),
-        )
-        .where(judged > 0)
-        .withColumn("sla_compliance_pct", measures.percent(met, judged))
-    )
+    judged, met = map(F.col, SLA_MEASURES)
+    counts = tally(silver, [*per, *AGENCY], *SLA_MEASURES).drop("total_volume")
+    return counts.where(judged > 0).withColumn("sla_compliance_pct", measures.percent(met, judged))
 
 
 def hourly_heatmap(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -111,9 +126,8 @@ def hourly_heatmap(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def channel_mix_by_district(silver: DataFrame) -> DataFrame:
     """Volume per district and reporting channel, with the district's main board."""
-    counts = volumes(with_district(silver), DISTRICT, CHANNEL, "community_board")
-    boards = _top_per_district(counts, "community_board", BOARD)
-    return _roll_up(counts, DISTRICT, CHANNEL).join(boards, DISTRICT, "left")
+    counts = _district_cells(silver, CHANNEL).withColumn(BOARD, _district_top("community_board"))
+    return volumes(counts, DISTRICT, CHANNEL, BOARD).select(DISTRICT, CHANNEL, "volume", BOARD)
 
 
 def hotspot_zips(silver: DataFrame, ranks: int = 5) -> DataFrame:
@@ -122,10 +136,14 @@ def hotspot_zips(silver: DataFrame, ranks: int = 5) -> DataFrame:
     return with_dense_rank(counts, "complaint_type").where(F.col("rank") <= ranks)
 
 
-def open_backlog_aging(silver: DataFrame, as_of: datetime, per: Sequence[str] = ()) -> DataFrame:
+def open_backlog_aging(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Open requests per bucket of their age at `as_of`."""
-    bucket = age_bucket(F.col("created_date"), as_of).alias("age_bucket")
-    return volumes(silver.where(~F.col("is_closed")), *per, bucket)
+    return volumes(silver.where(~F.col("is_closed")), open_age(as_of))
+
+
+def open_age(as_of: datetime) -> Column:
+    """The `age_bucket` of an open request; null for a closed one."""
+    return F.when(~F.col("is_closed"), age_bucket(F.col("created_date"), as_of)).alias("age_bucket")
 
 
 def geo_density(silver: DataFrame) -> DataFrame:
@@ -134,24 +152,22 @@ def geo_density(silver: DataFrame) -> DataFrame:
     The centre and the measures come from the rows with coordinates, while the top complaint and
     the main board come from all the district's rows.
     """
-    bubbles = (
-        with_district(silver)
-        .where(has_coordinates())
-        .groupBy(DISTRICT)
-        .agg(
-            measures.total_volume(),
-            F.avg("latitude").alias("avg_latitude"),
-            F.avg("longitude").alias("avg_longitude"),
-            measures.avg_resolution_hours(),
-            measures.closed_volume(),
-        )
-    )
-    counts = volumes(with_district(silver), DISTRICT, "complaint_type", "community_board")
-    complaints = _top_per_district(counts, "complaint_type", "top_complaint_type")
-    return (
-        bubbles.join(complaints, DISTRICT, "left")
-        .withColumn("closure_rate", measures.rate(F.col("closed_volume"), F.col("total_volume")))
-        .join(_top_per_district(counts, "community_board", BOARD), DISTRICT, "left")
+    tops = {
+        "top_complaint_type": _district_top("complaint_type"),
+        BOARD: _district_top("community_board"),
+    }
+    counts = _district_cells(silver, "complaint_type", *MAP_MEASURES).withColumns(tops)
+    bubbles = tally(counts, [DISTRICT, *tops], *MAP_MEASURES).where("located_volume > 0")
+    return bubbles.select(
+        DISTRICT,
+        F.col("located_volume").alias("total_volume"),
+        F.try_divide("latitudes", "located_volume").alias("avg_latitude"),
+        F.try_divide("longitudes", "located_volume").alias("avg_longitude"),
+        _mean_hours("located_hours", "located_resolved"),
+        F.col("located_closed").alias("closed_volume"),
+        "top_complaint_type",
+        _closure_rate("located_closed", "located_volume"),
+        BOARD,
     )
 
 
@@ -163,17 +179,30 @@ def primary_boards(silver: DataFrame) -> DataFrame:
 
 def request_summary(silver: DataFrame, key: Column | str) -> DataFrame:
     """Volume, closures, mean resolution time and closure rate per value of the key."""
-    return silver.groupBy(key).agg(
-        measures.total_volume(),
-        measures.closed_volume(),
-        measures.avg_resolution_hours(),
-        measures.closure_rate(),
+    rates = _mean_hours("hours", "resolved_volume"), _closure_rate("closed_volume", "total_volume")
+    return tally(silver, [key], *SUMMARY_MEASURES).select("*", *rates).drop("hours", "resolved_volume")
+
+
+def resolution_summary(
+    silver: DataFrame, keys: Sequence[str], *counts: str, with_board: bool = False
+) -> DataFrame:
+    """Per group of Silver rows: volume, closures, any further `counts` of a tally, the mean and
+    median resolution time and, if asked for, the `commonest` community board.
+    """
+    conditions = counted_conditions()
+    counted = {name: conditions[name] for name in ("total_volume", "closed_volume", *counts)}
+    label = "community_board" if with_board else None
+    return summarise_with_median(silver, keys, "resolution_time_hours", counted, label).withColumns(
+        {
+            "avg_resolution_hours": round_half_even(F.col("mean"), HOUR_DIGITS),
+            "median_resolution_hours": round_half_even(F.col("median"), HOUR_DIGITS),
+        }
     )
 
 
 def volumes(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """The number of rows, as `volume`, for each combination of keys that has any."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("volume"))
+    """The number of requests, as `volume`, for each combination of keys that has any."""
+    return tally(rows, list(keys)).withColumnRenamed("total_volume", "volume")
 
 
 def with_district(silver: DataFrame) -> DataFrame:
@@ -181,19 +210,23 @@ def with_district(silver: DataFrame) -> DataFrame:
     return silver.where(F.col(DISTRICT).isNotNull())
 
 
-def _roll_up(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("volume").alias("volume"))
+def _district_cells(silver: DataFrame, label: str, *more: str) -> DataFrame:
+    """A tally by district, board and one more label, with each district's cells in one task."""
+    cells = tally(with_district(silver), [DISTRICT, "community_board", label], *more)
+    sizes = {
+        f"{member}_volume": F.sum("total_volume").over(Window.partitionBy(DISTRICT, member))
+        for member in ("community_board", label)
+    }
+    return cells.repartition(DISTRICT).withColumns(sizes)
+
 
+def _district_top(member: str) -> Column:
+    return commonest(member, f"{member}_volume", over=Window.partitionBy(DISTRICT))
 
-def _top_per_district(counts: DataFrame, member: str, name: str) -> DataFrame:
-    return _roll_up(counts, DISTRICT, member).groupBy(DISTRICT).agg(commonest(member).alias(name))
 
+def _mean_hours(hours: str, count: str) -> Column:
+    return round_half_even(F.try_divide(hours, count), HOUR_DIGITS).alias("avg_resolution_hours")
 
-def _resolution_summary(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = {"total_volume": F.lit(True), "closed_volume": F.col("is_closed")}
-    return summarise_with_median(silver, keys, "resolution_time_hours", counts).select(
-        *keys,
-        *counts,
-        round_half_even(F.col("mean"), HOUR_DIGITS).alias("avg_resolution_hours"),
-        round_half_even(F.col("median"), HOUR_DIGITS).alias("median_resolution_hours"),
-    )
+
+def _closure_rate(closed: str, volume: str) -> Column:
+    return measures.rate(F.col(closed), F.col(volume)).alias("closure_rate")

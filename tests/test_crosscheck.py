@@ -31,7 +31,11 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("data", ["awkward", "small", "empty"])
 def test_query_matches_its_sql(results, data_dirs, name, data):
-    assert_matches_sql(results[name, data].result(), data_dirs[data], name)
+    if (name, data) == ("silver_transform", "empty"):
+        with pytest.raises(ValueError, match="no record"):
+            results[name, data].result()
+    else:
+        assert_matches_sql(results[name, data].result(), data_dirs[data], name)
 
 
 @pytest.mark.parametrize("name", INEXACT)

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from civiclake.gold import serving, tables
-from civiclake.gold.build import build_gold
+from civiclake.gold.build import build_gold, store_gold
+from civiclake.gold.cube import store_cube
 from civiclake.gold.incremental import DAILY_TRENDS, refresh_daily_trends
 from civiclake.gold.registry import GOLD_TABLES
 from civiclake.gold.store import GoldStore
@@ -109,11 +110,39 @@ def test_reconciliation_notices_a_table_from_other_rows(spark, gold):
     assert failed == ["g7_hourly_heatmap rows", "g7_hourly_heatmap requests"]
 
 
-def test_build_fails_when_silver_has_no_files(spark, tmp_path):
+def test_rebuild_retires_the_other_tables_it_listed_and_nothing_else(spark, gold, tmp_path):
+    store_cube(silver(spark, [record()]), gold.folder)
+    (tmp_path / "gold" / "notes").mkdir()
+    (tmp_path / "gold" / "notes" / "part-of-a-plan.txt").write_text("keep")
+    assert "filter_cube" in serving.serve_gold(spark, gold.folder)
+
+    store_gold(silver(spark, [record()]), gold.folder, AS_OF)
+
+    assert serving.serve_gold(spark, gold.folder) == list(GOLD_TABLES)
+    assert not spark.catalog.tableExists("filter_cube")
+    assert {path.name for path in tmp_path.glob("gold/[!_.]*")} == {*GOLD_TABLES, "notes"}
+
+
+def test_gold_is_built_from_day_folders_that_another_writer_made(spark, tmp_path):
+    rows = silver(spark, [*district(1, 1, 2), record(created_date=iso(days=1))])
+    rows.write.partitionBy(DAY).parquet(f"{tmp_path}/silver")
+    manifest = build_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", AS_OF)
+    assert manifest["source_silver_record_count"] == 4
+    assert len(refresh_daily_trends(spark, f"{tmp_path}/silver", f"{tmp_path}/gold")) == 2
+
+
+@pytest.mark.parametrize("name", GOLD_TABLES)
+def test_table_rolled_up_by_the_build_matches_its_sql(spark, data_dirs, built_gold, name):
+    stored = GoldStore(spark, str(built_gold)).read(name)
+    support.assert_matches_sql(stored, data_dirs["awkward"], name)
+
+
+@pytest.mark.parametrize("records", [[record()], []])
+def test_build_fails_when_silver_has_no_files(spark, tmp_path, records):
     folders = f"{tmp_path}/silver", f"{tmp_path}/gold"
     with pytest.raises(FileNotFoundError):
         build_gold(spark, *folders, AS_OF)
-    build_silver(raw(spark, [record()]), folders[0], AS_OF)
+    build_silver(raw(spark, records), folders[0], AS_OF, allow_empty=True)
     next(tmp_path.rglob("part-*")).unlink()
     with pytest.raises(FileNotFoundError, match="no files"):
         build_gold(spark, *folders, AS_OF)

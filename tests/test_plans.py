@@ -4,21 +4,38 @@ import re
 import subprocess
 import sys
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from civiclake.bronze.ingest import ingest_feed
 from civiclake.catalog import named_queries
 from civiclake.dashboard.filters import FilterSet, FilterSets
+from civiclake.gold.build import build_gold
 from civiclake.session import overridden
 from civiclake.silver.build import build_silver
+from civiclake.silver.merge import merge_refetches
 from civiclake.silver.table import SilverTable
-from civiclake.snapshot import AS_OF, silver_rows
+from civiclake.snapshot import AS_OF, INGEST_CUTOFF, silver_rows
 from civiclake.sources import scratch
+from civiclake.sources.feeds import TableFeed
 from civiclake.sources.http_feed import HttpFeed
+from civiclake.sources.tables import SERVICE_REQUESTS
 from civiclake.spatial.maps import Viewport, viewport_requests
-from tests.support import data_files, iso, plan_of, raw, record
+from tests.support import (
+    data_files,
+    iso,
+    plan_of,
+    raw,
+    record,
+    refetches,
+    rows_read_and_written,
+    scratch_entries,
+    version,
+)
 
 SINGLE_PASS = [
     "g2_complaint_distribution",
@@ -88,5 +105,50 @@ def test_workers_can_load_the_feed_without_the_package(tmp_path):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", "")
-    assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
+    shared, before = Path(spark.conf.get("spark.checkpoint.dir")), scratch_entries(spark)
+    with scratch.materialized(spark.range(3)) as rows:
+        assert rows.count() == 3 and scratch_entries(spark) > before
+    assert scratch_entries(spark) == before
+    (file,) = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    assert file.startswith(f"{shared.as_uri()}/")
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("g1_district_performance", 2), ("g3_agency_efficiency", 2), ("g11_geo_density", 1)],
+)
+def test_gold_table_reads_the_requests_as_often_as_stated(spark, data_dirs, name, scans):
+    requests = SERVICE_REQUESTS.read(spark, data_dirs["medium"]).count()
+    query = named_queries()[name]
+    read, _ = rows_read_and_written(spark, lambda: query(spark, data_dirs["medium"]).toArrow())
+    assert round(read / requests) == scans
+
+
+def many_requests(spark, count=60_000):
+    """Raw records, equally many on each of 30 days, with keys in the order of their days."""
+    day, number = F.floor(F.col("id") * 30 / count).cast("int"), F.col("id")
+    return spark.range(count).select(
+        F.format_string("%06d", number).alias("unique_key"),
+        F.format_string("2026-04-%02dT%02d:00", day + 1, number % 3).alias("created_date"),
+        F.format_string("2026-05-01T%02d:00", number % 7).alias("closed_date"),
+        (number % 5).alias("council_district"),
+    )
+
+
+def test_gold_build_reads_silver_five_times(spark, tmp_path):
+    build_silver(many_requests(spark).withColumn("incident_zip", F.lit("1")), f"{tmp_path}/s", AS_OF)
+    build = partial(build_gold, spark, f"{tmp_path}/s", f"{tmp_path}/gold", AS_OF)
+    assert round(rows_read_and_written(spark, build)[0] / 60_000) == 5
+
+
+def test_ingest_reads_the_feed_twice_and_stores_nothing_but_pages(spark, tmp_path):
+    feed = TableFeed(scratch.materialize(many_requests(spark)), "export")
+    ingest = partial(ingest_feed, spark, feed, str(tmp_path), INGEST_CUTOFF, 7_000)
+    assert [round(rows / 60_000, 1) for rows in rows_read_and_written(spark, ingest)] == [2, 1]
+
+
+def test_merging_one_record_costs_its_day_and_not_the_table(spark, tmp_path):
+    build_silver(many_requests(spark), str(tmp_path), AS_OF)
+    batch = refetches(spark, [version(1, 6, record("000007"))])
+    read, written = rows_read_and_written(spark, partial(merge_refetches, batch, str(tmp_path), AS_OF))
+    assert round(read / 2_000) <= 3 and round(written / 2_000) == 1
