@@ -23,6 +23,8 @@ FILTER_ID = "filter_id"
 
 # No list can name the blank key, so it is free to stand for "any value".
 _ANY = ""
+_NO_COLUMN = ""
+_TYPE = "complaint_type"
 
 
 @dataclass(frozen=True)
@@ -60,16 +62,21 @@ class FilterSets:
 
     def by_district(self, rows: DataFrame) -> DataFrame:
         """Apply only the district lists."""
-        return _match(rows, F.col(DISTRICT), self._district_index)
+        return self._match(rows, F.lit(DISTRICT), F.col(DISTRICT))
 
     def by_complaint_type(self, rows: DataFrame) -> DataFrame:
         """Apply only the complaint type lists."""
-        return _match(rows, F.col("complaint_type"), self._type_index)
+        return self._match(rows, F.lit(_TYPE), F.col(_TYPE))
 
     def by_day(self, rows: DataFrame) -> DataFrame:
         """Apply only the date ranges. A range is indexed by the years that it spans."""
-        index = self._index(F.sequence(F.year("_from"), F.year("_to")))
-        return _match(rows, F.year(DAY), index, _day_fits())
+        return self._match(rows, F.lit(DAY), F.year(DAY), _day_fits())
+
+    def by_own_column(self, rows: DataFrame) -> DataFrame:
+        """Apply to each row only the filter on the column that its `filtered_by` names, if any."""
+        value = F.coalesce(F.col(DISTRICT).cast("string"), _TYPE, F.year(DAY).cast("string"))
+        column = F.coalesce("filtered_by", F.lit(_NO_COLUMN))
+        return self._match(rows, column, value, F.col(DAY).isNull() | _day_fits())
 
     def by_all(self, rows: DataFrame) -> DataFrame:
         """Apply districts, complaint types and dates together.
@@ -81,13 +88,8 @@ class FilterSets:
             rows = rows.where(F.col(DAY) >= day_literal(first))
         if last:
             rows = rows.where(F.col(DAY) <= day_literal(last))
-        type_fits = F.col("_types").isNull() | F.array_contains("_types", F.col("complaint_type"))
-        return _match(rows, F.col(DISTRICT), self._district_index, _day_fits() & type_fits)
-
-    def for_each(self, marks: DataFrame) -> DataFrame:
-        """Repeat the marks of a citywide chart, which no filter affects, for every set."""
-        chart = marks.agg(F.collect_list(F.struct("*"))).scalar()
-        return self.table.withColumn("chart", chart).select(FILTER_ID, F.inline("chart"))
+        type_fits = F.col("_types").isNull() | F.array_contains("_types", F.col(_TYPE))
+        return self._match(rows, F.lit(DISTRICT), F.col(DISTRICT), _day_fits() & type_fits)
 
     @cached_property
     def _day_range(self) -> tuple[date | None, date | None]:
@@ -96,29 +98,34 @@ class FilterSets:
         return tuple(self._sets.agg(first, last).first())
 
     @cached_property
-    def _district_index(self) -> Lookup:
-        return self._index(F.col("_districts"))
-
-    @cached_property
-    def _type_index(self) -> Lookup:
-        return self._index(F.col("_types"))
-
-    def _index(self, listed: Column) -> Lookup:
-        keys = F.coalesce(F.array_distinct(listed).cast("array<string>"), F.lit([_ANY]))
-        return Lookup(self._sets.withColumn("_key", F.explode(keys)).drop("_districts"), ["_key"])
-
-
-def _match(
-    rows: DataFrame, value: Column, index: Lookup, condition: Column | None = None
-) -> DataFrame:
-    own = F.col("_own")
-    probes = F.when(own != _ANY, F.array(F.lit(_ANY), own)).otherwise(F.lit([_ANY]))
-    matched = index.join(
-        rows.withColumn("_own", value.cast("string")).withColumn("_key", F.explode(probes))
-    )
-    if condition is not None:
-        matched = matched.where(condition)
-    return matched.select(FILTER_ID, *rows.columns)
+    def _index(self) -> Lookup:
+        """Each set under `<column>=<value>` for every value that it lists, of all three columns."""
+        listed = {
+            DISTRICT: "_districts",
+            _TYPE: "_types",
+            DAY: "sequence(year(_from), year(_to))",
+            _NO_COLUMN: "NULL",
+        }
+        keys = [
+            F.expr(
+                f"transform(coalesce(array_distinct(cast({values} AS array<string>)), "
+                f"array('{_ANY}')), value -> '{column}=' || value)"
+            )
+            for column, values in listed.items()
+        ]
+        index = self._sets.withColumn("_key", F.explode(F.concat(*keys))).drop("_districts")
+        return Lookup(index, ["_key"], is_stored=True).inlined()
+
+    def _match(
+        self, rows: DataFrame, column: Column, value: Column, condition: Column | None = None
+    ) -> DataFrame:
+        own = F.col("_own")
+        probes = F.when(own != _ANY, F.array(F.lit(_ANY), own)).otherwise(F.lit([_ANY]))
+        probing = rows.withColumn("_own", value.cast("string")).withColumn("_key", F.explode(probes))
+        matched = self._index.join(probing.withColumn("_key", F.concat(column, F.lit("="), "_key")))
+        if condition is not None:
+            matched = matched.where(condition)
+        return matched.select(FILTER_ID, *rows.columns)
 
 
 def _day_fits() -> Column:

@@ -5,9 +5,9 @@ or none; `slices` has the panels that honour all three. Filters apply before any
 their order as `position`, with ties settled by the table's key.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.dashboard.filters import FILTER_ID, FilterSets
@@ -25,6 +25,34 @@ AGED_BUCKETS = ("7-30d", "30-90d", ">90d")
 _VOLUMES = ("total_volume", "closed_volume")
 
 
+@dataclass(frozen=True)
+class Listing:
+    """How a panel lists its rows: by which SQL expressions, ascending, and how many by default."""
+
+    order: tuple[str, ...]
+    limit: int | None = None
+
+    def of(self, rows: DataFrame, limit: int | None = None) -> DataFrame:
+        """The list of these rows, or one per filter set if they have been matched with any."""
+        per = [FILTER_ID] if FILTER_ID in rows.columns else []
+        return top_list(rows, list(map(F.expr, self.order)), limit or self.limit, per)
+
+
+LISTINGS = {
+    "top_districts": Listing(("-total_volume", DISTRICT), 20),
+    "top_complaints": Listing(("-citywide_volume", "complaint_type"), 15),
+    "top_agencies": Listing(("-total_volume", *AGENCY), 15),
+    "daily_series": Listing((DAY,)),
+    "top_bottlenecks": Listing(("-open_to_closed_ratio", DISTRICT), 20),
+    "sla_ranking": Listing(("-sla_compliance_pct", *AGENCY)),
+    "heatmap_cells": Listing(("created_day_of_week", "created_hour"), len(WEEKDAYS) * 24),
+    "channel_rows": Listing((DISTRICT, "-volume", CHANNEL)),
+    "hotspot_rows": Listing(("complaint_type", "rank", "incident_zip"), 50),
+    "aging_in_order": Listing((f"array_position(array{AGE_BUCKETS}, age_bucket)",), len(AGE_BUCKETS)),
+    "district_map_rows": Listing(("-total_volume", DISTRICT)),
+}
+
+
 def filter_options(
     districts: DataFrame, complaints: DataFrame, trends: DataFrame, limit: int = 50
 ) -> DataFrame:
@@ -62,43 +90,47 @@ def kpi_summary(districts: DataFrame, aging: DataFrame, filters: FilterSets) ->
     return tiles.fillna(0).withColumn("aged_open_volume", aged.scalar())
 
 
-def top_districts(districts: DataFrame, filters: FilterSets, limit: int = 20) -> DataFrame:
+def top_districts(districts: DataFrame, filters: FilterSets, limit: int | None = None) -> DataFrame:
     """The busiest districts."""
     kept = filters.by_district(_leading(districts, DISTRICT, BOARD))
-    return _list_per_filter(kept, [F.desc("total_volume"), DISTRICT], limit)
+    return LISTINGS["top_districts"].of(kept, limit)
 
 
-def top_complaints(complaints: DataFrame, filters: FilterSets, limit: int = 15) -> DataFrame:
+def top_complaints(
+    complaints: DataFrame, filters: FilterSets, limit: int | None = None
+) -> DataFrame:
     """The most reported complaint types."""
-    kept = filters.by_complaint_type(complaints)
-    return _list_per_filter(kept, [F.desc("citywide_volume"), "complaint_type"], limit)
+    return LISTINGS["top_complaints"].of(filters.by_complaint_type(complaints), limit)
 
 
-def top_agencies(agencies: DataFrame, limit: int = 15) -> DataFrame:
+def top_agencies(agencies: DataFrame, limit: int | None = None) -> DataFrame:
     """The agencies with the most requests."""
     shown = _leading(agencies, *AGENCY, *_VOLUMES, "closure_rate")
-    return top_list(shown, [F.desc("total_volume"), *AGENCY], limit)
+    return LISTINGS["top_agencies"].of(shown, limit)
 
 
 def daily_series(trends: DataFrame, filters: FilterSets) -> DataFrame:
     """The days within the date range, earliest first."""
-    return _list_per_filter(filters.by_day(_leading(trends, DAY, *_VOLUMES, "closure_rate")), [DAY])
+    kept = filters.by_day(_leading(trends, DAY, *_VOLUMES, "closure_rate"))
+    return LISTINGS["daily_series"].of(kept)
 
 
-def top_bottlenecks(bottlenecks: DataFrame, filters: FilterSets, limit: int = 20) -> DataFrame:
+def top_bottlenecks(
+    bottlenecks: DataFrame, filters: FilterSets, limit: int | None = None
+) -> DataFrame:
     """The districts with the worst open-to-closed ratio, still compared with the whole city."""
     kept = filters.by_district(_leading(bottlenecks, DISTRICT, BOARD))
-    return _list_per_filter(kept, [F.desc("open_to_closed_ratio"), DISTRICT], limit)
+    return LISTINGS["top_bottlenecks"].of(kept, limit)
 
 
 def sla_ranking(compliance: DataFrame) -> DataFrame:
     """All agencies with due dates, the most punctual first."""
-    return top_list(compliance, [F.desc("sla_compliance_pct"), *AGENCY])
+    return LISTINGS["sla_ranking"].of(compliance)
 
 
 def heatmap_cells(heatmap: DataFrame) -> DataFrame:
     """The weekday and hour cells that have requests, by day name and then hour."""
-    return top_list(heatmap, ["created_day_of_week", "created_hour"], limit=len(WEEKDAYS) * 24)
+    return LISTINGS["heatmap_cells"].of(heatmap)
 
 
 def heatmap_matrix(heatmap: DataFrame) -> DataFrame:
@@ -118,7 +150,7 @@ def heatmap_matrix(heatmap: DataFrame) -> DataFrame:
 def channel_rows(channels: DataFrame, filters: FilterSets) -> DataFrame:
     """The channels in use in each district, its busiest first."""
     kept = filters.by_district(_leading(channels, DISTRICT, BOARD))
-    return _list_per_filter(kept, [DISTRICT, F.desc("volume"), CHANNEL])
+    return LISTINGS["channel_rows"].of(kept)
 
 
 def channel_matrix(channels: DataFrame, filters: FilterSets) -> DataFrame:
@@ -144,16 +176,14 @@ def channel_matrix(channels: DataFrame, filters: FilterSets) -> DataFrame:
     )
 
 
-def hotspot_rows(hotspots: DataFrame, filters: FilterSets, limit: int = 50) -> DataFrame:
+def hotspot_rows(hotspots: DataFrame, filters: FilterSets, limit: int | None = None) -> DataFrame:
     """The first postal code hotspots, by complaint type in alphabetical order and then rank."""
-    kept = filters.by_complaint_type(hotspots)
-    return _list_per_filter(kept, ["complaint_type", "rank", "incident_zip"], limit)
+    return LISTINGS["hotspot_rows"].of(filters.by_complaint_type(hotspots), limit)
 
 
 def aging_in_order(aging: DataFrame) -> DataFrame:
     """The age buckets that have open requests, youngest first."""
-    place = F.array_position(F.lit(list(AGE_BUCKETS)), F.col("age_bucket"))
-    return top_list(aging, [place], limit=len(AGE_BUCKETS))
+    return LISTINGS["aging_in_order"].of(aging)
 
 
 def district_map_rows(bubbles: DataFrame, filters: FilterSets) -> DataFrame:
@@ -168,13 +198,7 @@ def district_map_rows(bubbles: DataFrame, filters: FilterSets) -> DataFrame:
         "closure_rate",
         "top_complaint_type",
     )
-    return _list_per_filter(filters.by_district(shown), [F.desc("total_volume"), DISTRICT])
-
-
-def _list_per_filter(
-    rows: DataFrame, order: Sequence[Column | str], limit: int | None = None
-) -> DataFrame:
-    return top_list(rows, order, limit, per=[FILTER_ID])
+    return LISTINGS["district_map_rows"].of(filters.by_district(shown))
 
 
 def _leading(table: DataFrame, *first: str) -> DataFrame:

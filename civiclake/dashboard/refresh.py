@@ -1,76 +1,81 @@
 """Answer the whole dashboard, for every filter set, from the stored Gold tables.
 
+The rows of all tables are brought to one shape first. One join then matches them with the filter
+sets, and one window ranks them by filter set and panel.
+
 For questions that no panel answers, `gold.serving.query_gold` runs SQL with named parameters.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civiclake.dashboard import panels
 from civiclake.dashboard.filters import FILTER_ID, FilterSets
+from civiclake.dashboard.panels import LISTINGS
 from civiclake.gold.store import GoldStore
 from civiclake.gold.tables import AGENCY
 from civiclake.operators.reshaping import union_all
 from civiclake.schemas import CHANNEL, DAY, DISTRICT
+from civiclake.sources.tables import local_table
 
 
 @dataclass(frozen=True)
 class Chart:
-    """A panel drawn from one Gold table: how to answer it, and what labels and sizes its marks."""
+    """A panel's Gold table, the column that it is filtered by, and what labels and sizes its marks."""
 
-    answer: Callable[..., DataFrame]
     table: str
+    filtered_by: str | None
     label: tuple[str, ...]
     volume: str = "volume"
 
 
-FILTERED_CHARTS = (
-    Chart(panels.top_districts, "g1_district_performance", (DISTRICT,), "total_volume"),
-    Chart(
-        panels.top_complaints, "g2_complaint_distribution", ("complaint_type",), "citywide_volume"
-    ),
-    Chart(panels.daily_series, "g4_temporal_trends", (DAY,), "total_volume"),
-    Chart(panels.top_bottlenecks, "g5_bottleneck_analysis", (DISTRICT,), "open_volume"),
-    Chart(panels.channel_rows, "g8_channel_mix_by_district", (DISTRICT, CHANNEL)),
-    Chart(panels.hotspot_rows, "g9_hotspot_zips", ("complaint_type", "incident_zip")),
-    Chart(panels.district_map_rows, "g11_geo_density", (DISTRICT,), "total_volume"),
-)
-CITYWIDE_CHARTS = (
-    Chart(panels.top_agencies, "g3_agency_efficiency", AGENCY, "total_volume"),
-    Chart(panels.sla_ranking, "g6_sla_compliance", AGENCY, "closed_with_sla"),
-    Chart(panels.heatmap_cells, "g7_hourly_heatmap", ("created_day_of_week", "created_hour")),
-    Chart(panels.aging_in_order, "g10_open_backlog_aging", ("age_bucket",)),
-)
+_TYPE, _TILES = "complaint_type", "kpi_summary"
+
+CHARTS = {
+    _TILES: Chart("g1_district_performance", DISTRICT, (), "total_volume"),
+    "top_districts": Chart("g1_district_performance", DISTRICT, (DISTRICT,), "total_volume"),
+    "top_complaints": Chart("g2_complaint_distribution", _TYPE, (_TYPE,), "citywide_volume"),
+    "top_agencies": Chart("g3_agency_efficiency", None, AGENCY, "total_volume"),
+    "daily_series": Chart("g4_temporal_trends", DAY, (DAY,), "total_volume"),
+    "top_bottlenecks": Chart("g5_bottleneck_analysis", DISTRICT, (DISTRICT,), "open_volume"),
+    "sla_ranking": Chart("g6_sla_compliance", None, AGENCY, "closed_with_sla"),
+    "heatmap_cells": Chart("g7_hourly_heatmap", None, ("created_day_of_week", "created_hour")),
+    "channel_rows": Chart("g8_channel_mix_by_district", DISTRICT, (DISTRICT, CHANNEL)),
+    "hotspot_rows": Chart("g9_hotspot_zips", _TYPE, (_TYPE, "incident_zip")),
+    "aging_in_order": Chart("g10_open_backlog_aging", None, ("age_bucket",)),
+    "district_map_rows": Chart("g11_geo_density", DISTRICT, (DISTRICT,), "total_volume"),
+}
 
 
 def refresh_dashboard(spark: SparkSession, gold_dir: str, filters: FilterSets) -> DataFrame:
     """One row per filter set, `panel` and mark on it: its `position`, `label` and `volume`."""
     gold = GoldStore(spark, gold_dir).read_all()
-    filtered = [
-        _marks(chart, chart.answer(gold[chart.table], filters), FILTER_ID)
-        for chart in FILTERED_CHARTS
-    ]
-    citywide = [_marks(chart, chart.answer(gold[chart.table])) for chart in CITYWIDE_CHARTS]
-    tiles = panels.kpi_summary(
-        gold["g1_district_performance"], gold["g10_open_backlog_aging"], filters
-    ).select(
+    # The tiles sum up the districts that a set keeps, and show a zero if it keeps none.
+    zero = local_table(spark, [(_TILES, "", 0)], "panel string, label string, volume bigint")
+    marks = union_all([zero, *[_marks(name, gold[chart.table]) for name, chart in CHARTS.items()]])
+
+    panel = Window.partitionBy(FILTER_ID, "panel").orderBy(*[f"{name}_order" for name in LISTINGS])
+    is_tile = F.col("panel") == _TILES
+    ranked = filters.by_own_column(marks).select(
         FILTER_ID,
-        F.lit("kpi_summary").alias("panel"),
-        F.lit(1).alias("position"),
-        F.lit("").alias("label"),
-        F.col("total_volume").alias("volume"),
+        "panel",
+        F.row_number().over(panel).alias("position"),
+        "label",
+        F.when(is_tile, F.sum("volume").over(panel)).otherwise(F.col("volume")).alias("volume"),
+        F.when(is_tile, 1).otherwise(F.col("limit")).alias("limit"),
     )
-    return union_all([tiles, *filtered, filters.for_each(union_all(citywide))])
+    return ranked.where(F.col("position") <= F.coalesce("limit", "position")).drop("limit")
 
 
-def _marks(chart: Chart, rows: DataFrame, *keep: str) -> DataFrame:
-    return rows.select(
-        *keep,
-        F.lit(chart.answer.__name__).alias("panel"),
-        "position",
-        F.concat_ws("|", *[F.col(name).cast("string") for name in chart.label]).alias("label"),
-        F.col(chart.volume).alias("volume"),
-    )
+def _marks(name: str, table: DataFrame) -> DataFrame:
+    chart, listing = CHARTS[name], LISTINGS.get(name)
+    parts = "".join(f", string({column})" for column in chart.label)
+    columns = [f"'{name}' AS panel", f"concat_ws('|'{parts}) AS label", f"{chart.volume} AS volume"]
+    if chart.filtered_by:
+        columns += [f"'{chart.filtered_by}' AS filtered_by", chart.filtered_by]
+    if listing:
+        columns.append(f"struct({', '.join(listing.order)}) AS {name}_order")
+    if listing and listing.limit:
+        columns.append(f"{listing.limit} AS limit")
+    return table.selectExpr(*columns)

@@ -1,7 +1,8 @@
 """Panels over the true slice of Silver that a filter set selects, with all three filters applied.
 
 The Gold tables for agencies, deadlines, hours and backlog age are citywide. These recompute them
-for all filter sets together, so the number of scans does not grow with the number of sets.
+for all filter sets together, so the number of scans does not grow with the number of sets. Where
+counts suffice, Silver is tallied first, and the sets are matched with cells instead of requests.
 """
 
 from datetime import datetime
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from civiclake.dashboard.filters import FILTER_ID, FilterSets
 from civiclake.gold import tables
+from civiclake.gold.tallies import tally
 from civiclake.operators.lookups import Lookup
 from civiclake.operators.ranking import top_list
 from civiclake.schemas import DAY, DISTRICT
 
+_FILTERED = (DISTRICT, "complaint_type", DAY)
 _LISTED_COLUMNS = ("unique_key", "created_date", "complaint_type", "status", DISTRICT)
 
 
@@ -25,17 +28,20 @@ def agency_efficiency(silver: DataFrame, filters: FilterSets) -> DataFrame:
 
 def sla_compliance(silver: DataFrame, filters: FilterSets) -> DataFrame:
     """Deadline compliance per agency within each slice."""
-    return tables.sla_compliance(filters.by_all(silver), per=[FILTER_ID])
+    cells = tally(silver.where("is_closed"), [*_FILTERED, *tables.AGENCY], *tables.SLA_MEASURES)
+    return tables.sla_compliance(filters.by_all(cells), per=[FILTER_ID])
 
 
 def hourly_heatmap(silver: DataFrame, filters: FilterSets) -> DataFrame:
     """Volume per weekday and hour within each slice."""
-    return tables.hourly_heatmap(filters.by_all(silver), per=[FILTER_ID])
+    cells = tally(silver, [*_FILTERED, "created_day_of_week", "created_hour"])
+    return tables.hourly_heatmap(filters.by_all(cells), per=[FILTER_ID])
 
 
 def backlog_aging(silver: DataFrame, filters: FilterSets, as_of: datetime) -> DataFrame:
     """Open requests per age bucket within each slice."""
-    return tables.open_backlog_aging(filters.by_all(silver), as_of, per=[FILTER_ID])
+    cells = tally(silver.where("NOT is_closed"), [*_FILTERED, tables.open_age(as_of)])
+    return tables.volumes(filters.by_all(cells), FILTER_ID, "age_bucket")
 
 
 def newest_requests(silver: DataFrame, filters: FilterSets, limit: int = 100) -> DataFrame:
