@@ -1,5 +1,6 @@
 """A Parquet table into which a stream upserts by key."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from civiclake.operators.lookups import Lookup
 from civiclake.sources import files
 from civiclake.sources.tables import local_table
 
@@ -25,13 +25,13 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._path(batch_id))
+        writer.mode("overwrite").parquet(self.path(batch_id))
 
     def batch_ids(self) -> list[int]:
         """The batches that are completely stored, in order. Only the last can be unfinished."""
         names = files.list_names(self.spark, self.folder)
         ids = sorted(int(name.partition("=")[2]) for name in names if name.startswith("batch="))
-        if ids and not files.exists(self.spark, f"{self._path(ids[-1])}/_SUCCESS"):
+        if ids and not files.exists(self.spark, f"{self.path(ids[-1])}/_SUCCESS"):
             ids.pop()
         return ids
 
@@ -41,18 +41,24 @@ class BatchLog:
         if not batch_ids:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batch_ids))
+        return reader.parquet(*map(self.path, batch_ids))
 
-    def _path(self, batch_id: int) -> str:
+    def read_last(self, before: float = math.inf) -> DataFrame:
+        """The rows of the latest batch alone, for a log in which each batch is a whole table."""
+        return self.read([n for n in self.batch_ids() if n < before][-1:]).drop("batch")
+
+    def path(self, batch_id: int) -> str:
+        """The folder of one batch."""
         return f"{self.folder}/batch={batch_id}"
 
 
 class KeyedTable:
     """A table in which the rows that a batch holds for a key replace all earlier rows of that key.
 
-    A batch writes only the keys that it changed, and readers pick each key's latest batch. Every
-    `COMPACT_EVERY`th batch writes the whole table, so that readers never go back further;
-    the folders before it are left for the storage's retention rules to expire.
+    A batch writes only the keys that it changed, and readers pick each key's latest batch. A batch
+    whose id is divisible by a power of `COMPACT_EVERY` also takes over the rows of that many batches.
+    So a row is rewritten, and a reader opens a folder, only a logarithmic number of times. The
+    folders taken over are left for the storage's retention rules to expire.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str):
@@ -65,33 +71,32 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes. Applying a batch again does no harm."""
-        if _is_compacting(batch_id):
-            changes = changes.withColumn("batch", F.lit(batch_id))
-            changes = self._latest(self._history(before=batch_id).unionByName(changes))
+        if (first := _first_covered(batch_id)) < batch_id:
+            covered = self._log.read([n for n in self._current(batch_id) if n >= first])
+            changes = self._latest(covered.unionByName(changes.withColumn("batch", F.lit(batch_id))))
         self._log.write(changes, batch_id)
 
-    def exists(self) -> bool:
-        """Whether any batch has been applied."""
-        return bool(self._log.batch_ids())
-
-    def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
-        """The table as it is or as it was `before` a batch, with all keys or `only` some."""
-        history = self._history(before)
-        return self._latest(history if only is None else only.join(history, "semi"))
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored: its changes, and the rest too if it compacted."""
-        return self._log.read([batch_id]).drop("batch")
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it is, or as it was `before` a batch."""
+        return self._latest(self._log.read(self._current(before)))
 
-    def _history(self, before: int | None) -> DataFrame:
-        ids = [number for number in self._log.batch_ids() if before is None or number < before]
-        compacted = [index for index, number in enumerate(ids) if _is_compacting(number)]
-        return self._log.read(ids[max(compacted, default=0) :])
+    def _current(self, before: float) -> list[int]:
+        """The earlier batches whose rows no later one has taken over."""
+        current = []
+        for batch_id in reversed(self._log.batch_ids()):
+            if batch_id < before:
+                current.append(batch_id)
+                before = _first_covered(batch_id)
+        return current
 
     def _latest(self, history: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
         return history.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "batch")
 
 
-def _is_compacting(batch_id: int) -> bool:
-    return batch_id > 0 and batch_id % COMPACT_EVERY == 0
+def _first_covered(batch_id: int) -> int:
+    """The earliest batch whose rows the folder of this one holds."""
+    span = 1
+    while batch_id and batch_id % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return 0 if batch_id == span > 1 else batch_id - span + 1

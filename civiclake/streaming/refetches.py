@@ -12,16 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from civiclake.functions import measures
 from civiclake.gold.tables import flag_bottlenecks, with_district
-from civiclake.operators.lookups import Lookup
-from civiclake.operators.reshaping import union_all
+from civiclake.operators.reshaping import expand, union_all
+from civiclake.operators.sequences import KeySequences
 from civiclake.schemas import CRITICAL_FIELDS, DISTRICT
-from civiclake.silver.versions import (
-    VERSION_ORDER,
-    clean_versions,
-    newest_versions,
-    version_sequences,
-)
-from civiclake.sources.scratch import materialize
+from civiclake.silver.versions import VERSION_ORDER, clean_versions
 from civiclake.streaming.job import StreamJob
 from civiclake.streaming.keyed_table import BatchLog, KeyedTable
 
@@ -29,7 +23,6 @@ _KEY = "unique_key"
 _VERSION_COLUMNS = "unique_key string, refetch_id bigint, fetched_at timestamp_ntz"
 _VOLUME_COLUMNS = f"{DISTRICT} bigint, open_volume bigint, closed_volume bigint"
 _VOLUMES = ("open_volume", "closed_volume")
-_BEFORE_FIRST_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -80,8 +73,9 @@ class RequestState(StreamJob):
 class DistrictBottlenecks(StreamJob):
     """Keep the district counts behind the bottleneck flags live, starting from Silver rows.
 
-    One table holds what each request currently contributes to the counts. A batch takes back the
-    old contribution of its requests and adds their new one, so the counts are never recomputed.
+    Spark's state holds, per request, its Silver rows and its newest version of each batch that had
+    one. That tells what a request counted for before a batch and what it counts for now, so a batch
+    touches only its own requests and adds the difference to the stored counts.
     """
 
     COLUMNS = (*VERSION_ORDER, *CRITICAL_FIELDS, "status", DISTRICT)
@@ -91,43 +85,46 @@ class DistrictBottlenecks(StreamJob):
 
     def result(self) -> DataFrame:
         """The districts that have requests, with their ratios and flags."""
-        districts = self._districts().read()
+        districts = self._districts().read_last()
         return flag_bottlenecks(districts.where(F.col("open_volume") + F.col("closed_volume") > 0))
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        if not self._districts().exists():
-            self._start_from_silver()
         closed = F.col("is_closed").cast("bigint")
         volumes = (1 - closed).alias("open_volume"), closed.alias("closed_volume")
-        versions = clean_versions(stream, self.as_of)
-        contributions = versions.select(_KEY, *VERSION_ORDER, DISTRICT, *volumes)
-        return contributions.writeStream.foreachBatch(self._apply)
-
-    def _start_from_silver(self) -> None:
-        """Silver rows have no fetch time, so any version is newer."""
-        by_request = with_district(self.silver).groupBy(_KEY, DISTRICT)
-        contributions = by_request.agg(measures.open_volume(), measures.closed_volume())
-        self._requests().upsert(contributions, _BEFORE_FIRST_BATCH)
-        stored = self._requests().written_by(_BEFORE_FIRST_BATCH)
-        self._districts().upsert(_district_sums(stored), _BEFORE_FIRST_BATCH)
-
-    def _apply(self, arrived: DataFrame, batch_id: int) -> None:
-        versions = materialize(newest_versions(arrived))
-        touched = Lookup(versions.select(_KEY), [_KEY], is_stored=True)
-        old = self._requests().read(before=batch_id, only=touched)
-        self._requests().upsert(newest_versions(union_all([old, versions])), batch_id)
-
-        new = touched.join(self._requests().written_by(batch_id), "semi")
-        taken_back = old.withColumns({name: -F.col(name) for name in _VOLUMES})
-        counts = union_all([self._districts().read(before=batch_id), taken_back, new])
-        self._districts().upsert(_district_sums(counts), batch_id)
+        versions = clean_versions(stream, self.as_of).select(_KEY, *VERSION_ORDER, DISTRICT, *volumes)
+        # Thinning out both before and after the shuffle leaves little even of a flooded key.
+        versions = versions.mapInArrow(_keep_newest, versions.schema).repartition(_KEY)
+        versions = versions.mapInArrow(_keep_newest, versions.schema)
+
+        # Within a stream this is the time of the batch, and the same when the batch is run again.
+        batch = F.current_timestamp()
+        arrivals = union_all([versions, self._silver_as_stream()]).withColumn("batch", batch)
+        entry = F.struct(F.struct(*VERSION_ORDER, DISTRICT, *_VOLUMES).alias("state"), "batch")
+        requests = arrivals.groupBy(_KEY).agg(F.collect_list(entry).alias("entries"))
+        earlier = F.filter("entries", lambda known: known["batch"] != batch)
+        changes = requests.select(
+            _in_force(earlier["state"]).alias("old"), _in_force(F.col("entries.state")).alias("new")
+        )
+        return changes.writeStream.outputMode("update").foreachBatch(self._apply)
 
-    def _requests(self) -> KeyedTable:
-        schema = f"{_VERSION_COLUMNS}, {_VOLUME_COLUMNS}"
-        return KeyedTable(self.spark, f"{self.folder}/requests", [_KEY], schema)
+    def _silver_as_stream(self) -> DataFrame:
+        """The counts of each request in Silver, stored once, as a stream of a single batch."""
+        start = BatchLog(self.spark, f"{self.folder}/start", f"{_KEY} string, {_VOLUME_COLUMNS}")
+        if not start.batch_ids():
+            by_request = with_district(self.silver).groupBy(_KEY, DISTRICT)
+            start.write(by_request.agg(measures.open_volume(), measures.closed_volume()), 0)
+        return self.spark.readStream.schema(start.schema).parquet(start.path(0))
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        sides = expand([{"sign": -1, "states": F.col("old")}, {"sign": 1, "states": F.col("new")}])
+        moves = changes.select(sides).select("sign", F.inline("states"))
+        moves = moves.select(DISTRICT, *[(F.col("sign") * F.col(n)).alias(n) for n in _VOLUMES])
+        counts = with_district(union_all([moves, self._districts().read_last(before=batch_id)]))
+        sums = counts.groupBy(DISTRICT).agg(*[F.sum(name).alias(name) for name in _VOLUMES])
+        self._districts().write(sums, batch_id)
 
-    def _districts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/districts", [DISTRICT], _VOLUME_COLUMNS)
+    def _districts(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/districts", _VOLUME_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -135,9 +132,11 @@ class OverdueAlerts(StreamJob):
     """Raise one alert for each request that was ever open past its due date.
 
     A version holds until the next one was fetched, and the newest until the latest fetch time of
-    any request, so an alert appears as time passes even if its request is not fetched again. A late
-    version can cut an earlier one short; each batch therefore judges the requests that it touches
-    again from all their versions, and stores their first breach and their newest version.
+    any request, so an alert appears as time passes even if its request is not fetched again.
+
+    Of the versions of a request that share a fetch time only two matter: the last, which holds on,
+    and the first that was overdue already. The stream keeps those, and alerts are read off them. So
+    a batch never looks at earlier ones, and a late version that cuts another short needs no retraction.
     """
 
     COLUMNS = (*VERSION_ORDER, *CRITICAL_FIELDS, "status", "agency", "due_date")
@@ -146,47 +145,36 @@ class OverdueAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per alert: the first breaching version, and whether the newest still breaches."""
-        requests = self._requests().read()
-        clock = requests.agg(F.max("newest.fetched_at")).scalar()
-        judged = requests.withColumn("still_overdue", _breaches(F.col("newest"), until=clock))
-        first = F.coalesce("first_breach", F.when(F.col("still_overdue"), F.col("newest")))
-        return judged.where(first.isNotNull()).select(
-            _KEY,
-            *[first[name].alias(name) for name in ("refetch_id", "agency", "due_date")],
-            F.greatest(first["due_date"], first["fetched_at"]).alias("alert_at"),
-            "still_overdue",
+        fetches = self._fetches().read()
+        clock = fetches.agg(F.max("fetched_at")).scalar()
+        fetches = KeySequences(fetches, [_KEY], ["fetched_at"]).annotate(fetches, F.col("fetched_at"))
+        runs_over = F.coalesce(F.col("last.due_date") < F.coalesce("following", clock), F.lit(False))
+        breach = F.coalesce("first_overdue", F.when(F.col("runs_over"), F.col("last")))
+        requests = (
+            fetches.withColumn("runs_over", runs_over)
+            .where(breach.isNotNull())
+            .groupBy(_KEY)
+            .agg(
+                F.min(F.struct("fetched_at", breach.alias("version"))).alias("first"),
+                F.bool_or(F.col("runs_over") & F.col("following").isNull()).alias("still_overdue"),
+            )
         )
+        alert_at = F.greatest("first.version.due_date", "first.fetched_at").alias("alert_at")
+        return requests.select(_KEY, "first.version.*", alert_at, "still_overdue")
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        due_while_open = F.when(~F.col("is_closed"), F.col("due_date")).alias("due_date")
-        versions = clean_versions(stream, self.as_of)
-        deadlines = versions.select(_KEY, *VERSION_ORDER, "agency", due_while_open)
-        return deadlines.writeStream.foreachBatch(self._apply)
-
-    def _apply(self, arrived: DataFrame, batch_id: int) -> None:
-        log = self._versions()
-        log.write(arrived, batch_id)
-        touched = Lookup(log.read([batch_id]).select(_KEY).distinct(), [_KEY], is_stored=True)
-        history = touched.join(log.read(log.batch_ids()).drop("batch"), "semi")
-        versions = version_sequences(history).annotate(history.distinct(), F.col("fetched_at"))
-        version = F.struct(*VERSION_ORDER, "agency", "due_date")
-        breach = F.when(_breaches(version, until=F.col("following")), version)
-        requests = versions.groupBy(_KEY).agg(
-            F.min(breach).alias("first_breach"), F.max(version).alias("newest")
+        due_while_open = F.when(~F.col("is_closed"), F.col("due_date"))
+        version = F.struct("refetch_id", "agency", due_while_open.alias("due_date"))
+        overdue = F.when(due_while_open < F.col("fetched_at"), version)
+        fetches = clean_versions(stream, self.as_of).groupBy(_KEY, "fetched_at")
+        return self._fetches().sink(
+            fetches.agg(F.min(overdue).alias("first_overdue"), F.max(version).alias("last"))
         )
-        self._requests().upsert(requests, batch_id)
 
-    def _versions(self) -> BatchLog:
-        schema = f"{_VERSION_COLUMNS}, agency string, due_date timestamp_ntz"
-        return BatchLog(self.spark, f"{self.folder}/versions", schema)
-
-    def _requests(self) -> KeyedTable:
-        version = (
-            "struct<fetched_at timestamp_ntz, refetch_id bigint, agency string, "
-            "due_date timestamp_ntz>"
-        )
-        schema = f"unique_key string, first_breach {version}, newest {version}"
-        return KeyedTable(self.spark, f"{self.folder}/requests", [_KEY], schema)
+    def _fetches(self) -> KeyedTable:
+        version = "struct<refetch_id bigint, agency string, due_date timestamp_ntz>"
+        schema = f"{_KEY} string, fetched_at timestamp_ntz, first_overdue {version}, last {version}"
+        return KeyedTable(self.spark, f"{self.folder}/fetches", [_KEY, "fetched_at"], schema)
 
 
 def _thin_out_redeliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +184,14 @@ def _thin_out_redeliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.take(firsts)
 
 
-def _district_sums(contributions: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _VOLUMES]
-    return with_district(contributions).groupBy(DISTRICT).agg(*sums)
+def _keep_newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.sort_by([(name, "descending") for name in VERSION_ORDER])
+        _, firsts = np.unique(batch[_KEY].dictionary_encode().indices, return_index=True)
+        yield batch.take(firsts)
 
 
-def _breaches(version: Column, until: Column) -> Column:
-    return F.coalesce(version["due_date"] < until, F.lit(False))
+def _in_force(states: Column) -> Column:
+    """The newest of a request's states; without a version, all those that it has in Silver."""
+    newest = F.array_max(states)
+    return F.when(newest["refetch_id"].isNull(), states).otherwise(F.array(newest))

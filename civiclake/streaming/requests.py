@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,19 +11,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from civiclake.functions.measures import open_volume
 from civiclake.functions.times import time_slot
 from civiclake.gold.tables import temporal_trends
-from civiclake.schemas import CRITICAL_FIELDS, DAY, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FIELDS
+from civiclake.schemas import CRITICAL_FIELDS, DAY, SILVER_SCHEMA, SOURCE_FIELDS
 from civiclake.silver import cleaning
-from civiclake.silver.table import cluster_by_day
+from civiclake.silver.build import append_batch
+from civiclake.silver.table import SilverTable
+from civiclake.sources import files
+from civiclake.sources.tables import local_table
 from civiclake.streaming.job import StreamJob
 from civiclake.streaming.keyed_table import KeyedTable
 
 
 @dataclass(frozen=True)
 class SilverAppend(StreamJob):
-    """Clean records as they land and append them to a table with one folder per creation day.
+    """Clean records as they land and append them to the Silver table in `<folder>/silver`.
 
-    Spark's file sink lists the files of each finished batch in a log that readers go by, so the
-    files of a batch that failed and was run again are never seen.
+    It is a Silver table like any other, with a manifest and a change log, so it can be validated,
+    summarised and merged into. The log knows the last batch, and ignores one that is run again.
     """
 
     COLUMNS = SOURCE_FIELDS
@@ -30,15 +34,14 @@ class SilverAppend(StreamJob):
     as_of: datetime
 
     def result(self) -> DataFrame:
-        """The stored Silver rows."""
-        stored = self.spark.read.schema(SILVER_SCHEMA).parquet(f"{self.folder}/silver")
-        return stored.select(*SILVER_COLUMNS)
+        """The stored Silver rows; an error for the moment in which a batch is being published."""
+        if not files.exists(self.spark, f"{self.folder}/silver"):
+            return local_table(self.spark, [], SILVER_SCHEMA)
+        return SilverTable(self.spark, f"{self.folder}/silver").read()
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        clustered = cluster_by_day(cleaning.accepted_records(stream))
-        rows = cleaning.finish_requests(clustered, self.as_of)
-        files = rows.writeStream.format("parquet").partitionBy(DAY)
-        return files.option("path", f"{self.folder}/silver")
+        append = partial(append_batch, silver_dir=f"{self.folder}/silver", as_of=self.as_of)
+        return stream.writeStream.foreachBatch(append)
 
 
 @dataclass(frozen=True)

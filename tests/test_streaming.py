@@ -5,16 +5,33 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from civiclake.gold.build import build_gold
+from civiclake.gold.incremental import refresh_daily_trends
+from civiclake.silver.merge import merge_refetches
+from civiclake.silver.table import SilverTable
+from civiclake.silver.validation import validate_silver
 from civiclake.snapshot import AS_OF, silver_rows
-from civiclake.sources import tables
+from civiclake.sources import files, tables
 from civiclake.sources.tables import BRONZE_FILES, REQUEST_REFETCHES, SERVICE_REQUESTS
 from civiclake.streaming import keyed_table
 from civiclake.streaming.pages import PageArrivals
 from civiclake.streaming.refetches import DistrictBottlenecks, OverdueAlerts, RequestState
 from civiclake.streaming.replay import follow_folder, table_as_stream
 from civiclake.streaming.requests import AddressBursts, DailyTrends, RollingDemand, SilverAppend
-from tests.support import assert_matches_sql, frame, iso, record, values, version
+from tests.support import (
+    assert_matches_sql,
+    closed_record,
+    frame,
+    iso,
+    record,
+    refetches,
+    rows_read_and_written,
+    scratch_entries,
+    values,
+    version,
+)
 
 JOBS = {
     "stream_silver_append": (SilverAppend, SERVICE_REQUESTS),
@@ -104,6 +121,57 @@ def test_keyed_table_hides_an_unfinished_batch_and_compacts(spark, tmp_path, mon
     assert values(table.read()) == [("a", 0), ("b", 2)]
 
 
+def test_compaction_takes_over_a_bounded_run_of_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ["key"], "key int")
+    for batch_id in range(8):
+        table.upsert(tables.local_table(spark, [(batch_id,)], "key int"), batch_id)
+    assert values(table.read(), "key") == list(range(8))
+    assert {file.split("/")[-2][-1] for file in table.read().inputFiles()} == {"4", "6", "7"}
+    assert values(spark.read.parquet(f"{tmp_path}/batch=6"), "key") == [5, 6]
+
+
+@pytest.mark.parametrize("job_class", [DistrictBottlenecks, OverdueAlerts])
+def test_a_batch_costs_the_same_however_many_came_before(spark, data_dirs, tmp_path, job_class):
+    start = [silver_rows(spark, data_dirs["small"])] if job_class is DistrictBottlenecks else []
+    job, costs = job_class(spark, str(tmp_path), AS_OF, *start), []
+
+    def catch_up():
+        stream = follow_folder(spark, f"{tmp_path}/in", REQUEST_REFETCHES.schema, files_per_batch=1)
+        job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+
+    for hour in range(7):
+        batch = [version(hour * 200 + key, hour, record(key, council_district="1")) for key in range(200)]
+        frame(spark, REQUEST_REFETCHES, batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        costs.append((rows_read_and_written(spark, catch_up), len(scratch_entries(spark))))
+    assert len(set(costs[1:])) == 1 and 200 <= costs[-1][0][0] < 300
+
+
+def test_appended_silver_can_be_validated_summarised_and_merged_into(spark, tmp_path):
+    job, table = SilverAppend(spark, str(tmp_path), AS_OF), SilverTable(spark, f"{tmp_path}/silver")
+    deliver(job, SERVICE_REQUESTS, [record(1), record(None)])
+    deliver(job, SERVICE_REQUESTS, [record(2), record(3, created_date=iso(days=1))])
+    assert build_gold(spark, table.folder, f"{tmp_path}/gold", AS_OF)["source_silver_record_count"] == 3
+    merge_refetches(refetches(spark, [version(1, 6, closed_record(1))]), table.folder, AS_OF)
+    rows = deliver(job, SERVICE_REQUESTS, [record(4)])
+
+    assert [closed for _, closed in values(rows, "unique_key", "is_closed")] == [True] + [False] * 3
+    assert all(check.passed for check in validate_silver(spark, table.folder))
+    counts = ("source_bronze_record_count", "output_record_count", "rows_closed", "partition_count")
+    assert [table.manifest()[name] for name in counts] == [5, 4, 1, 2]
+    assert refresh_daily_trends(spark, table.folder, f"{tmp_path}/gold") == table.days()[:1]
+
+
+def test_append_stopped_while_publishing_doubles_nothing(spark, tmp_path, monkeypatch):
+    job, move = SilverAppend(spark, str(tmp_path), AS_OF), [files.move]
+    records = [record(day, created_date=iso(days=day)) for day in range(3)]
+    deliver(job, SERVICE_REQUESTS, records[:2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "move", lambda *paths: move.pop()(*paths))
+        deliver(job, SERVICE_REQUESTS, records)
+    assert values(deliver(job, SERVICE_REQUESTS, []), "unique_key") == ["0", "0", "1", "1", "2"]
+
+
 def test_replay_takes_several_batches(spark, data_dirs, tmp_path):
     sizes = []
     stream = table_as_stream(spark, data_dirs["small"], SERVICE_REQUESTS, ["unique_key"])
