@@ -53,6 +53,8 @@ _ARGUMENTS = {
     "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "earliest creation"},
     "--page-size": {"type": int, "default": PAGE_SIZE},
     "--resume": {"action": "store_true", "help": "continue an interrupted ingest"},
+    "--dataset": {"help": "the feed's title, for the manifest"},
+    "--dataset-id": {"help": "the feed's code, for the manifest"},
     "--through": {"choices": LAYERS, "default": LAYERS[-1], "help": "stop after this layer"},
     "--jdbc-url": {"help": "also load the Gold tables into this database"},
     "--district": {"type": int, "action": "append"},
@@ -71,7 +73,9 @@ log = logging.getLogger(__name__)
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
-    options.as_of = options.as_of or datetime.now()
+    # A refresh finds its own time, which after a stop is that of the stopped run.
+    if options.command is not refresh:
+        options.as_of = options.as_of or datetime.now()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("civiclake").setLevel(logging.INFO)
     try:
@@ -125,11 +129,12 @@ def refresh(spark: SparkSession, options: Namespace) -> Manifest:
     return {"layers_built": job.run(options.through)}
 
 
-@_command("feed", "bronze_dir", "--cutoff", "--page-size", "--resume")
+@_command("feed", "bronze_dir", "--cutoff", "--page-size", "--resume", "--dataset", "--dataset-id")
 def ingest(spark: SparkSession, options: Namespace) -> Manifest:
     """Land the feed's records in Bronze."""
     settings = options.bronze_dir, options.cutoff, options.page_size, options.resume
-    return ingest_feed(spark, _feed(spark, options.feed), *settings)
+    names = options.dataset, options.dataset_id
+    return ingest_feed(spark, _feed(spark, options.feed), *settings, *names)
 
 
 @_command("report", "bronze_dir", "--output")

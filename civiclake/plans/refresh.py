@@ -1,7 +1,7 @@
 """The full refresh: feed, Bronze, Silver, Gold and serving, as one restartable job."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -31,13 +31,14 @@ class FullRefresh:
 
     Each layer reads only what the one before it stored, and is validated before it counts as
     finished. The tables end up as views in the session and, if a `database` is given, in that too.
+    Without `as_of`, a run takes the time at which it began, also when it is restarted.
     """
 
     spark: SparkSession
     feed: Feed
     output_dir: str
     cutoff: datetime
-    as_of: datetime
+    as_of: datetime | None = None
     page_size: int = PAGE_SIZE
     database: Database | None = None
     allow_empty: bool = False
@@ -48,12 +49,14 @@ class FullRefresh:
         If a run with the same settings stopped earlier, its finished layers are kept. In all other
         cases, including after a complete run, every layer is built anew.
         """
-        finished = self._finished_layers()
-        is_restart = finished is not None
-        finished = finished or []
+        stopped = self._stopped_run()
+        if self.as_of is None:
+            began = datetime.fromisoformat(stopped["settings"]["as_of"]) if stopped else None
+            return replace(self, as_of=began or datetime.now()).run(through)
+        finished = stopped["finished"] if stopped else []
         self._note_progress(finished)
         steps = {
-            "bronze": lambda: self._ingest(resume=is_restart),
+            "bronze": lambda: self._ingest(resume=stopped is not None),
             "silver": self._clean,
             "gold": self._summarise,
             "serving": self._serve,
@@ -99,16 +102,16 @@ class FullRefresh:
         return {
             "source": self.feed.source,
             "cutoff": self.cutoff.isoformat(),
-            "as_of": self.as_of.isoformat(),
+            **({"as_of": self.as_of.isoformat()} if self.as_of else {}),
             "page_size": self.page_size,
         }
 
-    def _finished_layers(self) -> list[str] | None:
-        """The layers that a stopped run with these settings finished; None without such a run."""
+    def _stopped_run(self) -> dict | None:
+        """The progress note of an unfinished run that agrees with all the settings given."""
         note = files.read_json(self.spark, f"{self.output_dir}/_progress.json")
-        if note is None or note["settings"] != self._settings() or LAYERS[-1] in note["finished"]:
+        if note is None or LAYERS[-1] in note["finished"]:
             return None
-        return note["finished"]
+        return note if self._settings().items() <= note["settings"].items() else None
 
     def _note_progress(self, finished: list[str]) -> None:
         note = {"settings": self._settings(), "finished": finished}

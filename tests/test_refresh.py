@@ -56,6 +56,19 @@ def test_a_layer_that_fails_its_checks_is_not_finished(refresh, monkeypatch):
     assert replace(refresh, page_size=3).run(through="bronze") == ["bronze"]
 
 
+def test_the_same_command_without_a_time_finishes_a_stopped_refresh(spark, tmp_path, capsys):
+    raw(spark, [record()]).write.parquet(f"{tmp_path}/feed")
+
+    def layers_built(*options):
+        command = ["refresh", f"{tmp_path}/feed", f"{tmp_path}/lake", "--cutoff", "2026-04-01"]
+        assert cli.main([*command, *options], spark) == 0
+        return json.loads(capsys.readouterr().out)["layers_built"]
+
+    assert layers_built("--through", "silver") == ["bronze", "silver"]
+    assert layers_built() == ["gold", "serving"]
+    assert layers_built("--through", "bronze") == ["bronze"]
+
+
 def test_every_named_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(named_queries())
