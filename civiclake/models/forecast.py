@@ -1,5 +1,6 @@
 """Forecast each agency's daily volume, for staffing."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 from itertools import product
 
@@ -15,21 +16,28 @@ MEMORY_HANDICAPS = {8: 1.0, 3: 1.2, 1: 1.4}
 TRIAL_WEEKS = 3
 
 
-def forecast_volume(history: DataFrame, first_day: date, days: int = 14) -> DataFrame:
+def forecast_volume(
+    history: DataFrame,
+    first_day: date,
+    days: int = 14,
+    memories: Mapping[int, float] = MEMORY_HANDICAPS,
+    trial_weeks: int = TRIAL_WEEKS,
+) -> DataFrame:
     """`predicted_volume` per agency and `forecast_date`, from its `volume` per day before that.
 
     The forecast is the median of the same weekday in recent weeks, which a storm day does not
-    disturb. How many weeks is chosen per agency, by trying each choice on the last weeks of the
-    history. Days without requests count as zero, from the first day of the history on.
+    disturb. How many weeks is chosen per agency, by trying each of `memories` on the last
+    `trial_weeks` of the history. So the model looks back as far as the longest memory plus the
+    trials. Days without requests count as zero, from the first day of the history on.
     """
     history = history.where(F.col(DAY) < first_day)
-    span = timedelta(weeks=max(MEMORY_HANDICAPS) + TRIAL_WEEKS)
+    span = timedelta(weeks=max(memories) + trial_weeks)
     eve = first_day - timedelta(days=1)
     beginning = history.where(F.col("volume") > 0).agg(F.min(DAY)).scalar()
     recent = fill_days(history, "agency", DAY, first_day - span, eve).where(F.col(DAY) >= beginning)
 
     # A trial hides the latest weeks and predicts the first hidden one; hiding none is the forecast.
-    choices = product(MEMORY_HANDICAPS.items(), range(TRIAL_WEEKS + 1))
+    choices = product(memories.items(), range(trial_weeks + 1))
     trials = expand_literals(
         ("memory", "handicap", "hidden"), [(*memory, hidden) for memory, hidden in choices]
     )

@@ -106,6 +106,11 @@ def write(folder: Path, requests: int = 600, seed: int = 1) -> str:
         "dashboard_filters": [(number, *choice) for number, choice in enumerate(_FILTERS)],
         "data_dictionary": _DICTIONARY,
     }
+    return write_tables(folder, tables)
+
+
+def write_tables(folder: Path, tables: dict[str, list]) -> str:
+    """Write tables whose rows are tuples or dictionaries to the folder, and return its path."""
     for name, rows in tables.items():
         columns = _SCHEMAS[name]
         named = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]

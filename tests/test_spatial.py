@@ -9,9 +9,10 @@ import pytest
 
 from civiclake.functions.geo import has_coordinates, on_globe
 from civiclake.gold.tables import with_district
+from civiclake.operators import components
 from civiclake.snapshot import silver_rows
 from civiclake.spatial import centres, incidents, queries, regions
-from tests.support import connected_sets, iso, record, silver, values
+from tests.support import assert_matches_sql, connected_sets, iso, record, silver, values
 
 # Test positions are counted in sixteenths of the reach within which two reports are linked.
 STEPS = 16
@@ -64,6 +65,14 @@ def test_cells_that_only_their_inner_reports_can_link(spark, either_scale):
     assert found_incidents(spark, points) == expected
 
 
+@pytest.mark.parametrize("name", ["duplicate_incident_clusters", "hotspot_regions"])
+def test_graphs_too_large_for_a_task_give_the_same_groups(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(components, "IN_MEMORY_EDGES", 0)
+    found = getattr(queries, name)(spark, data_dirs["awkward"]).toArrow()
+    assert found.num_rows
+    assert_matches_sql(found, data_dirs["awkward"], name)
+
+
 def test_copies_of_one_request_are_no_incident(spark):
     rows = silver(spark, [report_at(1, 0, 0, 0)] * 50 + [report_at(1, 999, 0, 0)])
     assert incidents.incident_clusters(rows).count() == 0
