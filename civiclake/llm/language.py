@@ -94,8 +94,9 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, replacing any columns of those names.
 
-    Only `text` is read, all of it, so every row has a result whatever its other columns hold. A text
-    that is null or has no letter is `und` with score 0. A tie goes to the first language by name.
+    Only `text` is read, all of it, so every row has a result whatever its other columns hold. A
+    text that is null or has no letter is `und` with score 0. A tie goes to the first language by
+    name.
     """
     predicted = over_texts(docs, model.predict, "lang_pred string, score double")
     return docs.withColumn("score", predicted).withColumns(

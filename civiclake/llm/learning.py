@@ -16,7 +16,8 @@ def minimise(
     squares = [np.zeros_like(values) for values in parameters]
     for step in range(1, steps + 1):
         stride = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for values, slope, mean, square in zip(parameters, gradients(), means, squares, strict=True):
+        slopes = gradients()
+        for values, slope, mean, square in zip(parameters, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             values -= stride * mean / (np.sqrt(square) + 1e-8)

@@ -36,9 +36,10 @@ from civiclake.llm.arrays import (
     row_sums,
 )
 from civiclake.llm.exchange import QUESTIONS, Exchange, with_answers
-from civiclake.llm.rows import id_and_text, one_per_id, smallest_reachable, stored_lookup
+from civiclake.llm.rows import id_and_text, one_per_id, smallest_reachable
 from civiclake.llm.tiles import TILE, into_tiles
 from civiclake.llm.words import Words
+from civiclake.operators.lookups import Lookup
 from civiclake.sources.scratch import materialize
 
 CHUNK_POSTINGS = 500_000
@@ -109,7 +110,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     docs = one_per_id(docs, "doc_id", "text")
     dropped = _group(id_and_text(docs), resemblance).where("NOT kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return stored_lookup(dropped, "doc_id").join(rows, "anti").select("row.*")
+    return Lookup(dropped, ["doc_id"]).join(rows, "anti").select("row.*")
 
 
 def _group(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -122,13 +123,13 @@ def _group(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    nodes = stored_lookup(copies, "fingerprint").join(sketches, "left")
+    nodes = Lookup(copies, ["fingerprint"]).join(sketches, "left")
     nodes = nodes.withColumn("node", F.coalesce("node", "doc_id"))
 
     representatives = nodes.where("doc_id = node AND n_shingles > 0")
     suspects = materialize(_suspects(representatives, sketches.count(), resemblance))
     texts = docs.withColumnRenamed("doc_id", "node")
-    texts = stored_lookup(suspects.select("node"), "node").join(texts, "semi")
+    texts = Lookup(suspects.select("node"), ["node"], is_stored=True).join(texts, "semi")
     links = _links(materialize(suspects.join(texts, "node")), resemblance)
 
     component = F.coalesce("component_id", "node")
@@ -165,13 +166,13 @@ def _links(suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
     postings = suspects.select("node", "weight", "centrality", F.explode(lists).alias("list"))
     head = F.max_by("node", F.struct("centrality", "node")).alias("head")
     heads = postings.groupBy("list").agg(head, F.count("*").alias("members")).where("members > 1")
-    members = stored_lookup(heads.drop("members"), "list").join(postings)
+    members = Lookup(heads.drop("members"), ["list"]).join(postings)
     members = materialize(members.select("head", "node", "weight").distinct())
 
     sizes = members.groupBy("head").agg(F.ceil(F.sum("weight") / BLOCK_VALUES).alias("blocks"))
     blocks = F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = blocks.otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks")))
-    dealt = stored_lookup(sizes, "head").join(members.drop("weight")).join(suspects, "node")
+    dealt = Lookup(sizes, ["head"]).join(members.drop("weight")).join(suspects, "node")
     dealt = dealt.withColumn("block", F.explode(blocks)).withColumn("clique", F.col("node"))
 
     min_matches = resemblance.min_matches

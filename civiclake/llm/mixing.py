@@ -29,9 +29,9 @@ class Margin:
     """A column or expression, and the share of the mix that each of its values is to have.
 
     With `weights`, shares are proportional to them; values that are not listed are left out, and
-    listed ones that the corpus lacks are ignored. Otherwise shares are proportional to the available
-    tokens raised to `exponent`: 1 keeps the corpus as it is, and 0 makes all values equal. Null is a
-    value like any other.
+    listed ones that the corpus lacks are ignored. Otherwise shares are proportional to the
+    available tokens raised to `exponent`: 1 keeps the corpus as it is, and 0 makes all values
+    equal. Null is a value like any other.
     """
 
     by: Column | str
@@ -44,7 +44,7 @@ class Margin:
             return F.pow(available, self.exponent)
         names = F.lit(list(self.weights)).cast("array<string>")
         weights = F.lit([float(weight) for weight in self.weights.values()]).cast("array<double>")
-        own = F.zip_with(names, weights, lambda name, weight: F.when(name.eqNullSafe(value), weight))
+        own = F.zip_with(names, weights, lambda name, share: F.when(name.eqNullSafe(value), share))
         return F.greatest(F.array_max(own), F.lit(0.0))
 
 
@@ -146,7 +146,7 @@ class _Raking:
             return cells.coalesce(1).withColumn(name, F.sum(amount).over(Window.partitionBy(value)))
         cells = cells.withColumn("value", value)
         totals = cells.groupBy("value").agg(F.sum(amount).alias(name))
-        return Lookup(materialize(totals), ["value"], is_stored=True).join(cells).drop("value")
+        return Lookup(totals, ["value"]).join(cells).drop("value")
 
 
 def _column(column: Column | str) -> Column:

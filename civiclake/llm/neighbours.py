@@ -4,8 +4,8 @@ Every vector is stored under the part that the router finds most probable. A que
 of its most probable parts, whose vectors are reranked exactly. How many it takes depends on how
 clustered the data is, so the number is measured against brute force instead of being guessed.
 
-Parts lie end to end and are cut into shards of equal size: small parts share a shard, and a huge one
-spans many. A task meets one shard with a bounded block of the queries that probe it.
+Parts lie end to end and are cut into shards of equal size: small parts share a shard, and a huge
+one spans many. A task meets one shard with a bounded block of the queries that probe it.
 """
 
 import math
@@ -29,8 +29,9 @@ from civiclake.llm.arrays import (
     run_starts,
 )
 from civiclake.llm.partitioning import Router, learn_router
-from civiclake.llm.rows import draw_rows, one_per_id, stored_lookup
+from civiclake.llm.rows import draw_rows, one_per_id
 from civiclake.llm.vectors import matrix, row_blocks, usable_vectors
+from civiclake.operators.lookups import Lookup
 from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import local_table
 
@@ -53,8 +54,8 @@ class NeighbourIndex:
     """The stored vectors with their `part`, the router, and the number of vectors in each part.
 
     Indexed rows and queries have a `vec_id` and an `embedding`; other columns are ignored. Vectors
-    that `usable_vectors` rejects take no part, nor do rows without an id. Rows that share an id count
-    once, with their greatest vector. An empty index or no queries give no neighbours.
+    that `usable_vectors` rejects take no part, nor do rows without an id. Rows that share an id
+    count once, with their greatest vector. An empty index or no queries give no neighbours.
     """
 
     rows: DataFrame
@@ -76,13 +77,14 @@ class NeighbourIndex:
         schema = f"{vectors.schema.toDDL()}, part bigint"
         rows = materialize(vectors.mapInArrow(partial(_assign_parts, router), schema))
         counts = dict(rows.groupBy("part").count().collect())
-        return cls(rows, router, np.array([counts.get(part, 0) for part in range(len(router.bias))]))
+        sizes = np.array([counts.get(part, 0) for part in range(len(router.bias))])
+        return cls(rows, router, sizes)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.95, trials: int = 500
     ) -> Probing:
-        """The fewest parts that hold the wanted share of the true neighbours of a sample of `trials`
-        queries, which are compared with every indexed row.
+        """The fewest parts that hold the wanted share of the true neighbours of a sample of
+        `trials` queries, which are compared with every indexed row.
         """
         queries, count = self._usable(queries)
         tried = materialize(draw_rows(queries, "vec_id", trials, count))
@@ -115,7 +117,7 @@ class NeighbourIndex:
         routed = materialize(queries.mapInArrow(route, schema))
         visits = routed.select("vec_id", "embedding", "probes", F.explode("shards").alias("shard"))
         loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        loads = stored_lookup(loads, "shard")
+        loads = Lookup(loads, ["shard"])
         own_block = F.pmod(F.xxhash64("vec_id"), "blocks")
         visits = loads.join(visits).withColumn("block", own_block).drop("blocks")
 
@@ -131,7 +133,8 @@ class NeighbourIndex:
         meetings = visits.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
         found = meetings.applyInArrow(lambda asked, rows: _rerank(asked, rows, k), _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= k)
 
 
 def _identified(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Learn a partition of a vector space from a sample.
 
 The sample's neighbour graph is cut into balanced parts with few edges between them, and a softmax
-classifier extends the parts to all vectors. See Dong, Indyk, Razenshteyn and Wagner, "Learning space
-partitions for nearest neighbor search", ICLR 2020.
+classifier extends the parts to all vectors. See Dong, Indyk, Razenshteyn and Wagner, "Learning
+space partitions for nearest neighbor search", ICLR 2020.
 """
 
 import math
@@ -57,8 +57,8 @@ def learn_router(sample: np.ndarray, parts: int, seed: int = 0) -> Router:
 
 def neighbour_graph(points: np.ndarray) -> np.ndarray:
     """For each unit vector, the rows of itself and of its nearest others."""
-    blocks = row_blocks(len(points), len(points))
-    return np.vstack([top_columns(points[rows] @ points.T, _GRAPH_NEIGHBOURS + 1) for rows in blocks])
+    cosines = (points[rows] @ points.T for rows in row_blocks(len(points), len(points)))
+    return np.vstack([top_columns(block, _GRAPH_NEIGHBOURS + 1) for block in cosines])
 
 
 def partition_graph(neighbours: np.ndarray, points: np.ndarray, parts: int) -> np.ndarray:

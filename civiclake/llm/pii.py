@@ -46,7 +46,9 @@ class PiiModel:
     vote_weights: np.ndarray
     feature_weights: np.ndarray
 
-    def probabilities(self, kinds: np.ndarray, votes: np.ndarray, features: np.ndarray):
+    def probabilities(
+        self, kinds: np.ndarray, votes: np.ndarray, features: np.ndarray
+    ) -> np.ndarray:
         """The chance that each candidate is personal data."""
         from_votes = (self.vote_weights[kinds] * votes).sum(axis=1)
         return sigmoid(from_votes + self.feature_weights[features].sum(axis=1))
@@ -76,7 +78,8 @@ def fit_pii_model(
     voted = materialize(in_small_batches(docs).select("text").mapInArrow(_vote, schema))
     # Unlike the number of candidates, that of vote combinations is bounded by the labelers.
     patterns = voted.groupBy("kind", "votes").count().orderBy("kind", "votes").toArrow()
-    reliabilities = estimate_reliabilities(*_kinds_and_votes(patterns), patterns["count"].to_numpy())
+    counts = patterns["count"].to_numpy()
+    reliabilities = estimate_reliabilities(*_kinds_and_votes(patterns), counts)
 
     in_pattern = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
     examples = (
@@ -95,9 +98,9 @@ def find_personal_data(docs: DataFrame, model: PiiModel, threshold: float = 0.6)
     """Add `spans`, replacing any such column: each with `kind`, `start` and `end` in code points,
     `is_base` and `probability`, ordered by start and then kind.
 
-    Base spans of different kinds may overlap. An added span overlaps nothing: of rivals the likelier
-    wins, then the earlier. Only `text` is read, all of it, so every row has a result whatever its
-    other columns hold; a null or empty text has no spans.
+    Base spans of different kinds may overlap. An added span overlaps nothing: of rivals the
+    likelier wins, then the earlier. Only `text` is read, all of it, so every row has a result
+    whatever its other columns hold; a null or empty text has no spans.
     """
     spans = over_texts(docs, partial(_span_lists, model, threshold), _SPANS)
     return docs.withColumn("spans", spans)
@@ -156,7 +159,7 @@ def _train_classifier(
 
     def gradients() -> list[np.ndarray]:
         errors = (model.probabilities(kinds, votes, features) - targets) / sizes[pattern]
-        by_feature = np.bincount(features.ravel(), errors.repeat(_FEATURES_PER_SPAN), _FEATURE_SLOTS)
+        by_feature = np.bincount(features.ravel(), errors.repeat(features.shape[1]), _FEATURE_SLOTS)
         return [
             per_kind @ (votes * errors[:, None]) + _PENALTY * (model.vote_weights - start),
             by_feature + _PENALTY * model.feature_weights,

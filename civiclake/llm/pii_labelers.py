@@ -1,4 +1,4 @@
-"""Weak labelers. Each votes 1 if a candidate is personal data, -1 if not, and 0 if it cannot say."""
+"""Weak labelers. Each votes 1 for personal data, -1 against it, and 0 if it cannot say."""
 
 import ipaddress
 import re

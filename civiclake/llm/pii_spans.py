@@ -96,10 +96,8 @@ def candidates(texts: pa.Array) -> Iterator[tuple[int, Candidate]]:
     for quick_test, patterns in _FINDERS.items():
         for row, text in _texts_with(texts, quick_test):
             for kind, pattern in patterns.items():
-                for start, end in (match.span(1) for match in re.finditer(pattern, text)):
-                    before = text[max(start - _CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2]
-                    after = text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0]
-                    yield row, Candidate(kind, start, text[start:end], before.lower(), after.lower())
+                for match in re.finditer(pattern, text):
+                    yield row, _in_context(kind, text, *match.span(1))
 
 
 def digits_of(value: str) -> str:
@@ -122,6 +120,12 @@ def _texts_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
         yield row, texts[row].as_py()
 
 
+def _in_context(kind: str, text: str, start: int, end: int) -> Candidate:
+    before = text[max(start - _CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2]
+    after = text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0]
+    return Candidate(kind, start, text[start:end], before.lower(), after.lower())
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Find each domain, then extend it to the left as far as the previous match allows."""
     free_from = 0

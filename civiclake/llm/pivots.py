@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import total
-from civiclake.llm.rows import draw_rows, one_per_id, smallest_reachable, stored_lookup
+from civiclake.llm.rows import draw_rows, one_per_id, smallest_reachable
 from civiclake.llm.tiles import TILE, into_tiles
 from civiclake.llm.vectors import directions, matrix, row_blocks, top_columns, usable_vectors
 from civiclake.operators.components import label_in_memory
+from civiclake.operators.lookups import Lookup
 from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import local_table
 
@@ -49,8 +50,9 @@ class PivotIndex:
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
-    """Link vectors of equal `label` whose cosine reaches the threshold. For each `vec_id`: `n_links`,
-    `component_id`, the smallest id that links lead to, and whether it is that one and so `kept`.
+    """Link vectors of equal `label` whose cosine reaches the threshold. For each `vec_id`:
+    `n_links`, `component_id`, the smallest id that links lead to, and whether it is that one and so
+    `kept`.
 
     A vector with a null label, or one that `usable_vectors` rejects, links with nothing. Equal
     vectors link with each other. A row without `vec_id` is left out, and rows that share one count
@@ -66,7 +68,7 @@ def near_duplicate_vectors(
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     edges = links.select(F.col("node").alias("source"), "target").where("source != target")
-    nodes = stored_lookup(degrees, "node").join(rows.select("node"), "left")
+    nodes = Lookup(degrees, ["node"]).join(rows.select("node"), "left")
     component = F.coalesce("component_id", "node")
     return (
         smallest_reachable(edges.distinct())
@@ -115,7 +117,9 @@ def _merge_close(sample: np.ndarray, threshold: float) -> np.ndarray:
     return directions(sums[sums.any(axis=1)] if sums.any() else sample)
 
 
-def _links(vectors: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
+def _links(
+    vectors: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex
+) -> DataFrame:
     """Shares of each node's number of links, each with a `target` that it is connected with."""
     describe = partial(_describe, pivots, index.described, math.sqrt((1 + threshold) / 2) + 1e-9)
     schema = f"{vectors.schema.toDDL()}, pivots array<int>, clique bigint"
@@ -130,7 +134,7 @@ def _links(vectors: DataFrame, pivots: np.ndarray, threshold: float, index: Pivo
     cores = in_cores.groupBy("label", "clique").agg(
         (F.count("*") - 1).alias("n_links"), F.min("node").alias("target")
     )
-    counted = stored_lookup(cores.where("n_links > 0"), "label", "clique").join(in_cores)
+    counted = Lookup(cores.where("n_links > 0"), ["label", "clique"]).join(in_cores)
     return verified.union(counted.select(verified.columns))
 
 

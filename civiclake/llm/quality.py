@@ -134,8 +134,8 @@ def score_quality(docs: DataFrame, model: LineCrf) -> DataFrame:
     """Add `score` from 0 to 1, and `line_scores`, the chance of each line that is not blank to be
     good. Columns of those names are replaced.
 
-    Only `text` is read, all of it, so every row has a result whatever its other columns hold. A null,
-    empty or blank text has no good line and scores 0.
+    Only `text` is read, all of it, so every row has a result whatever its other columns hold. A
+    null, empty or blank text has no good line and scores 0.
     """
     scored = over_texts(docs, partial(_score, model), "score double, line_scores array<double>")
     return docs.withColumn("score", scored).withColumns(
@@ -152,8 +152,8 @@ def _training_chains(sample: pa.Table, random: np.random.Generator) -> list[np.n
     parts = []
     for rows in list(slices(sample["text"])) or [slice(0)]:
         lines, labels = Lines.of(sample["text"][rows]), sample["label"][rows].to_numpy()
-        starts_chain = (random.random(len(labels)) < 0.5)[lines.owners]
-        parts.append((lines.features, run_starts(lines.owners) & starts_chain, labels[lines.owners]))
+        is_first = run_starts(lines.owners) & (random.random(len(labels)) < 0.5)[lines.owners]
+        parts.append((lines.features, is_first, labels[lines.owners]))
     return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
 

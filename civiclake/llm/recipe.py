@@ -11,7 +11,11 @@ MIX_FRACTION = 0.5
 
 def mix_margins(topic: Column | str) -> list[Margin]:
     """Flatten the sources strongly, and the languages and topics mildly."""
-    return [Margin("source", exponent=0.3), Margin("lang", exponent=0.7), Margin(topic, exponent=0.7)]
+    return [
+        Margin("source", exponent=0.3),
+        Margin("lang", exponent=0.7),
+        Margin(topic, exponent=0.7),
+    ]
 
 
 def packing_vocabulary() -> Vocabulary:

@@ -39,16 +39,11 @@ def text_parts(docs: DataFrame, part_bytes: int) -> int:
     return max(math.ceil(size / part_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
 
-def stored_lookup(table: DataFrame, *keys: str) -> Lookup:
-    """A table that grows with the data: broadcast while it measures small, else joined salted."""
-    return Lookup(materialize(table), keys, is_stored=True)
-
-
 def smallest_reachable(links: DataFrame) -> Lookup:
     """For each `node` of links from `source` to `target`, the least node it is connected with."""
     labels = materialize(connected_components(links.withColumn("scope", F.lit(0))))
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = stored_lookup(smallest, "component").join(labels).drop("component")
+    named = Lookup(smallest, ["component"]).join(labels).drop("component")
     return Lookup(named, ["node"], is_stored=True)
 
 

@@ -38,8 +38,9 @@ def remove_repeated_passages(
     the length at which doubling starts, changes the cost and never the result.
 
     Every row has a result. A null text stays null; it and an empty one have no words. Texts of any
-    length are read whole. Rows that share a `doc_id` take nothing from each other, and a row without
-    one neither loses words nor causes a loss. Other columns are ignored; no rows give no rows.
+    length are read whole. Rows that share a `doc_id` take nothing from each other, and a row
+    without one neither loses words nor causes a loss. Other columns are ignored; no rows give no
+    rows.
     """
     if min(window, first_length) < 1:
         raise ValueError("windows must have at least one word")

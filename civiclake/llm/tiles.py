@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.rows import stored_lookup
+from civiclake.operators.lookups import Lookup
 
 TILE = ("low_block", "high_block")
 
@@ -40,7 +40,7 @@ def into_tiles(members: DataFrame, group: Sequence[str], block_weight: int) -> D
     inner_block = F.col("_outer") + F.pmod(draw, F.greatest("_inner", F.lit(1)))
     partners = F.col("_outer") + F.when(is_inner, 0).otherwise(F.col("_inner"))
     copies = (
-        stored_lookup(plans, *group)
+        Lookup(plans, group)
         .join(members)
         .withColumn("block", F.when(is_inner, inner_block).otherwise(F.pmod(draw, "_outer")))
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), partners - 1)))

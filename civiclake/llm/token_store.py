@@ -18,11 +18,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +30,7 @@ from civiclake.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, fin
 from civiclake.llm.rows import id_and_text, one_per_id, text_parts
 from civiclake.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
 from civiclake.sources import files
+from civiclake.sources.files import reach_from_task
 from civiclake.sources.manifests import read_manifest, write_manifest
 from civiclake.sources.scratch import materialize
 
@@ -53,8 +52,8 @@ def write_token_store(
     """Encode every text into a new store at `path`, which must be absent or an empty folder.
 
     A null or empty text is just the end id, and a document of any length lies in one shard. A row
-    without `doc_id` has no key and is left out; of rows that share one, the greatest text is stored.
-    Other columns are ignored, and no rows give an empty store.
+    without `doc_id` has no key and is left out; of rows that share one, the greatest text is
+    stored. Other columns are ignored, and no rows give an empty store.
     """
     spark = docs.sparkSession
     if files.list_names(spark, path):
@@ -246,7 +245,7 @@ def _create(path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a draft name first. All attempts of a task write the same bytes, so it
     does not matter which of them renames last, and a lost one leaves no half-written file in use.
     """
-    file_system, location = _locate_file(path)
+    file_system, location = reach_from_task(path)
     folder = location.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
@@ -256,14 +255,10 @@ def _create(path: str) -> Iterator[pa.NativeFile]:
 
 
 def _open(path: str) -> pa.NativeFile:
-    file_system, location = _locate_file(path)
+    file_system, location = reach_from_task(path)
     return file_system.open_input_file(location)
 
 
-def _locate_file(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
-
-
 def _read(
     file: pa.NativeFile, dtype: np.dtype, first: int, count: int, header: int = 0
 ) -> np.ndarray:

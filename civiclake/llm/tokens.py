@@ -79,12 +79,14 @@ class Encoder:
         """Cut between texts, ahead of white space and punctuation, and after a lone line break."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            is_visible, is_space, is_break = (data > 0x20) & (data < 0x7F), data == 0x20, data == 0x0A
-            is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
-            is_mark = np.logical_or.reduce([data == mark for mark in _PUNCTUATION])
-            is_cut[1:-1] = is_visible[:-1] & (is_space | is_break)[1:] | is_letter[:-1] & is_mark[1:]
-            is_cut[:-2] |= is_space[:-1] & is_visible[1:]
-            is_cut[2:-1] |= is_visible[:-2] & is_break[1:-1] & is_visible[2:]
+            visible, folded = (data > 0x20) & (data < 0x7F), data | 0x20
+            space, line_break = data == ord(" "), data == ord("\n")
+            letter = (folded >= ord("a")) & (folded <= ord("z"))
+            mark = np.logical_or.reduce([data == byte for byte in _PUNCTUATION])
+            is_cut[1:-1] |= visible[:-1] & (space | line_break)[1:]
+            is_cut[1:-1] |= letter[:-1] & mark[1:]
+            is_cut[:-2] |= space[:-1] & visible[1:]
+            is_cut[2:-1] |= visible[:-2] & line_break[1:-1] & visible[2:]
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
@@ -94,7 +96,8 @@ class Encoder:
         slots = np.full(len(pieces), -1)
         slots[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid())
         new = np.flatnonzero(slots < 0)
-        is_word = np.array(pc.match_substring_regex(pieces.take(new).view(pa.string()), _PLAIN_WORD))
+        spellings = pieces.take(new).view(pa.string())
+        is_word = np.array(pc.match_substring_regex(spellings, _PLAIN_WORD))
         words, others = new[is_word], new[~is_word]
         slots[np.concatenate([words, others])] = len(self._pieces) + np.arange(len(new))
 

@@ -25,8 +25,8 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a b \U0001f600 \x00", "x" * 7
 
 def words(count: int, seed: object, language: str = "aa") -> list[str]:
     """Random words, the same for the same seed."""
-    chance = random.Random(str(seed))
-    return ["".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(count)]
+    chance, syllables = random.Random(str(seed)), SYLLABLES[language]
+    return ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count)]
 
 
 def prose(count: int, seed: object, language: str = "aa") -> str:
@@ -51,7 +51,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
 def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Embeddings from `(vec_id, vector, label)`."""
     rows = [(key, None if vector is None else list(vector), label) for key, vector, label in rows]
-    return local_table(spark, rows, "vec_id bigint, embedding array<float>, label int").repartition(3)
+    table = local_table(spark, rows, "vec_id bigint, embedding array<float>, label int")
+    return table.repartition(3)
 
 
 def unusable_vectors(dimensions: int) -> list:

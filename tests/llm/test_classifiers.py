@@ -34,8 +34,8 @@ def assert_gradients(parameters, gradients, loss):
 def junk(count, seed):
     """Deliberately spoilt text, made up for the tests."""
     found = words(count, seed)
-    styles = ["$$$ ".join(found), "!! ".join(found).upper(), " | ".join(found), f"{found[0]} " * count]
-    return styles[seed % 4]
+    stuck = " ".join(found[:1] * count)
+    return ["$$$ ".join(found), "!! ".join(found).upper(), " | ".join(found), stuck][seed % 4]
 
 
 def labels_table(spark, rows):
@@ -103,7 +103,8 @@ def test_language_models_of_one_language_and_of_none(spark):
 
 
 def test_training_sample_keeps_its_bounds_and_rare_labels(spark):
-    rows = [(f"{key:010}", "common") for key in range(500)] + [("rare", "rare"), ("x" * 999, "huge")]
+    rows = [(f"{key:010}", "common") for key in range(500)]
+    rows += [("rare", "rare"), ("x" * 999, "huge")]
     examples = local_table(spark, rows * 2, "text string, label string")
     sample = values(training_sample(examples, 30, 104, per_label=20), "label")
     assert sample == ["common"] * 10 + ["rare"]
@@ -127,12 +128,13 @@ def test_forward_backward_equals_enumeration():
         return (np.log(np.exp(scores(labellings)).sum()) - scores(labels)) / 10
 
     weights = np.exp(scores(labellings))
-    assert model.marginals(features, is_first)[0] == pytest.approx(weights @ labellings / sum(weights))
+    good, _ = model.marginals(features, is_first)
+    assert good == pytest.approx(weights @ labellings / weights.sum())
     assert_gradients(model.parameters(), model.gradients(features, is_first, labels), loss)
 
 
 def test_held_out_texts_get_their_quality(spark, quality_model):
-    rows = [(key, prose(10 + key, -key) if key % 5 else junk(30, 999 + key)) for key in range(1, 200)]
+    rows = [(n, prose(10 + n, -n) if n % 5 else junk(30, 999 + n)) for n in range(1, 200)]
     found = score_quality(with_clashes(documents(spark, rows)), quality_model)
     assert all((score >= 0.3) == bool(key % 5) for key, score in values(found, "doc_id", "score"))
 

@@ -44,7 +44,8 @@ def test_probabilities_equal_plain_raking_and_the_sample_meets_the_targets(corpu
     for axis, share in list(enumerate(shares)) * 100:
         totals = fitted.sum(axis=tuple({0, 1, 2} - {axis}), keepdims=True)
         fitted *= 0.2 * cells.sum() * (share / share.sum()).reshape(totals.shape) / totals
-    for source, language, topic, chance in set(values(mixed, "source", "lang", "topic", "probability")):
+    found = set(values(mixed, "source", "lang", "topic", "probability"))
+    for source, language, topic, chance in found:
         cell = SOURCES.index(source), LANGUAGES.index(language), topic
         assert chance == pytest.approx(fitted[cell] / cells[cell], rel=1e-5)
     drawn = dict(mixed.where("kept").groupBy("source").sum("n_tokens").collect())

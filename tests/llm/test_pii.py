@@ -70,7 +70,7 @@ def plain_base_spans(text):
 @pytest.fixture(scope="module")
 def model(spark):
     samples = [*REDACTIONS, *HARMLESS * 5] * 6
-    texts = [f"{prose(9, key)}\n{text} {prose(4, -key).lower()}" for key, text in enumerate(samples)]
+    texts = [f"{prose(9, n)}\n{text} {prose(4, -n).lower()}" for n, text in enumerate(samples)]
     return fit_pii_model(with_clashes(documents(spark, enumerate([*texts, *ODD_TEXTS]))))
 
 
@@ -126,5 +126,6 @@ def test_spans_count_code_points_to_the_end_of_a_long_text(spark, model):
 def test_a_model_of_no_rows_goes_by_the_priors(spark):
     docs = documents(spark, [(1, "call 202-555-0178 about order 2025550178")])
     untaught = fit_pii_model(docs.limit(0))
-    assert redact_personal_data(docs, untaught).first().text == "call [PHONE] about order 2025550178"
+    (redacted,) = values(redact_personal_data(docs, untaught), "text")
+    assert redacted == "call [PHONE] about order 2025550178"
     assert find_personal_data(docs.limit(0), untaught).isEmpty()

@@ -18,7 +18,8 @@ from tests.support import assert_matches_sql, values
 
 @pytest.mark.parametrize("name", ["minhash_near_duplicates", "repeated_passages"])
 def test_query_matches_its_sql(spark, data_dirs, name):
-    assert_matches_sql(getattr(queries, name)(spark, data_dirs["medium"]), data_dirs["medium"], name)
+    found = getattr(queries, name)(spark, data_dirs["medium"])
+    assert_matches_sql(found, data_dirs["medium"], name)
 
 
 def test_base_spans_are_reported_and_texts_without_digits_are_left_alone(spark, data_dirs):
@@ -51,7 +52,7 @@ def test_neighbours_reach_the_recall_that_they_report(spark, data_dirs):
     vectors = np.array([vector for _, vector in values(table, "vec_id", "embedding")])
     found = queries.learned_partition_neighbours(spark, data_dirs["medium"]).collect()
     pairs = {(row.query_id, row.vec_id) for row in found}
-    truth = [row for key in range(0, len(vectors), 20) for row in exact_neighbours(vectors, key, 20)]
+    truth = exact_neighbours(vectors, every=20, k=20)
     recall = np.mean([(query, key) in pairs for query, _, key, _ in truth])
     assert len(found) == len(truth) and recall == pytest.approx(found[0].measured_recall)
     assert recall >= 0.95

@@ -41,8 +41,8 @@ def unpacked(ids):
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 def test_encoding_in_pieces_equals_encoding_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 20_000)
-    parts = [*"ab Z  \n\n\t\r.,!?;:'-1éΣ東", "'s", "'ll", " ", " ", "́", "\x85", "\x1c"]
-    parts += [" word", " İ", "\U0001f600", "<|endoftext|>", "\x00", "̸"]
+    parts = [*"ab Z  \n\n\t\r.,!?;:'-1éΣ東", *"\xa0\x85\x1c\x00\u2003\u0301\u0338\U0001f600"]
+    parts += ["'s", "'ll", " word", " İ", "<|endoftext|>"]
     chance = random.Random(1)
     vocabulary = Vocabulary.from_file(name, end_id=7)
     encoder = Encoder(vocabulary)
@@ -99,7 +99,8 @@ def test_documents_on_one_subject_are_packed_together(spark):
     subjects = [[f"{word}{number}" for word in words(40, number)] for number in range(8)]
     rows = [(key, " ".join(chance.choices(subjects[key % 8], k=150))) for key in range(240)]
     packed = pack_along_curve(documents(spark, rows), Vocabulary.from_file(BYTE_LEVEL, 0))
-    order = [key % 8 for _, _, key in values(packed.where("start = 0"), "sequence_id", "offset", "doc_id")]
+    firsts = values(packed.where("start = 0"), "sequence_id", "offset", "doc_id")
+    order = [key % 8 for *_, key in firsts]
     # In a random order, one neighbour in eight would share the subject.
     assert np.mean(np.diff(order) == 0) > 0.6
 
@@ -139,7 +140,7 @@ def test_store_returns_what_was_written_in_order_of_id(spark, tmp_path):
 
     asked = spark.range(0, 400, 2).select(F.nullif("id", F.lit(0)).alias("doc_id"))
     found = {row.doc_id: unpacked(row.ids) for row in store.lookup(asked.union(asked)).collect()}
-    assert found == {key: ids for key, ids in zip(keys, expected, strict=True) if key in range(2, 400, 2)}
+    assert found == {key: expected[keys.index(key)] for key in range(2, 400, 2) if key in keys}
     assert all(store.get(key) is None for key in range(-3, 300, 3))
 
 

@@ -25,10 +25,13 @@ def exact_links(vectors, labels):
     return is_link
 
 
-def exact_neighbours(vectors, query, k):
-    scores = np.cumsum(vectors.astype(np.float64) * vectors[query].astype(np.float64), axis=1)[:, -1]
-    order = [key for key in np.argsort(-scores, kind="stable").tolist() if key != query][:k]
-    return [(query, rank, key, scores[key]) for rank, key in enumerate(order, start=1)]
+def exact_neighbours(vectors, every, k):
+    vectors, found = vectors.astype(np.float64), []
+    for query in range(0, len(vectors), every):
+        scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
+        order = [key for key in np.argsort(-scores, kind="stable").tolist() if key != query]
+        found += [(query, rank, key, scores[key]) for rank, key in enumerate(order[:k], start=1)]
+    return found
 
 
 def test_links_and_groups_equal_brute_force_with_a_hot_group(spark, monkeypatch, either_scale):
@@ -91,7 +94,7 @@ def test_calibrated_search_reaches_its_recall(spark, clusters):
 
     found = set(values(index.search(asked, 10, probing.parts), "query_id", "vec_id", "score"))
 
-    truth = [row for query in range(0, 3_000, 5) for row in exact_neighbours(vectors, query, 10)]
+    truth = exact_neighbours(vectors, every=5, k=10)
     recall = np.mean([(query, key, score) in found for query, _, key, score in truth])
     assert index.sizes.sum() == 3_000 and len(found) == len(truth)
     assert recall > 0.92 and recall == pytest.approx(probing.recall, abs=0.03)
@@ -106,7 +109,7 @@ def test_probing_all_parts_is_exact_with_ties_and_a_hot_vector(spark, monkeypatc
     table = with_clashes(embeddings(spark, rows))
     index = NeighbourIndex.build(table)
     found = values(index.search(table.where("vec_id % 4 = 0"), 5, parts=len(index.sizes)))
-    assert found == [row for query in range(0, 450, 4) for row in exact_neighbours(vectors, query, 5)]
+    assert found == exact_neighbours(vectors, every=4, k=5)
 
 
 def test_search_with_few_candidates_odd_ids_and_no_rows(spark):
