@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of the documents table; any further columns are dropped. Every stage
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns of the documents table; any further columns are dropped. Every stage
 accepts nulls in any column, texts of any length, repeated rows and no rows at all.
 """
 
