@@ -119,10 +119,11 @@ class FilterSets:
     def _match(
         self, rows: DataFrame, column: Column, value: Column, condition: Column | None = None
     ) -> DataFrame:
-        own = F.col("_own")
-        probes = F.when(own != _ANY, F.array(F.lit(_ANY), own)).otherwise(F.lit([_ANY]))
-        probing = rows.withColumn("_own", value.cast("string")).withColumn("_key", F.explode(probes))
-        matched = self._index.join(probing.withColumn("_key", F.concat(column, F.lit("="), "_key")))
+        own, wildcard = F.col("_own"), F.concat(column, F.lit(f"={_ANY}"))
+        both = F.array(wildcard, F.concat(column, F.lit("="), own))
+        probes = F.explode(F.when(own != _ANY, both).otherwise(F.array(wildcard)))
+        keyed = rows.withColumn("_own", value.cast("string")).withColumn("_key", probes)
+        matched = self._index.join(keyed)
         if condition is not None:
             matched = matched.where(condition)
         return matched.select(FILTER_ID, *rows.columns)

@@ -23,6 +23,7 @@ from civiclake.sources.tables import local_table
 AGED_BUCKETS = ("7-30d", "30-90d", ">90d")
 
 _VOLUMES = ("total_volume", "closed_volume")
+_YOUNGEST_FIRST = f"array_position(array({', '.join(map(repr, AGE_BUCKETS))}), age_bucket)"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ LISTINGS = {
     "heatmap_cells": Listing(("created_day_of_week", "created_hour"), len(WEEKDAYS) * 24),
     "channel_rows": Listing((DISTRICT, "-volume", CHANNEL)),
     "hotspot_rows": Listing(("complaint_type", "rank", "incident_zip"), 50),
-    "aging_in_order": Listing((f"array_position(array{AGE_BUCKETS}, age_bucket)",), len(AGE_BUCKETS)),
+    "aging_in_order": Listing((_YOUNGEST_FIRST,), len(AGE_BUCKETS)),
     "district_map_rows": Listing(("-total_volume", DISTRICT)),
 }
 

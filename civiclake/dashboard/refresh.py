@@ -22,7 +22,7 @@ from civiclake.sources.tables import local_table
 
 @dataclass(frozen=True)
 class Chart:
-    """A panel's Gold table, the column that it is filtered by, and what labels and sizes its marks."""
+    """A panel's Gold table, its filter column, and what labels and sizes its marks."""
 
     table: str
     filtered_by: str | None

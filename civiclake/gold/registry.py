@@ -35,7 +35,8 @@ SOURCE_COLUMNS = (
 
 @dataclass(frozen=True)
 class GoldTable:
-    """One summary table, which `builder` makes from a shared aggregate or, without one, from Silver.
+    """One summary table, which `builder` makes from a shared aggregate or, without one, from
+    Silver.
 
     `order` lists the columns by which its files are sorted, with a minus sign for descending, and
     `volumes` those that add up to the number of requests that a row covers.

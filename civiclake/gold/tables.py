@@ -4,8 +4,8 @@ All of them aggregate before they shuffle, so a district or agency that holds mo
 no more than any other. Joins and windows see only the aggregated rows. Where a builder takes `per`,
 it makes one table for each value of those columns, such as one per dashboard filter set.
 
-The two tables with a median read Silver twice, and the others once. Those others also accept a tally
-that has their keys and measures, which is how a full build shares its scans.
+The two tables with a median read Silver twice, and the others once. Those others also accept a
+tally that has their keys and measures, which is how a full build shares its scans.
 """
 
 from collections.abc import Sequence
@@ -180,7 +180,8 @@ def primary_boards(silver: DataFrame) -> DataFrame:
 def request_summary(silver: DataFrame, key: Column | str) -> DataFrame:
     """Volume, closures, mean resolution time and closure rate per value of the key."""
     rates = _mean_hours("hours", "resolved_volume"), _closure_rate("closed_volume", "total_volume")
-    return tally(silver, [key], *SUMMARY_MEASURES).select("*", *rates).drop("hours", "resolved_volume")
+    counts = tally(silver, [key], *SUMMARY_MEASURES)
+    return counts.select("*", *rates).drop("hours", "resolved_volume")
 
 
 def resolution_summary(

@@ -1,4 +1,4 @@
-"""Tallies: counts and sums of Silver rows by some keys, from which coarser ones follow by adding."""
+"""Tallies: counts and sums of Silver rows by some keys, which add up to coarser tallies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,5 +39,8 @@ def tally(rows: DataFrame, keys: list[Column | str], *measures: str) -> DataFram
     if "total_volume" in rows.columns:
         return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names])
     conditions, values = counted_conditions(), summed_values()
-    totals = [F.sum(values[n]) if n in values else F.count_if(conditions[n]) for n in names]
-    return rows.groupBy(*keys).agg(*[total.alias(n) for n, total in zip(names, totals, strict=True)])
+
+    def total(name: str) -> Column:
+        return F.sum(values[name]) if name in values else F.count_if(conditions[name])
+
+    return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in names])

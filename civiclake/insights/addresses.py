@@ -14,7 +14,6 @@ from civiclake.operators.lookups import Lookup
 from civiclake.operators.reshaping import expand, union_all
 from civiclake.schemas import DAY, DISTRICT
 from civiclake.session import shuffle_partitions
-from civiclake.sources.scratch import materialize
 
 SKETCH_TABLE = "address_sketches"
 # 2^14 registers give a standard error of 0.8%. A sketch of few addresses is exact and tiny.

@@ -90,7 +90,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: Column | str) -> Da
 
 
 def _size_in_memory(table: DataFrame) -> Column:
-    """Aggregate: eight bytes per field plus any text. File sizes, being compressed, would not do."""
+    """Aggregate: eight bytes per field plus any text. Compressed file sizes would not do."""
     varying = [name for name, kind in table.dtypes if kind.startswith(_VARYING_TYPES)]
     text = F.concat_ws("", *[F.col(name).cast("string") for name in varying])
     return total(F.octet_length(text) + 8 * (len(table.columns) + 1)).alias("bytes")

@@ -56,9 +56,9 @@ class KeyedTable:
     """A table in which the rows that a batch holds for a key replace all earlier rows of that key.
 
     A batch writes only the keys that it changed, and readers pick each key's latest batch. A batch
-    whose id is divisible by a power of `COMPACT_EVERY` also takes over the rows of that many batches.
-    So a row is rewritten, and a reader opens a folder, only a logarithmic number of times. The
-    folders taken over are left for the storage's retention rules to expire.
+    whose id is divisible by a power of `COMPACT_EVERY` also takes over the rows of that many
+    batches. So a row is rewritten, and a reader opens a folder, only a logarithmic number of times.
+    The folders taken over are left for the storage's retention rules to expire.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str):
@@ -73,7 +73,8 @@ class KeyedTable:
         """Apply one batch of changes. Applying a batch again does no harm."""
         if (first := _first_covered(batch_id)) < batch_id:
             covered = self._log.read([n for n in self._current(batch_id) if n >= first])
-            changes = self._latest(covered.unionByName(changes.withColumn("batch", F.lit(batch_id))))
+            changes = changes.withColumn("batch", F.lit(batch_id))
+            changes = self._latest(covered.unionByName(changes))
         self._log.write(changes, batch_id)
 
     def read(self, before: float = math.inf) -> DataFrame:

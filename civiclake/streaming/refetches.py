@@ -91,7 +91,8 @@ class DistrictBottlenecks(StreamJob):
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         closed = F.col("is_closed").cast("bigint")
         volumes = (1 - closed).alias("open_volume"), closed.alias("closed_volume")
-        versions = clean_versions(stream, self.as_of).select(_KEY, *VERSION_ORDER, DISTRICT, *volumes)
+        versions = clean_versions(stream, self.as_of)
+        versions = versions.select(_KEY, *VERSION_ORDER, DISTRICT, *volumes)
         # Thinning out both before and after the shuffle leaves little even of a flooded key.
         versions = versions.mapInArrow(_keep_newest, versions.schema).repartition(_KEY)
         versions = versions.mapInArrow(_keep_newest, versions.schema)
@@ -136,7 +137,8 @@ class OverdueAlerts(StreamJob):
 
     Of the versions of a request that share a fetch time only two matter: the last, which holds on,
     and the first that was overdue already. The stream keeps those, and alerts are read off them. So
-    a batch never looks at earlier ones, and a late version that cuts another short needs no retraction.
+    a batch never looks at earlier ones, and a late version that cuts another short needs no
+    retraction.
     """
 
     COLUMNS = (*VERSION_ORDER, *CRITICAL_FIELDS, "status", "agency", "due_date")
@@ -147,11 +149,12 @@ class OverdueAlerts(StreamJob):
         """One row per alert: the first breaching version, and whether the newest still breaches."""
         fetches = self._fetches().read()
         clock = fetches.agg(F.max("fetched_at")).scalar()
-        fetches = KeySequences(fetches, [_KEY], ["fetched_at"]).annotate(fetches, F.col("fetched_at"))
-        runs_over = F.coalesce(F.col("last.due_date") < F.coalesce("following", clock), F.lit(False))
+        runs_over = F.col("last.due_date") < F.coalesce("following", clock)
         breach = F.coalesce("first_overdue", F.when(F.col("runs_over"), F.col("last")))
         requests = (
-            fetches.withColumn("runs_over", runs_over)
+            KeySequences(fetches, [_KEY], ["fetched_at"])
+            .annotate(fetches, F.col("fetched_at"))
+            .withColumn("runs_over", F.coalesce(runs_over, F.lit(False)))
             .where(breach.isNotNull())
             .groupBy(_KEY)
             .agg(

@@ -71,9 +71,10 @@ def test_table_is_paged_by_time_and_then_key_as_text(spark, tmp_path, either_sca
 
 
 def test_an_ingest_passes_the_audit_of_runs(spark, tmp_path):
-    bronze, feed = BronzeTable(spark, str(tmp_path)), TableFeed(raw(spark, [record()] * 5), "export")
-    manifest = ingest_feed(spark, feed, bronze.folder, CUTOFF, 2, dataset="Requests", dataset_id="r1")
-    assert (manifest["dataset"], manifest["dataset_id"]) == ("Requests", "r1")
+    bronze, names = BronzeTable(spark, str(tmp_path)), {"dataset": "Requests", "dataset_id": "r1"}
+    feed = TableFeed(raw(spark, [record()] * 5), "export")
+    manifest = ingest_feed(spark, feed, bronze.folder, CUTOFF, 2, **names)
+    assert names.items() < manifest.items()
     assert manifest["page_files"] == values(bronze.as_page_files(), "file_name")
     verdict = audits.validate_runs(bronze.as_page_files(), bronze.as_claim())
     assert values(verdict) == [(1, 5, 5, 3, 3, 0, 0, 0, True)]

@@ -132,12 +132,13 @@ def many_requests(spark, count=60_000):
         F.format_string("2026-04-%02dT%02d:00", day + 1, number % 3).alias("created_date"),
         F.format_string("2026-05-01T%02d:00", number % 7).alias("closed_date"),
         (number % 5).alias("council_district"),
+        (number % 4).alias("incident_zip"),
     )
 
 
 def test_gold_build_reads_silver_five_times(spark, tmp_path):
-    build_silver(many_requests(spark).withColumn("incident_zip", F.lit("1")), f"{tmp_path}/s", AS_OF)
-    build = partial(build_gold, spark, f"{tmp_path}/s", f"{tmp_path}/gold", AS_OF)
+    build_silver(many_requests(spark), f"{tmp_path}/silver", AS_OF)
+    build = partial(build_gold, spark, f"{tmp_path}/silver", f"{tmp_path}/gold", AS_OF)
     assert round(rows_read_and_written(spark, build)[0] / 60_000) == 5
 
 
@@ -150,5 +151,6 @@ def test_ingest_reads_the_feed_twice_and_stores_nothing_but_pages(spark, tmp_pat
 def test_merging_one_record_costs_its_day_and_not_the_table(spark, tmp_path):
     build_silver(many_requests(spark), str(tmp_path), AS_OF)
     batch = refetches(spark, [version(1, 6, record("000007"))])
-    read, written = rows_read_and_written(spark, partial(merge_refetches, batch, str(tmp_path), AS_OF))
+    merge = partial(merge_refetches, batch, str(tmp_path), AS_OF)
+    read, written = rows_read_and_written(spark, merge)
     assert round(read / 2_000) <= 3 and round(written / 2_000) == 1

@@ -141,8 +141,9 @@ def test_a_batch_costs_the_same_however_many_came_before(spark, data_dirs, tmp_p
         job.writer(stream).trigger(availableNow=True).start().awaitTermination()
 
     for hour in range(7):
-        batch = [version(hour * 200 + key, hour, record(key, council_district="1")) for key in range(200)]
-        frame(spark, REQUEST_REFETCHES, batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        batch = [version(hour * 200 + key, hour, record(key)) for key in range(200)]
+        rows = frame(spark, REQUEST_REFETCHES, batch).fillna({"council_district": "1"})
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
         costs.append((rows_read_and_written(spark, catch_up), len(scratch_entries(spark))))
     assert len(set(costs[1:])) == 1 and 200 <= costs[-1][0][0] < 300
 
@@ -151,7 +152,8 @@ def test_appended_silver_can_be_validated_summarised_and_merged_into(spark, tmp_
     job, table = SilverAppend(spark, str(tmp_path), AS_OF), SilverTable(spark, f"{tmp_path}/silver")
     deliver(job, SERVICE_REQUESTS, [record(1), record(None)])
     deliver(job, SERVICE_REQUESTS, [record(2), record(3, created_date=iso(days=1))])
-    assert build_gold(spark, table.folder, f"{tmp_path}/gold", AS_OF)["source_silver_record_count"] == 3
+    gold = build_gold(spark, table.folder, f"{tmp_path}/gold", AS_OF)
+    assert gold["source_silver_record_count"] == 3
     merge_refetches(refetches(spark, [version(1, 6, closed_record(1))]), table.folder, AS_OF)
     rows = deliver(job, SERVICE_REQUESTS, [record(4)])
 

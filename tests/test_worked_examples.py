@@ -1,4 +1,4 @@
-"""Named queries on a handful of rows, with answers worked out by hand at the edges of their rules."""
+"""Named queries on a few rows at the edges of their rules, with answers worked out by hand."""
 
 import json
 from datetime import date, datetime, timedelta
@@ -249,7 +249,10 @@ def test_bucket_mix_has_inclusive_bounds_and_empty_buckets(answer):
 
 def test_a_district_with_slow_kinds_of_trouble_can_still_be_fast(answer):
     times = [("1", "Tree", 90), ("1", "Tree", 90), ("2", "Tree", 120), ("2", "Noise", 4)]
-    requests = [closed_record(1, hours, council_district=d, complaint_type=t) for d, t, hours in times]
+    requests = [
+        closed_record(hours=hours, council_district=district, complaint_type=kind)
+        for district, kind, hours in times
+    ]
     assert answer("district_adjusted_speed", [*requests, placed(3), closed_record()]) == [
         (1, 2, 90.0, 100.0, 0.9),
         (2, 2, 62.0, 52.0, approx(62 / 52)),
@@ -258,9 +261,9 @@ def test_a_district_with_slow_kinds_of_trouble_can_still_be_fast(answer):
 
 def test_a_complaint_comes_back_strictly_after_closure_and_within_a_week(answer):
     requests = [closed_record(incident_address=address) for address in ("a", "b", "c", "d", " ")]
-    reports = [(" A", 169), ("a", 2), ("b", 1), ("c", 169.001), (" ", 2)]
-    requests += [record(incident_address=at, created_date=iso(hours=hours)) for at, hours in reports]
-    requests.append(record(incident_address="d", created_date=iso(hours=2), complaint_type="crater"))
+    for address, hours in [(" A", 169), ("a", 2), ("b", 1), ("c", 169.001), (" ", 2), ("d", 2)]:
+        requests.append(record(incident_address=address, created_date=iso(hours=hours)))
+    requests[-1]["complaint_type"] = "crater"
     assert answer("repeat_after_closure", requests) == [("Crater", 4, 1, 0.25)]
 
 
@@ -351,7 +354,7 @@ def test_the_board_of_a_channel_row_is_that_of_the_whole_district(answer):
 
 
 def test_channel_matrix_spans_only_what_a_filter_set_keeps(answer):
-    sets = [(1, [None], ["none"], None, None), (2, [2, 2], None, None, None), (3, [9], [], None, None)]
+    sets = [(1, [None], ["none"]), (2, [2, 2], None), (3, [9], [])]
     assert answer("channel_matrix", CHANNEL_USES, dashboard_filters=sets) == [
         (1, 1, "", "B", 0),
         (1, 1, "UNKNOWN", "B", 1),
@@ -383,7 +386,7 @@ def test_heatmap_matrix_runs_from_monday_and_is_filled_with_zeros(answer):
 
 
 def test_drilldown_lists_the_newest_hundred_of_the_true_slice(answer):
-    requests = [placed(1, unique_key=f"{key:03}", created_date=iso(days=key % 3)) for key in range(180)]
+    requests = [placed(1, unique_key=f"{n:03}", created_date=iso(days=n % 3)) for n in range(180)]
     requests += [placed(2), placed(1, complaint_type="crater")]
     sets = [(1, [1, 1], ["Crater", " "], APRIL_1, APRIL_2), (2, None, None, APRIL_2, APRIL_1)]
     columns = ("filter_id", "position", "unique_key", "slice_volume")
