@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civiclake.llm.arrays import flat_bytes, offsets_of, over_texts, ranges, row_sums
 from civiclake.llm.gru import PADDING, ByteGru
 from civiclake.llm.learning import minimise
-from civiclake.llm.rows import training_sample
+from civiclake.llm.samples import training_sample
 
 UNDETERMINED = "und"
 

@@ -29,7 +29,8 @@ from civiclake.llm.arrays import (
     run_starts,
 )
 from civiclake.llm.partitioning import Router, learn_router
-from civiclake.llm.rows import draw_rows, one_per_id
+from civiclake.llm.rows import one_per_id
+from civiclake.llm.samples import draw_rows
 from civiclake.llm.vectors import matrix, row_blocks, usable_vectors
 from civiclake.operators.lookups import Lookup
 from civiclake.sources.scratch import materialize

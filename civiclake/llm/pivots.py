@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import total
-from civiclake.llm.rows import draw_rows, one_per_id, smallest_reachable
+from civiclake.llm.rows import one_per_id, smallest_reachable
+from civiclake.llm.samples import draw_rows
 from civiclake.llm.tiles import TILE, into_tiles
 from civiclake.llm.vectors import directions, matrix, row_blocks, top_columns, usable_vectors
 from civiclake.operators.components import label_in_memory

@@ -25,7 +25,7 @@ from civiclake.llm.arrays import (
 )
 from civiclake.llm.crf import LineCrf
 from civiclake.llm.learning import minimise
-from civiclake.llm.rows import draw_rows, training_sample
+from civiclake.llm.samples import draw_rows, training_sample
 from civiclake.llm.words import Words
 
 # Kinds of ASCII characters whose shares describe a line. Other bytes are one more kind.

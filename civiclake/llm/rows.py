@@ -11,7 +11,6 @@ from civiclake.operators.components import connected_components
 from civiclake.operators.lookups import Lookup
 from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import materialize
-from civiclake.sources.tables import local_table
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -63,37 +62,3 @@ def total_before(rows: DataFrame, order: Sequence[str], amount: str) -> DataFram
     starts = totals.select("_range", earlier(Window.orderBy("_range")).alias("_start"))
     before = F.col("_start") + earlier(Window.partitionBy("_range").orderBy(*order))
     return cut.join(F.broadcast(starts), "_range").select(*rows.columns, before.alias("before"))
-
-
-def training_sample(
-    examples: DataFrame, max_rows: int, max_bytes: int, per_label: int | None = None
-) -> DataFrame:
-    """Distinct pairs of `text` and `label` within both bounds, and their random `draw`.
-
-    The choice depends only on the content of the rows. Texts stay whole: one that does not fit
-    into the bytes that are left is passed over. With `per_label`, the labels take turns and give
-    at most that many rows each, so that rare ones are represented.
-    """
-    size = F.octet_length("text")
-    examples = examples.where((size > 0) & F.col("label").isNotNull()).select(
-        "text", "label", F.xxhash64("text", "label").alias("draw")
-    )
-    offers = examples.select("label", "draw", size.alias("size")).distinct()
-    if per_label:
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-        offers = offers.withColumn("turn", turn).where(F.col("turn") <= per_label)
-    chosen = []
-    for offer in offers.orderBy(["turn", "draw"] if per_label else "draw").take(max_rows):
-        if offer.size <= max_bytes:
-            max_bytes -= offer.size
-            chosen.append([offer.draw])
-    draws = local_table(examples.sparkSession, chosen, "draw bigint")
-    return examples.join(F.broadcast(draws), "draw", "semi").distinct()
-
-
-def draw_rows(rows: DataFrame, key: str, size: int, count: int | None = None) -> DataFrame:
-    """A repeatable uniform sample of at most `size` of `count` rows that have distinct keys."""
-    count = rows.count() if count is None else count
-    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
-    # Without the filter, every task would send `size` rows to the one that picks the winners.
-    return rows.where(draw * count < 2 * size + 100).orderBy(draw, key).limit(size)

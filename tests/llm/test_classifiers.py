@@ -10,7 +10,7 @@ from civiclake.llm.crf import LineCrf
 from civiclake.llm.gru import PADDING, ByteGru
 from civiclake.llm.language import fit_language_model, identify_languages
 from civiclake.llm.quality import fit_quality_model, score_quality
-from civiclake.llm.rows import training_sample
+from civiclake.llm.samples import training_sample
 from civiclake.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes, words
 from tests.support import plan_of, values
