@@ -19,13 +19,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from civiclake.llm.arrays import in_small_batches, over_texts, slices
 from civiclake.llm.learning import minimise, sigmoid
 from civiclake.llm.pii_labelers import LABELERS
 from civiclake.llm.pii_spans import KINDS, Candidate, Span, base_spans, candidates
+from civiclake.llm.samples import draw_in_turns
 from civiclake.sources.scratch import materialize
 
 _SPANS = "array<struct<kind string, start bigint, end bigint, is_base boolean, probability double>>"
@@ -81,15 +81,8 @@ def fit_pii_model(
     counts = patterns["count"].to_numpy()
     reliabilities = estimate_reliabilities(*_kinds_and_votes(patterns), counts)
 
-    in_pattern = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
-    examples = (
-        voted.distinct()
-        .withColumn("turn", F.row_number().over(in_pattern))
-        .where(F.col("turn") <= examples_per_pattern)
-        .orderBy("turn", "kind", "votes")
-        .limit(max_examples)
-        .toArrow()
-    )
+    drawn = draw_in_turns(voted, ["kind", "votes"], "features", examples_per_pattern, max_examples)
+    examples = drawn.toArrow()
     features = _matrix(examples["features"], _FEATURES_PER_SPAN)
     return _train_classifier(reliabilities, *_kinds_and_votes(examples), features)
 
