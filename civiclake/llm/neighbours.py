@@ -36,7 +36,7 @@ from civiclake.operators.lookups import Lookup
 from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import local_table
 
-# A shard, and a block of queries, holds about this many vector components.
+# A shard, and a block of queries, holds at most about this many vector components.
 BLOCK_VALUES = 2**19
 
 _FOUND = "query_id bigint, vec_id bigint, score double, part bigint"
@@ -113,7 +113,9 @@ class NeighbourIndex:
 
     def _search(self, queries: DataFrame, k: int, parts: int) -> DataFrame:
         block_rows = max(BLOCK_VALUES // len(self.router.weights), 1)
-        route = partial(_route, self.router, self.sizes, block_rows, parts, k + 1)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        shard_rows = min(block_rows, int(self.sizes.sum()) // cores + 1)
+        route = partial(_route, self.router, self.sizes, shard_rows, parts, k + 1)
         schema = f"{queries.schema.toDDL()}, probes binary, shards array<bigint>"
         routed = materialize(queries.mapInArrow(route, schema))
         visits = routed.select("vec_id", "embedding", "probes", F.explode("shards").alias("shard"))
@@ -126,7 +128,7 @@ class NeighbourIndex:
         layout = local_table(queries.sparkSession, layout, "part bigint, start bigint, size bigint")
         place = F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")
         shards = self.rows.join(F.broadcast(layout), "part").select(
-            *self.rows.columns, F.floor(place / block_rows).alias("shard")
+            *self.rows.columns, F.floor(place / shard_rows).alias("shard")
         )
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         shards = loads.join(shards).withColumn("block", every_block).drop("blocks")
