@@ -23,10 +23,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one learnt language, and set `lang` to it.
 
-    Texts without a letter go. The languages are learnt from `lang`, so if no row has one, all go.
+    Texts without a letter go. The languages are learnt from `lang`; if no row teaches one, there is
+    no ground to reject anything, and every row stays as it is.
     """
-    found = identify_languages(docs, fit_language_model(docs))
-    known = found.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.select(*DOCUMENT_COLUMNS)
+    known = identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return known.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
