@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from civiclake.concurrency import run_each
 from civiclake.llm import queries
 from civiclake.llm.tables import DOCUMENT_COLUMNS, read_documents, read_embeddings, read_labels
 from civiclake.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from civiclake.sources.tables import local_table
+from tests.llm.corpus import ODD_TEXTS, documents, embeddings, prose, unusable_vectors, with_clashes
 from tests.llm.test_pii import plain_base_spans
 from tests.llm.test_vectors import exact_neighbours
 from tests.support import assert_matches_sql, values
@@ -58,6 +60,40 @@ def test_neighbours_reach_the_recall_that_they_report(spark, data_dirs):
     assert recall >= 0.95
 
 
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_every_query_copes_with_odd_and_empty_tables(spark, tmp_path, is_empty):
+    texts = [*enumerate(ODD_TEXTS), (None, "a"), (20, "c"), *[(20, "a b", "aa", "web")] * 2]
+    vectors = [(key, [1.0, 2.0], 1) for key in (None, 20, 20, 21)]
+    vectors += [(key, vector, None) for key, vector in enumerate(unusable_vectors(2))]
+    marks = [(key, mark) for key in (None, 1, 2, 3, 20) for mark in (None, 1, 1)]
+    tables = {
+        "documents": documents(spark, texts),
+        "embeddings": embeddings(spark, vectors),
+        "labels": local_table(spark, marks, "doc_id bigint, quality int"),
+    }
+    for name, table in tables.items():
+        with_clashes(table).where(~F.lit(is_empty)).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = {
+        "personal_data_spans": 11,
+        "hilbert_packing": 11,
+        "perfect_hash_token_store": 8,
+        "minhash_near_duplicates": 8,
+        "repeated_passages": 11,
+        "line_quality_scores": 11,
+        "pivot_near_duplicates": 9,
+        "learned_partition_neighbours": 1,
+        "recurrent_language_id": 11,
+        "raked_mixture": 11,
+    }
+
+    def count(name):
+        rows = getattr(queries, name)(spark, str(tmp_path)).collect()
+        return sum(row.start == 0 for row in rows) if name == "hilbert_packing" else len(rows)
+
+    found = run_each(spark, count, expected)
+    assert found == (dict.fromkeys(expected, 0) if is_empty else expected)
+
+
 def stage_results(spark, docs):
     results = {}
     for name, stage in corpus_pipeline.STAGES:
