@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import binary_column, flat_values, run_starts
 
@@ -83,3 +84,33 @@ def with_answers(
     """Apply a function to the rows of each `chunk` together with the answers to its questions."""
     both = rows.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return both.applyInArrow(lambda chunk, replies: function(chunk, replies), schema)
+
+
+def with_key_counts(
+    rows: DataFrame,
+    row_id: str,
+    chunks: int,
+    keys_of: Callable[[pa.Table], np.ndarray],
+    function: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to chunks of the rows, their keys, and how often all rows hold each key."""
+    chunks = max(chunks, rows.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64(row_id), chunks))
+    exchange = Exchange(chunks, _add_up, np.uint32, value_type=np.uint32)
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        keys, counts = np.unique(keys_of(chunk), return_counts=True)
+        return exchange.ask(chunk["chunk"][0].as_py(), keys, counts)
+
+    def apply(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        keys = keys_of(chunk)
+        numbers = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+        return function(chunk, keys, exchange.read(answers)[0][numbers])
+
+    questions = rows.groupBy("chunk").applyInArrow(ask, QUESTIONS)
+    return with_answers(rows, exchange.answer(questions), apply, schema)
+
+
+def _add_up(key: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.bincount(key, counts), np.iinfo(np.uint32).max)[key]

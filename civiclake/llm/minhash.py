@@ -8,15 +8,15 @@
 4. Within a group, a document's prefix lists are merged to count collisions. Its long lists are
    skipped, and probed only for the documents found. Pairs at or above the match threshold are
    confirmed on their full sets, unless they are connected already.
-5. A group too large for one task is joined in blocks that each hold its head. Whatever that leaves
-   unconnected is then compared with the whole group, tile by tile, so that no link is lost.
+
+A group too large for one task is first divided by the rarest shingles of its members, which parts
+true copies from documents that only share a template. A part that is still too large is joined in
+blocks that each hold its head, and whatever that leaves unconnected is compared with the whole
+part, tile by tile. None of these steps can lose a link.
 """
 
 import math
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import (
-    ArrowColumn,
-    binary_column,
-    distinct,
-    mix,
-    offsets_of,
-    over_texts,
-    ranges,
-    ranks_in_runs,
-    row_sums,
-)
-from civiclake.llm.exchange import QUESTIONS, Exchange, with_answers
+from civiclake.functions.measures import total
+from civiclake.llm.arrays import offsets_of, over_texts, owners, ranges, ranks_in_runs
+from civiclake.llm.exchange import with_key_counts
 from civiclake.llm.rows import id_and_text, one_per_id, smallest_reachable
+from civiclake.llm.shingles import SKETCH, FullSets, Resemblance
 from civiclake.llm.tiles import TILE, into_tiles
-from civiclake.llm.words import Words
 from civiclake.operators.lookups import Lookup
 from civiclake.sources.scratch import materialize
 
@@ -49,48 +40,9 @@ BLOCK_VALUES = 250_000
 # Slices this small stay in the processor's cache while all coordinates pass over them.
 _SKETCH_BYTES = 2**18
 
-_SKETCH = "n_shingles bigint, fingerprint binary, signature array<bigint>"
-_SUSPECTS = (
-    "node bigint, n_shingles bigint, signature array<bigint>, prefix array<int>, centrality double"
-)
-
-
-@dataclass(frozen=True)
-class Resemblance:
-    """When two documents are near duplicates, and how they are searched for.
-
-    `miss_chance` bounds the chance that a pair exactly at the Jaccard `threshold` has too few
-    matching coordinates to be examined. It falls steeply for pairs above the threshold.
-    """
-
-    threshold: float = 0.75
-    shingle_words: int = 5
-    coordinates: int = 128
-    miss_chance: float = 1e-6
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.min_matches < 1:
-            raise ValueError("needs a threshold in (0, 1] and enough coordinates to detect it")
-
-    @property
-    def min_matches(self) -> int:
-        """The match threshold, from the binomial distribution of matching coordinates."""
-        count, share = self.coordinates, self.threshold
-        chances = (
-            math.comb(count, matches) * share**matches * (1 - share) ** (count - matches)
-            for matches in range(count)
-        )
-        return sum(chance <= self.miss_chance for chance in accumulate(chances))
-
-    def shingles(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of each text's distinct shingles, and their offsets."""
-        words = Words.of(texts, fold_case=True)
-        n_words = np.diff(words.offsets)
-        lengths = np.clip(n_words, 1, self.shingle_words)
-        counts = n_words - lengths + 1
-        hashes = words.window_hashes(ranges(words.offsets[:-1], counts), np.repeat(lengths, counts))
-        sets = [distinct(hashes[start:end]) for start, end in pairwise(offsets_of(counts))]
-        return np.concatenate(sets), offsets_of([len(shingles) for shingles in sets])
+_MEMBER = "node bigint, n_shingles bigint, centrality double"
+_SUSPECTS = f"{_MEMBER}, signature array<bigint>, prefix array<int>"
+_POSTINGS = f"{_MEMBER}, list bigint, largest_partner bigint"
 
 
 def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -102,19 +54,19 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     nothing. A row without `doc_id` is left out, and rows that share one count as one document with
     their greatest text. Other columns are ignored; no rows give no rows.
     """
-    return _group(one_per_id(id_and_text(docs), "doc_id", "text"), resemblance)
+    return _components(one_per_id(id_and_text(docs), "doc_id", "text"), resemblance)
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """One row, with all its columns, for each document that `near_duplicate_groups` keeps."""
     docs = one_per_id(docs, "doc_id", "text")
-    dropped = _group(id_and_text(docs), resemblance).where("NOT kept").select("doc_id")
+    dropped = _components(id_and_text(docs), resemblance).where("NOT kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return Lookup(dropped, ["doc_id"]).join(rows, "anti").select("row.*")
 
 
-def _group(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    sketch = over_texts(docs, partial(_sketch, resemblance), _SKETCH, _SKETCH_BYTES)
+def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
+    sketch = over_texts(docs, resemblance.sketch, SKETCH, _SKETCH_BYTES)
     sketches = materialize(docs.withColumn("sketch", sketch).select("doc_id", "sketch.*"))
     copies = (
         sketches.where("n_shingles > 0")
@@ -143,107 +95,118 @@ def _group(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _suspects(nodes: DataFrame, at_most: int, resemblance: Resemblance) -> DataFrame:
     """The documents that share a list of their prefix, with the coordinates of those lists."""
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil(at_most * resemblance.coordinates / CHUNK_POSTINGS), cores)
-    chunk = F.pmod(F.xxhash64("node"), count).alias("chunk")
-    chunks = nodes.select("node", "n_shingles", "signature", chunk)
-    exchange = Exchange(count, _list_lengths, np.uint32, value_type=np.uint32)
-
-    def post(rows: pa.Table) -> pa.Table:
-        lists, postings = np.unique(_signatures(rows), return_counts=True)
-        return exchange.ask(rows["chunk"][0].as_py(), lists, postings)
-
-    lengths = exchange.answer(chunks.groupBy("chunk").applyInArrow(post, QUESTIONS))
-    prefix_size = resemblance.coordinates - resemblance.min_matches + 1
-    return with_answers(chunks, lengths, partial(_prefixes, exchange, prefix_size), _SUSPECTS)
+    chunks = math.ceil(at_most * resemblance.coordinates / CHUNK_POSTINGS)
+    prefixes = partial(_prefixes, resemblance.coordinates - resemblance.min_matches + 1)
+    rows = nodes.select("node", "n_shingles", "signature")
+    return with_key_counts(rows, "node", chunks, _signatures, prefixes, _SUSPECTS)
 
 
 def _links(suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Enough links, as `source` and `target`, to connect all near duplicates."""
-    weight = F.least(F.col("n_shingles") + resemblance.coordinates, F.lit(BLOCK_VALUES // 2))
-    suspects = suspects.withColumn("weight", weight)
     lists = F.transform("prefix", lambda coordinate: F.get("signature", coordinate))
-    postings = suspects.select("node", "weight", "centrality", F.explode(lists).alias("list"))
-    head = F.max_by("node", F.struct("centrality", "node")).alias("head")
-    heads = postings.groupBy("list").agg(head, F.count("*").alias("members")).where("members > 1")
-    members = Lookup(heads.drop("members"), ["list"]).join(postings)
-    members = materialize(members.select("head", "node", "weight").distinct())
-
-    sizes = members.groupBy("head").agg(F.ceil(F.sum("weight") / BLOCK_VALUES).alias("blocks"))
-    blocks = F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = blocks.otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks")))
-    dealt = Lookup(sizes, ["head"]).join(members.drop("weight")).join(suspects, "node")
-    dealt = dealt.withColumn("block", F.explode(blocks)).withColumn("clique", F.col("node"))
-
-    min_matches = resemblance.min_matches
+    postings = suspects.withColumn("list", F.explode(lists))
+    members = _groups(postings.withColumn("largest_partner", F.col("n_shingles")))
+    members = _with_block_counts(members, resemblance)
+    if not (crowded := members.where("blocks > 1")).isEmpty():
+        crowd = materialize(suspects.join(crowded, "node", "semi"))
+        parts = _groups(_shingle_postings(crowd, resemblance))
+        members = members.where("blocks = 1").select(parts.columns).union(parts)
+        members = _with_block_counts(members, resemblance)
 
     def connect(tile: pa.Table) -> pa.Table:
-        cliques = _connect(tile, resemblance, min_matches)
+        cliques = _connect(tile, resemblance)
         return tile.select(["head", "blocks", "node", "weight"]).append_column("clique", [cliques])
 
     schema = "head bigint, blocks bigint, node bigint, weight bigint, clique bigint"
-    in_blocks = materialize(dealt.groupBy("head", "block").applyInArrow(connect, schema))
-    found, split = in_blocks, in_blocks.where("blocks > 1").distinct()
-    if not split.isEmpty():
-        tiles = into_tiles(split, ["head"], BLOCK_VALUES).join(suspects.drop("weight"), "node")
+    details = suspects.select("node", "signature", "prefix", "text")
+    blocks = F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = blocks.otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks")))
+    dealt = members.join(details, "node").withColumn("clique", F.col("node"))
+    dealt = dealt.withColumn("block", F.explode(blocks))
+    found = materialize(dealt.groupBy("head", "block").applyInArrow(connect, schema))
+    if not (split := found.where("blocks > 1")).isEmpty():
+        tiles = into_tiles(split.distinct(), ["head"], BLOCK_VALUES).join(details, "node")
         found = found.union(tiles.groupBy("head", *TILE).applyInArrow(connect, schema))
     links = found.select(F.col("node").alias("source"), F.col("clique").alias("target"))
     return links.where("source != target").distinct()
 
 
-def _sketch(resemblance: Resemblance, texts: pa.Array) -> pa.Array:
-    shingles, offsets = resemblance.shingles(texts)
-    sizes, coordinates = np.diff(offsets), np.arange(resemblance.coordinates, dtype=np.uint64)
-    starts = offsets[:-1][sizes > 0]
-    minima = [np.minimum.reduceat(shingles * factor, starts) for factor in mix(coordinates) | 1]
-    # Each minimum is hashed with its coordinate, so that the value alone names its inverted list.
-    signatures = mix(mix(np.column_stack(minima)) + coordinates).view(np.int64)
-    bounds = offsets_of((sizes > 0) * len(coordinates)).astype(np.int32)
-    sums = [row_sums(hashes, offsets, np.uint64) for hashes in (shingles, mix(shingles))]
-    return pa.StructArray.from_arrays(
-        [
-            sizes,
-            binary_column(np.column_stack(sums), 2 * np.arange(len(offsets))),
-            pa.ListArray.from_arrays(bounds, signatures.ravel()),
-        ],
-        ["n_shingles", "fingerprint", "signature"],
+def _groups(postings: DataFrame) -> DataFrame:
+    """Each list's `head` with those of its members that may have a partner in it.
+
+    The smaller document of a link could be linked with one of its own size. So a member is of no
+    use if even the smallest such document of the list is too large for it.
+    """
+    may_be_smaller = F.col("largest_partner") >= F.col("n_shingles")
+    lists = postings.groupBy("list").agg(
+        F.max_by("node", F.when(may_be_smaller, F.struct("centrality", "node"))).alias("head"),
+        F.min(F.when(may_be_smaller, F.col("n_shingles"))).alias("smallest"),
+        F.count("*").alias("members"),
     )
+    lists = Lookup(lists.where("members > 1 AND head IS NOT NULL").drop("members"), ["list"])
+    useful = lists.join(postings).where("largest_partner >= smallest")
+    return useful.select("head", "node", "n_shingles")
 
 
-def _signatures(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["signature"]).to_numpy().view(np.uint64).reshape(len(rows), -1)
+def _with_block_counts(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The distinct members with their `weight`, and how many `blocks` their group needs."""
+    weight = F.least(F.col("n_shingles") + resemblance.coordinates, F.lit(BLOCK_VALUES // 2))
+    members = materialize(members.distinct()).withColumn("weight", weight)
+    sizes = members.groupBy("head").agg(F.ceil(F.sum("weight") / BLOCK_VALUES).alias("blocks"))
+    return Lookup(sizes.where("blocks > 1"), ["head"]).join(members, "left").fillna({"blocks": 1})
+
+
+def _shingle_postings(crowd: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Post documents under each shingle that could be the rarest they share with a partner."""
+    chunks = math.ceil(crowd.agg(total("n_shingles")).first()[0] / CHUNK_POSTINGS)
 
+    def shingles(rows: pa.Table) -> np.ndarray:
+        return resemblance.shingles(rows["text"])[0]
 
-def _list_lengths(key: np.ndarray, postings: np.ndarray) -> np.ndarray:
-    return np.minimum(np.bincount(key, postings), np.iinfo(np.uint32).max)[key]
+    def post(rows: pa.Table, hashes: np.ndarray, holders: np.ndarray) -> pa.Table:
+        sizes = rows["n_shingles"].to_numpy()
+        row = owners(offsets_of(sizes))
+        rarest_first = np.lexsort((holders, row))
+        largest = resemblance.largest_partner(sizes[row], sizes[row] - ranges(0, sizes))
+        is_due = (holders[rarest_first] > 1) & (largest + 1 > resemblance.threshold * sizes[row])
+        posted = rows.select(["node", "n_shingles", "centrality"]).take(row[is_due])
+        lists = hashes[rarest_first[is_due]].view(np.int64)
+        posted = posted.append_column("list", [lists])
+        return posted.append_column("largest_partner", [largest[is_due]])
+
+    rows = crowd.drop("signature", "prefix")
+    return materialize(with_key_counts(rows, "node", chunks, shingles, post, _POSTINGS))
+
+
+def _signatures(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["signature"]).to_numpy().view(np.uint64).reshape(len(rows), -1)
 
 
-def _prefixes(exchange: Exchange, size: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-    signatures = _signatures(rows)
-    key = np.unique(signatures, return_inverse=True)[1].reshape(signatures.shape)
-    lengths = exchange.read(answers)[0][key]
+def _prefixes(size: int, rows: pa.Table, _: np.ndarray, lengths: np.ndarray) -> pa.Table:
     shortest = np.argsort(lengths, axis=1, kind="stable")[:, :size]
     is_shared = np.take_along_axis(lengths, shortest, axis=1) > 1
     bounds = offsets_of(is_shared.sum(axis=1)).astype(np.int32)
-    prefixes = pa.ListArray.from_arrays(bounds, shortest[is_shared].astype(np.int32))
-    return (
-        rows.select(["node", "n_shingles", "signature"])
-        .append_column("prefix", prefixes)
-        .append_column("centrality", [np.log(lengths).sum(axis=1)])
-        .filter(is_shared.any(axis=1))
-    )
-
-
-def _connect(tile: pa.Table, resemblance: Resemblance, min_matches: int) -> np.ndarray:
+    return pa.table(
+        {
+            "node": rows["node"],
+            "n_shingles": rows["n_shingles"],
+            "centrality": np.log(lengths).sum(axis=1),
+            "signature": rows["signature"],
+            "prefix": pa.ListArray.from_arrays(bounds, shortest[is_shared].astype(np.int32)),
+        }
+    ).filter(is_shared.any(axis=1))
+
+
+def _connect(tile: pa.Table, resemblance: Resemblance) -> np.ndarray:
     """The `clique` of each document after merging those with a confirmed link between them."""
     signatures = _signatures(tile)
-    coordinates = signatures.shape[1]
+    coordinates = np.arange(resemblance.coordinates)
     # All inverted lists lie end to end in `posted`, each in the order of the rows.
     order = np.argsort(signatures, axis=None, kind="stable")
-    posted, place = order // coordinates, np.argsort(order).reshape(signatures.shape)
+    posted, place = order // len(coordinates), np.argsort(order).reshape(signatures.shape)
     earlier = ranks_in_runs(signatures.ravel()[order])
 
-    sets = _FullSets(tile["text"], resemblance)
+    sets = FullSets(tile["text"], resemblance)
     cliques, blocks = tile["clique"].to_numpy().copy(), tile["block"].to_numpy()
     is_one_block = blocks.min() == blocks.max()
     for row, prefix in enumerate(tile["prefix"].to_numpy()):
@@ -254,10 +217,10 @@ def _connect(tile: pa.Table, resemblance: Resemblance, min_matches: int) -> np.n
         others = others[is_due & (cliques[others] != cliques[row])]
         if not len(others):
             continue
-        skipped = np.delete(np.arange(coordinates), prefix)
-        probed = (signatures[others][:, skipped] == signatures[row, skipped]).sum(axis=1)
+        skipped = np.delete(coordinates, prefix)
+        probed = (signatures[others] == signatures[row])[:, skipped].sum(axis=1)
         matches = collisions[others] + probed
-        others = others[np.argsort(-matches)[: np.count_nonzero(matches >= min_matches)]]
+        others = others[np.argsort(-matches)[: np.sum(matches >= resemblance.min_matches)]]
         # Among copies, a link to the best match makes all other comparisons needless.
         for turn in (others[:1], others[1:]):
             linked = sets.confirm(row, turn[cliques[turn] != cliques[row]])
@@ -267,25 +230,3 @@ def _connect(tile: pa.Table, resemblance: Resemblance, min_matches: int) -> np.n
     head = tile["head"][0].as_py()
     with_head = np.isin(cliques, cliques[tile["node"].to_numpy() == head])
     return np.where(with_head, head, cliques)
-
-
-class _FullSets:
-    """The shingle sets of a tile's documents, for exact comparisons of one with many."""
-
-    def __init__(self, texts: ArrowColumn, resemblance: Resemblance):
-        hashes, self._offsets = resemblance.shingles(texts)
-        known, self._shingles = np.unique(hashes, return_inverse=True)
-        self._sizes = np.diff(self._offsets)
-        self._holder = np.full(len(known), -1, np.int32)
-        self._threshold = Fraction(resemblance.threshold).limit_denominator(10**6)
-
-    def confirm(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those of the other rows whose Jaccard similarity with this row reaches the threshold."""
-        if not len(others):
-            return others
-        self._holder[self._shingles[self._offsets[row] : self._offsets[row + 1]]] = row
-        sizes = self._sizes[others]
-        is_common = self._holder[self._shingles[ranges(self._offsets[others], sizes)]] == row
-        common = row_sums(is_common, offsets_of(sizes))
-        union = self._sizes[row] + sizes - common
-        return others[common * self._threshold.denominator >= union * self._threshold.numerator]

@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from civiclake.llm import minhash, substrings
-from civiclake.llm.minhash import Resemblance, drop_near_duplicates, near_duplicate_groups
+from civiclake.llm.minhash import drop_near_duplicates, near_duplicate_groups
+from civiclake.llm.shingles import Resemblance
 from civiclake.llm.substrings import remove_repeated_passages
 from civiclake.llm.tiles import TILE, into_tiles
 from civiclake.sources.tables import local_table
@@ -82,12 +83,22 @@ def test_a_group_larger_than_a_task_loses_no_link(spark, monkeypatch, either_sca
     chance, original = random.Random(4), words(100, "hot")
     variants = [edited(original, chance.randint(1, 4), chance) for _ in range(200)]
     variants += [edited(variant, 1, chance) for variant in variants[:60]]
+    variants += [variant[: chance.randint(60, 99)] for variant in variants[:60]]
     rows = numbered([" ".join(variant) for variant in variants + variants[:1] * 80])
     expected = exact_groups(rows)
     assert 10 < sum(kept for *_, kept in expected) < 150
     assert values(near_duplicate_groups(documents(spark, rows))) == expected
 
 
+def test_documents_that_only_share_a_template_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_VALUES", 5_000)
+    monkeypatch.setattr(minhash, "into_tiles", lambda *_: pytest.fail("a group was tiled"))
+    template = words(60, "template")
+    texts = [template + [f"{key}-{place}" for place in range(11 + key % 20)] for key in range(400)]
+    rows = numbered([" ".join(text) for text in [*texts, texts[19][:-3]]])
+    assert values(near_duplicate_groups(documents(spark, rows))) == exact_groups(rows)
+
+
 def test_dropping_near_duplicates_keeps_whole_rows_once(spark):
     text = prose(80, "copy")
     rows = [(None, text), (3, text), (3, text), (4, text + " end"), (5, "a"), (5, "b"), (6, None)]
