@@ -11,14 +11,14 @@ tally that has their keys and measures, which is how a full build shares its sca
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions import measures
 from civiclake.functions.buckets import age_bucket
 from civiclake.functions.measures import HOUR_DIGITS, RATE_DIGITS, round_half_even
 from civiclake.functions.times import day_name
-from civiclake.gold.tallies import counted_conditions, tally
+from civiclake.gold.tallies import COUNTED, tally, totals
 from civiclake.operators.medians import summarise_with_median
 from civiclake.operators.ranking import commonest, with_dense_rank
 from civiclake.schemas import CHANNEL, DAY, DISTRICT
@@ -126,8 +126,8 @@ def hourly_heatmap(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def channel_mix_by_district(silver: DataFrame) -> DataFrame:
     """Volume per district and reporting channel, with the district's main board."""
-    counts = _district_cells(silver, CHANNEL).withColumn(BOARD, _district_top("community_board"))
-    return volumes(counts, DISTRICT, CHANNEL, BOARD).select(DISTRICT, CHANNEL, "volume", BOARD)
+    counts = tally(with_district(silver), [DISTRICT, CHANNEL, "community_board"])
+    return volumes(counts, DISTRICT, CHANNEL).join(primary_boards(counts), DISTRICT, "left")
 
 
 def hotspot_zips(silver: DataFrame, ranks: int = 5) -> DataFrame:
@@ -152,13 +152,15 @@ def geo_density(silver: DataFrame) -> DataFrame:
     The centre and the measures come from the rows with coordinates, while the top complaint and
     the main board come from all the district's rows.
     """
-    tops = {
-        "top_complaint_type": _district_top("complaint_type"),
-        BOARD: _district_top("community_board"),
-    }
-    counts = _district_cells(silver, "complaint_type", *MAP_MEASURES).withColumns(tops)
-    bubbles = tally(counts, [DISTRICT, *tops], *MAP_MEASURES).where("located_volume > 0")
-    return bubbles.select(
+    labels = ("complaint_type", "community_board")
+    groups = with_district(silver).groupingSets([[DISTRICT, n] for n in labels], DISTRICT, *labels)
+    counts = groups.agg(*totals(silver, *MAP_MEASURES), F.grouping(labels[0]).alias("by_board"))
+    bubbles = counts.groupBy(DISTRICT).agg(
+        *[F.expr(f"sum({name}) FILTER (WHERE by_board = 1) AS {name}") for name in MAP_MEASURES],
+        commonest("complaint_type", "total_volume").alias("top_complaint_type"),
+        commonest("community_board", "total_volume").alias(BOARD),
+    )
+    return bubbles.where("located_volume > 0").select(
         DISTRICT,
         F.col("located_volume").alias("total_volume"),
         F.try_divide("latitudes", "located_volume").alias("avg_latitude"),
@@ -190,8 +192,7 @@ def resolution_summary(
     """Per group of Silver rows: volume, closures, any further `counts` of a tally, the mean and
     median resolution time and, if asked for, the `commonest` community board.
     """
-    conditions = counted_conditions()
-    counted = {name: conditions[name] for name in ("total_volume", "closed_volume", *counts)}
+    counted = {name: F.expr(COUNTED[name]) for name in ("total_volume", "closed_volume", *counts)}
     label = "community_board" if with_board else None
     return summarise_with_median(silver, keys, "resolution_time_hours", counted, label).withColumns(
         {
@@ -211,20 +212,6 @@ def with_district(silver: DataFrame) -> DataFrame:
     return silver.where(F.col(DISTRICT).isNotNull())
 
 
-def _district_cells(silver: DataFrame, label: str, *more: str) -> DataFrame:
-    """A tally by district, board and one more label, with each district's cells in one task."""
-    cells = tally(with_district(silver), [DISTRICT, "community_board", label], *more)
-    sizes = {
-        f"{member}_volume": F.sum("total_volume").over(Window.partitionBy(DISTRICT, member))
-        for member in ("community_board", label)
-    }
-    return cells.repartition(DISTRICT).withColumns(sizes)
-
-
-def _district_top(member: str) -> Column:
-    return commonest(member, f"{member}_volume", over=Window.partitionBy(DISTRICT))
-
-
 def _mean_hours(hours: str, count: str) -> Column:
     return round_half_even(F.try_divide(hours, count), HOUR_DIGITS).alias("avg_resolution_hours")
 

@@ -3,44 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.geo import has_coordinates
-
-
-def counted_conditions() -> dict[str, Column]:
-    """The counts in a tally, and which Silver rows each one counts."""
-    closed, resolved = F.col("is_closed"), F.col("resolution_time_hours").isNotNull()
-    in_time = F.col("closed_date") <= F.col("due_date")
-    return {
-        "total_volume": F.lit(True),
-        "closed_volume": closed,
-        "resolved_volume": resolved,
-        "closed_with_sla": closed & in_time.isNotNull(),
-        "within_sla_count": closed & in_time,
-        "located_volume": has_coordinates(),
-        "located_closed": has_coordinates() & closed,
-        "located_resolved": has_coordinates() & resolved,
-    }
-
-
-def summed_values() -> dict[str, Column]:
-    """The sums in a tally, and what each Silver row adds to them."""
-    hours = F.col("resolution_time_hours")
-    return {
-        "hours": hours,
-        "located_hours": F.when(has_coordinates(), hours),
-        "latitudes": F.when(has_coordinates(), F.col("latitude")),
-        "longitudes": F.when(has_coordinates(), F.col("longitude")),
-    }
+_LOCATED = "latitude IS NOT NULL AND longitude IS NOT NULL"
+_RESOLVED = "resolution_time_hours IS NOT NULL"
+
+# The counts in a tally with the Silver rows that they count, and the sums with what a row adds.
+COUNTED = {
+    "total_volume": "true",
+    "closed_volume": "is_closed",
+    "resolved_volume": _RESOLVED,
+    "closed_with_sla": "is_closed AND closed_date IS NOT NULL AND due_date IS NOT NULL",
+    "within_sla_count": "is_closed AND closed_date <= due_date",
+    "located_volume": _LOCATED,
+    "located_closed": f"{_LOCATED} AND is_closed",
+    "located_resolved": f"{_LOCATED} AND {_RESOLVED}",
+}
+SUMMED = {
+    "hours": "resolution_time_hours",
+    "located_hours": f"if({_LOCATED}, resolution_time_hours, NULL)",
+    "latitudes": f"if({_LOCATED}, latitude, NULL)",
+    "longitudes": f"if({_LOCATED}, longitude, NULL)",
+}
 
 
 def tally(rows: DataFrame, keys: list[Column | str], *measures: str) -> DataFrame:
     """`total_volume` and the named measures by the keys, from Silver rows or from a finer tally."""
-    names = ("total_volume", *measures)
-    if "total_volume" in rows.columns:
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names])
-    conditions, values = counted_conditions(), summed_values()
+    return rows.groupBy(*keys).agg(*totals(rows, *measures))
 
-    def total(name: str) -> Column:
-        return F.sum(values[name]) if name in values else F.count_if(conditions[name])
 
-    return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in names])
+def totals(rows: DataFrame, *measures: str) -> list[Column]:
+    """The aggregates of a `tally` of these rows."""
+
+    def total(name: str) -> str:
+        if "total_volume" in rows.columns:
+            return f"sum({name})"
+        return f"sum({SUMMED[name]})" if name in SUMMED else f"count_if({COUNTED[name]})"
+
+    return [F.expr(f"{total(name)} AS {name}") for name in ("total_volume", *measures)]
