@@ -114,7 +114,7 @@ class FilterSets:
             for column, values in listed.items()
         ]
         index = self._sets.withColumn("_key", F.explode(F.concat(*keys))).drop("_districts")
-        return Lookup(index, ["_key"], is_stored=True).inlined()
+        return Lookup(index, ["_key"])
 
     def _match(
         self, rows: DataFrame, column: Column, value: Column, condition: Column | None = None

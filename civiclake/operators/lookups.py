@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import total
@@ -11,6 +12,8 @@ from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import local_table
 
 BROADCAST_BYTES = 32 * 2**20
+# A table of up to this many rows is kept in the query plan instead of in storage.
+INLINE_ROWS = 10_000
 
 # A key is hot if it has this many rows, and this part of the rows that a task gets on average.
 HOT_KEY_ROWS = 5_000
@@ -28,25 +31,15 @@ class Lookup:
     an aggregate of a large table is small until it has already shuffled the other side. A table
     that turns out large is joined by shuffle, with the hot keys of the rows salted.
 
-    The table is measured while it is stored. One that `is_stored` already is not copied.
+    A table that `is_stored` already is only measured.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self.keys = list(keys)
-        if is_stored:
-            self.table, measured = table, table.agg(_size_in_memory(table)).first()
-        else:
-            written = Observation()
-            self.table = materialize(table.observe(written, _size_in_memory(table)))
-            measured = written.get
-        self.is_small = measured["bytes"] <= BROADCAST_BYTES
-
-    def inlined(self) -> "Lookup":
-        """Keep a table that measured small in the query plan, so that no later join reads it."""
-        if self.is_small:
-            spark = self.table.sparkSession
-            self.table = spark.createDataFrame(self.table.toArrow(), self.table.schema)
-        return self
+        self.table, size = (table, None) if is_stored else _compute(table)
+        if size is None:
+            size = self.table.agg(total(_row_bytes(self.table))).first()[0]
+        self.is_small = size <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to the table: `inner`, `left`, `semi` or `anti`."""
@@ -89,8 +82,27 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: Column | str) -> Da
     return local_table(spark, hot, rows.select(*keys).schema) if hot else None
 
 
-def _size_in_memory(table: DataFrame) -> Column:
-    """Aggregate: eight bytes per field plus any text. Compressed file sizes would not do."""
+def _compute(table: DataFrame) -> tuple[DataFrame, int | None]:
+    """The rows as part of the plan, and their size, if they are few and narrow; else stored.
+
+    A row that is too wide is withheld, so no more than `BROADCAST_BYTES` are ever collected. The
+    executors cache the rows meanwhile, so a table that turns out large is not computed again.
+    """
+    is_narrow = _row_bytes(table) <= BROADCAST_BYTES // (INLINE_ROWS + 1)
+    cached = table.withColumn("_is_narrow", is_narrow).persist(StorageLevel.DISK_ONLY)
+    try:
+        offered = [f"if(_is_narrow, `{name}`, NULL) AS `{name}`" for name in cached.columns]
+        head = cached.selectExpr(*offered).limit(INLINE_ROWS + 1).toArrow()
+        if len(head) > INLINE_ROWS or head["_is_narrow"].null_count:
+            return materialize(cached.drop("_is_narrow")), None
+        rows = head.drop_columns("_is_narrow")
+        return table.sparkSession.createDataFrame(rows, table.schema), rows.nbytes
+    finally:
+        cached.unpersist()
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """Eight bytes per field plus any text. File sizes would not do, as they are compressed."""
     varying = [name for name, kind in table.dtypes if kind.startswith(_VARYING_TYPES)]
     text = F.concat_ws("", *[F.col(name).cast("string") for name in varying])
-    return total(F.octet_length(text) + 8 * (len(table.columns) + 1)).alias("bytes")
+    return F.octet_length(text) + 8 * (len(table.columns) + 1)

@@ -40,6 +40,18 @@ def test_lookup_measures_text_and_not_just_rows(spark, monkeypatch):
     assert not lookups.Lookup(narrow.withColumn("text", F.lit("x" * 2_000)), ["id"]).is_small
 
 
+@pytest.mark.parametrize(("rows", "width"), [(30, 1), (300, 1), (30, 2**19)])
+def test_lookup_computes_its_table_once_and_collects_only_a_small_one(
+    spark, monkeypatch, rows, width
+):
+    monkeypatch.setattr(lookups, "INLINE_ROWS", 100)
+    calls = spark.sparkContext.accumulator(0)
+    text = F.udf(lambda _: calls.add(1) or "x" * width).asNondeterministic()
+    lookup = lookups.Lookup(spark.range(rows).withColumn("text", text("id")), ["id"])
+    assert lookup.table.count() == calls.value == rows
+    assert bool(lookup.table.inputFiles()) == (rows > 100 or width > 1)
+
+
 def test_medians_are_exact(spark, either_scale):
     chance = random.Random(1)
     groups = {
