@@ -22,7 +22,7 @@ _ANSWERS = "bucket bigint, chunk bigint, values binary, memo binary"
 
 @dataclass(frozen=True)
 class Exchange:
-    """One round of questions and answers.
+    """Questions of one kind from all chunks, and their answers.
 
     `decide` is given, for each entry of a bucket, the number of its key among the bucket's distinct
     keys, and the values that came with the entries. It returns an answer for each entry. With a

@@ -18,7 +18,7 @@ from civiclake.llm.vectors import directions, row_blocks, top_columns
 IMBALANCE = 1.1
 
 _GRAPH_NEIGHBOURS = 10
-_ROUNDS = 8
+_PASSES = 8
 
 
 @dataclass(frozen=True)
@@ -64,18 +64,18 @@ def neighbour_graph(points: np.ndarray) -> np.ndarray:
 def partition_graph(neighbours: np.ndarray, points: np.ndarray, parts: int) -> np.ndarray:
     """The part of each point, by label propagation under a limit on the size of parts.
 
-    Balanced clusters are the start. Each round then moves points to the part with most of their
+    Balanced clusters are the start. Each pass then moves points to the part with most of their
     edges that has room; nearness to a part's centre breaks ties.
     """
     capacity = math.ceil(IMBALANCE * len(points) / parts)
     rows = np.arange(len(points))
     part = rows % parts
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         centres = np.eye(parts, dtype=points.dtype)[part].T @ points
         nearness = points @ centres.T / (np.linalg.norm(centres, axis=1) + 1e-9)
         part = _assign(nearness, capacity)
     tie_break = nearness / (4 * np.abs(nearness).max() + 1e-9)
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         edges = _tally(part[neighbours], parts)
         np.add.at(edges, (neighbours, part[:, None]), 1)
         # A point is its own neighbour, which has counted twice for staying.

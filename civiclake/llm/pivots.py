@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found through a pivot-permutation index.
 
-A vector is described by its nearest reference points, the pivots, in order. It is posted in the
+A vector is described by its nearest pivots, a fixed set of points, in order. It is posted in the
 inverted lists of the first few. Two vectors that meet in a list and share enough pivots in all are
 verified by their cosine, in just one of their common lists. See Amato, Gennaro and Savino,
 "MI-File", Multimedia Tools and Applications 71, 2014.

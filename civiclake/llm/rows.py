@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import total
@@ -23,13 +23,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     """One row for each non-null key: the one with the greatest `content`, null being the least.
 
-    The keys alone are checked first, so that the rows are shuffled only if some key does repeat.
+    The keys alone are counted first, so that only the rows of repeated keys are aggregated.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = Lookup(rows.groupBy(key).count().where("count > 1").select(key), [key])
+    if repeated.table.isEmpty():
         return rows
-    winner = F.max_by(F.struct("*"), F.struct(*content))
-    return rows.groupBy(key).agg(winner.alias("row")).select("row.*")
+    packed = rows.select(key, F.struct("*").alias("row"), F.struct(*content).alias("content"))
+    rivals = repeated.join(packed, "semi").groupBy(key)
+    winners = rivals.agg(F.max_by("row", "content").alias("row"))
+    return repeated.join(packed, "anti").select("row.*").union(winners.select("row.*"))
 
 
 def text_parts(docs: DataFrame, part_bytes: int) -> int:
@@ -56,7 +59,7 @@ def total_before(rows: DataFrame, order: Sequence[str], amount: str) -> DataFram
     cut = materialize(cut.withColumn("_range", F.spark_partition_id()))
     totals = cut.groupBy("_range").agg(F.sum(amount).alias(amount))
 
-    def earlier(window: Window) -> Column:
+    def earlier(window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
 
     starts = totals.select("_range", earlier(Window.orderBy("_range")).alias("_start"))
