@@ -72,8 +72,9 @@ def mix_documents(
     tolerance: float = 1e-4,
     max_sweeps: int = 50,
 ) -> DataFrame:
-    """Add each document's calibrated `probability` and whether it is drawn and so `kept`, replacing
-    any columns of those names. In expectation the mix holds `fraction` of the corpus's tokens.
+    """Add each document's `target_shares` by margin, its calibrated `probability` and whether it is
+    drawn and so `kept`, replacing any columns of those names. In expectation the mix holds
+    `fraction` of the corpus's tokens.
 
     No document is drawn twice, so a value that cannot fill its share gives all it has. Raking ends
     when a sweep moves no probability by more than `tolerance`, or after `max_sweeps`.
@@ -92,8 +93,12 @@ def mix_documents(
     rows = docs.select(cell, F.struct("*").alias("row"))
     rows = Lookup(fitted, ["cell"], is_stored=True).join(rows, "left")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / 2.0**53
-    chance = F.col("probability")
-    row = F.col("row").withField("probability", chance).withField("kept", draw < chance)
+    row = (
+        F.col("row")
+        .withField("target_shares", F.col("shares"))
+        .withField("probability", F.col("probability"))
+        .withField("kept", draw < F.col("probability"))
+    )
     return rows.select(F.inline(F.array(row)))
 
 
@@ -105,7 +110,7 @@ class _Raking:
         self._is_small = cells.count() <= SINGLE_TASK_CELLS
 
     def fit(self, fraction: float, tolerance: float, max_sweeps: int) -> DataFrame:
-        """The `probability` of each `cell`."""
+        """The target `shares` and the `probability` of each `cell`."""
         probability = F.least("rate", F.lit(1.0))
         cells = materialize(self._with_targets(fraction).withColumn("rate", F.lit(float(fraction))))
         sweeps = _SWEEPS_PER_TASK if self._is_small else 1
@@ -115,18 +120,19 @@ class _Raking:
             cells = materialize(cells)
             if cells.where(F.abs(probability - F.col("earlier")) > tolerance).isEmpty():
                 break
-        return cells.select("cell", probability.alias("probability"))
+        return cells.select("cell", "shares", probability.alias("probability"))
 
     def _sweep(self, cells: DataFrame, probability: Column) -> DataFrame:
         for number in range(len(self._margins)):
             cells = self._with_total(cells, number, F.col("tokens") * probability, "reached")
-            factor = F.coalesce(F.try_divide(F.col("targets")[number], "reached"), F.lit(1.0))
+            target = F.col("budget") * F.col("shares")[number]
+            factor = F.coalesce(F.try_divide(target, "reached"), F.lit(1.0))
             cells = cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_MAX_RATE)))
             cells = cells.drop("reached")
         return cells
 
     def _with_targets(self, fraction: float) -> DataFrame:
-        """Add `targets`: for each margin, the tokens that the cell's value is to have."""
+        """Add the mix's token `budget`, and the `shares` of it that the cell's values are due."""
         cells, weights, portions = self._cells, [], []
         for number, margin in enumerate(self._margins):
             cells = self._with_total(cells, number, F.col("tokens"), f"available_{number}")
@@ -134,9 +140,9 @@ class _Raking:
             weights.append(margin.weight(F.col("cell")[number], available))
             portions.append(F.sum(weights[-1] * F.col("tokens") / available))
         tokens, *sums = cells.agg(F.sum("tokens"), *portions).first()
-        scales = [fraction * tokens / total if total else 0.0 for total in sums]
-        targets = [weight * scale for weight, scale in zip(weights, scales, strict=True)]
-        return cells.select("cell", "tokens", F.array(*targets).alias("targets"))
+        shares = [weight / (total or 1) for weight, total in zip(weights, sums, strict=True)]
+        budget = F.lit(fraction * (tokens or 0.0)).alias("budget")
+        return cells.select("cell", "tokens", F.array(*shares).alias("shares"), budget)
 
     def _with_total(self, cells: DataFrame, margin: int, amount: Column, name: str) -> DataFrame:
         """Add the sum of an amount over all cells with the same value of a margin."""

@@ -102,10 +102,13 @@ def recurrent_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance to be in a mix that evens out sources, languages and topics."""
+    """Whether each document is in a mix that evens out sources, languages and topics, and why."""
     measures = [lexical_topic().alias("topic"), word_count().cast("bigint").alias("n_tokens")]
     docs = read_documents(spark, data_dir).select("doc_id", "source", "lang", *measures)
-    return mix_documents(materialize(docs), mix_margins("topic"), "n_tokens", MIX_FRACTION)
+    mixed = mix_documents(materialize(docs), mix_margins("topic"), "n_tokens", MIX_FRACTION)
+    margins = enumerate(("source", "lang", "topic"))
+    shares = {f"{name}_target": F.col("target_shares")[number] for number, name in margins}
+    return mixed.withColumns(shares).drop("target_shares")
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -65,7 +65,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     """Add columns named like the operators' own results and work columns."""
     names = (
         "score spans kept probability lang_pred line_scores component_id n_links ids start offset "
-        "row cell chunk node draw count part shard block before sketch size tokens"
+        "row cell chunk node draw count part shard block before sketch size tokens target_shares"
     )
     clashes = {name: F.create_map(F.lit(name), F.lit(1)) for name in names.split()}
     return rows.withColumns(clashes | {"dotted.name": F.lit(1)})

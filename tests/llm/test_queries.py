@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from civiclake.concurrency import run_each
 from civiclake.llm import queries
+from civiclake.llm.recipe import MIX_FRACTION
 from civiclake.llm.tables import DOCUMENT_COLUMNS, read_documents, read_embeddings, read_labels
 from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import local_table
@@ -60,6 +61,15 @@ def test_neighbours_reach_the_recall_that_they_report(spark, data_dirs):
     assert recall >= 0.95
 
 
+def test_the_mix_meets_the_targets_that_it_reports(spark, data_dirs):
+    mixed = queries.raked_mixture(spark, data_dirs["medium"]).toPandas()
+    mixed["share"] = mixed.probability * mixed.n_tokens / (MIX_FRACTION * mixed.n_tokens.sum())
+    for margin in ("source", "lang", "topic"):
+        by_value = mixed.groupby(margin, dropna=False)
+        targets = by_value[f"{margin}_target"].first().tolist()
+        assert by_value.share.sum().tolist() == pytest.approx(targets, abs=0.003)
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_every_query_copes_with_odd_and_empty_tables(spark, tmp_path, is_empty):
     texts = [*enumerate(ODD_TEXTS), (None, "a"), (20, "c"), *[(20, "a b", "aa", "web")] * 2]
