@@ -100,7 +100,7 @@ class SilverTable:
         schema = StructType([*self.schema(), *(VERSION_SCHEMA if with_versions else [])])
         paths = [self.folder]
         # The log of a streaming file sink is honoured only by a scan of the whole folder.
-        if days is not None and not files.exists(self.spark, f"{self.folder}/_spark_metadata"):
+        if days is not None and not self._belongs_to_file_sink():
             paths = [f"{self.folder}/{DAY}={day}" for day in sorted(set(days) & set(self.days()))]
         if not paths:
             return local_table(self.spark, [], schema)
@@ -210,6 +210,8 @@ class SilverTable:
     def _publish(
         self, staging: str, manifest: Manifest, replaced: Collection[date], **notes: int
     ) -> None:
+        if self._belongs_to_file_sink():
+            raise FileExistsError(f"will not change {self.folder}, whose files a sink's log lists")
         pending = {
             "staging": staging.rpartition("/")[2],
             "superseded": [str(day) for day in self.days() if day in replaced],
@@ -219,6 +221,9 @@ class SilverTable:
         self._log_changes({**self._changes(), **notes, "pending": pending})
         self.recover()
 
+    def _belongs_to_file_sink(self) -> bool:
+        return files.exists(self.spark, f"{self.folder}/_spark_metadata")
+
     def _keep_a_file(self, schema: StructType) -> None:
         if not self.has_files():
             no_rows = local_table(self.spark, [], schema).drop(DAY)

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from civiclake.gold.build import build_gold
 from civiclake.gold.incremental import refresh_daily_trends
+from civiclake.schemas import DAY
+from civiclake.silver.cleaning import clean_requests
 from civiclake.silver.merge import merge_refetches
 from civiclake.silver.table import SilverTable
 from civiclake.silver.validation import validate_silver
@@ -164,6 +166,21 @@ def test_appended_silver_can_be_validated_summarised_and_merged_into(spark, tmp_
     assert refresh_daily_trends(spark, table.folder, f"{tmp_path}/gold") == table.days()[:1]
 
 
+def test_silver_of_a_plain_file_sink_is_read_by_its_log_and_never_changed(spark, tmp_path):
+    table = SilverTable(spark, f"{tmp_path}/silver")
+    frame(spark, SERVICE_REQUESTS, [record(1)]).write.parquet(f"{tmp_path}/in")
+    arrivals = follow_folder(spark, f"{tmp_path}/in", SERVICE_REQUESTS.schema, files_per_batch=9)
+    writer = clean_requests(arrivals, AS_OF).writeStream.partitionBy(DAY).trigger(availableNow=True)
+    writer.start(table.folder, checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    # As if a failed attempt had left a file that the log does not list.
+    (listed,) = tmp_path.glob("silver/*/part-*")
+    listed.with_name("part-unlisted.parquet").write_bytes(listed.read_bytes())
+
+    assert table.read().count() == table.read(table.days()).count() == 1
+    with pytest.raises(FileExistsError):
+        merge_refetches(refetches(spark, [version(1, 6, record(1))]), table.folder, AS_OF)
+
+
 def test_append_stopped_while_publishing_doubles_nothing(spark, tmp_path, monkeypatch):
     job, move = SilverAppend(spark, str(tmp_path), AS_OF), [files.move]
     records = [record(day, created_date=iso(days=day)) for day in range(3)]
