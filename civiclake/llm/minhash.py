@@ -82,7 +82,7 @@ def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     suspects = materialize(_suspects(representatives, sketches.count(), resemblance))
     texts = docs.withColumnRenamed("doc_id", "node")
     texts = Lookup(suspects.select("node"), ["node"], is_stored=True).join(texts, "semi")
-    links = _links(materialize(suspects.join(texts, "node")), resemblance)
+    links = _links(suspects, materialize(texts), resemblance)
 
     component = F.coalesce("component_id", "node")
     return (
@@ -101,15 +101,19 @@ def _suspects(nodes: DataFrame, at_most: int, resemblance: Resemblance) -> DataF
     return with_key_counts(rows, "node", chunks, _signatures, prefixes, _SUSPECTS)
 
 
-def _links(suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _links(suspects: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Enough links, as `source` and `target`, to connect all near duplicates."""
+
+    def details_of(few: DataFrame) -> DataFrame:
+        picked = Lookup(few.select("node").distinct(), ["node"])
+        return picked.join(suspects, "semi").join(picked.join(texts, "semi"), "node")
+
     lists = F.transform("prefix", lambda coordinate: F.get("signature", coordinate))
     postings = suspects.withColumn("list", F.explode(lists))
     members = _groups(postings.withColumn("largest_partner", F.col("n_shingles")))
     members = _with_block_counts(members, resemblance)
     if not (crowded := members.where("blocks > 1")).isEmpty():
-        crowd = materialize(suspects.join(crowded, "node", "semi"))
-        parts = _groups(_shingle_postings(crowd, resemblance))
+        parts = _groups(_shingle_postings(details_of(crowded), resemblance))
         members = members.where("blocks = 1").select(parts.columns).union(parts)
         members = _with_block_counts(members, resemblance)
 
@@ -118,14 +122,13 @@ def _links(suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
         return tile.select(["head", "blocks", "node", "weight"]).append_column("clique", [cliques])
 
     schema = "head bigint, blocks bigint, node bigint, weight bigint, clique bigint"
-    details = suspects.select("node", "signature", "prefix", "text")
     blocks = F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = blocks.otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks")))
-    dealt = members.join(details, "node").withColumn("clique", F.col("node"))
-    dealt = dealt.withColumn("block", F.explode(blocks))
+    dealt = suspects.join(texts, "node").join(members.drop("n_shingles"), "node")
+    dealt = dealt.withColumn("clique", F.col("node")).withColumn("block", F.explode(blocks))
     found = materialize(dealt.groupBy("head", "block").applyInArrow(connect, schema))
     if not (split := found.where("blocks > 1")).isEmpty():
-        tiles = into_tiles(split.distinct(), ["head"], BLOCK_VALUES).join(details, "node")
+        tiles = into_tiles(split.distinct(), ["head"], BLOCK_VALUES).join(details_of(split), "node")
         found = found.union(tiles.groupBy("head", *TILE).applyInArrow(connect, schema))
     links = found.select(F.col("node").alias("source"), F.col("clique").alias("target"))
     return links.where("source != target").distinct()
@@ -158,6 +161,7 @@ def _with_block_counts(members: DataFrame, resemblance: Resemblance) -> DataFram
 
 def _shingle_postings(crowd: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Post documents under each shingle that could be the rarest they share with a partner."""
+    crowd = materialize(crowd.drop("signature", "prefix"))
     chunks = math.ceil(crowd.agg(total("n_shingles")).first()[0] / CHUNK_POSTINGS)
 
     def shingles(rows: pa.Table) -> np.ndarray:
@@ -174,8 +178,7 @@ def _shingle_postings(crowd: DataFrame, resemblance: Resemblance) -> DataFrame:
         posted = posted.append_column("list", [lists])
         return posted.append_column("largest_partner", [largest[is_due]])
 
-    rows = crowd.drop("signature", "prefix")
-    return materialize(with_key_counts(rows, "node", chunks, shingles, post, _POSTINGS))
+    return materialize(with_key_counts(crowd, "node", chunks, shingles, post, _POSTINGS))
 
 
 def _signatures(rows: pa.Table) -> np.ndarray:
