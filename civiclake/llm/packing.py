@@ -22,8 +22,8 @@ from civiclake.llm.arrays import (
     slices,
 )
 from civiclake.llm.hilbert import curve_keys
-from civiclake.llm.rows import id_and_text, total_before
-from civiclake.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
+from civiclake.llm.rows import id_and_text, text_parts, total_before
+from civiclake.llm.tokens import ENCODE_BYTES, ID_TYPE, TASK_TEXT_BYTES, Encoder, Vocabulary
 from civiclake.sources.scratch import materialize
 
 _ENCODED = "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary"
@@ -49,8 +49,9 @@ def pack_along_curve(
         raise ValueError("packing needs 1 to 8 dimensions and a positive sequence length")
     stored_as = vocabulary.storage_type()
     encode = partial(_encode, vocabulary, stored_as, dimensions)
+    docs = in_small_batches(id_and_text(docs))
     encoded = materialize(
-        in_small_batches(id_and_text(docs))
+        docs.coalesce(text_parts(docs, TASK_TEXT_BYTES))
         .mapInArrow(encode, _ENCODED)
         .withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
     )

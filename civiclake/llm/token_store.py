@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from civiclake.llm.arrays import binary_column, in_small_batches, mix, offsets_of, ranges, slices
 from civiclake.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
 from civiclake.llm.rows import id_and_text, one_per_id, text_parts
-from civiclake.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, Vocabulary
+from civiclake.llm.tokens import ENCODE_BYTES, ID_TYPE, TASK_TEXT_BYTES, Encoder, Vocabulary
 from civiclake.sources import files
 from civiclake.sources.files import reach_from_task
 from civiclake.sources.manifests import read_manifest, write_manifest
@@ -46,7 +46,7 @@ def write_token_store(
     docs: DataFrame,
     path: str,
     vocabulary: Vocabulary,
-    shard_text_bytes: int = 64 * 2**20,
+    shard_text_bytes: int = TASK_TEXT_BYTES,
     keys_per_index_part: int = 250_000,
 ) -> "TokenStore":
     """Encode every text into a new store at `path`, which must be absent or an empty folder.

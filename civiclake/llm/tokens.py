@@ -8,7 +8,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,9 @@ ID_TYPE = np.dtype("<u4")
 
 ENCODE_BYTES = 4 * 2**20
 REMEMBERED_BYTES = 12 * 2**20
+# A task needs about this much text to get the full use out of what it remembers.
+TASK_TEXT_BYTES = 64 * 2**20
+
 _PIECES_PER_CALL = 256
 _PLAIN_WORD = r"^ \pL+$"
 _PUNCTUATION = b".,;:!?"
@@ -114,13 +116,17 @@ class Encoder:
     def _tokenize(self, pieces: pa.Array, may_join: bool = False) -> Iterator[pa.ListArray]:
         """Plain words encode twice as fast in one text, if the tokenizer sees one word in each."""
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        decoded = (piece.decode(errors="replace") for piece in np.array(pieces))
-        while texts := list(islice(decoded, _PIECES_PER_CALL)):
-            encoded = encode("".join(texts) if may_join else "")
-            if encoded.word_ids[-1:] != [len(texts) - 1]:
+        data, bounds = flat_bytes(pieces)
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            count = min(_PIECES_PER_CALL, len(pieces) - first)
+            joined = data[bounds[first] : bounds[first + count]] if may_join else b""
+            encoded = encode(bytes(joined).decode())
+            if (numbers := encoded.word_ids)[-1:] != [count - 1]:
+                texts = pieces[first : first + count].view(pa.string()).to_pylist()
                 encoded = encode(texts, is_pretokenized=True)
-            offsets = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
-            yield pa.ListArray.from_arrays(np.int32(offsets), pa.array(encoded.ids, pa.uint32()))
+                numbers = encoded.word_ids
+            offsets = np.fromiter(numbers, np.int32).searchsorted(np.arange(count + 1))
+            yield pa.ListArray.from_arrays(np.int32(offsets), np.fromiter(encoded.ids, np.uint32))
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.binary())
