@@ -100,6 +100,8 @@ def _encode(
                     "ids": binary_column(ids.astype(stored_as), offsets),
                 }
             )
+    if encoder:
+        encoder.close()
 
 
 def _cut(stored_as: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -200,6 +200,7 @@ def _write_shard(
                     }
                 )
                 written += len(ids)
+    encoder.close()
 
 
 def _write_index(path: str, places: pa.Table) -> pa.Table:

@@ -77,6 +77,13 @@ class Encoder:
         ids = np.insert(found.values.to_numpy(), ends[1:], self._end_id)
         return ids, offsets_of(np.diff(ends) + 1)
 
+    def close(self) -> None:
+        """Give the memory back to the system, since the worker process outlives the task."""
+        self._forget()
+        del self._tokenizer
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Cut between texts, ahead of white space and punctuation, and after a lone line break."""
         is_cut = np.zeros(len(data) + 1, bool)
