@@ -5,9 +5,9 @@ and a task sends each distinct piece through the tokenizer only once.
 """
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from civiclake.llm.arrays import binary_column, flat_bytes, offsets_of
+from civiclake.llm.plain_words import PlainWords
 
 # Token ids leave every operator as a binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -25,8 +26,8 @@ REMEMBERED_BYTES = 12 * 2**20
 TASK_TEXT_BYTES = 64 * 2**20
 
 _PIECES_PER_CALL = 256
-_PLAIN_WORD = r"^ \pL+$"
-_PUNCTUATION = b".,;:!?"
+# An apostrophe may belong to its word.
+_PUNCTUATION = string.punctuation.replace("'", "")
 
 # A tokenizer that encodes this text differently in pieces is always given whole texts.
 _PROBE = "It's  a test,\tof 12 345 cuts .\n\n U.S.A.\nIn the café\u00a0 of New York: ΟΔΟΣ 東京 !? x "
@@ -59,11 +60,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain_words = PlainWords(self._tokenizer)
         self._end_id = vocabulary.end_id
         self._forget()
         self._may_cut = True
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added, "end"])
+        marks = sorted(set(_PUNCTUATION).difference(*added))
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        probe = " ".join([_PROBE, *added, *[f"a{mark}é{mark}" for mark in marks], "end"])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._may_cut = self.encode(pa.array([probe]))[0][:-1].tolist() == whole
 
@@ -80,7 +84,7 @@ class Encoder:
     def close(self) -> None:
         """Give the memory back to the system, since the worker process outlives the task."""
         self._forget()
-        del self._tokenizer
+        del self._tokenizer, self._plain_words
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
 
@@ -91,8 +95,10 @@ class Encoder:
             visible, folded = (data > 0x20) & (data < 0x7F), data | 0x20
             space, line_break = data == ord(" "), data == ord("\n")
             letter = (folded >= ord("a")) & (folded <= ord("z"))
-            mark = np.logical_or.reduce([data == byte for byte in _PUNCTUATION])
-            is_cut[1:-1] |= visible[:-1] & (space | line_break)[1:]
+            # The second bytes of À to ÿ, without × and ÷.
+            letter[1:] |= (data[:-1] == 0xC3) & (folded[1:] != 0xB7)
+            mark = np.frombuffer(data.tobytes().translate(self._is_mark), bool)
+            is_cut[1:-1] |= (visible | letter)[:-1] & (space | line_break)[1:]
             is_cut[1:-1] |= letter[:-1] & mark[1:]
             is_cut[:-2] |= space[:-1] & visible[1:]
             is_cut[2:-1] |= visible[:-2] & line_break[1:-1] & visible[2:]
@@ -105,34 +111,26 @@ class Encoder:
         slots = np.full(len(pieces), -1)
         slots[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid())
         new = np.flatnonzero(slots < 0)
-        spellings = pieces.take(new).view(pa.string())
-        is_word = np.array(pc.match_substring_regex(spellings, _PLAIN_WORD))
+        is_word = self._plain_words.accepts(pieces.take(new))
         words, others = new[is_word], new[~is_word]
         slots[np.concatenate([words, others])] = len(self._pieces) + np.arange(len(new))
 
         words, others = pieces.take(words), pieces.take(others)
         self._pieces = pa.concat_arrays([self._pieces, words, others])
         self._ids = pa.concat_arrays(
-            [self._ids, *self._tokenize(words, may_join=self._may_cut), *self._tokenize(others)]
+            [self._ids, self._plain_words.encode(words), *self._tokenize(others)]
         )
         found = self._ids.take(slots)
         if self._pieces.nbytes > REMEMBERED_BYTES:
             self._forget()
         return found
 
-    def _tokenize(self, pieces: pa.Array, may_join: bool = False) -> Iterator[pa.ListArray]:
-        """Plain words encode twice as fast in one text, if the tokenizer sees one word in each."""
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        data, bounds = flat_bytes(pieces)
+    def _tokenize(self, pieces: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of any pieces, through every step of the tokenizer."""
         for first in range(0, len(pieces), _PIECES_PER_CALL):
-            count = min(_PIECES_PER_CALL, len(pieces) - first)
-            joined = data[bounds[first] : bounds[first + count]] if may_join else b""
-            encoded = encode(bytes(joined).decode())
-            if (numbers := encoded.word_ids)[-1:] != [count - 1]:
-                texts = pieces[first : first + count].view(pa.string()).to_pylist()
-                encoded = encode(texts, is_pretokenized=True)
-                numbers = encoded.word_ids
-            offsets = np.fromiter(numbers, np.int32).searchsorted(np.arange(count + 1))
+            texts = pieces[first : first + _PIECES_PER_CALL].view(pa.string()).to_pylist()
+            encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
             yield pa.ListArray.from_arrays(np.int32(offsets), np.fromiter(encoded.ids, np.uint32))
 
     def _forget(self) -> None:

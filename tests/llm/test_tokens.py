@@ -2,19 +2,21 @@
 
 import itertools
 import random
+import string
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from civiclake.llm import tokens
 from civiclake.llm.arrays import mix
 from civiclake.llm.hilbert import hilbert_index
 from civiclake.llm.packing import assemble_sequences, pack_along_curve
 from civiclake.llm.perfect_hash import buckets_of, find_pilots, slots_of
+from civiclake.llm.plain_words import PlainWords
 from civiclake.llm.token_store import TokenStore, write_token_store
 from civiclake.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words
@@ -54,6 +56,47 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(monkeypatch, name):
         assert piecewise_encodings(encoder, texts) == whole_encodings(vocabulary, texts)
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_no_cut_changes_the_ids_of_any_short_text(name):
+    # The lower case of İ ends in a combining mark, and = combines with the stroke U+0338.
+    short = itertools.product("aéİ× \n's#=\u0338\u03011\xa0", repeat=4)
+    marked = itertools.product(map(chr, range(0x41, 0x140)), string.punctuation + " \n", ["", "s"])
+    texts = list(map("".join, itertools.chain(short, marked)))
+    vocabulary = Vocabulary.from_file(name, end_id=7)
+    assert piecewise_encodings(Encoder(vocabulary), texts) == whole_encodings(vocabulary, texts)
+
+
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(name):
+    chance, letters = random.Random(2), list(filter(str.isalpha, map(chr, range(0x500))))
+    texts = [*letters, *words(500, "plain"), "camelCase", "ΟΔΟΣ", "x" * 5_000]
+    texts += ["".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(3_000)]
+    pieces = pa.array([space + text for text in texts for space in ("", " ")])
+    tokenizer = Tokenizer.from_str(Vocabulary.from_file(name, end_id=7).definition)
+    plain = PlainWords(tokenizer)
+    accepted = pieces.filter(plain.accepts(pieces))
+    assert len(accepted) > 0.98 * len(pieces)
+    expected = [tokenizer.encode(text).ids for text in accepted.to_pylist()]
+    assert plain.encode(accepted).to_pylist() == expected
+    others = ["", " ", "  a", "a ", "a\n", "a b", "a1", "it's", "e\u0301", "東"]
+    assert not plain.accepts(pa.array(others)).any()
+
+
+@pytest.mark.parametrize("quirk", ["added word", "split at capitals", "added space"])
+def test_a_tokenizer_that_does_more_than_respell_gets_no_shortcut(quirk):
+    tokenizer = Tokenizer.from_str(Vocabulary.from_file(BYTE_LEVEL, end_id=0).definition)
+    if quirk == "added word":
+        tokenizer.add_tokens(["melCa"])
+    elif quirk == "split at capitals":
+        capitals = pre_tokenizers.Split(Regex("(?<=[a-z])[A-Z]"), "merged_with_next")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([capitals, tokenizer.pre_tokenizer])
+    else:
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    assert not PlainWords(tokenizer).accepts(pa.array([" camelCase"])).any()
+    vocabulary, texts = Vocabulary(tokenizer.to_str(), end_id=0), ["a camelCase word\nand more"]
+    assert piecewise_encodings(Encoder(vocabulary), texts) == whole_encodings(vocabulary, texts)
+
+
 def test_a_tokenizer_that_minds_cuts_gets_whole_texts():
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "^a": 1, "b.": 70_000}, unk_token="?"))
     tokenizer.normalizer = normalizers.Prepend("^")
