@@ -3,10 +3,15 @@
 A row per key would cost many times the corpus in shuffle. Instead each chunk of documents sends its
 distinct keys to their buckets as packed arrays, and gets one packed answer per key back. A key that
 most documents share is sent once per chunk, so no bucket runs hot.
+
+Buckets grow in number with the corpus, so a chunk's messages would shrink to single keys. With very
+many buckets, messages therefore pass through relays. A relay gathers one range of keys from a few
+chunks and packs them anew, so that each step has only the square root as many destinations.
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +22,9 @@ from civiclake.llm.arrays import binary_column, flat_values, run_starts
 
 QUESTIONS = "bucket bigint, chunk bigint, keys binary, values binary, memo binary"
 
+# Beyond this, a direct message would hold under ten keys, fewer bytes than its row takes itself.
+DIRECT_BUCKETS = 2**16
+
 _ANSWERS = "bucket bigint, chunk bigint, values binary, memo binary"
 
 
@@ -26,7 +34,8 @@ class Exchange:
 
     `decide` is given, for each entry of a bucket, the number of its key among the bucket's distinct
     keys, and the values that came with the entries. It returns an answer for each entry. With a
-    `key_type` of 32 bits, keys are told apart only by their bucket and their low bits.
+    `key_type` of 32 bits, keys are told apart only by their bucket and their low bits. More than
+    `direct_buckets` are reached through relays, which changes the cost and never an answer.
     """
 
     buckets: int
@@ -34,11 +43,35 @@ class Exchange:
     answer_type: type
     key_type: type = np.uint64
     value_type: type = np.int64
+    direct_buckets: int = field(default_factory=lambda: DIRECT_BUCKETS)
 
     def ask(
         self, chunk: int, keys: np.ndarray, values: np.ndarray | None = None, memo: bytes = b""
     ) -> pa.Table:
         """The questions of a chunk about its sorted distinct keys. The memo comes back unread."""
+        if self.buckets <= self.direct_buckets:
+            return self._pack(chunk, keys, values, memo)
+        return self._to_relays()._pack(chunk, keys, values, memo)
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """Bring the questions of all chunks together by bucket, and answer them."""
+        if self.buckets <= self.direct_buckets:
+            return self._answer_buckets(questions)
+        sender = F.col("chunk")
+        relay = sender - sender % self._to_relays().buckets + F.col("bucket")
+        gathered = questions.withColumns({"sender": sender, "chunk": relay})
+        onward = gathered.groupBy("chunk").applyInArrow(lambda rows: self._pass_on(rows), QUESTIONS)
+        return with_answers(gathered, self._answer_buckets(onward), self._hand_back, _ANSWERS)
+
+    def read(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The answers to one chunk in the order of its keys, and the bytes of its memo."""
+        answers = answers.sort_by("bucket")
+        values, _ = flat_values(answers["values"], self.answer_type)
+        return values, flat_values(answers["memo"], np.uint8)[0]
+
+    def _pack(
+        self, chunk: int, keys: np.ndarray, values: np.ndarray | None, memo: bytes = b""
+    ) -> pa.Table:
         bucket = ((keys >> 32) * np.uint64(self.buckets) >> 32).astype(np.int64)
         offsets = np.append(np.flatnonzero(run_starts(bucket)), len(keys))
         count = len(offsets) - 1
@@ -56,9 +89,7 @@ class Exchange:
             }
         )
 
-    def answer(self, questions: DataFrame) -> DataFrame:
-        """Bring the questions of all chunks together by bucket, and answer them."""
-
+    def _answer_buckets(self, questions: DataFrame) -> DataFrame:
         def answer_bucket(asked: pa.Table) -> pa.Table:
             keys, offsets = flat_values(asked["keys"], self.key_type)
             values, _ = flat_values(asked["values"], self.value_type)
@@ -68,11 +99,31 @@ class Exchange:
 
         return questions.groupBy("bucket").applyInArrow(answer_bucket, _ANSWERS)
 
-    def read(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The answers to one chunk in the order of its keys, and the bytes of its memo."""
-        answers = answers.sort_by("bucket")
-        values, _ = flat_values(answers["values"], self.answer_type)
-        return values, flat_values(answers["memo"], np.uint8)[0]
+    def _to_relays(self) -> "Exchange":
+        """The first step, on which keys travel whole so that a relay can tell their buckets."""
+        return replace(self, buckets=math.isqrt(self.buckets), key_type=np.uint64)
+
+    def _pass_on(self, asked: pa.Table) -> pa.Table:
+        asked = asked.sort_by("sender")
+        keys, _ = flat_values(asked["keys"], np.uint64)
+        values, _ = flat_values(asked["values"], self.value_type)
+        order = np.argsort(keys, kind="stable")
+        values = values[order] if len(values) else None
+        return self._pack(asked["chunk"][0].as_py(), keys[order], values)
+
+    def _hand_back(self, asked: pa.Table, answers: pa.Table) -> pa.Table:
+        asked = asked.sort_by("sender")
+        keys, offsets = flat_values(asked["keys"], np.uint64)
+        replies = np.empty(len(keys), self.answer_type)
+        replies[np.argsort(keys, kind="stable")] = self.read(answers)[0]
+        return pa.table(
+            {
+                "bucket": asked["bucket"],
+                "chunk": asked["sender"],
+                "values": binary_column(replies, offsets),
+                "memo": asked["memo"],
+            }
+        )
 
 
 def with_answers(

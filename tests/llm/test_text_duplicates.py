@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from civiclake.llm import minhash, substrings
+from civiclake.llm import exchange, minhash, substrings
 from civiclake.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from civiclake.llm.shingles import Resemblance
 from civiclake.llm.substrings import remove_repeated_passages
@@ -143,6 +143,19 @@ def test_removed_passages_equal_brute_force(spark, monkeypatch, window, first_le
     assert found == exact_leftovers(rows, window)
 
 
+def test_passages_and_groups_found_through_relays_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "DIRECT_BUCKETS", 1)
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 8_000)
+    chance = random.Random(5)
+    copies = [edited(words(130, key % 9), key % 4, chance) for key in range(90)]
+    rows = numbered([*ODD_TEXTS, *map(" ".join, copies)])
+    docs = documents(spark, rows)
+    left = values(remove_repeated_passages(docs))
+    found = [(key, split_words(text), *counts) for key, text, *counts in left]
+    assert found == exact_leftovers(rows, 50)
+    assert values(near_duplicate_groups(docs)) == exact_groups(rows)
+
+
 def test_removal_keeps_the_layout_and_defines_odd_ids(spark):
     rows = [(None, "a b c"), (None, "x y z"), (1, "a b c"), (1, "a b c"), (3, None)]
     docs = documents(spark, [*rows, (2, " x y z\n\na  b\tc d\n")])
@@ -157,6 +170,8 @@ def test_removal_keeps_the_layout_and_defines_odd_ids(spark):
     assert remove_repeated_passages(docs.limit(0)).isEmpty()
 
 
-def test_all_levels_share_one_shuffle_of_the_texts(spark, data_dirs):
+@pytest.mark.parametrize("direct", [exchange.DIRECT_BUCKETS, 1])
+def test_all_levels_share_one_shuffle_of_the_texts(spark, data_dirs, monkeypatch, direct):
+    monkeypatch.setattr(exchange, "DIRECT_BUCKETS", direct)
     docs = spark.read.parquet(f"{data_dirs['small']}/documents.parquet")
     assert plan_of(remove_repeated_passages(docs)).count("FileScan") == 1
