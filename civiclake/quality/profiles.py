@@ -1,15 +1,23 @@
 """Profiles of the Silver table's columns and of the ways it could be partitioned."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import total
 from civiclake.operators.reshaping import union_all
 from civiclake.schemas import DAY
+from civiclake.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from civiclake.sources.tables import local_table
 
 PARTITION_CANDIDATES = (DAY, "borough", "complaint_type")
 
+# A task holds all its distinct values at once, in many times the compressed bytes that it reads.
+TASK_SCAN_BYTES = 16 * 2**20
+TASK_SHUFFLE_BYTES = 8 * 2**20
+PARTITION_VALUES = 1_000_000
+
 _NUMBER_TYPES = ("int", "bigint", "double")
 _TIME_TYPES = ("date", "timestamp_ntz")
 
@@ -19,13 +27,17 @@ def column_profile(silver: DataFrame) -> DataFrame:
 
     The columns of each type are stacked into one and counted by value, which shuffles only narrow
     rows. A distinct count per column would copy the full width of every row for each column.
+
+    More rows make more tasks, not larger ones. The settings that see to this hold only during the
+    call, so the profile, which is one row per column, is computed at once.
     """
+    spark = silver.sparkSession
     by_type: dict[str, list[str]] = {}
     for name, kind in silver.dtypes:
         by_type.setdefault(kind, []).append(name)
     values = [_counted_values(silver, names, kind) for kind, names in by_type.items()]
-    names = local_table(silver.sparkSession, zip(silver.columns), "column_name string")
-    return (
+    names = local_table(spark, zip(silver.columns), "column_name string")
+    profile = (
         union_all([*values, names])
         .groupBy("column_name")
         .agg(
@@ -38,6 +50,14 @@ def column_profile(silver: DataFrame) -> DataFrame:
             F.max("time").alias("max_time"),
         )
     )
+    most_values = silver.count() * max(map(len, by_type.values()))
+    partitions = max(shuffle_partitions(spark), math.ceil(most_values / PARTITION_VALUES))
+    with (
+        overridden(spark, SHUFFLE_PARTITIONS, partitions),
+        overridden(spark, "spark.sql.files.maxPartitionBytes", TASK_SCAN_BYTES),
+        overridden(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_SHUFFLE_BYTES),
+    ):
+        return spark.createDataFrame(profile.toArrow(), profile.schema)
 
 
 def partition_balance(

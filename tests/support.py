@@ -87,8 +87,8 @@ def plan_of(rows: DataFrame) -> str:
     return re.sub(r"(?m)^( *)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
 
 
-def rows_read_and_written(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
-    """How many rows the stages that run during a call read from files and write to files."""
+def stages_during(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's figures for each stage that runs during a call."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
 
     def stages() -> Iterable:
@@ -99,7 +99,12 @@ def rows_read_and_written(spark: SparkSession, work: Callable[[], object]) -> tu
 
     latest = max((stage.stageId() for stage in islice(stages(), 1)), default=-1)
     work()
-    new = list(takewhile(lambda stage: stage.stageId() > latest, stages()))
+    return list(takewhile(lambda stage: stage.stageId() > latest, stages()))
+
+
+def rows_read_and_written(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the stages that run during a call read from files and write to files."""
+    new = stages_during(spark, work)
     return sum(stage.inputRecords() for stage in new), sum(stage.outputRecords() for stage in new)
 
 

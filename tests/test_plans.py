@@ -15,7 +15,8 @@ from civiclake.bronze.ingest import ingest_feed
 from civiclake.catalog import named_queries
 from civiclake.dashboard.filters import FilterSet, FilterSets
 from civiclake.gold.build import build_gold
-from civiclake.session import overridden
+from civiclake.quality.profiles import column_profile
+from civiclake.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from civiclake.silver.build import build_silver
 from civiclake.silver.merge import merge_refetches
 from civiclake.silver.table import SilverTable
@@ -34,6 +35,8 @@ from tests.support import (
     refetches,
     rows_read_and_written,
     scratch_entries,
+    stages_during,
+    values,
     version,
 )
 
@@ -97,6 +100,21 @@ def test_a_hot_day_is_written_by_several_tasks(spark, tmp_path):
     assert len(data_files(tmp_path)) == 4
 
 
+def test_profiling_more_values_takes_no_more_memory_per_task(spark):
+    def task_memory(count):
+        keys = spark.range(0, count, 1, count // 250_000).select(F.xxhash64("id").alias("key"))
+
+        def profile():
+            assert values(column_profile(keys), "row_count", "distinct_count") == [(count, count)]
+
+        stages = stages_during(spark, profile)
+        return max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages)
+
+    with overridden(spark, SHUFFLE_PARTITIONS, 2):
+        assert task_memory(8_000_000) < 1.5 * task_memory(2_000_000)
+        assert shuffle_partitions(spark) == 2
+
+
 def test_workers_can_load_the_feed_without_the_package(tmp_path):
     # The address and the token are made up for the test.
     shipped = cloudpickle.dumps(HttpFeed("https://feed.invalid", "made-up-token"))
