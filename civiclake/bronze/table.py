@@ -1,4 +1,4 @@
-"""The Bronze folder that an ingest writes: `page=<n>/`, with that page's records as JSON lines."""
+"""The Bronze folder that an ingest writes: `page=<n>/`, with its records as gzipped JSON lines."""
 
 from dataclasses import dataclass
 
@@ -45,6 +45,7 @@ class BronzeTable:
         else:
             writer = ordered.select("page", "record.*").write.format("json")
         writer.options(
+            compression="gzip",
             ignoreNullFields=False,
             partitionOverwriteMode="dynamic" if keep_other_pages else "static",
             maxRecordsPerFile=0,
@@ -65,7 +66,7 @@ class BronzeTable:
     def as_page_files(self, run_id: int = 1) -> DataFrame:
         """Each page as a named file with one JSON array, the form that audits and archives take."""
         records = F.replace(F.btrim("value", F.lit("\n")), F.lit("\n"), F.lit(",\n"))
-        return self._text(whole_pages=True).select(
+        return self._text(wholetext=True).select(
             F.col("page").cast("bigint").alias("file_id"),
             F.lit(run_id).cast("bigint").alias("run_id"),
             F.format_string(PAGE_FILE_FORMAT, "page").alias("file_name"),
@@ -85,11 +86,24 @@ class BronzeTable:
         return [PAGE_FILE_FORMAT % page for page in pages]
 
     def page_sizes(self) -> DataFrame:
-        """Per stored `page`: its intact `records` and its `damaged_lines`."""
-        lines = self._text().withColumn("is_intact", F.json_object_keys("value").isNotNull())
+        """Per stored `page`: its intact `records` and its `damaged_lines`.
+
+        A page whose file breaks off or fails its checksum has at least one damaged line, and is
+        absent if nothing of it can be read.
+        """
+        # Cut ahead of each record, only the last piece ends in a line break. The reader hands that
+        # one out only after it has reached the end of the file, and so checked the whole of it.
+        pieces, piece = self._text(lineSep="\n{", ignoreCorruptFiles=True), F.col("value")
+        text = F.when(piece.startswith("{"), piece).otherwise(F.concat(F.lit("{"), piece))
+        is_last = piece.endswith("\n")
+        text = F.when(is_last, F.left(text, F.length(text) - 1)).otherwise(text)
+        lines = pieces.select(
+            "page", is_last.alias("is_last"), F.explode(F.split(text, "\n")).alias("line")
+        ).withColumn("is_intact", F.json_object_keys("line").isNotNull())
+        lacks_end = (~F.bool_or("is_last")).cast("bigint")
         return lines.groupBy("page").agg(
             F.count_if("is_intact").alias("records"),
-            F.count_if(~F.col("is_intact")).alias("damaged_lines"),
+            F.greatest(F.count_if(~F.col("is_intact")), lacks_end).alias("damaged_lines"),
         )
 
     def validate(self) -> list[Check]:
@@ -103,6 +117,6 @@ class BronzeTable:
             Check("damaged_lines", 0, damaged),
         ]
 
-    def _text(self, whole_pages: bool = False) -> DataFrame:
-        text = self.spark.read.text(self.folder, wholetext=whole_pages)
+    def _text(self, **options: str | bool) -> DataFrame:
+        text = self.spark.read.load(self.folder, "text", **options)
         return text if "page" in text.columns else text.withColumn("page", F.lit(None).cast("int"))

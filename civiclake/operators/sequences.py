@@ -5,7 +5,7 @@ by its own task, and a summary row per piece carries counts and edge values acro
 pieces are stored before they are used, because range partitioning may cut elsewhere each time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,17 +15,29 @@ from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, bucket: str, order: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    bucket: str,
+    order: Sequence[str],
+    wanted: Callable[[DataFrame, Column, Column], DataFrame] | None = None,
+) -> DataFrame:
     """Add `row_index`, counting from 0 without gaps over the whole table, by bucket and order.
 
     `bucket` is a coarse, non-null form of the order with a modest number of values, such as the
     time slot of a timestamp. Counting the buckets tells where the numbers of each one begin, and
     which buckets are hot. So the rows are read twice, and once more if there are hot ones.
+
+    `wanted` filters the table of buckets, given the first and the last index of each. The rows of
+    the other buckets still count, but are left out before the shuffle.
     """
     sizes = rows.groupBy(bucket).agg(F.count("*").alias("_rows"))
     rows_before = F.sum("_rows").over(Window.orderBy(bucket)) - F.col("_rows")
-    starts = Lookup(sizes.withColumn("_start", rows_before), [bucket])
-    placed = KeySequences(starts.table, [bucket], order, counted_in="_rows").annotate(rows)
+    buckets = sizes.withColumn("_start", rows_before)
+    if wanted:
+        buckets = wanted(buckets, F.col("_start"), F.col("_start") + F.col("_rows") - 1)
+    starts = Lookup(buckets, [bucket])
+    kept = starts.join(rows, "semi") if wanted else rows
+    placed = KeySequences(starts.table, [bucket], order, counted_in="_rows").annotate(kept)
     index = F.col("_start") + F.col("position") - 1
     return starts.join(placed).select(*rows.columns, index.alias("row_index"))
 

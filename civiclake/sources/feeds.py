@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.parsing import parse_time
@@ -28,6 +28,15 @@ class PageRequest:
         """The rows whose `page` is not finished yet."""
         return rows if self.finished_pages is None else self.finished_pages.join(rows, "anti")
 
+    def wanted_spans(self, spans: DataFrame, first: Column, last: Column) -> DataFrame:
+        """The spans of records, from a first to a last index, that touch an unfinished page."""
+        page = F.explode(F.sequence(self.page_of(first), self.page_of(last)))
+        return self.wanted(spans.withColumn("page", page)).drop("page").distinct()
+
+    def page_of(self, index: Column) -> Column:
+        """The page of the record with this index, which counts from 0."""
+        return (F.call_function("div", index, F.lit(self.page_size)) + 1).cast("int")
+
 
 class Feed(Protocol):
     """What an ingest needs of a feed."""
@@ -70,11 +79,12 @@ class TableFeed:
             .withColumns(order)
             .withColumn("slot", time_slot(F.col("created_at"), _NUMBERING_SLOT))
         )
-        numbered = number_rows(records, "slot", list(order))
+        wanted = request.wanted_spans if request.finished_pages else None
+        numbered = number_rows(records, "slot", list(order), wanted)
         index, size = F.col("row_index"), F.lit(request.page_size)
         yield request.wanted(
             numbered.select(
-                (F.call_function("div", index, size) + 1).cast("int").alias("page"),
+                request.page_of(index).alias("page"),
                 (index % size + 1).cast("int").alias("position"),
                 "record",
             )

@@ -1,7 +1,9 @@
 """Ingesting from a table and from a remote feed, resuming, and validating what landed."""
 
+import gzip
 import json
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
@@ -13,7 +15,7 @@ from civiclake.bronze.table import BronzeTable
 from civiclake.sources import http_feed
 from civiclake.sources.feeds import TableFeed
 from civiclake.sources.http_feed import FeedError, HttpFeed
-from tests.support import data_files, iso, raw, record, scratch_entries, values
+from tests.support import data_files, iso, raw, record, scratch_entries, stages_during, values
 
 CUTOFF = datetime(2026, 4, 1)
 # The address and the token are made up for the tests.
@@ -104,7 +106,8 @@ def test_records_land_unchanged(spark, tmp_path):
     table = raw(spark, [record(" 1", borough="\xa0vellø\n", descriptor='"a"', location=point)])
     ingest_feed(spark, TableFeed(table, "export"), str(tmp_path), CUTOFF)
     (page,) = data_files(tmp_path)
-    assert json.loads((tmp_path / page).read_bytes()) == table.first().asDict(recursive=True)
+    text = gzip.decompress((tmp_path / page).read_bytes())
+    assert json.loads(text) == table.first().asDict(recursive=True)
 
 
 @pytest.mark.parametrize(("records", "pages"), [(7, 3), (6, 2), (0, 0)])
@@ -138,6 +141,41 @@ def test_resume_fetches_only_missing_and_half_written_pages(spark, tmp_path):
     assert manifest["total_records"] == 14
 
 
+def test_resume_from_a_table_shuffles_only_around_the_missing_pages(spark, tmp_path):
+    records = [record(key, created_date=iso(minutes=key // 10)) for key in range(8_000)]
+    feed = TableFeed(raw(spark, records), "export")
+    ingest = partial(ingest_feed, spark, feed, str(tmp_path), CUTOFF, 1_000, resume=True)
+    ingest()
+    (tmp_path / "_manifest.json").unlink()
+    cut_off(tmp_path / "page=5")
+    assert max(stage.shuffleWriteRecords() for stage in stages_during(spark, ingest)) == 1_200
+    assert landed(spark, tmp_path) == [(i // 1000 + 1, i % 1000 + 1, str(i)) for i in range(8_000)]
+
+
+def test_resume_replaces_broken_files_and_keeps_uncompressed_ones(spark, tmp_path, either_scale):
+    records = [record(f"{key:02}", created_date=iso(hours=key // 7)) for key in range(24)]
+    feed, bronze = TableFeed(raw(spark, records), "export"), BronzeTable(spark, str(tmp_path))
+    ingest_feed(spark, feed, bronze.folder, CUTOFF, 3)
+    (tmp_path / "_manifest.json").unlink()
+    (first,) = (tmp_path / "page=1").glob("part-*")
+    first.rename(first.with_suffix(""))
+    rewrite(tmp_path / "page=1", gzip.decompress)
+    # The damage is made up for the test. Pages 2, 3 and 7 still hold all their records.
+    rewrite(tmp_path / "page=2", lambda data: data[:-1])
+    rewrite(tmp_path / "page=3", lambda data: data[:-8] + bytes(4) + data[-4:])
+    rewrite(tmp_path / "page=4", lambda data: data[: len(data) // 2])
+    rewrite(tmp_path / "page=6", lambda data: b"")
+    rewrite(tmp_path / "page=7", lambda data: gzip.compress(gzip.decompress(data) + b"noise\n"))
+    before = data_files(tmp_path)
+
+    ingest_feed(spark, feed, bronze.folder, CUTOFF, 3, resume=True)
+
+    untouched = dict(before.items() & data_files(tmp_path).items())
+    assert sorted(str(Path(file).parent) for file in untouched) == ["page=1", "page=5", "page=8"]
+    assert landed(spark, tmp_path) == [(i // 3 + 1, i % 3 + 1, f"{i:02}") for i in range(24)]
+    assert all(check.passed for check in bronze.validate())
+
+
 def test_resume_with_another_page_size_starts_afresh(spark, tmp_path):
     bronze, log = str(tmp_path / "bronze"), tmp_path / "log"
     with pytest.raises(FeedError):
@@ -193,6 +231,11 @@ def test_other_failures_are_not_retried(monkeypatch, reply):
 
 def cut_off(page_folder: Path) -> None:
     """Corrupt a page for the test, as if its writer had stopped within the last record."""
+    rewrite(page_folder, lambda data: data[:-9])
+
+
+def rewrite(page_folder: Path, change) -> None:
+    """Change the bytes of a page's file without the file system's checksum giving it away."""
     (file,) = page_folder.glob("part-*")
-    file.write_bytes(file.read_bytes()[:-9])
+    file.write_bytes(change(file.read_bytes()))
     (page_folder / f".{file.name}.crc").unlink(missing_ok=True)
