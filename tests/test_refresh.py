@@ -47,6 +47,14 @@ def test_restart_keeps_finished_layers_and_a_rerun_replaces_all(spark, refresh):
     assert [len(files) for files in stored_files()] == [1, 1]
 
 
+def test_all_layers_together_take_less_room_than_the_raw_text(spark, tmp_path):
+    table = raw(spark, [record(key, council_district=str(key % 2)) for key in range(5_000)])
+    FullRefresh(spark, TableFeed(table, "export"), str(tmp_path), INGEST_CUTOFF, AS_OF).run()
+    assert values(spark.table("g1_district_performance"), "total_volume") == [2_500, 2_500]
+    stored = sum((tmp_path / file).stat().st_size for file in data_files(tmp_path))
+    assert stored < len(json.dumps(table.toArrow().to_pylist())) / 5
+
+
 def test_a_layer_that_fails_its_checks_is_not_finished(refresh, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ValidationError, match="record_count"):
         patch.setattr(BronzeTable, "validate", lambda _: [Check("record_count", 4, 3)])
