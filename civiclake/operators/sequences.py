@@ -30,9 +30,7 @@ def number_rows(
     `wanted` filters the table of buckets, given the first and the last index of each. The rows of
     the other buckets still count, but are left out before the shuffle.
     """
-    sizes = rows.groupBy(bucket).agg(F.count("*").alias("_rows"))
-    rows_before = F.sum("_rows").over(Window.orderBy(bucket)) - F.col("_rows")
-    buckets = sizes.withColumn("_start", rows_before)
+    buckets = count_buckets(rows, bucket)
     if wanted:
         buckets = wanted(buckets, F.col("_start"), F.col("_start") + F.col("_rows") - 1)
     starts = Lookup(buckets, [bucket])
@@ -42,6 +40,13 @@ def number_rows(
     return starts.join(placed).select(*rows.columns, index.alias("row_index"))
 
 
+def count_buckets(rows: DataFrame, bucket: str, *measures: Column) -> DataFrame:
+    """Per bucket: its number of `_rows`, the index of the first as `_start`, and any measures."""
+    sizes = rows.groupBy(bucket).agg(F.count("*").alias("_rows"), *measures)
+    rows_before = F.sum("_rows").over(Window.orderBy(bucket)) - F.col("_rows")
+    return sizes.withColumn("_start", rows_before)
+
+
 class KeySequences:
     """Window functions over the rows of each key, for tables in which one key may be huge.
 

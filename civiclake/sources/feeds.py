@@ -1,19 +1,29 @@
 """Feeds: sources that hand out raw records in numbered pages, by creation time and then key."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civiclake.functions.measures import total
 from civiclake.functions.parsing import parse_time
 from civiclake.functions.times import time_slot, wall_clock
 from civiclake.operators.lookups import Lookup
-from civiclake.operators.sequences import number_rows
+from civiclake.operators.sequences import count_buckets, number_rows
+from civiclake.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+
+# A task holds its records in about ten times the compressed bytes that it reads.
+TASK_SCAN_BYTES = 16 * 2**20
+PARTITION_RECORDS = 50_000
+# For a time slot with more records than this, it pays to keep the count of every minute.
+BUSY_SLOT_RECORDS = 1_000
 
 _NUMBERING_SLOT = timedelta(minutes=30)
+_MINUTE = timedelta(minutes=1)
+_SLOT_MINUTES = _NUMBERING_SLOT // _MINUTE
 
 
 @dataclass(frozen=True)
@@ -30,8 +40,14 @@ class PageRequest:
 
     def wanted_spans(self, spans: DataFrame, first: Column, last: Column) -> DataFrame:
         """The spans of records, from a first to a last index, that touch an unfinished page."""
+        if self.finished_pages is None:
+            return spans
+        return self.on_wanted_pages(spans, first, last).drop("page").distinct()
+
+    def on_wanted_pages(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        """Each row once for every unfinished `page` from its first to its last index."""
         page = F.explode(F.sequence(self.page_of(first), self.page_of(last)))
-        return self.wanted(spans.withColumn("page", page)).drop("page").distinct()
+        return self.wanted(rows.withColumn("page", page))
 
     def page_of(self, index: Column) -> Column:
         """The page of the record with this index, which counts from 0."""
@@ -63,7 +79,14 @@ class TableFeed:
         return self.records.where(parse_time(F.col("created_date")) >= wall_clock(cutoff))
 
     def pages(self, spark: SparkSession, request: PageRequest) -> Iterator[DataFrame]:
-        """Yield all wanted pages as one batch."""
+        """Yield all wanted pages as one batch, which is already partitioned by page.
+
+        Counts by time tell a record's page, so it is shuffled only once, straight to the task that
+        sorts and writes that page. Only a time slot that is larger than a page is numbered first.
+
+        More records make more tasks, not larger ones. The settings that see to this hold until the
+        iterator is exhausted or closed.
+        """
         fields = [F.col("record")[name] for name in self.records.columns]
         created, key = parse_time(F.col("record.created_date")), F.col("record.unique_key")
         # Ties are settled by content, so that a resumed ingest cuts the pages at the same records.
@@ -78,14 +101,62 @@ class TableFeed:
             .select(F.struct("*").alias("record"))
             .withColumns(order)
             .withColumn("slot", time_slot(F.col("created_at"), _NUMBERING_SLOT))
+            .withColumn("minute", time_slot(F.col("created_at"), _MINUTE) % _SLOT_MINUTES)
         )
-        wanted = request.wanted_spans if request.finished_pages else None
-        numbered = number_rows(records, "slot", list(order), wanted)
-        index, size = F.col("row_index"), F.lit(request.page_size)
-        yield request.wanted(
-            numbered.select(
-                request.page_of(index).alias("page"),
-                (index % size + 1).cast("int").alias("position"),
-                "record",
-            )
-        )
+        slots = _wanted_slots(records, request)
+        is_crowded = F.col("_rows") > request.page_size
+        count, has_crowded = slots.table.agg(total("_rows"), F.bool_or(is_crowded)).first()
+
+        def crowded(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+            return request.wanted_spans(spans.where(is_crowded), first, last)
+
+        bounded = slots.join(records).where(~is_crowded).select("record", *order, *_index_bounds())
+        if has_crowded:
+            numbered = number_rows(records, "slot", list(order), crowded)
+            bounded = bounded.union(numbered.select("record", *order, "row_index", "row_index"))
+        partitions = max(shuffle_partitions(spark), count // PARTITION_RECORDS)
+        with (
+            overridden(spark, SHUFFLE_PARTITIONS, partitions),
+            overridden(spark, "spark.sql.files.maxPartitionBytes", TASK_SCAN_BYTES),
+        ):
+            yield _cut_pages(bounded, list(order), request)
+
+
+def _wanted_slots(records: DataFrame, request: PageRequest) -> Lookup:
+    """The counts of the time slots that touch an unfinished page.
+
+    A busy slot within which a page ends also has `_ahead`: how many of its records come before each
+    of its minutes, and before its end.
+    """
+    ahead = [F.count_if(F.col("minute") < minute) for minute in range(_SLOT_MINUTES + 1)]
+    slots = count_buckets(records, "slot", F.array(*ahead).alias("_ahead"))
+    first, last = F.col("_start"), F.col("_start") + F.col("_rows") - 1
+    is_busy = F.col("_rows") > BUSY_SLOT_RECORDS
+    is_cut = request.page_of(first) < request.page_of(last)
+    slots = slots.withColumn("_ahead", F.when(is_busy & is_cut, F.col("_ahead")))
+    return Lookup(request.wanted_spans(slots, first, last), ["slot"])
+
+
+def _index_bounds() -> list[Column]:
+    """The `first` and the `last` index that a record can have, given the counts of its slot."""
+    start, ahead, minute = F.col("_start"), F.col("_ahead"), F.col("minute").cast("int")
+    return [
+        (start + F.coalesce(ahead[minute], F.lit(0))).alias("first"),
+        (start + F.coalesce(ahead[minute + 1], F.col("_rows")) - 1).alias("last"),
+    ]
+
+
+def _cut_pages(bounded: DataFrame, order: Sequence[str], request: PageRequest) -> DataFrame:
+    """Send each record to the one or two pages that its bounds allow, and keep it on its own.
+
+    A page receives an unbroken run of the order, so sorting that run gives the exact indexes.
+    """
+    candidates = request.on_wanted_pages(bounded, F.col("first"), F.col("last"))
+    # Two pages must agree on the order of the records that both receive, even if hashes collide.
+    ordered = Window.partitionBy("page").orderBy("first", *order, "record")
+    start = F.first("first").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = candidates.withColumn("row_index", start + F.row_number().over(ordered) - 1)
+    index = F.col("row_index")
+    return numbered.where(request.page_of(index) == F.col("page")).select(
+        "page", (index % request.page_size + 1).cast("int").alias("position"), "record"
+    )

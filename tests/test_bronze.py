@@ -12,7 +12,7 @@ import pytest
 from civiclake.bronze import audits
 from civiclake.bronze.ingest import ingest_feed
 from civiclake.bronze.table import BronzeTable
-from civiclake.sources import http_feed
+from civiclake.sources import feeds, http_feed
 from civiclake.sources.feeds import TableFeed
 from civiclake.sources.http_feed import FeedError, HttpFeed
 from tests.support import data_files, iso, raw, record, scratch_entries, stages_during, values
@@ -72,6 +72,40 @@ def test_table_is_paged_by_time_and_then_key_as_text(spark, tmp_path, either_sca
     assert len(data_files(tmp_path)) == len(manifest["page_files"]) == 3
 
 
+def test_pages_are_cut_exactly_in_quiet_busy_and_crowded_hours(spark, tmp_path, either_scale):
+    # Per hour: how many records it has, and over how many of its first seconds they are spread.
+    hours = [(900, 1_800), (900, 1_800), (1_400, 1_800), (1_500, 1), (3_500, 7), (1_100, 1_800)]
+    times = [
+        iso(hours=hour, seconds=number * 13 % seconds)
+        for hour, (count, seconds) in enumerate(hours)
+        for number in range(count)
+    ]
+    rows = [(time, str(number * 7 % 601)) for number, time in enumerate(times)]
+    expected = [(i // 1_500 + 1, i % 1_500 + 1, *row) for i, row in enumerate(sorted(rows))]
+    feed = TableFeed(raw(spark, [record(key, created_date=time) for time, key in rows]), "export")
+
+    def ingested():
+        ingest_feed(spark, feed, str(tmp_path), CUTOFF, 1_500, resume=True)
+        stored = BronzeTable(spark, str(tmp_path)).read_with_positions()
+        return values(stored, "page", "position", "created_date", "unique_key")
+
+    assert ingested() == expected
+    (tmp_path / "_manifest.json").unlink()
+    for page in (3, 6):
+        cut_off(tmp_path / f"page={page}")
+    assert ingested() == expected
+    assert len(data_files(tmp_path)) == 7
+
+
+def test_a_refused_ingest_restores_the_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "PARTITION_RECORDS", 1)
+    (tmp_path / "notes.txt").touch()
+    feed, before = TableFeed(raw(spark, [record()] * 9), "export"), spark.conf.getAll
+    with pytest.raises(FileExistsError):
+        ingest_feed(spark, feed, str(tmp_path), CUTOFF)
+    assert spark.conf.getAll == before
+
+
 def test_an_ingest_passes_the_audit_of_runs(spark, tmp_path):
     bronze, names = BronzeTable(spark, str(tmp_path)), {"dataset": "Requests", "dataset_id": "r1"}
     feed = TableFeed(raw(spark, [record()] * 5), "export")

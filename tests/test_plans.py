@@ -166,6 +166,20 @@ def test_ingest_reads_the_feed_twice_and_stores_nothing_but_pages(spark, tmp_pat
     assert [round(rows / 60_000, 1) for rows in rows_read_and_written(spark, ingest)] == [2, 1]
 
 
+@pytest.mark.parametrize("per_minute", [5, 150])
+def test_ingest_shuffles_each_record_once(spark, tmp_path, per_minute):
+    minutes = F.floor(F.col("id") / per_minute).cast("int")
+    created = F.lit(iso()).cast("timestamp_ntz") + F.make_dt_interval(mins=minutes)
+    records = spark.range(60_000).select(
+        F.format_string("%06d", "id").alias("unique_key"),
+        created.cast("string").alias("created_date"),
+    )
+    feed = TableFeed(records, "export")
+    ingest = partial(ingest_feed, spark, feed, str(tmp_path), INGEST_CUTOFF, 7_000)
+    shuffled = sum(stage.shuffleWriteRecords() for stage in stages_during(spark, ingest))
+    assert round(shuffled / 60_000, 1) == 1
+
+
 def test_merging_one_record_costs_its_day_and_not_the_table(spark, tmp_path):
     build_silver(many_requests(spark), str(tmp_path), AS_OF)
     batch = refetches(spark, [version(1, 6, record("000007"))])
