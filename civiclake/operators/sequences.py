Shuffle each version once when logging field changes

Symptom: refetch_field_changes shuffled 131 MB for 13 MB of input (300,000 versions).
Evidence: Dropping redeliveries shuffled 50 MB, then the window shuffled 80 MB because every field travelled both as a column and inside a struct.
Fix: Send plain rows through the window's shuffle alone and lag their columns; a redelivery sorts next to its original and shows no change, so only hot keys drop copies first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 181 -> 204 s, shuffle 1.33 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 210 -> 143 MB; at 6 GB of input CPU 566 -> 417 s, shuffle 8.11 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 185 MB; with hot keys, at 1 GB of input CPU 205 -> 175 s, shuffle 1.33 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 210 -> 143 MB.

@@ -7,13 +7,15 @@ pieces are stored before they are used, because range partitioning may cut elsew
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from civiclake.operators.lookups import Lookup, heavy_keys, hot_keys
 from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import materialize
 
+_Value = Column | int | list[str]
+
 
 def number_rows(
     rows: DataFrame,
@@ -67,21 +69,25 @@ class KeySequences:
         self._order = list(order)
         self._hot = heavy_keys(rows, keys, counted_in) if counted_in else hot_keys(rows, keys)
 
-    def annotate(self, rows: DataFrame, value: Column | int = 0) -> DataFrame:
+    def annotate(self, rows: DataFrame, value: _Value = 0, copies_matter: bool = True) -> DataFrame:
         """Add each row's place among its key's rows, and the `value` of the rows around it.
 
         The new columns are `position` (from 1), `length`, `previous`, `following` and
         `running_max`. Spark computes only those that the caller goes on to use.
+
+        A list of column names as `value` stands for their struct, and shuffles no second copy of
+        them. Unless `copies_matter`, the repeated rows of hot keys are dropped, which thins a flood
+        of one row where it is read. Other keys keep theirs, as dropping them costs a shuffle.
         """
-        rows = rows.withColumn("_value", F.lit(value))
         if self._hot is None:
-            return self._within(rows, self._keys).drop("_value")
+            return self._within(rows, self._keys, value)
         hot = F.broadcast(self._hot)
-        ordinary = self._within(rows.join(hot, self._keys, "anti"), self._keys)
-        in_pieces = self._across_pieces(materialize(rows.join(hot, self._keys, "semi")))
-        return ordinary.unionByName(in_pieces.select(ordinary.columns)).drop("_value")
+        ordinary = self._within(rows.join(hot, self._keys, "anti"), self._keys, value)
+        hot_rows = rows.join(hot, self._keys, "semi")
+        stored = materialize(hot_rows if copies_matter else hot_rows.distinct())
+        return ordinary.unionByName(self._across_pieces(stored, value).select(ordinary.columns))
 
-    def _within(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    def _within(self, rows: DataFrame, group: Sequence[str], value: _Value) -> DataFrame:
         ordered = Window.partitionBy(*group).orderBy(*self._order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -89,13 +95,13 @@ class KeySequences:
             {
                 "position": F.row_number().over(ordered).cast("bigint"),
                 "length": F.count("*").over(whole),
-                "previous": F.lag("_value").over(ordered),
-                "following": F.lead("_value").over(ordered),
-                "running_max": F.max("_value").over(so_far),
+                "previous": _neighbour(F.lag, value, ordered),
+                "following": _neighbour(F.lead, value, ordered),
+                "running_max": F.max(_as_column(value)).over(so_far),
             }
         )
 
-    def _across_pieces(self, rows: DataFrame) -> DataFrame:
+    def _across_pieces(self, rows: DataFrame, value: _Value) -> DataFrame:
         piece = [*self._keys, "_piece"]
         # The last cutting key lets a long run of tied rows spread over several pieces too.
         cut = rows.withColumn("_piece", F.spark_partition_id()).repartitionByRange(
@@ -104,9 +110,9 @@ class KeySequences:
         pieces = materialize(cut.withColumn("_piece", F.spark_partition_id()))
         summaries = pieces.groupBy(*piece).agg(
             F.count("*").alias("_rows"),
-            F.min_by("_value", F.struct(*self._order)).alias("_first"),
-            F.max_by("_value", F.struct(*self._order)).alias("_last"),
-            F.max("_value").alias("_max"),
+            F.min_by(_as_column(value), F.struct(*self._order)).alias("_first"),
+            F.max_by(_as_column(value), F.struct(*self._order)).alias("_last"),
+            F.max(_as_column(value)).alias("_max"),
         )
         ordered = Window.partitionBy(*self._keys).orderBy("_piece")
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -127,4 +133,17 @@ class KeySequences:
             "following": F.when(is_last, F.col("_following")).otherwise(F.col("following")),
             "running_max": F.greatest("_max_before", "running_max"),
         }
-        return self._within(pieces, piece).join(surroundings, piece).withColumns(stitched)
+        return self._within(pieces, piece, value).join(surroundings, piece).withColumns(stitched)
+
+
+def _as_column(value: _Value) -> Column:
+    return F.struct(*value) if isinstance(value, list) else F.lit(value)
+
+
+def _neighbour(shift: Callable[[Column], Column], value: _Value, ordered: WindowSpec) -> Column:
+    """The value of the row that `lag` or `lead` reaches, or null if there is no such row."""
+    if not isinstance(value, list):
+        return shift(F.lit(value)).over(ordered)
+    # Spark builds a window function's argument before the shuffle, so the struct is built after.
+    fields = [shift(F.col(name)).over(ordered).alias(name) for name in value]
+    return F.when(shift(F.lit(True)).over(ordered), F.struct(*fields))

@@ -4,6 +4,7 @@ A version is a whole record as fetched at some time, named by its `refetch_id`.
 of order and may be delivered twice. A key's versions are ordered by fetch time, then by id.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,17 +30,18 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, "unique_key", VERSION_ORDER)
 
 
-def version_sequences(versions: DataFrame) -> KeySequences:
+def version_sequences(versions: DataFrame, then_by: Sequence[str] = ()) -> KeySequences:
     """Window functions over each request's versions, safe for a key with very many."""
-    return KeySequences(versions, ["unique_key"], VERSION_ORDER)
+    return KeySequences(versions, ["unique_key"], [*VERSION_ORDER, *then_by])
 
 
 def field_changes(refetches: DataFrame) -> DataFrame:
     """One row per version and source field whose raw text differs from the version before."""
     fields = [name for name in SOURCE_FIELDS if name != "unique_key"]
     keyed = refetches.where(F.col("unique_key").isNotNull())
-    versions = keyed.select(*VERSION_ORDER, *SOURCE_FIELDS).distinct()
-    steps = version_sequences(keyed).annotate(versions, F.struct(*fields))
+    versions = keyed.select(*VERSION_ORDER, *SOURCE_FIELDS)
+    # A redelivery sorts next to its original, even if their id was reused, and so shows no change.
+    steps = version_sequences(keyed, then_by=fields).annotate(versions, fields, copies_matter=False)
     comparisons = expand(
         {"field_name": name, "old_value": F.col("previous")[name], "new_value": F.col(name)}
         for name in fields

@@ -97,6 +97,16 @@ def test_sequences_see_across_the_pieces_of_a_hot_key(spark, either_scale):
     assert values(annotated) == sorted(expected)
 
 
+def test_sequences_treat_listed_columns_as_their_struct(spark, either_scale):
+    marks = [(None, None), (1, None), (None, "a"), (2, "b")]
+    rows = [("hot", step, *marks[step % 4]) for step in range(50)]
+    rows += [(key, step, *marks[step]) for key in ("pair", None) for step in range(2)]
+    table = local_table(spark, rows, "key string, step int, mark int, note string")
+    sequences = KeySequences(table, ["key"], ["step"])
+    listed = sequences.annotate(table, ["mark", "note"])
+    assert values(listed) == values(sequences.annotate(table, F.struct("mark", "note")))
+
+
 def test_rows_are_numbered_without_gaps_despite_ties(spark, either_scale):
     numbers = [55] * 100 + random.Random(1).choices(range(1000), k=200)
     table = local_table(spark, [(n // 50, n) for n in numbers], "bucket int, number int")

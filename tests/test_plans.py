@@ -20,11 +20,12 @@ from civiclake.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from civiclake.silver.build import build_silver
 from civiclake.silver.merge import merge_refetches
 from civiclake.silver.table import SilverTable
+from civiclake.silver.versions import field_changes
 from civiclake.snapshot import AS_OF, INGEST_CUTOFF, silver_rows
 from civiclake.sources import scratch
 from civiclake.sources.feeds import TableFeed
 from civiclake.sources.http_feed import HttpFeed
-from civiclake.sources.tables import SERVICE_REQUESTS
+from civiclake.sources.tables import REQUEST_REFETCHES, SERVICE_REQUESTS
 from civiclake.spatial.maps import Viewport, viewport_requests
 from tests.support import (
     data_files,
@@ -186,3 +187,25 @@ def test_merging_one_record_costs_its_day_and_not_the_table(spark, tmp_path):
     merge = partial(merge_refetches, batch, str(tmp_path), AS_OF)
     read, written = rows_read_and_written(spark, merge)
     assert round(read / 2_000) <= 3 and round(written / 2_000) == 1
+
+
+def bytes_shuffled(spark, query):
+    """What building and running a query writes to shuffle files."""
+    stages = stages_during(spark, lambda: query().toArrow())
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_field_changes_shuffle_the_text_of_each_version_once(spark, data_dirs):
+    fetched = REQUEST_REFETCHES.read(spark, data_dirs["medium"])
+    once = bytes_shuffled(spark, partial(fetched.repartition, "unique_key"))
+    assert bytes_shuffled(spark, partial(field_changes, fetched)) < 1.1 * once
+
+
+def test_field_changes_do_not_shuffle_a_flood_of_redeliveries(spark):
+    pair = refetches(spark, [version(1, 6, record()), version(2, 12, record(status="Closed"))])
+    flood = scratch.materialize(spark.range(30_000).crossJoin(F.broadcast(pair)).drop("id"))
+
+    def log_changes():
+        assert values(field_changes(flood), "old_value", "new_value") == [("Open", "Closed")]
+
+    assert sum(stage.shuffleWriteRecords() for stage in stages_during(spark, log_changes)) < 600

@@ -260,3 +260,20 @@ def test_histories_are_the_same_when_keys_are_hot(spark, data_dirs, at_scale):
     }
     for name, rows in results.items():
         support.assert_matches_sql(rows, data_dirs["awkward"], name)
+
+
+def test_field_changes_pass_over_redeliveries_and_keep_odd_versions(spark, either_scale):
+    # Versions without a key or any text, and two that share an id, made up for the test.
+    states = [(1, None, "Open"), (2, None, "Closed"), (3, " 1", "Open")]
+    states += [(4, "", None), (5, "", ""), (6, "", ""), (7, "", None)]
+    states += [(8, "1", "Open"), (9, "1", "Assigned"), (9, "1", "Closed"), (10, "1", "Open")]
+    delivered = [version(n, 6, {"unique_key": key, "status": status}) for n, key, status in states]
+    changes = versions.field_changes(refetches(spark, delivered * 3))
+    assert values(changes, "refetch_id", "unique_key", "field_name", "old_value", "new_value") == [
+        (5, "", "status", None, ""),
+        (7, "", "status", "", None),
+        (9, "1", "status", "Assigned", "Closed"),
+        (9, "1", "status", "Open", "Assigned"),
+        (10, "1", "status", "Closed", "Open"),
+    ]
+    assert values(versions.field_changes(refetches(spark, []))) == []
