Shuffle labels as small codes when deduplicating requests

Symptom: silver_deduplicate shuffled 127 MB for 61 MB of input (1 million requests).
Evidence: Its one shuffle carries 985,039 rows, as few keys repeat, and each spelled out agency, complaint and other labels that Parquet keeps in a dictionary.
Fix: List the labels of eight columns first and shuffle codes that sort as they do, so the same copy wins; a column with over 1 MB of labels stays text, which bounds the broadcast at any size.
Effect: at 1 GB of input CPU 358 -> 372 s, shuffle 1.30 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.44 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 302 -> 202 MB; at 6 GB of input CPU 1253 -> 1274 s, shuffle 7.80 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.65 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 470 -> 304 MB; with hot keys, at 1 GB of input CPU 351 -> 401 s, shuffle 1.30 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.44 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 202 MB.

@@ -5,7 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.schemas import DAY, SILVER_COLUMNS, SOURCE_FIELDS
+from civiclake.operators.codes import LabelCodes
+from civiclake.schemas import CHANNEL, DAY, LABEL_FIELDS, SILVER_COLUMNS, SOURCE_FIELDS
 from civiclake.silver import build, cleaning, merge, versions
 from civiclake.silver.table import SilverTable
 from civiclake.snapshot import AS_OF, refetched_records, stored_silver
@@ -18,6 +19,9 @@ from civiclake.sources.tables import BRONZE_FILES, REQUEST_REFETCHES, SERVICE_RE
 BACKFILL_DAYS = (date(2026, 7, 6), date(2026, 7, 12))
 BACKFILL_AS_OF = datetime(2026, 7, 27, 8, 0)
 
+# Fields that repeat a short list of labels, and as text make up half of a shuffled request.
+CODED_FIELDS = (*LABEL_FIELDS, "borough", "community_board", CHANNEL)
+
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw requests into the typed Silver table, store it by day and read it back."""
@@ -50,8 +54,10 @@ def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Silver row per request: its most recently updated copy."""
-    accepted = cleaning.accepted_records(SERVICE_REQUESTS.read(spark, data_dir, costly=True))
-    requests = merge.deduplicate(accepted.select(*SOURCE_FIELDS))
+    raw = SERVICE_REQUESTS.read(spark, data_dir, costly=True)
+    accepted = cleaning.accepted_records(raw)
+    codes = LabelCodes(raw, CODED_FIELDS)
+    requests = codes.decode(merge.deduplicate(codes.encode(accepted.select(*SOURCE_FIELDS))))
     return cleaning.finish_requests(requests, AS_OF, ["copies"]).select(*SILVER_COLUMNS, "copies")
 
 

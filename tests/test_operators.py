@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from civiclake.operators import components, lookups, nearest
+from civiclake.operators import codes, components, lookups, nearest
 from civiclake.operators.grids import touching_cells
 from civiclake.operators.medians import summarise_with_median
 from civiclake.operators.ranking import latest_per_key
@@ -81,6 +82,43 @@ def test_latest_row_is_whole_and_counts_null_as_earliest(spark):
     assert values(latest) == [("a", 2, None, 3), ("b", None, "x", 1)]
 
 
+def test_label_codes_sort_as_their_labels_and_give_them_back(spark):
+    # Odd labels, the last not even valid UTF-8, made up for the test.
+    texts = ["", " a", "B", "a", "a\0", "é", "\uff5e", "\U0001f6a7"]
+    ordered = list(enumerate([None, *map(str.encode, texts), b"\xff"]))
+    table = local_table(spark, ordered[::-1], "rank int, label binary")
+    table = table.withColumn("label", F.col("label").cast("string"))
+    labels = codes.LabelCodes(table, ["label"])
+    coded = labels.encode(table)
+    assert values(coded) == [(rank, rank) for rank, _ in ordered]
+    assert values(labels.decode(coded).select("rank", F.col("label").cast("binary"))) == ordered
+
+
+def test_columns_with_many_or_long_labels_stay_text(spark):
+    table = spark.range(50_000).select(
+        (F.col("id") % 3).cast("string").alias("few"),
+        F.col("id").cast("string").alias("many"),
+        F.when(F.col("id") == 0, "x" * codes.VOCABULARY_BYTES).alias("long"),
+    )
+    labels = codes.LabelCodes(table, table.columns)
+    coded = labels.encode(table)
+    assert coded.dtypes == [("few", "int"), ("many", "string"), ("long", "string")]
+    assert values(labels.decode(coded)) == values(table)
+
+
+def test_labels_with_the_same_hash_stay_text(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    table = local_table(spark, [("a",), ("b",)], "label string")
+    assert values(codes.LabelCodes(table, ["label"]).encode(table), "label") == ["a", "b"]
+
+
+def test_a_label_without_a_code_is_not_lost_silently(spark):
+    table = local_table(spark, [("listed",), ("late",)], "label string")
+    labels = codes.LabelCodes(table.where("label = 'listed'"), ["label"])
+    with pytest.raises(SparkRuntimeException, match="lacked when labels were listed"):
+        labels.decode(labels.encode(table)).collect()
+
+
 def test_sequences_see_across_the_pieces_of_a_hot_key(spark, either_scale):
     chance = random.Random(1)
     series = {"hot": 200, "warm": 9, "pair": 2, "single": 1}

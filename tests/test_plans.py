@@ -16,6 +16,7 @@ from civiclake.catalog import named_queries
 from civiclake.dashboard.filters import FilterSet, FilterSets
 from civiclake.gold.build import build_gold
 from civiclake.quality.profiles import column_profile
+from civiclake.schemas import SOURCE_FIELDS
 from civiclake.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from civiclake.silver.build import build_silver
 from civiclake.silver.merge import merge_refetches
@@ -209,3 +210,12 @@ def test_field_changes_do_not_shuffle_a_flood_of_redeliveries(spark):
         assert values(field_changes(flood), "old_value", "new_value") == [("Open", "Closed")]
 
     assert sum(stage.shuffleWriteRecords() for stage in stages_during(spark, log_changes)) < 600
+
+
+def test_deduplication_does_not_shuffle_the_text_of_labels(spark, data_dirs):
+    requests = silver_rows(spark, data_dirs["medium"]).select(*SOURCE_FIELDS)
+    as_text = bytes_shuffled(spark, partial(requests.repartition, "unique_key"))
+    query = partial(named_queries()["silver_deduplicate"], spark, data_dirs["medium"])
+    assert bytes_shuffled(spark, query) < 0.7 * as_text
+    read, _ = rows_read_and_written(spark, lambda: query().toArrow())
+    assert round(read / requests.count()) == 2

@@ -10,12 +10,13 @@ from civiclake.schemas import DAY, SILVER_SCHEMA
 from civiclake.silver import build, versions
 from civiclake.silver.cleaning import clean_requests
 from civiclake.silver.merge import merge_refetches
+from civiclake.silver.queries import silver_deduplicate
 from civiclake.silver.table import REPLACED, SilverTable
 from civiclake.silver.validation import validate_silver
 from civiclake.snapshot import AS_OF
 from civiclake.sources import files
 from civiclake.sources.scratch import materialize
-from civiclake.sources.tables import REQUEST_REFETCHES
+from civiclake.sources.tables import REQUEST_REFETCHES, SERVICE_REQUESTS
 from tests import support
 from tests.support import (
     closed_record,
@@ -277,3 +278,19 @@ def test_field_changes_pass_over_redeliveries_and_keep_odd_versions(spark, eithe
         (10, "1", "status", "Closed", "Open"),
     ]
     assert values(versions.field_changes(refetches(spark, []))) == []
+
+
+def test_deduplication_settles_ties_by_raw_labels_and_keeps_odd_rows(spark, tmp_path):
+    # Records with missing keys, times and labels, made up for the test.
+    records = [record(1, agency=agency) for agency in (None, " ZOO", "ROAD", "BINS", "ROAD")]
+    records += [record(2), record(2, agency=None, resolution_action_updated_date=iso())]
+    records += [record("", community_board=board) for board in ("", None)]
+    records += [record(" 1"), record(None), record(1, agency="ZOO", created_date="soon")]
+    raw(spark, records).write.parquet(SERVICE_REQUESTS.path(tmp_path))
+    kept = silver_deduplicate(spark, str(tmp_path))
+    assert values(kept, "unique_key", "agency", "descriptor", "community_board", "copies") == [
+        ("", "ROAD", "Unknown", "", 2),
+        (" 1", "ROAD", "Unknown", None, 1),
+        ("1", "ROAD", "Unknown", None, 5),
+        ("2", "Unknown", "Unknown", None, 2),
+    ]
